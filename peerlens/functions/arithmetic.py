@@ -1,5 +1,7 @@
 """Arithmetic that is defined for every input."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,8 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
 def sigmoid(log_odds: Column) -> Column:
     """The probability that has these log-odds."""
     return 1.0 / (1.0 + F.exp(-log_odds))
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A literal array of finite doubles, built in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")

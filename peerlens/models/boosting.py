@@ -9,6 +9,7 @@ They differ in how they read the categorical features, and in where they stop:
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import sigmoid
 from peerlens.models.inputs import Encoder, TrainingData
-from peerlens.models.search import Budget, Params, Range, Trial, average_precision, run_trials
+from peerlens.models.search import Budget, Params, Range, Trial, run_trials
 from peerlens.models.trees import NODE_SCHEMA, Forest, batch_function, forest_total
 from peerlens.operators.encoding import RateEncoder, label_rates
 from peerlens.operators.metrics import ranking_areas
@@ -79,7 +80,8 @@ class BoostedModel:
         return inputs.select(*rows.columns, sigmoid(log_odds).alias(self.column))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        write_table(spark.createDataFrame(self.forest.nodes, NODE_SCHEMA).coalesce(1), f"{path}/trees")
+        nodes = spark.createDataFrame(self.forest.nodes, NODE_SCHEMA)
+        write_table(nodes, f"{path}/trees")
         if self.rates:
             write_table(self.rates.table, f"{path}/rates")
 
@@ -97,21 +99,23 @@ def fit_boosted(learner: str, data: TrainingData, params: Params, patience: int)
     rates = _fit_rates(data.train, data.encoder) if learner == TARGET else None
     rows = rates.out_of_fold(data.train) if rates else data.train
     rows = rows.withColumn("features", _inputs_of(learner, data.encoder))
+    fitted = rows if learner == ORDINAL else rows.where("NOT held_back")
+    counts = LabelCounts.of(fitted)
 
-    def grow(fitted: DataFrame, n_trees: int) -> Forest:
-        model = _fit_weighted(learner, fitted, {**params, "n_trees": n_trees}, data)
+    def grow(n_trees: int) -> Forest:
+        model = _fit_weighted(learner, fitted, counts, {**params, "n_trees": n_trees}, data)
         return Forest(export_trees(rows.sparkSession, model).toArrow())
 
     most = int(params["n_trees"])
     if learner == ORDINAL:
-        return BoostedModel(learner, grow(rows, most), data.encoder)
+        return BoostedModel(learner, grow(most), data.encoder)
     # MLlib can neither wait for a gain nor continue a fit. A longer fit starts with the same
     # trees, though, so the tree count is quadrupled until the stopping point has been passed.
     patience = patience if learner == NOMINAL else most
     n_trees = patience
     while True:
         n_trees = min(4 * n_trees, most)
-        forest = grow(rows.where("NOT held_back"), n_trees)
+        forest = grow(n_trees)
         best = best_tree_count(_auroc_by_tree_count(forest, rows.where("held_back")), patience)
         if n_trees == most or n_trees - best >= patience:
             return BoostedModel(learner, forest.first(best), data.encoder, rates)
@@ -120,36 +124,40 @@ def fit_boosted(learner: str, data: TrainingData, params: Params, patience: int)
 def search_boosted(data: TrainingData, budget: Budget) -> list[Trial]:
     """Cross-validate random settings of all three learners on the same folds."""
     spark = data.rows.sparkSession
-    # Rates are fitted anew without each fold, so its labels cannot reach the trees through them.
-    fold_rates = concurrently(
-        spark,
-        *(
-            lambda fold=fold: _fit_rates(data.train.where(f"fold != {fold}"), data.encoder)
-            for fold in range(N_FOLDS)
-        ),
-    )
 
-    def evaluate(learner: str, params: Params, fold: int) -> float:
-        fitted, left_out = data.train.where(f"fold != {fold}"), data.train.where(f"fold = {fold}")
+    def without(fold: int) -> tuple[LabelCounts, RateEncoder]:
+        """Rates are fitted anew, so a fold's labels cannot reach the trees through them."""
+        rows = data.other_folds(fold)
+        return LabelCounts.of(rows), _fit_rates(rows, data.encoder)
+
+    per_fold = concurrently(spark, *(partial(without, fold) for fold in range(N_FOLDS)))
+
+    def predict(learner: str, params: Params, fold: int) -> DataFrame:
+        counts, rates = per_fold[fold]
+        fitted, left_out = data.other_folds(fold), data.fold(fold)
         if learner == TARGET:
-            fitted, left_out = fold_rates[fold].out_of_fold(fitted), fold_rates[fold].unseen(left_out)
+            fitted, left_out = rates.out_of_fold(fitted), rates.unseen(left_out)
         inputs = _inputs_of(learner, data.encoder)
-        model = _fit_weighted(learner, fitted.withColumn("features", inputs), params, data)
+        model = _fit_weighted(learner, fitted.withColumn("features", inputs), counts, params, data)
         predicted = model.transform(left_out.select(LABEL, array_to_vector(inputs).alias("vector")))
-        margins = predicted.withColumn("margin", vector_to_array(F.col("rawPrediction"))[1])
-        return average_precision(margins, "margin")
+        return predicted.withColumn("score", vector_to_array(F.col("rawPrediction"))[1])
 
     candidates = {name: budget.candidates(name, space, data.seed) for name, space in SPACES.items()}
-    return run_trials(spark, candidates, evaluate, N_FOLDS)
+    return run_trials(spark, candidates, predict, N_FOLDS)
 
 
 def fit_trees(
-    rows: DataFrame, weight: Column, params: Params, nominal: Mapping[int, int], seed: int
+    rows: DataFrame,
+    weight: Column,
+    params: Params,
+    width: int,
+    nominal: Mapping[int, int],
+    seed: int,
 ) -> GBTClassificationModel:
     """Boost on the whole cluster. ``nominal`` gives the category counts of unordered features."""
-    attributes = [{"idx": place, "num_vals": size} for place, size in nominal.items()]
-    width = rows.select(F.array_size("features")).first()[0]
-    layout = {"ml_attr": {"num_attrs": width, **({"attrs": {"nominal": attributes}} if nominal else {})}}
+    layout = {"num_attrs": width}
+    if nominal:
+        layout["attrs"] = {"nominal": [{"idx": i, "num_vals": n} for i, n in nominal.items()]}
     estimator = GBTClassifier(
         featuresCol="vector",
         labelCol=LABEL,
@@ -164,7 +172,7 @@ def fit_trees(
         checkpointInterval=25,
         seed=seed,
     )
-    vector = array_to_vector(F.col("features")).alias("vector", metadata=layout)
+    vector = array_to_vector(F.col("features")).alias("vector", metadata={"ml_attr": layout})
     return estimator.fit(rows.select(LABEL, vector, weight.alias("weight")))
 
 
@@ -205,13 +213,13 @@ def best_tree_count(scores: Sequence[float | None], patience: int) -> int:
 
 
 def _fit_weighted(
-    learner: str, rows: DataFrame, params: Params, data: TrainingData
+    learner: str, rows: DataFrame, counts: LabelCounts, params: Params, data: TrainingData
 ) -> GBTClassificationModel:
-    counts = LabelCounts.of(rows)
     # MLlib cannot split on a set if there are more categories than rows.
     splittable = {place: n for place, n in data.category_counts.items() if n <= counts.total}
     nominal = splittable if learner == NOMINAL else {}
-    return fit_trees(rows, counts.training_weight(), params, nominal, data.seed)
+    width = len(data.encoder.names)
+    return fit_trees(rows, counts.training_weight(), params, width, nominal, data.seed)
 
 
 def _fit_rates(rows: DataFrame, encoder: Encoder) -> RateEncoder:

@@ -99,3 +99,9 @@ class TrainingData:
     @property
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
+
+    def fold(self, number: int) -> DataFrame:
+        return self.rows.where(f"fold = {number}")
+
+    def other_folds(self, number: int) -> DataFrame:
+        return self.rows.where(f"fold != {number}")

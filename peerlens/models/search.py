@@ -1,4 +1,4 @@
-"""Seeded random search over learner settings. Every evaluation is a Spark job of its own."""
+"""Seeded random search over learner settings. Every fit is distributed work of its own."""
 
 import logging
 import math
@@ -12,10 +12,9 @@ from typing import NamedTuple
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from peerlens.operators.metrics import ranking_areas
-from peerlens.runtime import concurrently, small_table
+from peerlens.operators.metrics import ranking_areas, stack
+from peerlens.runtime import checkpoint, concurrently, small_table
 from peerlens.schema import LABEL
 
 log = logging.getLogger(__name__)
@@ -75,36 +74,42 @@ class Trial(NamedTuple):
         return fmean(self.fold_scores) if self.fold_scores else None
 
 
-def average_precision(rows: DataFrame, score: str) -> float:
-    """What every search maximises; 0 without positives."""
-    scored = rows.select(F.lit("trial").alias("model"), F.col(score).alias("score"), LABEL)
-    return next((row.auprc or 0.0 for row in ranking_areas(scored).collect()), 0.0)
-
-
 def run_trials(
     spark: SparkSession,
     candidates: Mapping[str, Sequence[Params]],
-    evaluate: Callable[[str, Params, int], float],
+    predict: Callable[[str, Params, int], DataFrame],
     n_folds: int,
 ) -> list[Trial]:
-    """Call ``evaluate(learner, params, fold)`` for all candidates, several at a time."""
-
-    def attempt(learner: str, params: Params, fold: int) -> float | None:
-        try:
-            return evaluate(learner, params, fold)
-        except (PySparkException, Py4JJavaError):
-            log.exception("Skipping a trial of %s with %s", learner, params)
-            return None
+    """Score every candidate on every fold by average precision, which is 0 without positives.
 
+    ``predict(learner, params, fold)`` fits a model and gives ``score`` and ``label`` of the rows
+    left out. Several fits run at a time. Only their predictions are kept, and all of those are
+    evaluated in one job.
+    """
     trials = [
         Trial(learner, number, params, None)
         for learner, settings in candidates.items()
         for number, params in enumerate(settings, 1)
     ]
-    steps = (partial(attempt, t.learner, t.params, f) for t in trials for f in range(n_folds))
-    scores = concurrently(spark, *steps)
-    per_trial = (scores[i : i + n_folds] for i in range(0, len(scores), n_folds))
-    return [t if None in own else t._replace(fold_scores=own) for t, own in zip(trials, per_trial)]
+
+    def attempt(fit: int) -> DataFrame | None:
+        trial, fold = trials[fit // n_folds], fit % n_folds
+        try:
+            return checkpoint(predict(trial.learner, trial.params, fold).select("score", LABEL))
+        except (PySparkException, Py4JJavaError):
+            log.exception("Skipping trial %d of %s: %s", trial.number, trial.learner, trial.params)
+            return None
+
+    results = concurrently(spark, *(partial(attempt, i) for i in range(len(trials) * n_folds)))
+    predictions = {fit: rows for fit, rows in enumerate(results) if rows is not None}
+    if not predictions:
+        return trials
+    areas = dict(ranking_areas(stack(predictions)).select("model", "auprc").collect())
+    for i, trial in enumerate(trials):
+        fits = range(i * n_folds, (i + 1) * n_folds)
+        if all(fit in predictions for fit in fits):
+            trials[i] = trial._replace(fold_scores=[areas.get(fit) or 0.0 for fit in fits])
+    return trials
 
 
 def best_trials(trials: Sequence[Trial]) -> dict[str, Trial]:

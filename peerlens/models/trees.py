@@ -1,8 +1,8 @@
 """One table format for all tree models, and its evaluation on Arrow batches.
 
 A model is a table with one row per node, so it is stored as Parquet and can be queried. Nodes are
-numbered from 0, the root, within their tree. A row goes left if its feature is at most
-``threshold``, or is one of ``categories`` where those are given. Leaves have ``left`` -1.
+numbered from 0 within their tree, parents before children. A row goes left if its feature is at
+most ``threshold``, or is one of ``categories`` where those are given. Leaves have ``left`` -1.
 
 A model's size follows from its tree count and depth, not from the data, so it is sent to tasks.
 """
@@ -21,8 +21,13 @@ NODE_SCHEMA = (
     "feature int, threshold double, categories array<int>, left int, right int"
 )
 _NODE_TYPES = (
-    *(pa.float64(), pa.float64()),
-    *(pa.int32(), pa.float64(), pa.list_(pa.int32()), pa.int32(), pa.int32()),
+    pa.float64(),
+    pa.float64(),
+    pa.int32(),
+    pa.float64(),
+    pa.list_(pa.int32()),
+    pa.int32(),
+    pa.int32(),
 )
 
 
@@ -83,8 +88,7 @@ class Forest:
     def outputs(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """Each tree's output for every row."""
         for root, end in zip(self.roots, [*self.roots[1:], len(self.value)]):
-            leaves = self._leaves(root, np.min_scalar_type(end - root).type(0), inputs)
-            yield np.broadcast_to(self.value[root:end].take(leaves), inputs.shape[1])
+            yield self.value[root:end].take(self._leaves(root, end, inputs))
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
         total = np.zeros(inputs.shape[1])
@@ -92,18 +96,24 @@ class Forest:
             total += output
         return total
 
-    def _leaves(self, root: int, number: np.integer, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row would reach from a node.
+    def _leaves(self, root: int, end: int, inputs: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in one tree, worked out from the leaves upwards.
 
-        Testing whole columns and selecting between narrow integers is vectorised throughout, and
-        several times faster than following each row's own path through the arrays.
+        Testing whole columns and selecting between narrow integers is vectorised throughout,
+        which following each row's own path through the arrays is not.
         """
-        node = root + int(number)
-        if self.left[node] < 0:
-            return number
-        left = self._leaves(root, type(number)(self.left[node]), inputs)
-        right = self._leaves(root, type(number)(self.right[node]), inputs)
-        return right ^ (self.goes_left(node, inputs).view(np.uint8) * (left ^ right))
+        if end - root == 1:
+            return np.zeros(inputs.shape[1], np.uint8)
+        kind = np.min_scalar_type(end - root)
+        lefts, rights = self.left[root:end].tolist(), self.right[root:end].tolist()
+        reached: dict[int, np.ndarray] = {}
+        for node in reversed(range(end - root)):
+            if lefts[node] >= 0:
+                left = reached.pop(lefts[node], lefts[node])
+                right = reached.pop(rights[node], rights[node])
+                mask = self.goes_left(root + node, inputs).view(np.uint8).astype(kind, copy=False)
+                reached[node] = right ^ (mask * (left ^ right))
+        return reached[0]
 
 
 def batch_function(compute: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> Callable:

@@ -40,8 +40,7 @@ def approx_rank_blend(
 ) -> DataFrame:
     """The blend from rank shares that are each within ``error``, with no shuffle of the rows."""
     others = [name for name in rows.columns if name not in (KEY, SCORE)]
-    population = rows.withColumn("population", F.lit("all"))
-    shares = with_approx_rank_shares(population, share_names(list(weights)), "population", error)
+    shares = with_approx_rank_shares(rows, share_names(list(weights)), error)
     return shares.select(KEY, _weighted_sum(weights), *others)
 
 

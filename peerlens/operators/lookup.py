@@ -33,6 +33,9 @@ class Lookup:
         """Left-join the table to ``rows``."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, "left")
+        if rows.isStreaming:
+            # A stream's keys cannot be counted ahead; the batch size bounds a task instead.
+            return rows.join(self.table, self.keys, "left")
         return salted_left_join(rows, self.table, self.keys)
 
 

@@ -36,7 +36,7 @@ def with_ranges(rows: DataFrame, cuts: Mapping[str, Iterable[float]]) -> DataFra
     points = [f"_point{i}" for i in range(len(cuts))]
     buckets = [f"_bucket{i}" for i in range(len(cuts))]
     bucketizer = Bucketizer(
-        splitsArray=[_edges_around(column_cuts) for column_cuts in cuts.values()],
+        splitsArray=[range_edges(column_cuts) for column_cuts in cuts.values()],
         inputCols=points,
         outputCols=buckets,
         handleInvalid="keep",
@@ -49,7 +49,8 @@ def with_ranges(rows: DataFrame, cuts: Mapping[str, Iterable[float]]) -> DataFra
     )
 
 
-def _edges_around(cuts: Iterable[float]) -> list[float]:
+def range_edges(cuts: Iterable[float]) -> list[float]:
+    """Range ``i`` reaches from edge ``i`` up to, but not including, the next one."""
     edges = {-math.inf, 0.0, math.inf}
     for cut in filter(math.isfinite, cuts):
         edges.update((cut, math.nextafter(cut, math.inf)))

@@ -35,13 +35,6 @@ class Scaling:
         varies = (lows < highs) & (deviations > 0)
         return cls(means, np.divide(1.0, deviations, out=np.zeros(width), where=varies))
 
-    def scaled_sql(self, values: Sequence[str]) -> list[str]:
-        """SQL that standardises each of the SQL expressions ``values``."""
-        return [
-            f"({value} - double('{mean}')) * double('{factor}')" if factor else "0D"
-            for value, mean, factor in zip(values, self.means, self.factors)
-        ]
-
     def with_unit_vector(self, rows: DataFrame, values: Column, output: str) -> DataFrame:
         """Add the values as an MLlib vector of unit deviations, for estimators that centre it."""
         product = ElementwiseProduct(scalingVec=self.factors, inputCol="_raw", outputCol=output)
@@ -51,5 +44,9 @@ class Scaling:
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace columns by (value - mean) / deviation over all rows; a constant one becomes 0."""
     scaling = Scaling.fit(rows, as_array(columns), len(columns))
-    scaled = scaling.scaled_sql([f"`{name}`" for name in columns])
-    return rows.withColumns({name: F.expr(sql) for name, sql in zip(columns, scaled)})
+    return rows.withColumns(
+        {
+            name: (F.col(name) - mean) * factor if factor else F.lit(0.0)
+            for name, mean, factor in zip(columns, scaling.means.tolist(), scaling.factors.tolist())
+        }
+    )

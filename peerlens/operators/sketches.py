@@ -1,13 +1,21 @@
-"""Approximate ranks and medians from quantile sketches. No provider row is shuffled."""
+"""Approximate ranks and medians from quantile sketches. No provider row is shuffled.
+
+Ranks come from a grid of evenly spaced quantiles. The share of the grid below a value and the
+share up to it estimate its first and last rank. So ties are averaged, equal values get equal
+estimates, and a larger value never gets a smaller one.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.arithmetic import double_array
 from peerlens.operators.lookup import Lookup
 from peerlens.operators.measures import MEASURES
+from peerlens.operators.ordering import range_edges, with_ranges
 from peerlens.operators.peers import has_peers, unpack_baseline
 from peerlens.schema import PEER_GROUP
 
@@ -36,32 +44,30 @@ def approx_peer_baseline(
     return unpack_baseline(medians.attach_to(mads), measures, group)
 
 
-def with_approx_rank_shares(
-    rows: DataFrame, columns: Mapping[str, str], group: str, error: float
-) -> DataFrame:
-    """Add rank shares within ``error`` of the exact ones; null for rows without peers.
+def with_approx_rank_shares(rows: DataFrame, columns: Mapping[str, str], error: float) -> DataFrame:
+    """Add rank shares over the whole table, within ``error`` of the exact ones."""
+    sources = list(columns.values())
+    sketches = rows.agg(*_grid_aggregates(sources, error)).first()
+    grids = {name: sketches[f"_grid{i}"] or [] for i, name in enumerate(sources)}
+    shares = []
+    for i, (name, source) in enumerate(columns.items()):
+        grid, starts = grids[source], range_edges(grids[source])
+        passed = np.searchsorted(grid, starts, "left") + np.searchsorted(grid, starts, "right")
+        estimates = np.minimum(1, passed / max(2 * len(grid), 1) + 0.5 / max(sketches[f"_n{i}"], 1))
+        shares.append(F.get(double_array(estimates), f"{source}_range").alias(name))
+    return with_ranges(rows, grids).select(*rows.columns, *shares)
+
 
-    Each group keeps a grid of evenly spaced quantiles per column. The share of the grid below a
-    value and the share up to it estimate its first and last rank, so ties are averaged, equal
-    values get equal estimates, and a larger value never gets a smaller one.
-    """
-    steps = math.ceil(math.log2(1 / error + 1))
+def with_approx_peer_shares(
+    rows: DataFrame, columns: Mapping[str, str], error: float, group: str = PEER_GROUP
+) -> DataFrame:
+    """Add rank shares within each group, within ``error``; null for rows without peers."""
+    steps = _halvings(error)
     points = 2**steps - 1
-    fractions = f"array({', '.join(f'{(i + 0.5) / points!r}D' for i in range(points))})"
-    sources = [f"`{name}`" for name in columns.values()]
-    grids = (
-        rows.where(has_peers(group))
-        .groupBy(group)
-        .agg(
-            *(F.expr(f"count({value}) AS _n{i}") for i, value in enumerate(sources)),
-            *(
-                F.expr(f"percentile_approx({value}, {fractions}, {math.ceil(5 / error)}) _grid{i}")
-                for i, value in enumerate(sources)
-            ),
-        )
-    )
+    sources = list(columns.values())
+    grids = rows.where(has_peers(group)).groupBy(group).agg(*_grid_aggregates(sources, error))
     searches = {
-        f"_{side}{i}": (f"_grid{i}", f"{comparison} {value}")
+        f"_{side}{i}": (f"_grid{i}", f"{comparison} `{value}`")
         for i, value in enumerate(sources)
         for side, comparison in (("below", "<"), ("upto", "<="))
     }
@@ -70,8 +76,8 @@ def with_approx_rank_shares(
     for stride in (2**step for step in reversed(range(steps))):
         found = found.withColumns(
             {
-                count: F.expr(f"{count} + {stride} * int(get({grid}, {count} + {stride - 1}) {test})")
-                for count, (grid, test) in searches.items()
+                at: F.expr(f"{at} + {stride} * int(get({grid}, {at} + {stride - 1}) {test})")
+                for at, (grid, test) in searches.items()
             }
         )
     shares = (
@@ -82,3 +88,23 @@ def with_approx_rank_shares(
         for i, name in enumerate(columns)
     )
     return found.select(*rows.columns, *shares)
+
+
+def _halvings(error: float) -> int:
+    """A grid of ``2 ** halvings - 1`` points uses up at most half of the allowed error."""
+    return math.ceil(math.log2(1 / error + 1))
+
+
+def _grid_aggregates(sources: Sequence[str], error: float) -> list[Column]:
+    """The count ``_n<i>`` and the quantile grid ``_grid<i>`` of each column."""
+    points = 2 ** _halvings(error) - 1
+    fractions = double_array((i + 0.5) / points for i in range(points))
+    accuracy = math.ceil(5 / error)
+    return [
+        aggregate
+        for i, name in enumerate(sources)
+        for aggregate in (
+            F.count(name).alias(f"_n{i}"),
+            F.percentile_approx(name, fractions, accuracy).alias(f"_grid{i}"),
+        )
+    ]

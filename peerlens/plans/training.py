@@ -143,8 +143,8 @@ def explain(model: boosting.BoostedModel, data: TrainingData) -> DataFrame:
 def tuned_linear(data: TrainingData) -> tuple[list[Trial], Members]:
     """Search for the penalty, then refit on all training rows with the best one."""
     trials = logistic.search_penalty(data)
-    best = best_params(trials)[logistic.LOGISTIC]
-    return trials, {logistic.LOGISTIC: logistic.fit_logistic(data.train, data.encoder, **best)}
+    problem = logistic.LogisticProblem(data.train, data.encoder)
+    return trials, {name: problem.fit(**best) for name, best in best_params(trials).items()}
 
 
 def tuned_boosted(data: TrainingData, budget: Budget) -> tuple[list[Trial], Members]:

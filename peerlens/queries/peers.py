@@ -58,7 +58,7 @@ def peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six percentile ranks from sketches, each within 0.01."""
     measured = _measured(spark, data_dir)
-    ranked = sketches.with_approx_rank_shares(measured, PERCENTILES, PEER_GROUP, error=0.01)
+    ranked = sketches.with_approx_peer_shares(measured, PERCENTILES, error=0.01)
     return ranked.select(KEY, PEER_GROUP, *PERCENTILES)
 
 

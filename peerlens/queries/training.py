@@ -57,7 +57,7 @@ def score_saved_bags(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's probability by the class-weighted linear baseline."""
     workspace, data = _training_data(spark, data_dir)
-    model = logistic.fit_logistic(data.train, data.encoder)
+    model = logistic.LogisticProblem(data.train, data.encoder).fit()
     return _save_and_score(logistic.LOGISTIC, model, data, workspace)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from peerlens.sources.tables import replacing
+
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -20,8 +22,8 @@ RECORDS_PER_FILE = 500_000
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace the export in a folder. Every file has a header."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.options(**_FORMAT).csv(path)
+    writer = replacing(rows, path).option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.options(**_FORMAT).format("csv").save()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,10 +67,19 @@ def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame
     return spark.read.parquet(path)
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the earlier output at ``path``, and refuses anything else there."""
+    spark = rows.sparkSession
+    occupied = files.is_file(spark, path) or files.any_match(spark, f"{path}/*")
+    if occupied and not files.any_match(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}"):
+        raise FileExistsError(f"{path} holds something other than a job's output")
+    return rows.write.mode("overwrite").option("path", path)
+
+
 def write_table(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
     """Replace a table. Logs and returns its shape and any further aggregates over its rows."""
     rows, observation = observed(rows, n_rows=F.count("*"), **figures)
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).format("parquet").save()
     summary = {**observation.get, "n_columns": len(rows.columns)}
     log.info("Wrote %s: %s", path, summary)
     return summary

@@ -1,13 +1,31 @@
-"""Comparing tables, and plain single-machine versions of the ranking metrics."""
+"""Building and comparing tables, and plain single-machine versions of the ranking metrics."""
 
 import os
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from peerlens.runtime import small_table
+from peerlens.schema import Field
+from peerlens.sources.raw import raw_schema
+
+
+def raw_table(spark: SparkSession, fields: Sequence[Field], *records: dict) -> DataFrame:
+    """A raw table from partial records; ``row_ord`` follows their order unless it is given."""
+    schema = raw_schema(fields)
+    rows = [tuple(map(({"row_ord": i} | r).get, schema.names)) for i, r in enumerate(records)]
+    return small_table(spark, rows, schema.toDDL())
+
+
+def apply_to(spark: SparkSession, function: Callable[[Column], Column], texts: Sequence) -> list:
+    """A column function's result for each text."""
+    table = small_table(spark, list(enumerate(texts)), "i int, text string").repartition(2)
+    return [row[1] for row in sorted(table.select("i", function(table.text)).collect())]
 
 
 def data_dir(scale: str) -> str:
