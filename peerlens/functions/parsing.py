@@ -17,8 +17,8 @@ def _number_text(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite double from decimal notation with an optional sign and exponent."""
-    number = _number_text(text).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    # The remainder by infinity keeps a finite number as it is and makes an infinite one NaN.
+    return F.nanvl(_number_text(text).try_cast("double") % math.inf, F.lit(None))
 
 
 def parse_id(text: Column) -> Column:
@@ -37,7 +37,8 @@ def parse_id(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A date from exactly eight digits, ``yyyyMMdd``, that name a real day."""
-    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
+    year, month, day = F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2)
+    iso = F.concat_ws("-", year, month, day)
     return F.when(text.rlike(r"\A(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
 
 

@@ -142,8 +142,7 @@ def search_boosted(data: TrainingData, budget: Budget) -> list[Trial]:
         predicted = model.transform(left_out.select(LABEL, array_to_vector(inputs).alias("vector")))
         return predicted.withColumn("score", vector_to_array(F.col("rawPrediction"))[1])
 
-    candidates = {name: budget.candidates(name, space, data.seed) for name, space in SPACES.items()}
-    return run_trials(spark, candidates, predict, N_FOLDS)
+    return run_trials(spark, budget.candidates(data.seed), predict, N_FOLDS)
 
 
 def fit_trees(

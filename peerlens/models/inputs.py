@@ -1,6 +1,5 @@
 """From a feature table to what learners read: one numeric vector per provider, and its role."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -63,6 +62,7 @@ class TrainingData:
     encoder: Encoder
     category_counts: dict[int, int]
     seed: int
+    fewest_tasks: int
 
     @classmethod
     def prepare(cls, features: DataFrame, seed: int = SEED) -> "TrainingData":
@@ -84,13 +84,14 @@ class TrainingData:
         rows = (
             encoder.encode(features)
             .withColumn("split", split)
-            .withColumns({"fold": F.when(in_training, fold), "held_back": in_training & is_held_back})
+            .withColumn("fold", F.when(in_training, fold))
+            .withColumn("held_back", in_training & is_held_back)
         )
         # MLlib samples by partition and position, so a fixed layout makes its fits repeatable.
         busy_cores = min(n_rows // MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-        tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        rows = checkpoint(rows.repartition(tasks, KEY).sortWithinPartitions(KEY))
-        return cls(rows, encoder, category_counts, seed)
+        fewest_tasks = n_rows // MAX_ROWS_PER_TASK + 1
+        rows = rows.repartition(max(busy_cores, fewest_tasks), KEY).sortWithinPartitions(KEY)
+        return cls(checkpoint(rows), encoder, category_counts, seed, fewest_tasks)
 
     @property
     def train(self) -> DataFrame:
@@ -104,4 +105,5 @@ class TrainingData:
         return self.rows.where(f"fold = {number}")
 
     def other_folds(self, number: int) -> DataFrame:
-        return self.rows.where(f"fold != {number}")
+        """Many fits on these run side by side, so each takes no more tasks than it needs."""
+        return self.rows.where(f"fold != {number}").coalesce(self.fewest_tasks)

@@ -1,10 +1,10 @@
 """Principal components of billing, and how badly they reconstruct each provider."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from peerlens.models.trees import batch_function
@@ -28,28 +28,17 @@ class Components:
         cls, rows: DataFrame, columns: Sequence[str], variance: float = VARIANCE_KEPT
     ) -> "Components":
         """Keep the fewest components of the standardised columns that exceed ``variance``."""
-        width = len(columns)
-        scaling = Scaling.fit(rows, as_array(columns), width)
+        scaling = Scaling.fit(rows, columns)
         if not scaling.factors.any():
-            return cls(columns, scaling, np.zeros(0), np.zeros((0, width)))
-        vectors = scaling.with_unit_vector(rows, as_array(columns), "vector")
-        model = PCA(k=width, inputCol="vector").fit(vectors)
-        shares = model.explainedVariance.toArray()
+            return cls(columns, scaling, np.zeros(0), np.zeros((0, len(columns))))
+        strengths, directions = np.linalg.eigh(_cross_products(rows, columns, scaling))
+        shares = strengths[::-1] / strengths.sum()
         n_kept = np.searchsorted(np.cumsum(shares), variance, side="right") + 1
-        return cls(columns, scaling, shares[:n_kept], model.pc.toArray().T[n_kept:])
+        return cls(columns, scaling, shares[:n_kept], directions.T[::-1][n_kept:])
 
     def residual(self) -> Column:
         """The mean squared difference between a row and its projection on the kept components."""
-        means, factors, dropped = self.scaling.means, self.scaling.factors, self.dropped
-
-        def mean_square(inputs: np.ndarray) -> np.ndarray:
-            # Unlike a matrix product, this sums in one order whatever a row's place in the batch.
-            lost = np.zeros((len(dropped), inputs.shape[1]))
-            for i in np.flatnonzero(factors):
-                lost += np.outer(dropped[:, i], (inputs[i] - means[i]) * factors[i])
-            return sum(lost**2, np.zeros(inputs.shape[1])) / len(inputs)
-
-        return batch_function(mean_square)(as_array(self.columns))
+        return batch_function(self._mean_square)(as_array(self.columns))
 
     def variance_table(self, spark: SparkSession) -> DataFrame:
         shares = zip(self.kept_shares.tolist(), np.cumsum(self.kept_shares).tolist())
@@ -58,3 +47,24 @@ class Components:
             [(no, *pair) for no, pair in enumerate(shares, 1)],
             "component int, variance_share double, cumulative_share double",
         )
+
+    def _mean_square(self, inputs: np.ndarray) -> np.ndarray:
+        # Unlike a matrix product, this sums in one order whatever a row's place in the batch.
+        lost = sum(map(np.outer, self.dropped.T, self.scaling.apply(inputs)))
+        return sum(lost**2, np.zeros(inputs.shape[1])) / len(inputs)
+
+
+def _cross_products(rows: DataFrame, columns: Sequence[str], scaling: Scaling) -> np.ndarray:
+    """The summed products of all pairs of standardised columns. Each task sends one matrix."""
+    width = len(columns)
+
+    def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            scaled = scaling.apply(np.array(batch.columns, dtype=float))
+            products += scaled @ scaled.T
+        yield pa.record_batch({"cell": np.arange(width**2), "product": products.ravel()})
+
+    partials = rows.select(*columns).mapInArrow(per_task, "cell long, product double")
+    totals = sorted(partials.groupBy("cell").sum("product").collect())
+    return np.reshape([total for _, total in totals], (width, width))

@@ -4,7 +4,7 @@ import logging
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 from typing import NamedTuple
@@ -43,22 +43,36 @@ Space = Mapping[str, Range]
 
 @dataclass(frozen=True)
 class Budget:
-    """How much work a training run may do. ``ranges`` replace the learners' own."""
+    """What a training run may try: each learner's ranges, and the trials per learner.
 
+    ``patience`` is how many trees without gain end an early-stopping fit.
+    """
+
+    spaces: Mapping[str, Space]
     trials: int
     patience: int = 50
-    ranges: Space = field(default_factory=dict)
 
-    def candidates(self, learner: str, space: Space, seed: int) -> list[Params]:
-        rng = random.Random(f"{seed}:{learner}")
-        return [self._settings(space, rng.random) for _ in range(self.trials)]
-
-    def untuned(self, space: Space) -> Params:
+    def with_ranges(self, *learners: str, **ranges: Range) -> "Budget":
+        """A copy with other ranges for the named learners, or for all if none is named."""
+        changed = {name: {**self.spaces[name], **ranges} for name in learners or self.spaces}
+        return replace(self, spaces={**self.spaces, **changed})
+
+    def candidates(self, seed: int) -> dict[str, list[Params]]:
+        candidates = {}
+        for learner, space in self.spaces.items():
+            rng = random.Random(f"{seed}:{learner}")
+            candidates[learner] = [
+                {name: values.at(rng.random()) for name, values in space.items()}
+                for _ in range(self.trials)
+            ]
+        return candidates
+
+    def untuned(self) -> dict[str, Params]:
         """The middle of every range."""
-        return self._settings(space, lambda: 0.5)
-
-    def _settings(self, space: Space, position: Callable[[], float]) -> Params:
-        return {name: self.ranges.get(name, own).at(position()) for name, own in space.items()}
+        return {
+            learner: {name: values.at(0.5) for name, values in space.items()}
+            for learner, space in self.spaces.items()
+        }
 
 
 class Trial(NamedTuple):

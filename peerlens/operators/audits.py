@@ -39,7 +39,8 @@ def billing_quality(billing: DataFrame) -> DataFrame:
     every_column = small_table(
         billing.sparkSession, [(name, 0) for name in verdicts.columns], "column_name string, n long"
     )
-    numeric = F.col("column_name").isin([f.name for f in BILLING_FIELDS if f.kind in _NUMERIC_KINDS])
+    numeric_names = [field.name for field in BILLING_FIELDS if field.kind in _NUMERIC_KINDS]
+    numeric = F.col("column_name").isin(numeric_names)
 
     def count(*wanted: int) -> Column:
         return F.sum(F.when(F.col("verdict").isin(*wanted), F.col("n")).otherwise(0))
@@ -64,8 +65,8 @@ def _verdict(field: Field) -> Column:
         by_sign = F.expr(f"array({_NEGATIVE}, {_ZERO}, {_OTHER})")
         valid = F.get(by_sign, F.signum(clean_field(field)).cast("int") + 1)
     else:
-        valid = F.when(raw.rlike(r"(?U)\S"), _OTHER)
-    return F.when(is_missing(raw), _MISSING).otherwise(F.coalesce(valid, F.lit(_INVALID)))
+        valid = F.when(~is_missing(raw) & raw.rlike(r"(?U)\S"), _OTHER)
+    return F.coalesce(valid, F.when(is_missing(raw), _MISSING).otherwise(_INVALID))
 
 
 def dropped_billing_records(billing: DataFrame) -> DataFrame:
@@ -86,11 +87,12 @@ def dropped_billing_records(billing: DataFrame) -> DataFrame:
         )
         .where("n > 1")
     )
+    is_copy = content.eqNullSafe(F.col("kept"))
     repeats = (
         Lookup(repeated_ids, [KEY])
         .attach_to(identified)
         .where(F.col(ROW_ORDER) != F.col("kept_row_ord"))
-        .withColumn("reason", F.when(content.eqNullSafe(F.col("kept")), "copy").otherwise("conflict"))
+        .withColumn("reason", F.when(is_copy, "copy").otherwise("conflict"))
         .drop("n", "kept")
     )
     without_id = records.where(F.col(KEY).isNull()).withColumn("reason", F.lit("no_id"))

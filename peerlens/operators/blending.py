@@ -59,7 +59,8 @@ def tune_blend_weights(
     while True:
         here = path[-1]
         moves = _moves(here) if len(path) <= max_moves else []
-        known |= _average_precisions(ranks, [units for units in [here, *moves] if units not in known])
+        untried = [units for units in [here, *moves] if units not in known]
+        known |= _average_precisions(ranks, untried)
         if known[here] is None or not moves:
             break
         top = max(known[units] for units in moves)
@@ -109,8 +110,7 @@ def _average_precisions(
     if not candidates:
         return {}
     blends = (" + ".join(f"{held} * r{i}" for i, held in enumerate(units)) for units in candidates)
-    scored = ranks.selectExpr(
-        LABEL, f"posexplode(CAST(array({', '.join(blends)}) AS array<double>)) AS (candidate, score)"
-    )
+    scores = F.array(*(F.expr(f"double({blend})") for blend in blends))
+    scored = ranks.select(LABEL, F.posexplode(scores).alias("candidate", "score"))
     found = dict(ranking_areas(scored, "candidate").select("candidate", "auprc").collect())
     return {units: found.get(no) for no, units in enumerate(candidates)}

@@ -44,9 +44,9 @@ def approx_alert_thresholds(
 
 
 def score_summary(scored: DataFrame) -> DataFrame:
-    """One row: counts, the positives' rate, both labels' medians and the negatives' 99th centile."""
+    """One row: counts, the rate of positives, both medians and the negatives' 99th percentile."""
     # The constant third element is there to be counted: it gives the rows per label.
-    rows = scored.selectExpr(f"coalesce({LABEL}, -1) {LABEL}", f"array({SCORE}, {SCORE}, 0D) scores")
+    rows = scored.fillna(-1, [LABEL]).selectExpr(LABEL, f"array({SCORE}, {SCORE}, 0D) AS scores")
     per_label = exact_quantiles(rows, LABEL, "scores", [0.5, 0.99, 0.0])
     return per_label.selectExpr(
         "zeroifnull(sum(counts[2])) AS n",
@@ -100,7 +100,8 @@ def _binned(scored: DataFrame, bins: tuple[int, int]) -> DataFrame:
             F.expr(f"if({LABEL} = 0, {bins[0]}, {bins[1]}) AS n_bins"),
         )
     )
-    bin_no = F.expr(f"int(least(n_bins, 1 + floor(({SCORE} - low) / (high - low) * n_bins))) bin_no")
+    position = f"({SCORE} - low) / (high - low)"
+    bin_no = F.expr(f"int(least(n_bins, 1 + floor({position} * n_bins))) AS bin_no")
     return (
         rows.join(ranges, LABEL)
         .groupBy(*ranges.columns, bin_no)

@@ -69,7 +69,8 @@ def label_rates(rows: DataFrame, features: Sequence[str], n_folds: int) -> DataF
         )
     )
     prior = _prior(outside.withColumn("rate", F.expr("coalesce(try_divide(n_pos, n), 0D)")))
-    rate = F.when(F.isnull("category"), prior).otherwise((F.col("n_pos") + prior) / (F.col("n") + 1))
+    smoothed = (F.col("n_pos") + prior) / (F.col("n") + 1)
+    rate = F.when(F.isnull("category"), prior).otherwise(smoothed)
     return outside.select(*keys, rate.alias("rate"))
 
 

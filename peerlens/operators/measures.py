@@ -64,4 +64,5 @@ def with_measures(providers: DataFrame) -> DataFrame:
 
 def with_flags(providers: DataFrame) -> DataFrame:
     """Add the three indicator columns as 0 or 1, never null."""
-    return providers.withColumns({name: F.expr(f"int({rule})") for name, rule in FLAG_RULES.items()})
+    flags = {name: F.expr(f"int({rule})") for name, rule in FLAG_RULES.items()}
+    return providers.withColumns(flags)

@@ -5,9 +5,12 @@ Rows with a null score or label take no part, and a model without rows gives non
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,8 @@ ScoredModels = Mapping[str, DataFrame]
 
 REPORT_KS = (50, 100, 200, 500)
 CURVE_KS = (50, 100, 200, 500, 1000)
-MAX_POSITIVE_SCORES = 200_000
+RECALL_TARGETS = (10, 25, 50, 75, 90)
+MAX_POSITIVE_SCORES = 1_000_000
 
 
 def scored_models(table: DataFrame, columns: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -60,11 +64,12 @@ def ranking_areas(scored: DataFrame, group: str = "model") -> DataFrame:
     Beyond ``MAX_POSITIVE_SCORES`` all distinct scores are ordered range by range.
     """
     scored = labeled(scored)
-    positives = scored.where(f"{LABEL} = 1").select("score").distinct()
-    cuts = positives.limit(MAX_POSITIVE_SCORES + 1).toArrow()["score"].to_pylist()
-    if len(cuts) <= MAX_POSITIVE_SCORES:
-        return _areas(_levels_between(scored, group, cuts), group)
-    return _areas(_distinct_levels(scored, group), group)
+    positives = scored.where(f"{LABEL} = 1").select(group, "score").distinct()
+    cuts = positives.limit(MAX_POSITIVE_SCORES + 1).toArrow()
+    if len(cuts) > MAX_POSITIVE_SCORES:
+        return _areas(_distinct_levels(scored, group), group)
+    ranged = scored.withColumn("score_range", _place_among(*cuts.columns)(group, "score"))
+    return _areas(_range_levels(ranged, group), group)
 
 
 def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
@@ -81,7 +86,8 @@ def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
         .agg(F.expr(f"percentile_approx(score, array({fractions}), {4 * bins})"))
     )
     cuts = [cut for _, grid in grids.collect() for cut in grid]
-    return _areas(_levels_between(scored, "model", cuts), "model").drop("baseline", "auprc")
+    levels = _range_levels(with_ranges(scored, {"score": cuts}), "model")
+    return _areas(levels, "model").drop("baseline", "auprc")
 
 
 def pr_curve(models: ScoredModels) -> DataFrame:
@@ -145,6 +151,30 @@ def metrics_table(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFr
     )
 
 
+def workload_for_recall(models: ScoredModels, targets: Sequence[int] = RECALL_TARGETS) -> DataFrame:
+    """Per model, the shortest list that catches each target percentage of the positives."""
+    steps = pr_curve(models).where("new_hits > 0")
+    return (
+        steps.withColumn("target_pct", F.explode(F.lit(list(targets))))
+        .where("curve_recall >= target_pct / 100")
+        .groupBy("model", "target_pct")
+        .agg(
+            F.expr("max(threshold) AS threshold"),
+            F.expr("min(n_flagged) AS n_flagged"),
+            F.expr("min(n_hits) AS n_hits"),
+            F.expr("min(n_hits) / min(n_flagged) / max(baseline) AS lift"),
+        )
+    )
+
+
+def against_later_labels(scored: DataFrame, later: DataFrame) -> DataFrame:
+    """The providers who were unlisted when scored and are still there later, with the later label.
+
+    No model can have learnt these labels, so metrics on them show how well it looks ahead.
+    """
+    return scored.where(f"{LABEL} = 0").drop(LABEL).join(later.select(KEY, LABEL), KEY)
+
+
 def top_scores(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest non-null scores, ties by ascending id, numbered in ``place``."""
     return top_rows(scored.where("score IS NOT NULL"), [F.desc("score"), F.asc(KEY)], k, "place")
@@ -176,9 +206,29 @@ def _distinct_levels(scored: DataFrame, group: str) -> DataFrame:
     return with_running_totals(levels, [group], "score", ["n", "n_pos", "level"])
 
 
-def _levels_between(scored: DataFrame, group: str, cuts: Iterable[float]) -> DataFrame:
-    """The same for the cuts and the gaps between them, whose number bounds each window."""
-    levels = _tally(with_ranges(scored, {"score": cuts}), group, "score_range")
+def _place_among(cut_groups: pa.ChunkedArray, cut_scores: pa.ChunkedArray) -> Callable:
+    """A column function that numbers a group's own cuts, and the gaps between them, ascending."""
+    known = pc.unique(cut_groups)
+
+    def points(groups: pa.Array, scores: pa.Array) -> np.ndarray:
+        """Complex numbers sort by their real part first, so one search serves all groups."""
+        pairs = np.empty(len(scores), complex)
+        pairs.real, pairs.imag = pc.index_in(groups, known).fill_null(-1), scores
+        return pairs
+
+    cuts = np.append(np.sort(points(cut_groups, cut_scores)), np.inf)
+
+    def place(groups: pa.Array, scores: pa.Array) -> pa.Array:
+        wanted = points(groups, scores)
+        below = cuts.searchsorted(wanted)
+        return pa.array(2 * below + (cuts[below] == wanted))
+
+    return F.arrow_udf(place, "long")
+
+
+def _range_levels(ranged: DataFrame, group: str) -> DataFrame:
+    """The same per ``score_range``. The number of ranges bounds each window."""
+    levels = _tally(ranged, group, "score_range")
     whole = Window.partitionBy(group).orderBy(F.desc("score_range"))
     so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -132,7 +132,7 @@ def rank_shares(
     shares = cells.withColumn("_twice_rank", first_plus_last).selectExpr(
         f"`{key}`", "_slot", "(_below + coalesce(_ties + 1, _twice_rank) / 2) / _n AS _share"
     )
-    wide = (F.expr(f"max(if(_slot = {i}, _share, NULL)) `{name}`") for i, name in enumerate(columns))
+    wide = (F.expr(f"max(if(_slot = {i}, _share, NULL)) AS `{c}`") for i, c in enumerate(columns))
     # A key's values sit in different tasks, so aggregating before this shuffle would only widen it.
     return shares.repartition(key).groupBy(key).agg(*wide)
 

@@ -19,6 +19,7 @@ from peerlens.operators.lookup import Lookup
 from peerlens.operators.measures import MEASURES
 from peerlens.operators.ordering import rank_shares
 from peerlens.operators.quantiles import exact_quantiles
+from peerlens.runtime import concurrently
 from peerlens.schema import KEY, PEER_GROUP
 
 MAX_ROWS_PER_TASK = 200_000
@@ -94,7 +95,10 @@ def with_peer_scores(
 
 
 def with_baseline_zscores(
-    rows: DataFrame, baseline: DataFrame, measures: Sequence[str] = MEASURES, group: str = PEER_GROUP
+    rows: DataFrame,
+    baseline: DataFrame,
+    measures: Sequence[str] = MEASURES,
+    group: str = PEER_GROUP,
 ) -> DataFrame:
     """Add ``has_baseline`` and z-scores against a given baseline; 0 for groups that it lacks."""
     attached = _baseline_lookup(baseline, measures, group).attach_to(rows)
@@ -153,6 +157,18 @@ def outlier_reasons(
     )
 
 
+def baseline_drift(before: DataFrame, after: DataFrame, group: str = PEER_GROUP) -> DataFrame:
+    """How far each group's medians moved between two baselines, in the earlier one's MADs.
+
+    ``drift`` is null if the earlier MAD is 0 or the group is in only one of the baselines.
+    """
+    earlier = before.withColumnsRenamed(
+        {"n_providers": "prior_providers", "peer_median": "prior_median", "peer_mad": "prior_mad"}
+    )
+    both = earlier.join(after.drop("peer_mad"), [group, "measure"], "full")
+    return both.selectExpr("*", "try_divide(peer_median - prior_median, prior_mad) AS drift")
+
+
 def unpack_baseline(packed: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
     """From one row per group with arrays ``medians`` and ``mads`` to one row per measure."""
     return packed.select("*", F.posexplode(F.lit(list(measures))).alias("i", "measure")).selectExpr(
@@ -183,31 +199,35 @@ def _split_by_size(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame |
     large_groups = Lookup(sizes.where(F.col("_size") > MAX_ROWS_PER_TASK), [group])
     if not large_groups.n_keys:
         return rows, None
-    sized = large_groups.attach_to(rows)
-    return sized.where("_size IS NULL").drop("_size"), sized.where("_size IS NOT NULL").drop("_size")
+    sized, is_small = large_groups.attach_to(rows), F.isnull("_size")
+    return sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
 
 
 def _large_group_baseline(rows: DataFrame, measures: Sequence[str], group: str) -> DataFrame:
-    middles = [0.5] * len(measures)
-    medians = exact_quantiles(
-        rows.withColumn("_values", F.array(*measures)), group, "_values", middles
-    ).selectExpr(f"`{group}`", "counts[0] AS n_providers", "quantiles AS medians")
-    distances = F.array(*(F.expr(f"abs(`{m}` - medians[{i}])") for i, m in enumerate(measures)))
-    centred = Lookup(medians, [group]).attach_to(rows).withColumn("_values", distances)
-    mads = exact_quantiles(centred, group, "_values", middles)
+    rows, middles = rows.withColumn("_values", F.array(*measures)), [0.5] * len(measures)
+    medians = exact_quantiles(rows, group, "_values", middles).selectExpr(
+        f"`{group}`", "counts[0] AS n_providers", "quantiles AS medians"
+    )
+    centred = Lookup(medians, [group]).attach_to(rows)
+    mads = exact_quantiles(centred, group, "_values", middles, around="medians")
     return medians.join(mads.selectExpr(f"`{group}`", "quantiles AS mads"), group)
 
 
 def _score_large_groups(
     rows: DataFrame, measures: Sequence[str], percentiles: Mapping[str, str], group: str, key: str
 ) -> DataFrame:
-    scored = rows
-    if percentiles:
-        scored = rows.join(rank_shares(rows, key, percentiles, [group]), key, "left")
-    if measures:
-        baseline = Lookup(_large_group_baseline(rows, measures, group).drop("n_providers"), [group])
-        scored = _with_zscores(baseline.attach_to(scored), measures)
-    return scored
+    def ranked() -> DataFrame:
+        return rows.join(rank_shares(rows, key, percentiles, [group]), key, "left")
+
+    def baseline() -> Lookup:
+        return Lookup(_large_group_baseline(rows, measures, group).drop("n_providers"), [group])
+
+    if not measures:
+        return ranked()
+    if not percentiles:
+        return _with_zscores(baseline().attach_to(rows), measures)
+    scored, lookup = concurrently(rows.sparkSession, ranked, baseline)
+    return _with_zscores(lookup.attach_to(scored), measures)
 
 
 def _with_zscores(attached: DataFrame, measures: Sequence[str]) -> DataFrame:

@@ -20,16 +20,23 @@ MAX_VALUES_TO_ORDER = 32_768
 
 
 def exact_quantiles(
-    rows: DataFrame, group: str, values: str, fractions: Sequence[float]
+    rows: DataFrame, group: str, values: str, fractions: Sequence[float], around: str | None = None
 ) -> DataFrame:
     """Per group, the ``fractions[i]`` quantile of element ``i`` of the array column ``values``.
 
     Returns ``group`` with the arrays ``quantiles`` and ``counts``. A quantile lies at place
     ``fraction * (n - 1)`` of the ascending non-null values, interpolated linearly; it is null if
-    there are none. Rows with a null group are left out.
+    there are none. Rows with a null group are left out. With ``around``, a second array column,
+    the quantiles are those of the absolute differences from its elements.
     """
-    rows = rows.selectExpr(f"`{group}` AS grp", f"`{values}` AS vals").where("grp IS NOT NULL")
-    binned = _bin_by_magnitude(rows)
+    value = f"abs(element - `{around}`[slot])" if around else "element"
+
+    def cells(source: DataFrame, *extra: str) -> DataFrame:
+        elements = source.selectExpr("*", f"posexplode_outer(`{values}`) AS (slot, element)")
+        return elements.selectExpr("grp", "slot", f"{value} AS value", *extra)
+
+    rows = rows.withColumnRenamed(group, "grp").where("grp IS NOT NULL")
+    binned = _bin_by_magnitude(cells(rows))
     while True:
         brackets, progress = observed(
             _bracket_places(binned, fractions),
@@ -40,14 +47,14 @@ def exact_quantiles(
             return brackets.table.selectExpr(
                 f"grp AS `{group}`", "brackets.answer AS quantiles", "brackets.n AS counts"
             )
-        binned = _bin_within_bracket(brackets.attach_to(rows))
+        binned = _bin_within_bracket(cells(brackets.attach_to(rows), "brackets[slot] AS b"))
 
 
-def _bin_by_magnitude(rows: DataFrame) -> DataFrame:
+def _bin_by_magnitude(cells: DataFrame) -> DataFrame:
     """Logarithmic bins need no knowledge of the data and suit heavy tails."""
     # Adding 1075 makes the binary logarithm of every non-zero double positive.
     magnitude = f"rint({BINS_PER_DOUBLING} * (1075 + ln(abs(value)) / ln(2)))"
-    return rows.selectExpr("grp", "posexplode(vals) AS (slot, value)").selectExpr(
+    return cells.selectExpr(
         "*",
         f"coalesce(signum(value) * {magnitude}, 0) AS bin",
         "CAST(NULL AS bigint) AS n",
@@ -56,22 +63,17 @@ def _bin_by_magnitude(rows: DataFrame) -> DataFrame:
     )
 
 
-def _bin_within_bracket(rows: DataFrame) -> DataFrame:
-    """Keep the values in each bracket. A small bracket gets one bin per distinct value."""
-    return (
-        rows.selectExpr("grp", "brackets", "posexplode(vals) AS (slot, value)")
-        .selectExpr("grp", "slot", "value", "brackets[slot] AS b")
-        .where("(value >= b.low AND value <= b.high) OR b.n = 0")
-        .selectExpr(
-            "grp",
-            "slot",
-            "value",
-            f"""CASE WHEN b.size <= {MAX_VALUES_TO_ORDER} OR b.answer IS NOT NULL THEN value
-                ELSE rint((value - b.low) / (b.high - b.low) * {BINS_PER_BRACKET}) END AS bin""",
-            "b.n",
-            "b.skipped",
-            "b.answer",
-        )
+def _bin_within_bracket(cells: DataFrame) -> DataFrame:
+    """Keep the values in each bracket ``b``. A small bracket gets one bin per distinct value."""
+    return cells.where("(value >= b.low AND value <= b.high) OR b.n = 0").selectExpr(
+        "grp",
+        "slot",
+        "value",
+        f"""CASE WHEN b.size <= {MAX_VALUES_TO_ORDER} OR b.answer IS NOT NULL THEN value
+            ELSE rint((value - b.low) / (b.high - b.low) * {BINS_PER_BRACKET}) END AS bin""",
+        "b.n",
+        "b.skipped",
+        "b.answer",
     )
 
 

@@ -76,7 +76,8 @@ def fold_column(rows: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) -> Co
     def quotas(counts: Mapping[int, int]) -> dict[int, list[int]]:
         sizes, dealt = {}, 0
         for label, size in sorted(counts.items()):
-            sizes[label] = [len(range((f - dealt) % n_folds, size, n_folds)) for f in range(n_folds)]
+            first_rows = ((fold - dealt) % n_folds for fold in range(n_folds))
+            sizes[label] = [len(range(first, size, n_folds)) for first in first_rows]
             dealt += size
         return sizes
 
@@ -177,7 +178,7 @@ def _deal(rows: DataFrame, quotas: Quotas, order: Column) -> Column:
             break
         if shift == 0:
             raise ValueError(f"Rows can only be dealt out exactly if {KEY} is unique.")
-        wanted = " OR ".join(f"shiftright(hash, {shift}) = {prefix}" for _, prefix, _ in inside_cell)
+        wanted = F.shiftright("hash", shift).isin([prefix for _, prefix, _ in inside_cell])
         finer = min(_BITS_PER_PASS, shift)
         shift -= finer
         histogram = _prefix_counts(hashes.where(wanted), shift)

@@ -4,12 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import ElementwiseProduct
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Merging partial means can leave a constant column this relative deviation instead of none.
+_MERGE_NOISE = 1e-14
+
 
 def as_array(columns: Sequence[str]) -> Column:
     """The columns as one array of doubles, with 0 for null."""
@@ -24,26 +24,24 @@ class Scaling:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, values: Column, width: int) -> "Scaling":
-        """Fit to an array column. MLlib's own scaler would divide by n - 1 instead of n."""
-        if rows.isEmpty():
-            return cls(np.zeros(width), np.zeros(width))
-        moments = Summarizer.metrics("count", "mean", "variance", "min", "max")
-        n, *vectors = rows.select(moments.summary(array_to_vector(values))).first()[0]
-        means, variances, lows, highs = (vector.toArray() for vector in vectors)
-        deviations = np.sqrt(variances * (n - 1) / n)
-        varies = (lows < highs) & (deviations > 0)
-        return cls(means, np.divide(1.0, deviations, out=np.zeros(width), where=varies))
-
-    def with_unit_vector(self, rows: DataFrame, values: Column, output: str) -> DataFrame:
-        """Add the values as an MLlib vector of unit deviations, for estimators that centre it."""
-        product = ElementwiseProduct(scalingVec=self.factors, inputCol="_raw", outputCol=output)
-        return product.transform(rows.withColumn("_raw", array_to_vector(values))).drop("_raw")
+    def fit(cls, rows: DataFrame, values: Sequence[str]) -> "Scaling":
+        """Fit to SQL expressions. MLlib's own scaler would divide by n - 1 instead of n."""
+        per_value = (
+            f"array({', '.join(f'zeroifnull({moment}({value}))' for value in values)})"
+            for moment in ("avg", "stddev_pop")
+        )
+        means, deviations = map(np.array, rows.selectExpr(*per_value).first())
+        varies = deviations > _MERGE_NOISE * np.abs(means)
+        return cls(means, np.divide(1.0, deviations, out=np.zeros(len(means)), where=varies))
+
+    def apply(self, inputs: np.ndarray) -> np.ndarray:
+        """Standardise a matrix that has one row per element."""
+        return (inputs - self.means[:, None]) * self.factors[:, None]
 
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace columns by (value - mean) / deviation over all rows; a constant one becomes 0."""
-    scaling = Scaling.fit(rows, as_array(columns), len(columns))
+    scaling = Scaling.fit(rows, columns)
     return rows.withColumns(
         {
             name: (F.col(name) - mean) * factor if factor else F.lit(0.0)

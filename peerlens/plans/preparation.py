@@ -84,7 +84,8 @@ def prepare(
     is kept if its receipt matches the present files; an unfinished one has none and is redone.
     """
     spark = workspace.spark
-    files.require_paths(spark, {"billing file": inputs.billing, "exclusion list": inputs.exclusions})
+    paths = {"billing file": inputs.billing, "exclusion list": inputs.exclusions}
+    files.require_paths(spark, paths)
     billing, exclusions, *fingerprints = concurrently(
         spark,
         lambda: read_billing(spark, inputs.billing, inputs.multiline),

@@ -21,27 +21,22 @@ from peerlens.schema import BLEND_WEIGHTS, KEY, LABEL, SCORE, SEED, UNDERSAMPLED
 from peerlens.sources import files
 from peerlens.sources.tables import write_table
 
-FULL_BUDGETS = {WEIGHTED: Budget(trials=40), UNDERSAMPLED: Budget(trials=25)}
+FULL_BUDGETS = {
+    WEIGHTED: Budget(boosting.SPACES, trials=40),
+    UNDERSAMPLED: Budget(bagging.SPACES, trials=25),
+}
 
 # The same steps on all rows, with few trials and few, shallow trees that take larger steps.
+_QUICK_TREES = {"max_depth": Range(3, 3), "learning_rate": Range(0.1, 0.3, log_scale=True)}
 QUICK_BUDGETS = {
-    WEIGHTED: Budget(
-        trials=2,
-        patience=5,
-        ranges={
-            "n_trees": Range(8, 12),
-            "max_depth": Range(4, 4),
-            "learning_rate": Range(0.1, 0.3, log_scale=True),
-            "max_bins": Range(32, 64),
-        },
+    WEIGHTED: (
+        Budget(boosting.SPACES, trials=2, patience=5)
+        .with_ranges(n_trees=Range(6, 10), **_QUICK_TREES)
+        .with_ranges(boosting.NOMINAL, n_trees=Range(10, 14), max_depth=Range(2, 2))
+        .with_ranges(boosting.TARGET, max_depth=Range(4, 4), max_bins=Range(32, 64))
     ),
-    UNDERSAMPLED: Budget(
-        trials=3,
-        ranges={
-            "n_trees": Range(15, 25),
-            "max_depth": Range(3, 3),
-            "learning_rate": Range(0.1, 0.3, log_scale=True),
-        },
+    UNDERSAMPLED: (
+        Budget(bagging.SPACES, trials=3).with_ranges(n_trees=Range(15, 25), **_QUICK_TREES)
     ),
 }
 

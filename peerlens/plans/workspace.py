@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.runtime import scratch_folder
 from peerlens.sources.tables import read_table
 
 PROVIDERS = "providers"
@@ -32,11 +31,6 @@ class Workspace:
     spark: SparkSession
     root: str
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Workspace":
-        """An empty workspace under the session's shared folder."""
-        return cls(spark, scratch_folder(spark))
-
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -1,14 +1,13 @@
 """Feature tables, and the splits, weights and encodings that training builds on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlens.models.attribution import SAMPLE_SIZE
 from peerlens.models.inputs import Encoder
-from peerlens.operators import cleaning, encoding, sampling
+from peerlens.operators import encoding, sampling
 from peerlens.operators.peers import OUTLIER_SUMMARY
 from peerlens.plans.scoring import run_from_raw
-from peerlens.plans.workspace import FEATURES, Workspace
+from peerlens.plans.workspace import FEATURES
 from peerlens.queries import inputs
 from peerlens.schema import KEY, LABEL, PEER_GROUP
 from peerlens.sources.tables import write_table
@@ -23,7 +22,7 @@ def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_features(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """This year's feature table from the two raw files. No model is needed."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     run_from_raw(inputs.raw_inputs(data_dir, limit), workspace, store=None)
     return workspace.read(FEATURES)
 
@@ -47,10 +46,10 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's states and specialties under last year's saved codes; -1 if unseen."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     write_table(category_vocabulary(spark, data_dir), workspace.path("vocabulary"))
     vocabulary = encoding.vocabulary_lookup(workspace.read("vocabulary"))
-    current = cleaning.clean_providers(inputs.billing(spark, data_dir)).where(F.isnotnull(KEY))
+    current = inputs.identified_providers(spark, data_dir)
     return encoding.with_category_codes(current.select(KEY, *CATEGORICAL), vocabulary, CATEGORICAL)
 
 

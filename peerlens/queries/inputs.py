@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.operators import cleaning, labeling
 from peerlens.plans import preparation
 from peerlens.plans.workspace import Workspace
+from peerlens.runtime import scratch_folder, spread
+from peerlens.schema import KEY
+from peerlens.session import tuned
 from peerlens.sources.raw import read_billing, read_exclusions
-from peerlens.sources.tables import load_table, table_path
 
 BILLING = "provider_billing"
 EXCLUSIONS = "exclusion_list"
@@ -17,33 +19,54 @@ BAGGED_SCORES = "bagged_scores"
 RUN_REPORTS = "run_reports"
 
 
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return tuned(spark).read.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def raw_inputs(data_dir: str, limit: int | None = None) -> preparation.RawInputs:
     paths = table_path(data_dir, BILLING), table_path(data_dir, EXCLUSIONS)
     return preparation.RawInputs(*paths, limit)
 
 
+def new_workspace(spark: SparkSession) -> Workspace:
+    """An empty workspace under the session's shared folder."""
+    return Workspace(tuned(spark), scratch_folder(spark))
+
+
 def billing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_billing(spark, table_path(data_dir, BILLING))
+    return read_billing(tuned(spark), table_path(data_dir, BILLING))
 
 
 def exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_exclusions(spark, table_path(data_dir, EXCLUSIONS))
+    return read_exclusions(tuned(spark), table_path(data_dir, EXCLUSIONS))
 
 
 def prior_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, PRIOR_PROVIDERS)
+    return table(spark, data_dir, PRIOR_PROVIDERS)
+
+
+def run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports compress so well that a small file holds enough JSON to keep all cores parsing."""
+    return spread(table(spark, data_dir, RUN_REPORTS), "report_id")
+
+
+def identified_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's cleaned providers as one lazy plan, so unused columns are never read."""
+    return cleaning.clean_providers(billing(spark, data_dir)).dropna(subset=KEY)
 
 
 def current_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current year's labeled providers as one lazy plan, so unused columns are never read."""
-    return labeling.label_providers(
-        cleaning.clean_providers(billing(spark, data_dir)),
-        cleaning.clean_exclusions(exclusions(spark, data_dir)),
-    )
+    """The same with their labels."""
+    watchlist = cleaning.clean_exclusions(exclusions(spark, data_dir))
+    return labeling.label_providers(identified_providers(spark, data_dir), watchlist)
 
 
 def prior_year_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     """A new workspace that holds the prior year's feature table."""
-    workspace = Workspace.scratch(spark)
+    workspace = new_workspace(spark)
     preparation.build_features(prior_providers(spark, data_dir), workspace)
     return workspace

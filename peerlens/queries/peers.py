@@ -1,17 +1,15 @@
 """Billing measures, comparisons within a specialty, and anomaly scores."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from peerlens.models.features import BILLING_PROFILE
 from peerlens.models.isolation import with_isolation_scores
 from peerlens.models.pca import Components
-from peerlens.operators import cleaning, peers, sketches
-from peerlens.operators.measures import MEASURES, with_flags, with_measures
+from peerlens.operators import peers, sketches
+from peerlens.operators.measures import BASE_MEASURES, MEASURES, with_flags, with_measures
 from peerlens.operators.peers import OUTLIER_SUMMARY, PERCENTILES, Z_SCORES
 from peerlens.operators.scaling import standardize
 from peerlens.operators.shortlists import top_by
-from peerlens.plans.workspace import Workspace
 from peerlens.queries import inputs
 from peerlens.runtime import checkpoint, spread
 from peerlens.schema import KEY, LABEL, PEER_GROUP
@@ -65,22 +63,29 @@ def approx_peer_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_peer_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw files: the 200 providers who bill least like their specialty, with labels."""
     details = (PEER_GROUP, "state")
-    current = with_measures(inputs.current_providers(spark, data_dir))
-    measured = checkpoint(current.select(KEY, *details, LABEL, *MEASURES))
+    current = inputs.current_providers(spark, data_dir)
+    measured = with_measures(checkpoint(current.select(KEY, *details, LABEL, *BASE_MEASURES)))
     summaries = peers.with_outlier_summary(_with_zscores(measured, *details, LABEL))
     return top_by(summaries.select(KEY, *details, *OUTLIER_SUMMARY, LABEL), "sum_abs_z")
 
 
 def score_against_saved_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's providers against last year's baseline, where a specialty's drift shows."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     write_table(peer_baseline(spark, data_dir), workspace.path("baseline"))
-    current = cleaning.clean_providers(inputs.billing(spark, data_dir)).where(F.isnotnull(KEY))
+    current = inputs.identified_providers(spark, data_dir)
     compared = peers.with_baseline_zscores(with_measures(current), workspace.read("baseline"))
     summaries = peers.with_outlier_summary(compared)
     return summaries.select(KEY, PEER_GROUP, "has_baseline", *OUTLIER_SUMMARY)
 
 
+def specialty_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each specialty's typical billing moved since last year, the sign that models age."""
+    current = inputs.identified_providers(spark, data_dir)
+    measured = with_measures(checkpoint(current.select(PEER_GROUP, *BASE_MEASURES)))
+    return peers.baseline_drift(peer_baseline(spark, data_dir), peers.peer_baseline(measured))
+
+
 def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures and flags on one scale: mean 0 and variance 1 over all providers."""
     return standardize(provider_measures(spark, data_dir), BILLING_PROFILE)

@@ -128,3 +128,12 @@ _STANDARDIZED = "coalesce((@ - avg(@) OVER ()) / nullif(stddev_pop(@) OVER (), 0
 STANDARDIZED_MEASURES = f"""
 SELECT provider_id, {_each(_STANDARDIZED, [*MEASURES, *FLAGS])} FROM ({_measures(_PRIOR)})
 """
+
+SPECIALTY_DRIFT = f"""
+SELECT provider_type, measure, earlier.n_providers AS prior_providers,
+    earlier.peer_median AS prior_median, earlier.peer_mad AS prior_mad,
+    later.n_providers, later.peer_median,
+    (later.peer_median - earlier.peer_median) / nullif(earlier.peer_mad, 0) AS drift
+FROM ({_baseline(_PRIOR)}) earlier
+FULL JOIN ({_baseline(IDENTIFIED_PROVIDERS)}) later USING (provider_type, measure)
+"""

@@ -7,32 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.operators import audits, cleaning, labeling
 from peerlens.plans import preparation, registry
 from peerlens.plans.intake import take_in_uploads
-from peerlens.plans.workspace import LABELED, PROVIDERS, WATCHLIST, Workspace
+from peerlens.plans.workspace import LABELED, PROVIDERS, WATCHLIST
 from peerlens.queries import inputs
+from peerlens.runtime import spread
 from peerlens.schema import KEY, RAW_BILLING_KEY, ROW_ORDER, WATCHLIST_KEY
 from peerlens.sources import exports, uploads
-from peerlens.sources.tables import load_table
 
 YEAR_END = date(2023, 12, 31)
 
 
 def clean_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing file, typed and normalised, with one row per provider and four unit ratios."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     preparation.clean_providers(inputs.billing(spark, data_dir), workspace)
     return workspace.read(PROVIDERS)
 
 
 def clean_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exclusion list as a watchlist with one typed row per usable id."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     preparation.clean_exclusions(inputs.exclusions(spark, data_dir), workspace)
     return workspace.read(WATCHLIST)
 
 
 def label_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned provider with its label and its watchlist entry, if it has one."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     preparation.prepare(inputs.raw_inputs(data_dir), workspace, n_stages=3)
     return workspace.read(LABELED)
 
@@ -53,7 +53,7 @@ def label_active_exclusions(spark: SparkSession, data_dir: str, day: date = YEAR
 
 def merge_provider_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored provider table after this year's providers are merged into last year's."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     registry.start_registry(inputs.prior_providers(spark, data_dir), workspace)
     registry.merge_into_registry(inputs.current_providers(spark, data_dir), workspace)
     return registry.read_registry(workspace)
@@ -62,7 +62,7 @@ def merge_provider_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last year's labeled providers, exported as CSV and read back with their types."""
     providers = inputs.prior_providers(spark, data_dir)
-    path = Workspace.scratch(spark).path("export")
+    path = inputs.new_workspace(spark).path("export")
     exports.write_csv(providers, path)
     return exports.read_csv(spark, path, providers.schema)
 
@@ -70,7 +70,7 @@ def export_labeled_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and distinct ids of both raw inputs: how much cleaning will drop."""
     billing, exclusions = (
-        audits.key_profile(load_table(spark, data_dir, name), column, name)
+        audits.key_profile(inputs.table(spark, data_dir, name), column, name)
         for name, column in ((inputs.BILLING, RAW_BILLING_KEY), (inputs.EXCLUSIONS, WATCHLIST_KEY))
     )
     return billing.union(exclusions)
@@ -83,7 +83,7 @@ def billing_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dropped_billing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing records that never reach the labeled table, and why."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     preparation.quarantine_dropped_records(inputs.billing(spark, data_dir), workspace)
     dropped = workspace.read(preparation.DROPPED_RECORDS)
     return dropped.select(ROW_ORDER, KEY, "kept_row_ord", "reason")
@@ -97,10 +97,10 @@ def exclusion_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's verdict against the required columns of its slot."""
-    return uploads.validate_uploads(load_table(spark, data_dir, inputs.UPLOADS))
+    return uploads.validate_uploads(spread(inputs.table(spark, data_dir, inputs.UPLOADS)))
 
 
 def read_billing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all acceptable billing uploads as one raw table."""
-    delivered = load_table(spark, data_dir, inputs.UPLOADS)
-    return take_in_uploads(delivered, "provider", Workspace.scratch(spark))
+    delivered = inputs.table(spark, data_dir, inputs.UPLOADS)
+    return take_in_uploads(delivered, "provider", inputs.new_workspace(spark))

@@ -5,17 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from peerlens.operators import run_history
 from peerlens.plans import dashboard, evaluation
 from peerlens.plans.training import BAG_CONFIG, BLEND_CONFIG
-from peerlens.plans.workspace import Workspace
 from peerlens.queries import inputs
 from peerlens.queries.scores import approach_scores
 from peerlens.runtime import concurrently
 from peerlens.schema import UNDERSAMPLED, WEIGHTED
-from peerlens.sources.tables import load_table
 
 
 def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a report per approach from the stored scores, and read both back."""
-    scored, workspace = approach_scores(spark, data_dir), Workspace.scratch(spark)
+    scored, workspace = approach_scores(spark, data_dir), inputs.new_workspace(spark)
 
     def write(approach: str, config: dict) -> None:
         evaluation.write_run_report(approach, scored[approach], workspace, config)
@@ -29,37 +27,34 @@ def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model metrics of all readable reports as one typed table."""
-    return run_history.report_metrics(_reports(spark, data_dir))
+    return run_history.report_metrics(inputs.run_reports(spark, data_dir))
 
 
 def run_report_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's settings and tuned parameters, one number per row."""
-    return run_history.report_parameters(_reports(spark, data_dir))
+    return run_history.report_parameters(inputs.run_reports(spark, data_dir))
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's models with their held-out metrics."""
-    current = run_history.current_reports(_reports(spark, data_dir), ["run_id", "approach"])
-    return run_history.leaderboard(current)
+    reports = inputs.run_reports(spark, data_dir)
+    return run_history.leaderboard(run_history.current_reports(reports, ["run_id", "approach"]))
 
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two ensembles of each run, metric by metric, with the winner."""
-    return run_history.compare_approaches(_reports(spark, data_dir))
+    return run_history.compare_approaches(inputs.run_reports(spark, data_dir))
 
 
 def model_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's ensemble quality, to follow it over time."""
-    areas = run_history.ensemble_areas(run_history.parse_reports(_reports(spark, data_dir)))
+    parsed = run_history.parse_reports(inputs.run_reports(spark, data_dir))
+    areas = run_history.ensemble_areas(parsed)
     return areas.select("report_id", "run_id", "written_at", "model", "auroc", "auprc")
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the tables of the analyst's view, and return its headline figures."""
-    scored, workspace = approach_scores(spark, data_dir), Workspace.scratch(spark)
-    dashboard.refresh_dashboard(scored, _reports(spark, data_dir), workspace)
+    scored, workspace = approach_scores(spark, data_dir), inputs.new_workspace(spark)
+    dashboard.refresh_dashboard(scored, inputs.run_reports(spark, data_dir), workspace)
     return workspace.read(dashboard.HEADLINES)
-
-
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, inputs.RUN_REPORTS)

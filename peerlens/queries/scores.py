@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.operators import blending, distributions, metrics, shortlists
+from peerlens.operators import blending, distributions, metrics, peers, shortlists
+from peerlens.operators.measures import with_measures
 from peerlens.plans import evaluation
-from peerlens.plans.workspace import Workspace
 from peerlens.queries import inputs
+from peerlens.runtime import checkpoint
 from peerlens.schema import (
     BLEND_WEIGHTS,
     KEY,
@@ -15,7 +16,6 @@ from peerlens.schema import (
     SCORE,
     UNDERSAMPLED,
 )
-from peerlens.sources.tables import load_table, table_path
 
 
 def rank_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,24 @@ def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.drop("baseline")
 
 
+def workload_for_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many providers each model must flag to catch 10 to 90 percent of the listed ones."""
+    return metrics.workload_for_recall(_members(spark, data_dir))
+
+
+def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the stored scores foresaw who would be newly listed a year later."""
+    later = inputs.prior_providers(spark, data_dir)
+    relabeled = {
+        approach: checkpoint(metrics.against_later_labels(scored, later))
+        for approach, scored in approach_scores(spark, data_dir).items()
+    }
+    return metrics.metrics_table(metrics.approach_models(relabeled))
+
+
 def refresh_evaluation_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild both approaches' evaluation tables, and sum them up per model."""
-    workspace = Workspace.scratch(spark)
+    workspace = inputs.new_workspace(spark)
     evaluation.refresh_evaluation_tables(approach_scores(spark, data_dir), workspace)
     return evaluation.evaluation_summary(workspace)
 
@@ -132,6 +147,16 @@ def top_risk_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortlists.top_risk_by_specialty(_bagged(spark, data_dir), providers)
 
 
+def investigation_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 riskiest providers who still bill and are not listed, with what stands out."""
+    providers = with_measures(inputs.prior_providers(spark, data_dir))
+    scores = _bagged(spark, data_dir).select(KEY, SCORE).dropna()
+    leads = checkpoint(shortlists.top_by(scores.join(providers.where(f"{LABEL} = 0"), KEY), SCORE))
+    reasons = peers.outlier_reasons(leads, peers.peer_baseline(providers))
+    shown = leads.select("risk_rank", KEY, PEER_GROUP, "state", "total_payment", SCORE)
+    return shortlists.with_main_reasons(shown, reasons)
+
+
 def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the two approaches' top lists overlap."""
     return shortlists.list_agreement(rank_blend(spark, data_dir), _bagged(spark, data_dir))
@@ -139,12 +164,12 @@ def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approach_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Both approaches' stored scores, with the weighted one blended."""
-    paths = table_path(data_dir, inputs.MODEL_SCORES), table_path(data_dir, inputs.BAGGED_SCORES)
-    return evaluation.read_scores(spark, *paths)
+    names = inputs.MODEL_SCORES, inputs.BAGGED_SCORES
+    return evaluation.read_scores(spark, *(inputs.table_path(data_dir, name) for name in names))
 
 
 def _member_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, inputs.MODEL_SCORES)
+    return inputs.table(spark, data_dir, inputs.MODEL_SCORES)
 
 
 def _members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -152,4 +177,4 @@ def _members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def _bagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, inputs.BAGGED_SCORES)
+    return inputs.table(spark, data_dir, inputs.BAGGED_SCORES)

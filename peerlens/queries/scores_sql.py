@@ -1,5 +1,7 @@
 """Blends, ranking metrics, score distributions and short lists in DuckDB SQL."""
 
+from peerlens.queries.peers_sql import OUTLIER_REASONS
+
 _KS = [50, 100, 200, 500, 1000]
 _MEMBER_COLUMNS = ["gbt_nominal_score", "gbt_ordinal_score", "gbt_target_score", "lr_score"]
 
@@ -49,6 +51,19 @@ def _at_k(scored: str) -> str:
     GROUP BY model, k"""
 
 
+def _report_metrics(scored: str) -> str:
+    at_k = ", ".join(
+        _half_even(f"max({metric}_at_k) FILTER (k = {k})", 4) + f" AS {metric[0]}_at_{k}"
+        for k in _KS[:-1]
+        for metric in ("precision", "recall")
+    )
+    return f"""
+    SELECT model, {_half_even("auroc", 6)} AS auroc, {_half_even("auprc", 6)} AS auprc, n_pos, n,
+        at_k.* EXCLUDE (model)
+    FROM ({_areas(scored)})
+    JOIN (SELECT model, {at_k} FROM ({_at_k(scored)}) GROUP BY model) at_k USING (model)"""
+
+
 def _bins(negative_bins: int, positive_bins: int) -> str:
     return f"""
     WITH scored AS (FROM bagged_scores WHERE fraud_score IS NOT NULL AND label IS NOT NULL),
@@ -130,16 +145,20 @@ UNION ALL SELECT DISTINCT model, 0, NULL, 0, 0, 1, 0, n_pos_all / n_all FROM lev
 
 PRECISION_RECALL_AT_K = _at_k(_MEMBERS)
 
-_REPORTED_AT_K = ", ".join(
-    _half_even(f"max({metric}_at_k) FILTER (k = {k})", 4) + f" AS {metric[0]}_at_{k}"
-    for k in _KS[:-1]
-    for metric in ("precision", "recall")
-)
-METRICS_TABLE = f"""
-SELECT model, {_half_even("auroc", 6)} AS auroc, {_half_even("auprc", 6)} AS auprc, n_pos, n,
-    at_k.* EXCLUDE (model)
-FROM ({_areas(_ALL_MODELS)})
-JOIN (SELECT model, {_REPORTED_AT_K} FROM ({_at_k(_ALL_MODELS)}) GROUP BY model) at_k USING (model)
+METRICS_TABLE = _report_metrics(_ALL_MODELS)
+
+METRICS_ON_LATER_LABELS = _report_metrics(f"""
+SELECT model, provider_id, score, later.label
+FROM ({_ALL_MODELS}) scored JOIN prior_providers later USING (provider_id)
+WHERE scored.label = 0
+""")
+
+WORKLOAD_FOR_RECALL = f"""
+SELECT model, target_pct, score AS threshold, n_flagged, n_hits,
+    n_hits / n_flagged / (n_pos_all / n_all) AS lift
+FROM (SELECT *, unnest([10, 25, 50, 75, 90]) AS target_pct FROM ({_levels(_MEMBERS)}))
+WHERE n_hits > 0 AND 100 * n_hits >= target_pct * n_pos_all
+QUALIFY row_number() OVER (PARTITION BY model, target_pct ORDER BY score DESC) = 1
 """
 
 EVALUATION_SUMMARY = f"""
@@ -198,6 +217,21 @@ FROM ({_WITH_SPECIALTY}) WHERE score IS NOT NULL
 QUALIFY risk_rank <= 50
 """
 
+_UNLISTED = """
+SELECT provider_id, provider_type, state, total_payment, fraud_score
+FROM bagged_scores JOIN prior_providers later USING (provider_id)
+WHERE later.label = 0 AND fraud_score IS NOT NULL
+"""
+LEADS_WITH_REASONS = f"""
+SELECT leads.*, coalesce(reasons, []) AS reasons
+FROM ({_top(_UNLISTED)}) leads
+LEFT JOIN (
+    SELECT provider_id, list(measure || if(z > 0, ' high', ' low') ORDER BY reason_rank) AS reasons
+    FROM ({OUTLIER_REASONS}) WHERE reason_rank <= 3 GROUP BY provider_id
+) USING (provider_id)
+WHERE risk_rank <= 200
+"""
+
 LIST_AGREEMENT = " UNION ALL ".join(
     f"""
     SELECT {k} AS k, count(*) - count(DISTINCT provider_id) AS n_both,

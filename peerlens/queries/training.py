@@ -18,7 +18,6 @@ from peerlens.queries import inputs
 from peerlens.runtime import shared_folder
 from peerlens.schema import KEY, LABEL, UNDERSAMPLED, WEIGHTED
 from peerlens.sources import files
-from peerlens.sources.tables import table_path
 
 
 def train_weighted_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,14 +40,14 @@ def score_saved_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's providers, from the raw files to scores by last year's saved models."""
-    store, workspace = saved_models(spark, data_dir, WEIGHTED), Workspace.scratch(spark)
+    store, workspace = saved_models(spark, data_dir, WEIGHTED), inputs.new_workspace(spark)
     scoring.run_from_raw(inputs.raw_inputs(data_dir), workspace, store)
     return workspace.read(scores_of(WEIGHTED))
 
 
 def score_saved_bags(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's providers, scored by last year's saved undersampled ensemble."""
-    store, workspace = saved_models(spark, data_dir, UNDERSAMPLED), Workspace.scratch(spark)
+    store, workspace = saved_models(spark, data_dir, UNDERSAMPLED), inputs.new_workspace(spark)
     preparation.prepare(inputs.raw_inputs(data_dir), workspace)
     scoring.score_undersampled(workspace, store)
     return workspace.read(scores_of(UNDERSAMPLED))
@@ -100,8 +99,7 @@ def search_bagged_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grow_bagged_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the test rows' scores settle as the ensemble grows by ten bags at a time."""
-    budget = QUICK_BUDGETS[UNDERSAMPLED]
-    params = {learner: budget.untuned(space) for learner, space in bagging.SPACES.items()}
+    params = QUICK_BUDGETS[UNDERSAMPLED].untuned()
     return training.grow_bagged_ensemble(inputs.prior_year_workspace(spark, data_dir), params)
 
 
@@ -124,7 +122,7 @@ def saved_models(spark: SparkSession, data_dir: str, approach: str) -> ModelStor
 
 
 def _last_run_path(spark: SparkSession, data_dir: str, approach: str) -> str:
-    source = files.fingerprint(spark, table_path(data_dir, inputs.PRIOR_PROVIDERS))
+    source = files.fingerprint(spark, inputs.table_path(data_dir, inputs.PRIOR_PROVIDERS))
     return f"{shared_folder(spark)}/last_run/{approach}-{source}.json"
 
 
@@ -142,8 +140,7 @@ def _training_data(spark: SparkSession, data_dir: str) -> tuple[Workspace, Train
 
 def _untuned(learner: str, data: TrainingData) -> boosting.BoostedModel:
     budget = QUICK_BUDGETS[WEIGHTED]
-    params = budget.untuned(boosting.SPACES[learner])
-    return boosting.fit_boosted(learner, data, params, budget.patience)
+    return boosting.fit_boosted(learner, data, budget.untuned()[learner], budget.patience)
 
 
 def _fit_boosted(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:

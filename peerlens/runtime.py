@@ -4,6 +4,7 @@ Lineage is only ever cut into the folder named by ``spark.checkpoint.dir``, so a
 costs a task retry and nothing more.
 """
 
+import operator
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
@@ -64,17 +65,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a table stored in few files, ahead of costly per-row work.
 
     A table that already has enough partitions is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *keys)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    They inherit the caller's job group. After an error, steps that have not begun are dropped.
+    """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        return list(pool.map(operator.call, [inheritable_thread_target(spark)(s) for s in steps]))

@@ -26,15 +26,6 @@ def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
         raise MissingColumnsError(f"The {what} lacks required columns: {', '.join(absent)}")
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A named input table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether the job that wrote this table ran to its end."""
     return files.exists(spark, f"{path}/_SUCCESS") or files.is_file(spark, path)

@@ -22,7 +22,7 @@ _COUNTS = {
 def start_intake(uploads: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Count each upload once, on its own UTC day; refused ones also go to ``quarantine``.
 
-    A repeat may come any time later, so there is no watermark. The state is one id per upload.
+    A repeat may come any time later, so there is no watermark. The state is one row per upload.
     """
     table = _table(uploads.sparkSession, folder)
     table.create(_daily_counts(inspect_uploads(no_rows(uploads))))
@@ -36,14 +36,30 @@ def start_intake(uploads: DataFrame, folder: str, interval: str | None = None) -
         finally:
             verdicts.unpersist()
 
-    first_deliveries = inspect_uploads(uploads).dropDuplicates(["upload_id"])
-    return start(first_deliveries.writeStream.foreachBatch(take_in), folder, interval)
+    new_verdicts = _first_deliveries(inspect_uploads(uploads).drop("n_overlong"))
+    writer = new_verdicts.writeStream.outputMode("update").foreachBatch(take_in)
+    return start(writer, folder, interval)
 
 
 def read_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return _table(spark, folder).read()
 
 
+def _first_deliveries(verdicts: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    A streaming ``dropDuplicates`` would send all copies of an upload to one task. An aggregation
+    merges them before the shuffle, and all rows of a batch share one ``current_timestamp``.
+    """
+    return (
+        verdicts.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*verdicts.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def _daily_counts(verdicts: DataFrame) -> DataFrame:
     counts = (F.expr(f"{value} AS {name}") for name, value in _COUNTS.items())
     day = utc_date(F.col("uploaded_at")).alias("upload_day")

@@ -10,7 +10,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "2000",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

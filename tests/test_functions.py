@@ -73,9 +73,9 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 def test_csv_records(spark):
     cases = {
-        '﻿"a",b\r\n\r\n1,"x ""y"", z\n"\n\n,\\': [["a", "b"], ["1", 'x "y", z\n'], ["", "\\"]],
+        '\ufeff"a",b\r\n\r\n1,"x ""y"", z\n"\n\n,\\': [["a", "b"], ["1", 'x "y", z\n'], ["", "\\"]],
         '5" pipe,b\nc\rd,""': [['5" pipe', "b"], ["c\rd", ""]],
-        "﻿\n\r\n": [],
+        "\ufeff\n\r\n": [],
         None: None,
     }
     assert_maps(spark, split_csv, cases)

@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from peerlens import cli
-from peerlens.models import bagging
+from peerlens.models import bagging, boosting
 from peerlens.models.search import Budget, Range
 from peerlens.plans import preparation, registry, scoring, training
 from peerlens.plans.workspace import Workspace
@@ -20,7 +20,8 @@ from peerlens.streaming import scores as score_stream
 from tests.helpers import assert_same_rows, data_dir, frame, pairwise_auroc, run_sql
 
 SMALL_TREES = {"n_trees": Range(3, 3), "max_depth": Range(2, 2), "learning_rate": Range(0.3, 0.3)}
-BUDGET = Budget(trials=1, patience=2, ranges=SMALL_TREES)
+WEIGHTED_BUDGET = Budget(boosting.SPACES, trials=1, patience=2).with_ranges(**SMALL_TREES)
+BAG_BUDGET = Budget(bagging.SPACES, trials=1).with_ranges(**SMALL_TREES)
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +38,8 @@ def featured(spark):
 def trained(spark, featured, tmp_path_factory):
     workspace = Workspace(spark, str(tmp_path_factory.mktemp("trained")))
     write_table(featured.read("features"), workspace.path("features"))
-    training.train_weighted(workspace, BUDGET)
-    training.train_undersampled(workspace, BUDGET)
+    training.train_weighted(workspace, WEIGHTED_BUDGET)
+    training.train_undersampled(workspace, BAG_BUDGET)
     return workspace
 
 
@@ -50,7 +51,8 @@ def run_command(workspace, raw, *options):
 def test_the_feature_table_has_57_features_and_nothing_from_the_watchlist(featured):
     features = featured.read("features")
     assert len(features.columns) == 59
-    assert [name for name, kind in features.dtypes if kind == "string"] == ["state", "provider_type"]
+    texts = [name for name, kind in features.dtypes if kind == "string"]
+    assert texts == ["state", "provider_type"]
     parts = "PROVIDER_MEASURES", "PEER_ZSCORES", "OUTLIER_SUMMARY", "PEER_PERCENTILES"
     for part in parts:
         expected = run_sql(getattr(peers_sql, part), data_dir("sf0.001"))
@@ -119,7 +121,8 @@ def test_attributions_add_up_to_the_log_odds_of_the_score(trained):
 @pytest.mark.parametrize("approach", ["weighted", "undersampled"])
 def test_saved_models_score_as_before_whatever_the_labels(trained, workspace, approach):
     write_table(trained.read("features").withColumn("label", F.lit(0)), workspace.path("features"))
-    assert cli.main(["score", approach, "--workspace", workspace.root, "--models", trained.root]) == 0
+    options = ["--workspace", workspace.root, "--models", trained.root]
+    assert cli.main(["score", approach, *options]) == 0
     before = trained.read(f"{approach}/scores").drop("label", "split")
     assert_same_rows(workspace.read(f"{approach}/scores").drop("label"), before, tolerance=0)
 
@@ -139,7 +142,8 @@ def test_an_absent_model_or_feature_table_is_named(trained, featured, workspace)
 def test_from_csv_files_to_the_analysts_view(spark, trained, workspace, raw, tmp_path):
     as_csv = preparation.RawInputs(str(tmp_path / "billing.csv"), str(tmp_path / "list.csv"))
     for table, path in ((raw.billing, as_csv.billing), (raw.exclusions, as_csv.exclusions)):
-        frame(spark.read.parquet(table), "row_ord").drop(columns="row_ord").to_csv(path, index=False)
+        records = frame(spark.read.parquet(table), "row_ord")
+        records.drop(columns="row_ord").to_csv(path, index=False)
     assert run_command(workspace, as_csv, "--models", trained.root) == 0
     labeled = workspace.read("labeled")
     assert_same_rows(labeled, inputs.current_providers(spark, data_dir("sf0.001")))
@@ -153,7 +157,7 @@ def test_from_csv_files_to_the_analysts_view(spark, trained, workspace, raw, tmp
 
 
 def test_growing_resumes_without_refitting_and_scores_the_same(featured, monkeypatch):
-    params = {learner: BUDGET.untuned(space) for learner, space in bagging.SPACES.items()}
+    params = BAG_BUDGET.untuned()
     fit, attempts = bagging.Bags.fit, []
 
     def fit_but_stop_once(self, bags, settings):

@@ -1,6 +1,7 @@
 """Detectors, learners and explanations, on a small table with a planted signal."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -100,7 +101,8 @@ def test_pca_matches_a_singular_value_decomposition(spark):
 def test_the_vector_holds_codes_and_zero_for_null(data):
     rows = frame(data.rows)
     vectors = np.stack(rows.features)
-    assert (data.encoder.names, data.category_counts) == (["state", "x", "noise", "constant"], {0: 40})
+    assert data.encoder.names == ["state", "x", "noise", "constant"]
+    assert data.category_counts == {0: 40}
     assert (vectors[rows.state.isna(), 0] == 0).all() and np.isfinite(vectors).all()
     assert rows[rows.split == "test"].fold.isna().all()
     assert rows.groupby("split").held_back.sum().to_dict() == {"test": 0, "train": 480}
@@ -136,7 +138,7 @@ def test_boosted_learners_find_the_signal(data, learner):
 
 def test_test_labels_reach_neither_rates_nor_trees_nor_the_cut(data):
     flipped = data.rows.withColumn("label", F.expr("if(split = 'test', 1 - label, label)"))
-    other = TrainingData(flipped, data.encoder, data.category_counts, data.seed)
+    other = replace(data, rows=flipped)
     first, second = (boosting.fit_boosted("gbt_target", d, TREES, 2) for d in (data, other))
     assert first.forest.nodes.equals(second.forest.nodes)
     assert first.rates.table.exceptAll(second.rates.table).isEmpty()
@@ -163,9 +165,9 @@ def test_a_failed_trial_is_skipped_and_the_earliest_best_wins(spark):
 
 
 def test_candidates_are_seeded_and_stay_in_their_ranges():
-    budget, space = search.Budget(trials=200), boosting.SPACES["gbt_ordinal"]
-    drawn = pd.DataFrame(budget.candidates("m", space, 1))
-    assert drawn.equals(pd.DataFrame(budget.candidates("m", space, 1)))
+    budget, space = search.Budget(boosting.SPACES, trials=200), boosting.SPACES["gbt_ordinal"]
+    drawn = pd.DataFrame(budget.candidates(1)["gbt_ordinal"])
+    assert drawn.equals(pd.DataFrame(budget.candidates(1)["gbt_ordinal"]))
     assert all(drawn[name].between(low, high).all() for name, (low, high, _) in space.items())
     assert set(drawn.max_depth) == set(range(3, 11))
 

@@ -10,7 +10,7 @@ import pytest
 from peerlens.functions.text import MISSING_TOKENS
 from peerlens.operators import cleaning, run_history
 from peerlens.plans.intake import take_in_uploads
-from peerlens.queries import preparation
+from peerlens.queries import inputs, preparation
 from peerlens.runtime import small_table
 from peerlens.schema import BILLING_FIELDS
 from peerlens.sources import exports, reports, tables, uploads
@@ -30,7 +30,7 @@ def report_table(spark, *bodies, approach="weighted"):
 def test_csv_columns_are_taken_by_name(spark, tmp_path):
     header = ",".join(["Extra", *reversed(HEADERS)])
     record = "x" + "," * 14 + '"a ""b"",\n\\c",I,12'
-    (tmp_path / "billing.csv").write_text(f"﻿{header}\n{record}\n", encoding="utf-8")
+    (tmp_path / "billing.csv").write_text(f"\ufeff{header}\n{record}\n", encoding="utf-8")
     (row,) = read_billing(spark, str(tmp_path / "billing.csv")).collect()
     assert (row.rndrng_npi, row.rndrng_prvdr_city) == ("12", 'a "b",\n\\c')
 
@@ -62,7 +62,8 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
 
 
 def test_an_export_comes_back_unchanged(spark, tmp_path):
-    texts = [' a,"b" ', "NA", "x\\", '\\"', "a\nb", "a\r\nb", "\r", "#", " ", '"', '""', "é\t", None]
+    texts = [' a,"b" ', "NA", "x\\", '\\"', "a\nb", "a\r\nb", "\r"]
+    texts += ["#", " ", '"', '""', "é\t", None]
     rows = [(2**62 + i, text, i / 7e9, date(2020, 2, 29), text) for i, text in enumerate(texts)]
     columns = "id long, text string, amount double, day date, last string"
     path = str(tmp_path / "new" / "export")
@@ -76,8 +77,8 @@ def test_an_export_comes_back_unchanged(spark, tmp_path):
 def test_uploads_match_pythons_csv_reader(spark):
     folder = data_dir("sf0.01")
     verdicts, records = [], []
-    for upload in tables.load_table(spark, folder, "csv_uploads").distinct().collect():
-        text = io.StringIO((upload.csv_text or "").removeprefix("﻿"), newline="")
+    for upload in inputs.table(spark, folder, "csv_uploads").distinct().collect():
+        text = io.StringIO((upload.csv_text or "").removeprefix("\ufeff"), newline="")
         header, *lines = [line for line in csv.reader(text) if line] or [[]]
         absent = sorted({field.header for field in uploads.SLOT_FIELDS[upload.slot]} - set(header))
         status = "empty" if not header else "rejected" if absent else "accepted"
