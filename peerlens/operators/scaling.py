@@ -18,7 +18,10 @@ def as_array(columns: Sequence[str]) -> Column:
 
 @dataclass(frozen=True)
 class Scaling:
-    """Per element: the mean, and one over the deviation, which is 0 for a constant element."""
+    """Per element: the mean, and one over the deviation.
+
+    Both are 0 for an element that is constant, or so extreme that its variance overflows.
+    """
 
     means: np.ndarray
     factors: np.ndarray
@@ -31,12 +34,14 @@ class Scaling:
             for moment in ("avg", "stddev_pop")
         )
         means, deviations = map(np.array, rows.selectExpr(*per_value).first())
-        varies = deviations > _MERGE_NOISE * np.abs(means)
-        return cls(means, np.divide(1.0, deviations, out=np.zeros(len(means)), where=varies))
+        usable = np.isfinite(deviations) & (deviations > _MERGE_NOISE * np.abs(means))
+        factors = np.divide(1.0, deviations, out=np.zeros(len(means)), where=usable)
+        return cls(np.where(usable, means, 0.0), factors)
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
         """Standardise a matrix that has one row per element."""
-        return (inputs - self.means[:, None]) * self.factors[:, None]
+        factors = self.factors[:, None]
+        return np.where(factors > 0, inputs - self.means[:, None], 0.0) * factors
 
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

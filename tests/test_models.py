@@ -83,6 +83,15 @@ def test_detectors_accept_tiny_tables(spark, n):
     np.testing.assert_allclose(found.error, 0, atol=1e-12)
 
 
+def test_an_overflowing_value_does_not_stop_the_detectors(spark):
+    rows = spark.range(50).selectExpr(
+        "id AS provider_id", "randn(1) AS a", "if(id = 7, 1e308 / 1e-9, 0) AS b", "a * 1e300 AS c"
+    )
+    residual = Components.fit(rows, ["a", "b", "c"]).residual()
+    scored = with_isolation_scores(rows, {"score": ["a", "b", "c"]}, 5)
+    assert np.isfinite(frame(scored.select("score", residual))).all(axis=None)
+
+
 def test_pca_matches_a_singular_value_decomposition(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(500, 2)) @ rng.normal(size=(2, 5)) + rng.normal(0, 0.1, (500, 5))
