@@ -32,6 +32,7 @@ NOMINAL = "gbt_nominal"
 ORDINAL = "gbt_ordinal"
 TARGET = "gbt_target"
 
+# The ranges that a full run searches.
 SPACES = {
     NOMINAL: {
         "n_trees": Range(200, 1000),

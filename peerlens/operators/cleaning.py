@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerlens.functions.parsing import parse_date, parse_id, parse_number
 from peerlens.functions.text import clean_text, title_case
 from peerlens.operators.measures import with_unit_ratios
-from peerlens.operators.ordering import first_per_key
+from peerlens.operators.ordering import first_per_key, with_position
 from peerlens.schema import (
     BILLING_FIELDS,
     EXCLUSION_FIELDS,
@@ -19,6 +19,9 @@ from peerlens.schema import (
     Kind,
 )
 
+# Spark gathers the rows of a limit in one task.
+MAX_RECORDS_PER_TASK = 200_000
+
 _CLEANERS = {
     Kind.ID: parse_id,
     Kind.NUMBER: parse_number,
@@ -36,7 +39,10 @@ def clean_field(field: Field) -> Column:
 
 def first_records(raw: DataFrame, limit: int) -> DataFrame:
     """The first records of a raw file, for a trial run."""
-    return raw.orderBy(ROW_ORDER).limit(limit)
+    if limit <= MAX_RECORDS_PER_TASK:
+        return raw.orderBy(ROW_ORDER).limit(limit)
+    numbered, _ = with_position(raw, [ROW_ORDER], "position")
+    return numbered.where(F.col("position") < limit).drop("position")
 
 
 def with_provider_id(billing: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -19,10 +19,11 @@ from peerlens.operators.lookup import Lookup
 from peerlens.operators.measures import MEASURES
 from peerlens.operators.ordering import rank_shares
 from peerlens.operators.quantiles import exact_quantiles
-from peerlens.runtime import concurrently
+from peerlens.runtime import concurrently, observed, shuffle_width
 from peerlens.schema import KEY, PEER_GROUP
 
 MAX_ROWS_PER_TASK = 200_000
+USUAL_ROWS_PER_TASK = 40_000
 
 # Percentile features and the measures they rank.
 PERCENTILES = {
@@ -53,7 +54,7 @@ def peer_baseline(
         return pa.table(columns, names=[group, "n_providers", "medians", "mads"])
 
     small, large = _split_by_size(rows.select(group, *measures), group)
-    packed = small.groupBy(group).applyInArrow(
+    packed = small.applyInArrow(
         summarize, f"`{group}` string, n_providers long, medians array<double>, mads array<double>"
     )
     if large is not None:
@@ -86,7 +87,7 @@ def with_peer_scores(
     schema = StructType([*rows.schema, *(StructField(name, DoubleType()) for name in added)])
     alone = dict.fromkeys(z_names, F.lit(0.0)) | dict.fromkeys(percentiles, F.expr("double(NULL)"))
     parts = [
-        small.groupBy(group).applyInArrow(score, schema.toNullable()),
+        small.applyInArrow(score, schema.toNullable()),
         rows.where(~has_peers(group)).withColumns(alone),
     ]
     if large is not None:
@@ -192,15 +193,24 @@ def _baseline_lookup(baseline: DataFrame, measures: Sequence[str], group: str) -
     return Lookup(packed, [group])
 
 
-def _split_by_size(rows: DataFrame, group: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit one task, and those of the others, if there are any."""
+def _split_by_size(rows: DataFrame, group: str) -> tuple[GroupedData, DataFrame | None]:
+    """The groups that fit one task, and the rows of the others, if there are any."""
     rows = rows.where(has_peers(group))
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
-    large_groups = Lookup(sizes.where(F.col("_size") > MAX_ROWS_PER_TASK), [group])
-    if not large_groups.n_keys:
-        return rows, None
-    sized, is_small = large_groups.attach_to(rows), F.isnull("_size")
-    return sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
+    fits = F.col("_size") <= MAX_ROWS_PER_TASK
+    sizes, small_groups = observed(
+        rows.groupBy(group).agg(F.count("*").alias("_size")),
+        n_rows=F.zeroifnull(F.sum(F.when(fits, F.col("_size")))),
+    )
+    large_groups = Lookup(sizes.where(~fits), [group])
+    small, large = rows, None
+    if large_groups.n_keys:
+        sized, is_small = large_groups.attach_to(rows), F.isnull("_size")
+        small, large = sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
+    # Groups are lumpy, so many short tasks keep the cores busier than one long task each.
+    tasks = small_groups.get["n_rows"] // USUAL_ROWS_PER_TASK
+    if tasks > shuffle_width(rows.sparkSession):
+        small = small.repartition(tasks, group)
+    return small.groupBy(group), large
 
 
 def _large_group_baseline(rows: DataFrame, measures: Sequence[str], group: str) -> DataFrame:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from peerlens.functions.arithmetic import double_array
 from peerlens.operators.lookup import Lookup
 from peerlens.runtime import observed
 
@@ -69,7 +70,8 @@ def _bin_within_bracket(cells: DataFrame) -> DataFrame:
         "grp",
         "slot",
         "value",
-        f"""CASE WHEN b.size <= {MAX_VALUES_TO_ORDER} OR b.answer IS NOT NULL THEN value
+        f"""CASE WHEN b.answer IS NOT NULL THEN 0
+            WHEN b.size <= {MAX_VALUES_TO_ORDER} THEN value
             ELSE rint((value - b.low) / (b.high - b.low) * {BINS_PER_BRACKET}) END AS bin""",
         "b.n",
         "b.skipped",
@@ -83,7 +85,6 @@ def _bracket_places(binned: DataFrame, fractions: Sequence[float]) -> DataFrame:
     ``skipped`` counts the values below a bracket. The answer is known once the place's two
     neighbours lie in a bin of equal values, or at the facing ends of two bins.
     """
-    fraction = f"array({', '.join(f'{float(f)!r}D' for f in fractions)})[slot]"
     bins = (
         binned.groupBy("grp", "slot", "bin", "n", "skipped", "answer")
         .agg(F.expr("count(value) size"), F.expr("min(value) low"), F.expr("max(value) high"))
@@ -93,7 +94,7 @@ def _bracket_places(binned: DataFrame, fractions: Sequence[float]) -> DataFrame:
             "coalesce(n, sum(size) OVER (PARTITION BY grp, slot)) AS n",
             "skipped - size + sum(size) OVER (PARTITION BY grp, slot ORDER BY bin) AS skipped",
         )
-        .selectExpr("*", f"{fraction} * (n - 1) AS place")
+        .withColumn("place", F.get(double_array(fractions), "slot") * (F.col("n") - 1))
         .where("(skipped + size > floor(place) AND skipped <= ceil(place)) OR n = 0")
     )
     bracket = """named_struct(

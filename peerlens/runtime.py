@@ -45,7 +45,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the next action on the rows fills in without a second scan."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from peerlens.operators import audits, cleaning, labeling
 from peerlens.schema import BILLING_FIELDS, EXCLUSION_FIELDS
 from tests.helpers import raw_table
@@ -28,6 +30,13 @@ def test_the_first_record_in_the_file_stands_for_its_id(spark):
     assert providers[None].payment_per_service == -4
 
 
+@pytest.mark.parametrize("per_task", [1, 100])
+def test_a_trial_takes_the_records_that_come_first_in_the_file(spark, monkeypatch, per_task):
+    monkeypatch.setattr(cleaning, "MAX_RECORDS_PER_TASK", per_task)
+    billing = raw_table(spark, BILLING_FIELDS, *({"row_ord": n} for n in (50, 3, 900, 7)))
+    assert sorted(row.row_ord for row in cleaning.first_records(billing, 3).collect()) == [3, 7, 50]
+
+
 def test_labels_come_from_ids_alone_and_never_multiply_rows(spark):
     entries = ({"npi": npi, "city": "él"} for npi in ("2", "2.0", "0", "9"))
     labeled = labeling.label_providers(
