@@ -27,15 +27,15 @@ class Scaling:
     factors: np.ndarray
 
     @classmethod
-    def fit(cls, rows: DataFrame, values: Sequence[str]) -> "Scaling":
-        """Fit to SQL expressions. MLlib's own scaler would divide by n - 1 instead of n."""
-        per_value = (
-            f"array({', '.join(f'zeroifnull({moment}({value}))' for value in values)})"
-            for moment in ("avg", "stddev_pop")
-        )
-        means, deviations = map(np.array, rows.selectExpr(*per_value).first())
+    def fit(cls, rows: DataFrame, values: Column, width: int) -> "Scaling":
+        """Fit to an array column. MLlib's own scaler would divide by n - 1 instead of n."""
+        elements = rows.select(F.posexplode_outer(values).alias("i", "value"))
+        moments = elements.groupBy("i").agg(F.avg("value"), F.stddev_pop("value"))
+        means, deviations = np.zeros(width), np.zeros(width)
+        for i, mean, deviation in moments.collect():
+            means[i], deviations[i] = mean, deviation
         usable = np.isfinite(deviations) & (deviations > _MERGE_NOISE * np.abs(means))
-        factors = np.divide(1.0, deviations, out=np.zeros(len(means)), where=usable)
+        factors = np.divide(1.0, deviations, out=np.zeros(width), where=usable)
         return cls(np.where(usable, means, 0.0), factors)
 
     def apply(self, inputs: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ class Scaling:
 
 def standardize(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace columns by (value - mean) / deviation over all rows; a constant one becomes 0."""
-    scaling = Scaling.fit(rows, columns)
+    scaling = Scaling.fit(rows, as_array(columns), len(columns))
     return rows.withColumns(
         {
             name: (F.col(name) - mean) * factor if factor else F.lit(0.0)

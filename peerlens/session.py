@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # The JVM never compiles a method of over 8,000 bytes, which Spark generates for wide projections.
@@ -16,6 +15,8 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run submits many similar jobs, whose generated code the default cache of 100 would evict.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression dominates planning on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,8 +27,7 @@ DEFAULTS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings`` win over the defaults."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def tuned(spark: SparkSession) -> SparkSession:

@@ -23,6 +23,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path, or anything under a glob pattern, exists."""
     store, location = _locate(spark, pattern)
     return len(store.globStatus(location) or ()) > 0
 
@@ -35,7 +36,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
     """Raise one error that names every absent path; ``paths`` maps descriptions to paths."""
-    absent = [f"{what} ({path})" for what, path in paths.items() if not exists(spark, path)]
+    absent = [f"{what} ({path})" for what, path in paths.items() if not any_match(spark, path)]
     if absent:
         raise FileNotFoundError(f"Not found: {', '.join(absent)}")
 

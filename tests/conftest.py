@@ -6,13 +6,7 @@ from peerlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(
-        {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-        }
-    )
+    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
