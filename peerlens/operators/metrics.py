@@ -45,7 +45,8 @@ def approach_models(scored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 def stack(tables: Mapping[str | int, DataFrame], name: str = "model") -> DataFrame:
     """One table, with each part's key in a leading column."""
-    parts = (table.select(F.lit(key).alias(name), "*") for key, table in tables.items())
+    # A lone part's key would be folded away as a constant, leaving joins and windows without keys.
+    parts = (part.select(F.explode(F.lit([key])).alias(name), "*") for key, part in tables.items())
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -120,7 +121,7 @@ def curve_summary(curve: DataFrame, at_k: DataFrame, ks: Sequence[int] = CURVE_K
         F.expr("count(*) AS curve_points"),
     )
     precisions = (F.expr(f"max(precision_at_k) FILTER (WHERE k = {k}) AS p_at_{k}") for k in ks)
-    return _side_by_side(totals, at_k.groupBy("model").agg(*precisions))
+    return totals.join(at_k.groupBy("model").agg(*precisions), "model")
 
 
 def precision_recall_at_k(models: ScoredModels, ks: Sequence[int] = CURVE_KS) -> DataFrame:
@@ -128,7 +129,7 @@ def precision_recall_at_k(models: ScoredModels, ks: Sequence[int] = CURVE_KS) ->
     totals = labeled(stack(models)).groupBy("model").agg(F.sum(LABEL).alias("n_pos"))
     pairs = ", ".join(f"{k}, hits_{k}" for k in ks)
     return (
-        _side_by_side(totals, _top_hits(models, ks))
+        totals.join(_top_hits(models, ks), "model")
         .selectExpr("model", "n_pos", f"stack({len(ks)}, {pairs}) AS (k, n_hits)")
         .selectExpr(
             "model",
@@ -146,7 +147,8 @@ def metrics_table(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFr
     for k in ks:
         at_k.append(f"bround(hits_{k} / {k}, 4) AS p_at_{k}")
         at_k.append(f"bround(hits_{k} / greatest(n_pos, 1), 4) AS r_at_{k}")
-    return _side_by_side(ranking_areas(stack(models)), _top_hits(models, ks)).selectExpr(
+    figures = ranking_areas(stack(models)).join(_top_hits(models, ks), "model")
+    return figures.selectExpr(
         "model", "bround(auroc, 6) AS auroc", "bround(auprc, 6) AS auprc", "n_pos", "n", *at_k
     )
 
@@ -177,7 +179,7 @@ def against_later_labels(scored: DataFrame, later: DataFrame) -> DataFrame:
 
 def top_scores(scored: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest non-null scores, ties by ascending id, numbered in ``place``."""
-    return top_rows(scored.where("score IS NOT NULL"), [F.desc("score"), F.asc(KEY)], k, "place")
+    return top_rows(scored.where("score IS NOT NULL"), "score", KEY, k, "place")
 
 
 def _top_hits(models: ScoredModels, ks: Sequence[int]) -> DataFrame:
@@ -187,15 +189,6 @@ def _top_hits(models: ScoredModels, ks: Sequence[int]) -> DataFrame:
     return stack(tops).groupBy("model").agg(*hits)
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Combine two tables that have one row per model.
-
-    This is not a join because a lone model's name is a constant, which leaves a join without keys.
-    """
-    both = left.unionByName(right, allowMissingColumns=True)
-    return both.groupBy("model").agg(*(F.expr(f"max({c}) {c}") for c in both.drop("model").columns))
-
-
 def _tally(scored: DataFrame, group: str, level: str) -> DataFrame:
     return scored.groupBy(group, level).agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_pos"))
 

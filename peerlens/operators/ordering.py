@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.operators.lookup import Lookup
@@ -153,23 +153,28 @@ def with_position(rows: DataFrame, order: Sequence[str], output: str) -> tuple[D
     return numbered.drop("_row_id"), starts[-1]
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in a leading column ``rank``."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(k).select(place.alias(rank), "*")
+def top_rows(rows: DataFrame, by: str, key: str, k: int, rank: str) -> DataFrame:
+    """The ``k`` rows with the largest ``by``, numbered from 1 in a leading column ``rank``.
+
+    Nulls come last, and equal values are ordered by the unique ``key``.
+    """
+    entry = F.expr(f"struct(`{by}` IS NULL, -`{by}`, `{key}`, struct(*) AS row)")
+    best = rows.orderBy(F.desc(by), key).limit(k).select(entry.alias("entry"))
+    listed = best.select(F.posexplode(F.sort_array(F.collect_list("entry"))))
+    return listed.selectExpr(f"pos + 1 AS `{rank}`", "col.row.*")
 
 
 def top_rows_per_group(
-    rows: DataFrame, group: str, order: Sequence[Column], k: int, rank: str
+    rows: DataFrame, group: str, by: str, key: str, k: int, rank: str
 ) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``rank``.
+    """The same within each group, with ``rank`` as the last column.
 
     Input partitions are dealt into lanes that each keep their own best ``k``, so the last step
     sees at most ``k`` rows per lane, however large the group.
     """
     laned = rows.withColumn("_lane", F.spark_partition_id() % TOP_LIST_LANES)
     for keys in ([group, "_lane"], [group]):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(by), key))
         laned = laned.withColumn(rank, place).where(F.col(rank) <= k)
     return laned.drop("_lane")
 

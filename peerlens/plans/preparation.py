@@ -1,5 +1,6 @@
 """From the two raw files to the feature table, in four stages that can be resumed."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,6 +18,8 @@ from peerlens.sources import files
 from peerlens.sources.raw import read_billing, read_exclusions
 from peerlens.sources.tables import is_complete, write_table
 
+log = logging.getLogger(__name__)
+
 Summary = dict[str, Any]
 
 # The stages in order, and the table that each writes.
@@ -101,6 +104,7 @@ def prepare(
         table = workspace.path(STAGE_TABLES[stage])
         receipt = files.read_json(spark, f"{table}/{_RECEIPT}") if resume else None
         if receipt and receipt["source"] == source and is_complete(spark, table):
+            log.info("Keeping %s: %s", table, receipt["summary"])
             return StageResult(stage, "reused", receipt["summary"])
         summary = job()
         files.write_json(spark, f"{table}/{_RECEIPT}", {"source": source, "summary": summary})

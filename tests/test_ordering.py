@@ -83,7 +83,7 @@ def test_positions_continue_across_partitions(spark, rows, values):
 
 
 def test_top_rows_per_group(rows, values):
-    top = ordering.top_rows_per_group(rows, "g", [F.desc("tied"), F.asc("id")], 7, "place")
+    top = ordering.top_rows_per_group(rows, "g", "tied", "id", 7, "place")
     ordered = values.sort_values(["g", "tied", "id"], ascending=[True, False, True])
     assert frame(top, "g", "place").id.tolist() == ordered.groupby("g").head(7).id.tolist()
 
