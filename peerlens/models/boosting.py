@@ -10,6 +10,8 @@ They differ in how they read the categorical features, and in where they stop:
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -24,7 +26,7 @@ from peerlens.models.trees import NODE_SCHEMA, Forest, batch_function, forest_to
 from peerlens.operators.encoding import RateEncoder, label_rates
 from peerlens.operators.metrics import ranking_areas
 from peerlens.operators.sampling import N_FOLDS, LabelCounts
-from peerlens.runtime import concurrently, scratch_folder
+from peerlens.runtime import checkpoint, concurrently, scratch_folder
 from peerlens.schema import LABEL
 from peerlens.sources.tables import read_table, write_table
 
@@ -95,12 +97,26 @@ class BoostedModel:
         return cls(learner, forest, encoder, RateEncoder(rates, encoder.categorical))
 
 
+class _FoldSets(NamedTuple):
+    """One fold's input to all trials. MLlib reads it thrice per fit, so it is stored as vectors."""
+
+    fitted: DataFrame
+    counts: LabelCounts
+    left_out: DataFrame
+
+    @classmethod
+    def store(cls, fitted: DataFrame, left_out: DataFrame, vector: Column) -> "_FoldSets":
+        fitted = checkpoint(fitted.select(LABEL, vector))
+        return cls(fitted, LabelCounts.of(fitted), left_out.select(LABEL, vector))
+
+
 def fit_boosted(learner: str, data: TrainingData, params: Params, patience: int) -> BoostedModel:
     """Fit a learner to the training rows. Test rows take no part, not even in stopping."""
     rates = _fit_rates(data.train, data.encoder) if learner == TARGET else None
     rows = rates.out_of_fold(data.train) if rates else data.train
     rows = rows.withColumn("features", _inputs_of(learner, data.encoder))
     fitted = rows if learner == ORDINAL else rows.where("NOT held_back")
+    fitted = fitted.withColumn("vector", array_to_vector(F.col("features")))
     counts = LabelCounts.of(fitted)
 
     def grow(n_trees: int) -> Forest:
@@ -125,22 +141,24 @@ def fit_boosted(learner: str, data: TrainingData, params: Params, patience: int)
 def search_boosted(data: TrainingData, budget: Budget) -> list[Trial]:
     """Cross-validate random settings of all three learners on the same folds."""
     spark = data.rows.sparkSession
+    codes = array_to_vector(F.col("features")).alias("vector")
+    with_rates = array_to_vector(_inputs_of(TARGET, data.encoder)).alias("vector")
+
+    def coded_sets(fold: int) -> _FoldSets:
+        return _FoldSets.store(data.other_folds(fold), data.fold(fold), codes)
 
-    def without(fold: int) -> tuple[LabelCounts, RateEncoder]:
+    def rated_sets(fold: int) -> _FoldSets:
         """Rates are fitted anew, so a fold's labels cannot reach the trees through them."""
-        rows = data.other_folds(fold)
-        return LabelCounts.of(rows), _fit_rates(rows, data.encoder)
+        fitted = data.other_folds(fold)
+        rates = _fit_rates(fitted, data.encoder)
+        return _FoldSets.store(rates.out_of_fold(fitted), rates.unseen(data.fold(fold)), with_rates)
 
-    per_fold = concurrently(spark, *(partial(without, fold) for fold in range(N_FOLDS)))
+    steps = (partial(make, fold) for make in (coded_sets, rated_sets) for fold in range(N_FOLDS))
+    coded, rated = batched(concurrently(spark, *steps), N_FOLDS)
 
     def predict(learner: str, params: Params, fold: int) -> DataFrame:
-        counts, rates = per_fold[fold]
-        fitted, left_out = data.other_folds(fold), data.fold(fold)
-        if learner == TARGET:
-            fitted, left_out = rates.out_of_fold(fitted), rates.unseen(left_out)
-        inputs = _inputs_of(learner, data.encoder)
-        model = _fit_weighted(learner, fitted.withColumn("features", inputs), counts, params, data)
-        predicted = model.transform(left_out.select(LABEL, array_to_vector(inputs).alias("vector")))
+        fitted, counts, left_out = (rated if learner == TARGET else coded)[fold]
+        predicted = _fit_weighted(learner, fitted, counts, params, data).transform(left_out)
         return predicted.withColumn("score", vector_to_array(F.col("rawPrediction"))[1])
 
     return run_trials(spark, budget.candidates(data.seed), predict, N_FOLDS)
@@ -154,7 +172,7 @@ def fit_trees(
     nominal: Mapping[int, int],
     seed: int,
 ) -> GBTClassificationModel:
-    """Boost on the whole cluster. ``nominal`` gives the category counts of unordered features."""
+    """Boost on ``vector``, on the whole cluster. ``nominal`` counts the unordered categories."""
     layout = {"num_attrs": width}
     if nominal:
         layout["attrs"] = {"nominal": [{"idx": i, "num_vals": n} for i, n in nominal.items()]}
@@ -172,7 +190,7 @@ def fit_trees(
         checkpointInterval=25,
         seed=seed,
     )
-    vector = array_to_vector(F.col("features")).alias("vector", metadata={"ml_attr": layout})
+    vector = F.col("vector").alias("vector", metadata={"ml_attr": layout})
     return estimator.fit(rows.select(LABEL, vector, weight.alias("weight")))
 
 

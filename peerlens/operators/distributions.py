@@ -40,7 +40,7 @@ def approx_alert_thresholds(
     """Per model, the threshold within ``rank_error`` of its rank, in a single pass."""
     estimate = F.percentile_approx("score", quantile, math.ceil(4 / rank_error)).alias("threshold")
     count = F.count("score").alias("n")
-    return stack({model: scored.agg(count, estimate) for model, scored in models.items()})
+    return stack({model: scored.agg(count, estimate) for model, scored in models.each().items()})
 
 
 def score_summary(scored: DataFrame) -> DataFrame:

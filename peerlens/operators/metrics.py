@@ -1,11 +1,11 @@
 """Exact ranking metrics for rare positives.
 
-Models are given as a mapping from name to a table of ``provider_id``, ``score`` and ``label``.
 Rows with a null score or label take no part, and a model without rows gives none.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -18,29 +18,43 @@ from peerlens.operators.ordering import top_rows, with_ranges, with_running_tota
 from peerlens.runtime import checkpoint
 from peerlens.schema import ENSEMBLE_NAMES, KEY, LABEL, MEMBER_SCORES, SCORE, WEIGHTED
 
-ScoredModels = Mapping[str, DataFrame]
-
 REPORT_KS = (50, 100, 200, 500)
 CURVE_KS = (50, 100, 200, 500, 1000)
 RECALL_TARGETS = (10, 25, 50, 75, 90)
 MAX_POSITIVE_SCORES = 1_000_000
 
 
-def scored_models(table: DataFrame, columns: Mapping[str, str]) -> dict[str, DataFrame]:
-    """Split a table with several score columns; ``columns`` maps model names to them."""
-    return {
-        model: table.selectExpr(KEY, f"`{column}` AS score", LABEL)
-        for model, column in columns.items()
-    }
+@dataclass(frozen=True)
+class ScoredModels:
+    """Tables of ids, labels and scores, each with a mapping from model name to score column."""
+
+    tables: Sequence[tuple[DataFrame, Mapping[str, str]]]
+
+    @classmethod
+    def of_approaches(cls, scored: Mapping[str, DataFrame]) -> "ScoredModels":
+        """All models in the approaches' scored tables, members before their ensemble."""
+        tables = []
+        for approach, table in scored.items():
+            members = MEMBER_SCORES if approach == WEIGHTED else {}
+            tables.append((table, {**members, ENSEMBLE_NAMES[approach]: SCORE}))
+        return cls(tables)
 
+    def each(self) -> dict[str, DataFrame]:
+        """Id, ``score`` and label per model."""
+        return {
+            model: table.selectExpr(KEY, f"`{column}` AS score", LABEL)
+            for table, columns in self.tables
+            for model, column in columns.items()
+        }
 
-def approach_models(scored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """All models in the approaches' scored tables, members before their ensemble."""
-    models = {}
-    for approach, table in scored.items():
-        members = MEMBER_SCORES if approach == WEIGHTED else {}
-        models |= scored_models(table, {**members, ENSEMBLE_NAMES[approach]: SCORE})
-    return models
+    def stacked(self) -> DataFrame:
+        """``model``, ``score`` and label of all models, from one scan of each table."""
+        parts = []
+        for table, columns in self.tables:
+            pairs = (item for model, column in columns.items() for item in (F.lit(model), column))
+            scores = F.stack(F.lit(len(columns)), *pairs).alias("model", "score")
+            parts.append(table.select(scores, LABEL))
+        return reduce(DataFrame.union, parts)
 
 
 def stack(tables: Mapping[str | int, DataFrame], name: str = "model") -> DataFrame:
@@ -80,7 +94,7 @@ def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
     """
     bins = math.ceil(1 / error)
     fractions = ", ".join(f"{i / bins!r}D" for i in range(bins + 1))
-    scored = labeled(stack(models))
+    scored = labeled(models.stacked())
     grids = (
         scored.where(f"{LABEL} = 1")
         .groupBy("model")
@@ -96,7 +110,7 @@ def pr_curve(models: ScoredModels) -> DataFrame:
 
     ``new_hits`` counts the positives at exactly that score, the step that recall takes there.
     """
-    levels = _distinct_levels(labeled(stack(models)), "model")
+    levels = _distinct_levels(labeled(models.stacked()), "model")
     point = """struct(
         level_running AS point_no, score AS threshold, n_running AS n_flagged,
         n_pos_running AS n_hits, n_pos_running / n_running AS curve_precision,
@@ -126,7 +140,7 @@ def curve_summary(curve: DataFrame, at_k: DataFrame, ks: Sequence[int] = CURVE_K
 
 def precision_recall_at_k(models: ScoredModels, ks: Sequence[int] = CURVE_KS) -> DataFrame:
     """What each model catches in its top k. Precision divides by k even if rows run out."""
-    totals = labeled(stack(models)).groupBy("model").agg(F.sum(LABEL).alias("n_pos"))
+    totals = labeled(models.stacked()).groupBy("model").agg(F.sum(LABEL).alias("n_pos"))
     pairs = ", ".join(f"{k}, hits_{k}" for k in ks)
     return (
         totals.join(_top_hits(models, ks), "model")
@@ -147,7 +161,7 @@ def metrics_table(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFr
     for k in ks:
         at_k.append(f"bround(hits_{k} / {k}, 4) AS p_at_{k}")
         at_k.append(f"bround(hits_{k} / greatest(n_pos, 1), 4) AS r_at_{k}")
-    figures = ranking_areas(stack(models)).join(_top_hits(models, ks), "model")
+    figures = ranking_areas(models.stacked()).join(_top_hits(models, ks), "model")
     return figures.selectExpr(
         "model", "bround(auroc, 6) AS auroc", "bround(auprc, 6) AS auprc", "n_pos", "n", *at_k
     )
@@ -184,7 +198,7 @@ def top_scores(scored: DataFrame, k: int) -> DataFrame:
 
 def _top_hits(models: ScoredModels, ks: Sequence[int]) -> DataFrame:
     """Per model, the positives among its first k rows as ``hits_<k>``."""
-    tops = {model: top_scores(labeled(scored), max(ks)) for model, scored in models.items()}
+    tops = {model: top_scores(labeled(rows), max(ks)) for model, rows in models.each().items()}
     hits = (F.expr(f"count_if({LABEL} = 1 AND place <= {k}) AS hits_{k}") for k in ks)
     return stack(tops).groupBy("model").agg(*hits)
 

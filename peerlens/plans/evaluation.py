@@ -49,7 +49,7 @@ def refresh_evaluation_tables(
     scored: Mapping[str, DataFrame], workspace: Workspace, folder: str = EVALUATION
 ) -> None:
     """Replace the curves and precision at k of all models, and the ensembles' histograms."""
-    models = metrics.approach_models(scored)
+    models = metrics.ScoredModels.of_approaches(scored)
 
     def histograms() -> DataFrame:
         return metrics.stack({ENSEMBLE_NAMES[a]: score_histogram(s) for a, s in scored.items()})
@@ -80,12 +80,12 @@ def write_run_report(
     best_params: Mapping[str, Params] | None = None,
 ) -> None:
     """Replace an approach's report by the metrics and alert threshold of the ``scored`` rows."""
-    models = metrics.approach_models({approach: scored})
+    models = metrics.ScoredModels.of_approaches({approach: scored})
     rows, cut = concurrently(
         workspace.spark,
         lambda: metrics.metrics_table(models).collect(),
         lambda: alert_thresholds({approach: scored}).first(),
     )
-    entries = sorted(rows, key=lambda row: list(models).index(row.model))
+    entries = [row for model in models.each() for row in rows if row.model == model]
     path = workspace.path(report_of(approach))
     write_report(workspace.spark, path, entries, cut.threshold, config, best_params)

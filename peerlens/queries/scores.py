@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators import blending, distributions, metrics, peers, shortlists
 from peerlens.operators.measures import with_measures
+from peerlens.operators.metrics import ScoredModels
 from peerlens.plans import evaluation
 from peerlens.queries import inputs
 from peerlens.runtime import checkpoint
@@ -41,7 +42,7 @@ def tune_blend_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auroc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC area."""
-    return metrics.ranking_areas(metrics.stack(_members(spark, data_dir))).drop("baseline", "auprc")
+    return metrics.ranking_areas(_members(spark, data_dir).stacked()).drop("baseline", "auprc")
 
 
 def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def approx_auroc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact average precision, the main metric when positives are rare."""
-    return metrics.ranking_areas(metrics.stack(_members(spark, data_dir))).drop("auroc")
+    return metrics.ranking_areas(_members(spark, data_dir).stacked()).drop("auroc")
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,7 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six models side by side, with the metrics of a run report."""
-    return metrics.metrics_table(metrics.approach_models(approach_scores(spark, data_dir)))
+    return metrics.metrics_table(ScoredModels.of_approaches(approach_scores(spark, data_dir)))
 
 
 def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def score_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         approach: checkpoint(metrics.against_later_labels(scored, later))
         for approach, scored in approach_scores(spark, data_dir).items()
     }
-    return metrics.metrics_table(metrics.approach_models(relabeled))
+    return metrics.metrics_table(ScoredModels.of_approaches(relabeled))
 
 
 def refresh_evaluation_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +107,9 @@ def alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_alert_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored score's 99th percentile, within 0.001 of rank."""
-    bagged = metrics.approach_models({UNDERSAMPLED: _bagged(spark, data_dir)})
-    return distributions.approx_alert_thresholds(_members(spark, data_dir) | bagged)
+    bagged = ScoredModels.of_approaches({UNDERSAMPLED: _bagged(spark, data_dir)})
+    models = ScoredModels([*_members(spark, data_dir).tables, *bagged.tables])
+    return distributions.approx_alert_thresholds(models)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,8 +174,8 @@ def _member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, inputs.MODEL_SCORES)
 
 
-def _members(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return metrics.scored_models(_member_table(spark, data_dir), MEMBER_SCORES)
+def _members(spark: SparkSession, data_dir: str) -> ScoredModels:
+    return ScoredModels([(_member_table(spark, data_dir), MEMBER_SCORES)])
 
 
 def _bagged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,10 @@ def scored(spark, scores, labels, column="score"):
     return small_table(spark, rows, f"provider_id long, {column} double, label int")
 
 
+def models_of(**tables):
+    return metrics.ScoredModels([(table, {name: "score"}) for name, table in tables.items()])
+
+
 @pytest.fixture(scope="module")
 def members(spark):
     """Four models' scores: heavily tied, crowded near 0, with nulls, and without signal."""
@@ -31,7 +35,7 @@ def members(spark):
 
 
 def test_metrics_by_hand(spark):
-    models = {"m": scored(spark, [0.9, 0.8, 0.8, 0.5, 0.3, 0.1], [1, 0, 1, 0, 1, 0])}
+    models = models_of(m=scored(spark, [0.9, 0.8, 0.8, 0.5, 0.3, 0.1], [1, 0, 1, 0, 1, 0]))
     table = metrics.metrics_table(models)
     assert "NestedLoop" not in physical_plan(table)
     assert table.first()[:7] == ("m", 0.722222, 0.755556, 3, 6, 0.06, 1)
@@ -41,11 +45,11 @@ def test_metrics_by_hand(spark):
 
 
 def test_undefined_metrics_are_null_and_models_without_rows_are_left_out(spark):
-    models = {
-        "negatives": scored(spark, [0.1, 0.2], [0, 0]),
-        "positives": scored(spark, [0.1], [1]),
-        "nothing": scored(spark, [None, 0.3], [1, None]),
-    }
+    models = models_of(
+        negatives=scored(spark, [0.1, 0.2], [0, 0]),
+        positives=scored(spark, [0.1], [1]),
+        nothing=scored(spark, [None, 0.3], [1, None]),
+    )
     found = metrics.metrics_table(models).select("model", "auroc", "auprc", "r_at_50")
     assert sorted(found.collect()) == [("negatives", None, None, 0), ("positives", None, 1, 1)]
 
@@ -53,21 +57,21 @@ def test_undefined_metrics_are_null_and_models_without_rows_are_left_out(spark):
 @pytest.mark.parametrize("positive_scores", [10, 100_000])
 def test_areas_are_exact_with_few_and_with_many_positives(members, monkeypatch, positive_scores):
     monkeypatch.setattr(metrics, "MAX_POSITIVE_SCORES", positive_scores)
-    models = metrics.scored_models(members, MEMBER_SCORES)
-    found = metrics.ranking_areas(metrics.stack(models)).collect()
+    models = metrics.ScoredModels([(members, MEMBER_SCORES)])
+    found = metrics.ranking_areas(models.stacked()).collect()
     assert len(found) == 4
     for row in found:
-        rows = frame(models[row.model]).dropna()
+        rows = frame(models.each()[row.model]).dropna()
         assert (row.n, row.n_pos) == (len(rows), rows.label.sum())
         assert row.auroc == pytest.approx(pairwise_auroc(rows.score, rows.label), abs=1e-12)
         assert row.auprc == pytest.approx(stepwise_precision(rows.score, rows.label), abs=1e-12)
 
 
 def test_estimates_keep_their_error_bounds(members):
-    models = metrics.scored_models(members, MEMBER_SCORES)
+    models = metrics.ScoredModels([(members, MEMBER_SCORES)])
     areas = dict(metrics.approx_auroc(models).select("model", "auroc").collect())
     cuts = {row.model: row for row in distributions.approx_alert_thresholds(models).collect()}
-    for model, table in models.items():
+    for model, table in models.each().items():
         rows, scores = frame(table).dropna(), frame(table).score.dropna()
         assert areas[model] == pytest.approx(pairwise_auroc(rows.score, rows.label), abs=0.005)
         _, n, cut = cuts[model]

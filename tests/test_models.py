@@ -129,9 +129,10 @@ def test_the_linear_model_is_at_the_minimum_of_its_stated_loss(data):
 
 
 def test_exported_trees_predict_what_mllib_predicts(spark, data):
-    model = boosting.fit_trees(data.train, F.lit(1.0), TREES, 4, data.category_counts, seed=1)
+    rows = data.rows.withColumn("vector", array_to_vector(F.col("features")))
+    model = boosting.fit_trees(rows, F.lit(1.0), TREES, 4, data.category_counts, seed=1)
     forest = Forest(boosting.export_trees(spark, model).toArrow())
-    rows = model.transform(data.test.withColumn("vector", array_to_vector(F.col("features"))))
+    rows = model.transform(rows)
     rows = rows.select("features", vector_to_array(F.col("probability"))[1].alias("expected"))
     found = frame(boosting.BoostedModel("gbt_nominal", forest, data.encoder).score(rows))
     np.testing.assert_allclose(found.gbt_nominal_score, found.expected, rtol=1e-12)
