@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from peerlens.operators.metrics import ranking_areas
 from peerlens.operators.ordering import rank_shares
 from peerlens.operators.sketches import with_approx_rank_shares
-from peerlens.runtime import checkpoint, observed, small_table
+from peerlens.runtime import checkpoint, small_table
 from peerlens.schema import BLEND_WEIGHTS, KEY, LABEL, SCORE
 
 WEIGHT_UNIT = 0.05
@@ -89,9 +89,9 @@ def _short_name(score: str) -> str:
 def _doubled_ranks(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Twice an average rank is a whole number, so sums of them tie exactly when they should."""
     shares = list(share_names(scores))
-    ranked, size = observed(with_rank_shares(rows, scores).select(LABEL, *shares), n=F.count("*"))
-    ranked = checkpoint(ranked)
-    doubled = (f"bigint(rint(`{s}` * {2 * size.get['n']})) AS r{i}" for i, s in enumerate(shares))
+    ranked = checkpoint(with_rank_shares(rows, scores).select(LABEL, *shares))
+    twice_n = 2 * ranked.count()
+    doubled = (f"bigint(rint(`{share}` * {twice_n})) AS r{i}" for i, share in enumerate(shares))
     return ranked.selectExpr(LABEL, *doubled)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerlens.operators.lookup import Lookup
 from peerlens.operators.ordering import with_position
-from peerlens.runtime import checkpoint, observed
+from peerlens.runtime import checkpoint
 from peerlens.schema import LABEL
 
 MISSING_CATEGORY = "nan"
@@ -19,16 +19,13 @@ MAX_CATEGORIES_PER_TASK = 200_000
 def category_vocabulary(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Number each feature's distinct values from 0, in code point order."""
     cells = F.array(*(F.struct(F.lit(f).alias("feature"), _category(f)) for f in features))
-    categories, sizes = observed(
-        rows.select(F.inline(cells)).distinct(),
-        **{name: F.count_if(F.col("feature") == name) for name in features},
-    )
-    categories = checkpoint(categories)
-    if max(sizes.get.values()) <= MAX_CATEGORIES_PER_TASK:
+    categories = checkpoint(rows.select(F.inline(cells)).distinct())
+    sizes = dict(categories.groupBy("feature").count().collect())
+    if all(size <= MAX_CATEGORIES_PER_TASK for size in sizes.values()):
         code = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
     else:
         categories, _ = with_position(categories, ["feature", "category"], "position")
-        first = {f: sum(n for other, n in sizes.get.items() if other < f) for f in features}
+        first = {f: sum(n for other, n in sizes.items() if other < f) for f in features}
         code = F.col("position") - _literal_map(first)[F.col("feature")]
     return categories.select("feature", "category", code.cast("int").alias("code"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from peerlens.runtime import checkpoint, observed, shuffle_width
+from peerlens.runtime import checkpoint, shuffle_width
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _WORD_BYTES = 8
@@ -17,21 +17,19 @@ class Lookup:
 
     It is broadcast only if the measured size is within ``MAX_BROADCAST_BYTES``. Otherwise the
     join is shuffled, with hot keys salted so that no task receives much more than its share.
+    Any further aggregates over the table are worked out with its size, and kept in ``figures``.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], **figures: str):
         row_bytes = " + ".join(_bytes_sql(f"`{f.name}`", f.dataType) for f in table.schema)
-        table, observation = observed(
-            table, n_keys=F.count("*"), size=F.expr(f"coalesce(sum({row_bytes}), 0)")
-        )
+        figures["n_bytes"] = f"zeroifnull(sum({row_bytes}))"
         self.keys = list(keys)
         self.table = checkpoint(table)
-        self.n_keys = observation.get["n_keys"]
-        self.is_small = observation.get["size"] <= MAX_BROADCAST_BYTES
+        self.figures = self.table.selectExpr(*(f"{v} AS {k}" for k, v in figures.items())).first()
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to ``rows``."""
-        if self.is_small:
+        if self.figures.n_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, "left")
         if rows.isStreaming:
             # A stream's keys cannot be counted ahead; the batch size bounds a task instead.

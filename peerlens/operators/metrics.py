@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerlens.functions.arithmetic import double_array
 from peerlens.operators.ordering import top_rows, with_ranges, with_running_totals
 from peerlens.runtime import checkpoint
 from peerlens.schema import ENSEMBLE_NAMES, KEY, LABEL, MEMBER_SCORES, SCORE, WEIGHTED
@@ -93,12 +94,12 @@ def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
     Bins hold equal shares of the positives. Only a pair within one bin can be misjudged, by half.
     """
     bins = math.ceil(1 / error)
-    fractions = ", ".join(f"{i / bins!r}D" for i in range(bins + 1))
+    fractions = double_array(i / bins for i in range(bins + 1))
     scored = labeled(models.stacked())
     grids = (
         scored.where(f"{LABEL} = 1")
         .groupBy("model")
-        .agg(F.expr(f"percentile_approx(score, array({fractions}), {4 * bins})"))
+        .agg(F.percentile_approx("score", fractions, 4 * bins))
     )
     cuts = [cut for _, grid in grids.collect() for cut in grid]
     levels = _range_levels(with_ranges(scored, {"score": cuts}), "model")

@@ -19,7 +19,7 @@ from peerlens.operators.lookup import Lookup
 from peerlens.operators.measures import MEASURES
 from peerlens.operators.ordering import rank_shares
 from peerlens.operators.quantiles import exact_quantiles
-from peerlens.runtime import concurrently, observed, shuffle_width
+from peerlens.runtime import checkpoint, concurrently, shuffle_width
 from peerlens.schema import KEY, PEER_GROUP
 
 MAX_ROWS_PER_TASK = 200_000
@@ -196,18 +196,17 @@ def _baseline_lookup(baseline: DataFrame, measures: Sequence[str], group: str) -
 def _split_by_size(rows: DataFrame, group: str) -> tuple[GroupedData, DataFrame | None]:
     """The groups that fit one task, and the rows of the others, if there are any."""
     rows = rows.where(has_peers(group))
-    fits = F.col("_size") <= MAX_ROWS_PER_TASK
-    sizes, small_groups = observed(
-        rows.groupBy(group).agg(F.count("*").alias("_size")),
-        n_rows=F.zeroifnull(F.sum(F.when(fits, F.col("_size")))),
-    )
-    large_groups = Lookup(sizes.where(~fits), [group])
+    sizes = checkpoint(rows.groupBy(group).agg(F.count("*").alias("_size")))
+    too_large = f"_size > {MAX_ROWS_PER_TASK}"
+    any_large, n_small_rows = sizes.selectExpr(
+        f"any({too_large})", f"zeroifnull(sum(if({too_large}, 0, _size)))"
+    ).first()
     small, large = rows, None
-    if large_groups.n_keys:
-        sized, is_small = large_groups.attach_to(rows), F.isnull("_size")
+    if any_large:
+        sized, is_small = Lookup(sizes.where(too_large), [group]).attach_to(rows), F.isnull("_size")
         small, large = sized.where(is_small).drop("_size"), sized.where(~is_small).drop("_size")
     # Groups are lumpy, so many short tasks keep the cores busier than one long task each.
-    tasks = small_groups.get["n_rows"] // USUAL_ROWS_PER_TASK
+    tasks = n_small_rows // USUAL_ROWS_PER_TASK
     if tasks > shuffle_width(rows.sparkSession):
         small = small.repartition(tasks, group)
     return small.groupBy(group), large

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import double_array
 from peerlens.operators.lookup import Lookup
-from peerlens.runtime import observed
 
 BINS_PER_DOUBLING = 8
 BINS_PER_BRACKET = 1024
@@ -38,13 +37,10 @@ def exact_quantiles(
 
     rows = rows.withColumnRenamed(group, "grp").where("grp IS NOT NULL")
     binned = _bin_by_magnitude(cells(rows))
+    unsettled = "count_if(exists(brackets, b -> b.n > 0 AND b.answer IS NULL))"
     while True:
-        brackets, progress = observed(
-            _bracket_places(binned, fractions),
-            unsettled=F.expr("count_if(exists(brackets, b -> b.n > 0 AND b.answer IS NULL))"),
-        )
-        brackets = Lookup(brackets, ["grp"])
-        if not progress.get["unsettled"]:
+        brackets = Lookup(_bracket_places(binned, fractions), ["grp"], unsettled=unsettled)
+        if not brackets.figures.unsettled:
             return brackets.table.selectExpr(
                 f"grp AS `{group}`", "brackets.answer AS quantiles", "brackets.n AS counts"
             )

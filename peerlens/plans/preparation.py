@@ -7,7 +7,6 @@ from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from peerlens.models.features import provider_features
 from peerlens.operators import audits, cleaning, labeling
@@ -50,32 +49,33 @@ class StageResult(NamedTuple):
 
 
 def clean_providers(billing: DataFrame, workspace: Workspace) -> Summary:
-    return write_table(cleaning.clean_providers(billing), workspace.path(PROVIDERS))
+    return _write_stage(cleaning.clean_providers(billing), workspace, PROVIDERS)
 
 
 def clean_exclusions(exclusions: DataFrame, workspace: Workspace) -> Summary:
     # The watchlist holds every id once, so a plain count is the distinct count.
-    watchlist = cleaning.clean_exclusions(exclusions)
-    return write_table(watchlist, workspace.path(WATCHLIST), n_distinct_ids=F.count(WATCHLIST_KEY))
+    ids = f"count({WATCHLIST_KEY}) AS n_distinct_ids"
+    return _write_stage(cleaning.clean_exclusions(exclusions), workspace, WATCHLIST, ids)
 
 
 def label_providers(workspace: Workspace) -> Summary:
-    return write_table(
+    return _write_stage(
         labeling.label_providers(workspace.read(PROVIDERS), workspace.read(WATCHLIST)),
-        workspace.path(LABELED),
-        n_positives=F.count_if(F.col(LABEL) == 1),
-        n_negatives=F.count_if(F.col(LABEL) == 0),
-        positive_share=F.avg(LABEL),
+        workspace,
+        LABELED,
+        f"count_if({LABEL} = 1) AS n_positives",
+        f"count_if({LABEL} = 0) AS n_negatives",
+        f"avg({LABEL}) AS positive_share",
     )
 
 
 def build_features(labeled: DataFrame, workspace: Workspace) -> Summary:
-    return write_table(provider_features(labeled), workspace.path(FEATURES))
+    return _write_stage(provider_features(labeled), workspace, FEATURES)
 
 
-def quarantine_dropped_records(billing: DataFrame, workspace: Workspace) -> Summary:
+def quarantine_dropped_records(billing: DataFrame, workspace: Workspace) -> None:
     """Keep the billing records that cleaning discards, with their raw fields and the reason."""
-    return write_table(audits.dropped_billing_records(billing), workspace.path(DROPPED_RECORDS))
+    write_table(audits.dropped_billing_records(billing), workspace.path(DROPPED_RECORDS))
 
 
 def prepare(
@@ -136,3 +136,13 @@ def stage_report(results: Sequence[StageResult], workspace: Workspace) -> DataFr
             )
         )
     return reduce(DataFrame.union, rows)
+
+
+def _write_stage(rows: DataFrame, workspace: Workspace, name: str, *figures: str) -> Summary:
+    """Replace a stage's table, and report its shape and any further SQL aggregates."""
+    write_table(rows, workspace.path(name))
+    stored = workspace.spark.read.schema(rows.schema).parquet(workspace.path(name))
+    shape = "count(*) AS n_rows", f"{len(rows.columns)} AS n_columns"
+    summary = stored.selectExpr(*shape, *figures).first().asDict()
+    log.info("%s: %s", name, summary)
+    return summary

@@ -2,13 +2,10 @@
 
 import logging
 from collections.abc import Iterable
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from peerlens.runtime import observed
 from peerlens.sources import files
 
 log = logging.getLogger(__name__)
@@ -67,10 +64,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("path", path)
 
 
-def write_table(rows: DataFrame, path: str, **figures: Column) -> dict[str, Any]:
-    """Replace a table. Logs and returns its shape and any further aggregates over its rows."""
-    rows, observation = observed(rows, n_rows=F.count("*"), **figures)
+def write_table(rows: DataFrame, path: str) -> None:
+    """Write a table, replacing an earlier one."""
     replacing(rows, path).format("parquet").save()
-    summary = {**observation.get, "n_columns": len(rows.columns)}
-    log.info("Wrote %s: %s", path, summary)
-    return summary
+    log.info("Wrote %s", path)
