@@ -4,9 +4,10 @@ Rows with a null score or label take no part, and a model without rows gives non
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ REPORT_KS = (50, 100, 200, 500)
 CURVE_KS = (50, 100, 200, 500, 1000)
 RECALL_TARGETS = (10, 25, 50, 75, 90)
 MAX_POSITIVE_SCORES = 1_000_000
+_BATCHES_PER_TALLY = 100
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,7 @@ def ranking_areas(scored: DataFrame, group: str = "model") -> DataFrame:
     cuts = positives.limit(MAX_POSITIVE_SCORES + 1).toArrow()
     if len(cuts) > MAX_POSITIVE_SCORES:
         return _areas(_distinct_levels(scored, group), group)
-    ranged = scored.withColumn("score_range", _place_among(*cuts.columns)(group, "score"))
-    return _areas(_range_levels(ranged, group), group)
+    return _areas(_range_levels(_tally_between(scored, group, cuts), group), group)
 
 
 def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
@@ -102,8 +103,8 @@ def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
         .agg(F.percentile_approx("score", fractions, 4 * bins))
     )
     cuts = [cut for _, grid in grids.collect() for cut in grid]
-    levels = _range_levels(with_ranges(scored, {"score": cuts}), "model")
-    return _areas(levels, "model").drop("baseline", "auprc")
+    tally = _tally(with_ranges(scored, {"score": cuts}), "model", "score_range")
+    return _areas(_range_levels(tally, "model"), "model").drop("baseline", "auprc")
 
 
 def pr_curve(models: ScoredModels) -> DataFrame:
@@ -214,32 +215,41 @@ def _distinct_levels(scored: DataFrame, group: str) -> DataFrame:
     return with_running_totals(levels, [group], "score", ["n", "n_pos", "level"])
 
 
-def _place_among(cut_groups: pa.ChunkedArray, cut_scores: pa.ChunkedArray) -> Callable:
-    """A column function that numbers a group's own cuts, and the gaps between them, ascending."""
-    known = pc.unique(cut_groups)
+def _tally_between(scored: DataFrame, group: str, cuts: pa.Table) -> DataFrame:
+    """Counts at each of a group's own cuts and in the gaps between them, by ``score_range``."""
+    known = pc.unique(cuts[group])
 
-    def points(groups: pa.Array, scores: pa.Array) -> np.ndarray:
+    def points(rows: pa.Table) -> np.ndarray:
         """Complex numbers sort by their real part first, so one search serves all groups."""
-        pairs = np.empty(len(scores), complex)
-        pairs.real, pairs.imag = pc.index_in(groups, known).fill_null(-1), scores
+        pairs = np.empty(len(rows), complex)
+        pairs.real, pairs.imag = pc.index_in(rows[group], known).fill_null(-1), rows["score"]
         return pairs
 
-    cuts = np.append(np.sort(points(cut_groups, cut_scores)), np.inf)
+    edges = np.append(np.sort(points(cuts)), np.inf)
 
-    def place(groups: pa.Array, scores: pa.Array) -> pa.Array:
-        wanted = points(groups, scores)
-        below = cuts.searchsorted(wanted)
-        return pa.array(2 * below + (cuts[below] == wanted))
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_TALLY)):
+            wanted = points(rows)
+            below = edges.searchsorted(wanted)
+            ranged = rows.append_column("score_range", [2 * below + (edges[below] == wanted)])
+            cells = ranged.group_by([group, "score_range"], use_threads=False)
+            counts = cells.aggregate([(LABEL, "count"), (LABEL, "sum")])
+            yield from counts.rename_columns([group, "score_range", "n", "n_pos"]).to_batches()
 
-    return F.arrow_udf(place, "long")
+    schema = f"`{group}` {dict(scored.dtypes)[group]}, score_range long, n long, n_pos long"
+    return (
+        scored.select(group, "score", LABEL)
+        .mapInArrow(count_in_task, schema)
+        .groupBy(group, "score_range")
+        .agg(F.sum("n").alias("n"), F.sum("n_pos").alias("n_pos"))
+    )
 
 
-def _range_levels(ranged: DataFrame, group: str) -> DataFrame:
-    """The same per ``score_range``. The number of ranges bounds each window."""
-    levels = _tally(ranged, group, "score_range")
-    whole = Window.partitionBy(group).orderBy(F.desc("score_range"))
-    so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def _range_levels(levels: DataFrame, group: str) -> DataFrame:
+    """Running totals of a tally by ``score_range``. The number of ranges bounds each window."""
+    downwards = Window.partitionBy(group).orderBy(F.desc("score_range"))
+    so_far = downwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = downwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return levels.select(
         "*",
         *(F.sum(count).over(so_far).alias(f"{count}_running") for count in ("n", "n_pos")),
