@@ -17,5 +17,6 @@ def sigmoid(log_odds: Column) -> Column:
 
 
 def double_array(values: Iterable[float]) -> Column:
-    """A literal array of finite doubles, built in one call however long it is."""
-    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+    """A constant array of doubles. As one text it is planned at once, however long it is."""
+    text = ",".join(repr(float(value)) for value in values)
+    return F.split(F.lit(text), ",").cast("array<double>")

@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import sigmoid
+from peerlens.models.batches import batch_function
 from peerlens.models.inputs import Encoder, TrainingData
 from peerlens.models.search import Budget, Params, Range, Trial, run_trials
-from peerlens.models.trees import NODE_SCHEMA, Forest, batch_function, forest_total
+from peerlens.models.trees import NODE_SCHEMA, Forest, forest_total
 from peerlens.operators.encoding import RateEncoder, label_rates
 from peerlens.operators.metrics import ranking_areas
 from peerlens.operators.sampling import N_FOLDS, LabelCounts

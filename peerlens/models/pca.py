@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from peerlens.models.trees import batch_function
+from peerlens.models.batches import batch_function
 from peerlens.operators.scaling import Scaling, as_array
 from peerlens.runtime import small_table
 

@@ -7,14 +7,15 @@ most ``threshold``, or is one of ``categories`` where those are given. Leaves ha
 A model's size follows from its tree count and depth, not from the data, so it is sent to tasks.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from peerlens.models.batches import batch_function
 
 NODE_SCHEMA = (
     "tree int, node int, value double, cover double, "
@@ -116,24 +117,6 @@ class Forest:
         return reached[0]
 
 
-def batch_function(compute: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> Callable:
-    """A column function of an array of doubles, computed on whole Arrow batches.
-
-    ``compute`` gets a matrix with one row per element. It returns one value per table row, or for
-    ``kind`` ``array<double>`` a matrix laid out like its input.
-    """
-
-    def on_batch(arrays: pa.Array) -> pa.Array:
-        matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-        result = compute(np.ascontiguousarray(matrix.T))
-        if result.ndim == 1:
-            return pa.array(result)
-        offsets = np.arange(len(arrays) + 1, dtype=np.int32) * len(result)
-        return pa.ListArray.from_arrays(offsets, result.T.ravel())
-
-    return F.arrow_udf(on_batch, kind)
-
-
 def forest_total(forest: Forest, features: Column) -> Column:
     """The sum of all trees' outputs."""
     return batch_function(forest.total)(features)

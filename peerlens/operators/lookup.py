@@ -39,16 +39,14 @@ class Lookup:
 
 def salted_left_join(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """A shuffled left join that splits each hot key of ``rows`` over several tasks."""
-    fair_share = rows.count() // shuffle_width(rows.sparkSession) + 1
+    tasks = shuffle_width(rows.sparkSession)
+    fair_share = rows.count() // tasks + 1
+    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
     # Fewer keys than there are tasks can hold more than a task's share, which bounds this table.
-    hot = F.broadcast(
-        checkpoint(
-            rows.groupBy(*keys)
-            .agg(F.ceil(F.count("*") / fair_share).alias("_salts"))
-            .where("_salts > 1")
-        )
-    )
-    salts = F.coalesce("_salts", F.lit(1))
+    hot = F.broadcast(checkpoint(sizes.where("_salts > 1")))
+    # A null key matches nothing, so its rows may go to any task.
+    no_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    salts = F.expr(f"coalesce(_salts, if({no_key}, {tasks}, 1))")
     salted = rows.join(hot, keys, "left").withColumn(
         "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
     )

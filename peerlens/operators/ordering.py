@@ -17,13 +17,14 @@ from peerlens.operators.lookup import Lookup
 from peerlens.runtime import checkpoint, shuffle_width
 
 RANGES_PER_TASK = 4
+MIN_RANGES = 256
 TOP_LIST_LANES = 256
 _ROW_ID_BITS = 33
 
 
 def balanced_cuts(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[float]]:
     """For each column, values that divide it into ranges well below one task's share of rows."""
-    ranges = RANGES_PER_TASK * shuffle_width(rows.sparkSession)
+    ranges = max(RANGES_PER_TASK * shuffle_width(rows.sparkSession), MIN_RANGES)
     fractions = [i / ranges for i in range(1, ranges)]
     return dict(zip(columns, rows.approxQuantile(list(columns), fractions, 0.5 / ranges)))
 
