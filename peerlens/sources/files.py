@@ -22,6 +22,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder, or accept an empty one, and return its path with the store's scheme."""
+    store, location = _locate(spark, path)
+    if store.exists(location) and len(store.listStatus(location)) > 0:
+        raise FileExistsError(f"{path} is not an empty folder")
+    store.mkdirs(location)
+    return store.makeQualified(location).toString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or anything under a glob pattern, exists."""
     store, location = _locate(spark, pattern)
