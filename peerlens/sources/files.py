@@ -22,12 +22,24 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under a path."""
+    store, location = _locate(spark, path)
+    return store.getContentSummary(location).getLength()
+
+
 def new_folder(spark: SparkSession, path: str) -> str:
-    """Make a folder, or accept an empty one, and return its path with the store's scheme."""
+    """Make a folder, or accept an empty one, and return its qualified path."""
     store, location = _locate(spark, path)
     if store.exists(location) and len(store.listStatus(location)) > 0:
         raise FileExistsError(f"{path} is not an empty folder")
     store.mkdirs(location)
+    return qualified(spark, path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its store's scheme."""
+    store, location = _locate(spark, path)
     return store.makeQualified(location).toString()
 
 
