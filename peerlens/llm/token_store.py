@@ -26,7 +26,7 @@ from peerlens.llm.storage import create_file, open_file, settle
 from peerlens.llm.tokenizing import END_ID, ID_TYPE, Encoder
 from peerlens.llm.wavelet import BitPlane, WaveletMatrix
 from peerlens.runtime import shuffle_width, small_table
-from peerlens.sources.files import new_folder
+from peerlens.sources.files import new_folder, qualified
 from peerlens.sources.tables import read_table
 
 MAGIC = b"WAVELET1"
@@ -110,7 +110,8 @@ class TokenStore:
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "TokenStore":
-        return cls(folder, read_table(spark, f"{folder}/shards", "list of token shards"))
+        shards = read_table(spark, f"{folder}/shards", "list of token shards")
+        return cls(qualified(spark, folder), shards)
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start`` in the corpus, ``n_tokens``, and ``ids`` as 32-bit integers."""
