@@ -16,6 +16,13 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_quoted(line: Column, starts_quoted: bool = False) -> Column:
+    """Whether a line ends inside a quoted field, given whether it starts inside one."""
+    line = F.concat(F.lit('"'), line) if starts_quoted else line
+    closed_field = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
+    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+
+
 def fields(record: Column) -> Column:
     """A record's fields, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -24,14 +24,20 @@ def parse_number(text: Column) -> Column:
 def parse_id(text: Column) -> Column:
     """A number with its fraction cut off, if that fits 64 bits: ``012``, ``12.0`` and ``1.2e1``.
 
-    Unusual spellings go through a decimal, which keeps every digit of a long id.
+    The point is moved within the text, so every digit of a long id is kept and none is rounded.
     """
     number = _number_text(text)
     magnitude = F.abs(number.try_cast("double"))
+    whole, fraction, exponent = (
+        F.regexp_extract(number, r"([0-9]*)\.?([0-9]*)(?:[eE](.*))?\z", part) for part in (1, 2, 3)
+    )
+    n_digits = F.length(whole) + F.zeroifnull(exponent.try_cast("int"))
+    sign = F.when(number.startswith("-"), "-").otherwise("")
+    truncated = F.concat(sign, F.rpad(F.concat(whole, fraction), n_digits, "0"))
     return (
         F.when(text.rlike(r"\A[0-9]++\z"), text.try_cast("bigint"))
         .when(magnitude < 1, F.lit(0))
-        .when(magnitude < 1e19, number.try_cast("decimal(38,18)").try_cast("bigint"))
+        .when(magnitude < 1e19, truncated.try_cast("bigint"))
     )
 
 

@@ -4,9 +4,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 
+def as_matrix(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Equally long arrays as a matrix with one row per element and one column per array."""
+    flat = pc.list_flatten(arrays).to_numpy(zero_copy_only=False)
+    return np.array(flat.reshape(len(arrays), -1).T, order="C")
+
+
 def batch_function(compute: Callable[[np.ndarray], np.ndarray], kind: str = "double") -> Callable:
     """A column function of an array of doubles, computed on whole Arrow batches.
 
@@ -15,8 +22,7 @@ def batch_function(compute: Callable[[np.ndarray], np.ndarray], kind: str = "dou
     """
 
     def on_batch(arrays: pa.Array) -> pa.Array:
-        matrix = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-        result = compute(np.ascontiguousarray(matrix.T))
+        result = compute(as_matrix(arrays))
         if result.ndim == 1:
             return pa.array(result)
         offsets = np.arange(len(arrays) + 1, dtype=np.int32) * len(result)

@@ -7,28 +7,27 @@ They differ in how they read the categorical features, and in where they stop:
 * ``gbt_target`` reads smoothed label rates and is cut at its best tree count.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
-from typing import NamedTuple
+from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import sigmoid
-from peerlens.models.batches import batch_function
+from peerlens.models.batches import as_matrix, batch_function
 from peerlens.models.inputs import Encoder, TrainingData
-from peerlens.models.search import Budget, Params, Range, Trial, run_trials
+from peerlens.models.search import PATIENCE, Budget, Params, Range, Trial, run_trials
 from peerlens.models.trees import NODE_SCHEMA, Forest, forest_total
 from peerlens.operators.encoding import RateEncoder, label_rates
-from peerlens.operators.metrics import ranking_areas
 from peerlens.operators.sampling import N_FOLDS, LabelCounts
 from peerlens.runtime import checkpoint, concurrently, scratch_folder
-from peerlens.schema import LABEL
+from peerlens.schema import KEY, LABEL
 from peerlens.sources.tables import read_table, write_table
 
 NOMINAL = "gbt_nominal"
@@ -50,7 +49,8 @@ SPACES = {
         "learning_rate": Range(0.01, 0.2, log_scale=True),
         "row_share": Range(0.5, 1.0),
         "feature_share": Range(0.5, 1.0),
-        "min_leaf_rows": Range(1, 20),
+        "min_leaf_weight": Range(1, 20),
+        "min_split_gain": Range(0.0, 5.0),
     },
     TARGET: {
         "n_trees": Range(200, 1000),
@@ -61,7 +61,17 @@ SPACES = {
         "min_leaf_rows": Range(20, 100),
     },
 }
+
+# The settings of a fit that no search precedes.
+_USUAL = {"n_trees": 200, "learning_rate": 0.03, "feature_share": 0.6}
+UNTUNED = {
+    NOMINAL: {**_USUAL, "max_depth": 4, "min_leaf_rows": 100},
+    ORDINAL: {**_USUAL, "max_depth": 3, "row_share": 0.75, "min_leaf_weight": 10},
+    TARGET: {**_USUAL, "max_depth": 4, "max_bins": 64, "min_leaf_rows": 60},
+}
 DEFAULT_BINS = 32
+# Bounds the positives' margins that are sent to the tasks at once at 64 MB.
+MAX_MARGINS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -77,9 +87,14 @@ class BoostedModel:
     def column(self) -> str:
         return f"{self.learner}_score"
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """Add the probability of label 1 to encoded rows."""
-        inputs = self.rates.unseen(rows) if self.rates else rows
+    def score(self, rows: DataFrame, out_of_fold: bool = False) -> DataFrame:
+        """Add the probability of label 1 to encoded rows.
+
+        With ``out_of_fold``, a training row's label rates leave out its own ``fold``.
+        """
+        inputs = rows
+        if self.rates:
+            inputs = self.rates.out_of_fold(rows) if out_of_fold else self.rates.unseen(rows)
         log_odds = forest_total(self.forest, _inputs_of(self.learner, self.encoder))
         return inputs.select(*rows.columns, sigmoid(log_odds).alias(self.column))
 
@@ -98,82 +113,79 @@ class BoostedModel:
         return cls(learner, forest, encoder, RateEncoder(rates, encoder.categorical))
 
 
-class _FoldSets(NamedTuple):
-    """One fold's input to all trials. MLlib reads it thrice per fit, so it is stored as vectors."""
-
-    fitted: DataFrame
-    counts: LabelCounts
-    left_out: DataFrame
-
-    @classmethod
-    def store(cls, fitted: DataFrame, left_out: DataFrame, vector: Column) -> "_FoldSets":
-        fitted = checkpoint(fitted.select(LABEL, vector))
-        return cls(fitted, LabelCounts.of(fitted), left_out.select(LABEL, vector))
-
-
-def fit_boosted(learner: str, data: TrainingData, params: Params, patience: int) -> BoostedModel:
+class BoostingProblem:
+    """Some training rows, prepared once for a learner, to be fitted with any settings."""
+
+    def __init__(self, learner: str, rows: DataFrame, data: TrainingData):
+        self._learner, self._data = learner, data
+        self._rates = _fit_rates(rows, data.encoder) if learner == TARGET else None
+        rows = self._rates.out_of_fold(rows) if self._rates else rows
+        rows = rows.withColumn("features", _inputs_of(learner, data.encoder))
+        self._held_back = rows.where("held_back")
+        fitted = rows if learner == ORDINAL else rows.where("NOT held_back")
+        # MLlib needs a row for every category, so those present are numbered anew for the fit.
+        places = data.encoder.categorical_places if learner == NOMINAL else []
+        self._present = {
+            place: np.sort(fitted.selectExpr(f"int(features[{place}])").distinct().toArrow()[0])
+            for place in places
+        }
+        inputs = F.col("features")
+        if places:
+            inputs = batch_function(partial(_renumbered, self._present), "array<double>")(inputs)
+        vector = array_to_vector(inputs).alias("vector")
+        self._fitted = checkpoint(data.laid_out(fitted).select(LABEL, vector))
+        self._counts = LabelCounts.of(self._fitted)
+
+    def fit(self, params: Params, patience: int = PATIENCE) -> BoostedModel:
+        """MLlib cannot wait for a gain, so all trees are grown and the model is cut afterwards."""
+        encoder, counts = self._data.encoder, self._counts
+        nominal = {place: len(codes) for place, codes in self._present.items()}
+        model = fit_trees(self._fitted, counts, params, len(encoder.names), nominal, self._data.seed)
+        nodes = export_trees(self._fitted.sparkSession, model).toArrow()
+        forest = Forest(_with_vocabulary_codes(nodes, self._present))
+        if self._learner != ORDINAL:
+            areas = auroc_by_tree_count(forest, self._held_back)
+            patience = patience if self._learner == NOMINAL else len(areas)
+            forest = forest.first(best_tree_count(areas, patience))
+        return BoostedModel(self._learner, forest, encoder, self._rates)
+
+
+def fit_boosted(
+    learner: str, data: TrainingData, params: Params, patience: int = PATIENCE
+) -> BoostedModel:
     """Fit a learner to the training rows. Test rows take no part, not even in stopping."""
-    rates = _fit_rates(data.train, data.encoder) if learner == TARGET else None
-    rows = rates.out_of_fold(data.train) if rates else data.train
-    rows = rows.withColumn("features", _inputs_of(learner, data.encoder))
-    fitted = rows if learner == ORDINAL else rows.where("NOT held_back")
-    fitted = fitted.withColumn("vector", array_to_vector(F.col("features")))
-    counts = LabelCounts.of(fitted)
-
-    def grow(n_trees: int) -> Forest:
-        model = _fit_weighted(learner, fitted, counts, {**params, "n_trees": n_trees}, data)
-        return Forest(export_trees(rows.sparkSession, model).toArrow())
-
-    most = int(params["n_trees"])
-    if learner == ORDINAL:
-        return BoostedModel(learner, grow(most), data.encoder)
-    # MLlib can neither wait for a gain nor continue a fit. A longer fit starts with the same
-    # trees, though, so the tree count is quadrupled until the stopping point has been passed.
-    patience = patience if learner == NOMINAL else most
-    n_trees = patience
-    while True:
-        n_trees = min(4 * n_trees, most)
-        forest = grow(n_trees)
-        best = best_tree_count(_auroc_by_tree_count(forest, rows.where("held_back")), patience)
-        if n_trees == most or n_trees - best >= patience:
-            return BoostedModel(learner, forest.first(best), data.encoder, rates)
+    return BoostingProblem(learner, data.train, data).fit(params, patience)
 
 
 def search_boosted(data: TrainingData, budget: Budget) -> list[Trial]:
-    """Cross-validate random settings of all three learners on the same folds."""
-    spark = data.rows.sparkSession
-    codes = array_to_vector(F.col("features")).alias("vector")
-    with_rates = array_to_vector(_inputs_of(TARGET, data.encoder)).alias("vector")
-
-    def coded_sets(fold: int) -> _FoldSets:
-        return _FoldSets.store(data.other_folds(fold), data.fold(fold), codes)
-
-    def rated_sets(fold: int) -> _FoldSets:
-        """Rates are fitted anew, so a fold's labels cannot reach the trees through them."""
-        fitted = data.other_folds(fold)
-        rates = _fit_rates(fitted, data.encoder)
-        return _FoldSets.store(rates.out_of_fold(fitted), rates.unseen(data.fold(fold)), with_rates)
+    """Cross-validate random settings of the budget's learners on the same folds.
 
-    steps = (partial(make, fold) for make in (coded_sets, rated_sets) for fold in range(N_FOLDS))
-    coded, rated = batched(concurrently(spark, *steps), N_FOLDS)
+    A fold's model is made from the other folds just as the final one is from all: with label rates
+    of its own, and cut where their held-back rows say.
+    """
+    spark, cases = data.rows.sparkSession, list(product(budget.spaces, range(N_FOLDS)))
+    steps = (partial(BoostingProblem, name, data.other_folds(fold), data) for name, fold in cases)
+    problems = dict(zip(cases, concurrently(spark, *steps)))
 
-    def predict(learner: str, params: Params, fold: int) -> DataFrame:
-        fitted, counts, left_out = (rated if learner == TARGET else coded)[fold]
-        predicted = _fit_weighted(learner, fitted, counts, params, data).transform(left_out)
-        return predicted.withColumn("score", vector_to_array(F.col("rawPrediction"))[1])
+    def predict(trial: Trial, fold: int) -> DataFrame:
+        model = problems[trial.learner, fold].fit(trial.params, budget.patience)
+        return model.score(data.fold(fold)).withColumnRenamed(model.column, "score")
 
     return run_trials(spark, budget.candidates(data.seed), predict, N_FOLDS)
 
 
 def fit_trees(
     rows: DataFrame,
-    weight: Column,
+    counts: LabelCounts,
     params: Params,
     width: int,
     nominal: Mapping[int, int],
     seed: int,
 ) -> GBTClassificationModel:
-    """Boost on ``vector``, on the whole cluster. ``nominal`` counts the unordered categories."""
+    """Boost on ``vector`` with class weights. ``nominal`` counts the unordered categories."""
+    # Leaf weight and split gain are given in summed curvature of the loss, at most 1/4 per unit of
+    # row weight. MLlib takes both relative to the whole.
+    curvature = (2 * counts.negatives or counts.total) / 4
     layout = {"num_attrs": width}
     if nominal:
         layout["attrs"] = {"nominal": [{"idx": i, "num_vals": n} for i, n in nominal.items()]}
@@ -187,12 +199,14 @@ def fit_trees(
         subsamplingRate=params.get("row_share", 1.0),
         featureSubsetStrategy=str(float(params.get("feature_share", 1.0))),
         minInstancesPerNode=int(params.get("min_leaf_rows", 1)),
+        minWeightFractionPerNode=min(params.get("min_leaf_weight", 0) / curvature, 0.49),
+        minInfoGain=params.get("min_split_gain", 0) / (2 * curvature),
         maxBins=max([int(params.get("max_bins", DEFAULT_BINS)), *nominal.values()]),
-        checkpointInterval=25,
+        checkpointInterval=10,
         seed=seed,
     )
     vector = F.col("vector").alias("vector", metadata={"ml_attr": layout})
-    return estimator.fit(rows.select(LABEL, vector, weight.alias("weight")))
+    return estimator.fit(rows.select(LABEL, vector, counts.training_weight().alias("weight")))
 
 
 def export_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
@@ -231,14 +245,55 @@ def best_tree_count(scores: Sequence[float | None], patience: int) -> int:
     return best + 1
 
 
-def _fit_weighted(
-    learner: str, rows: DataFrame, counts: LabelCounts, params: Params, data: TrainingData
-) -> GBTClassificationModel:
-    # MLlib cannot split on a set if there are more categories than rows.
-    splittable = {place: n for place, n in data.category_counts.items() if n <= counts.total}
-    nominal = splittable if learner == NOMINAL else {}
-    width = len(data.encoder.names)
-    return fit_trees(rows, counts.training_weight(), params, width, nominal, data.seed)
+def auroc_by_tree_count(forest: Forest, rows: DataFrame) -> list[float | None]:
+    """The exact ROC area of the first tree, the first two, and so on; None without both labels.
+
+    Tasks count the pairs that their negatives lose to the positives, and emit one count per tree.
+    The positives are taken in blocks of bounded size, usually one.
+    """
+    counts, n_trees = LabelCounts.of(rows), len(forest.roots)
+    if not (counts.positives and counts.negatives):
+        return [None] * n_trees
+    n_blocks, halves = counts.positives * n_trees // MAX_MARGINS + 1, np.zeros(n_trees)
+    for block in range(n_blocks):
+        in_block = f"{LABEL} = 1 AND pmod(xxhash64({KEY}), {n_blocks}) = {block}"
+        positives = rows.where(in_block).select("features").toArrow()[0]
+        if len(positives):
+            margins = np.sort(list(accumulate(forest.outputs(as_matrix(positives)))))
+            lost = (
+                rows.where(f"{LABEL} = 0")
+                .select("features")
+                .mapInArrow(partial(_lost_halves, forest, margins), "tree long, halves double")
+            )
+            halves += lost.groupBy("tree").sum("halves").toArrow().sort_by("tree")[1].to_numpy()
+    return (halves / (2 * counts.positives * counts.negatives)).tolist()
+
+
+def _lost_halves(
+    forest: Forest, margins: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per tree count, two for each positive that a negative lies below and one for each tie."""
+    halves = np.zeros(len(margins))
+    for batch in batches:
+        for tree, own in enumerate(accumulate(forest.outputs(as_matrix(batch[0])))):
+            for side in ("left", "right"):
+                halves[tree] += (margins.shape[1] - margins[tree].searchsorted(own, side)).sum()
+    yield pa.record_batch({"tree": np.arange(len(halves)), "halves": halves})
+
+
+def _renumbered(present: Mapping[int, np.ndarray], inputs: np.ndarray) -> np.ndarray:
+    for place, codes in present.items():
+        inputs[place] = codes.searchsorted(inputs[place])
+    return inputs
+
+
+def _with_vocabulary_codes(nodes: pa.Table, present: Mapping[int, np.ndarray]) -> pa.Table:
+    sets = [
+        None if numbers is None else present[feature][numbers].tolist()
+        for feature, numbers in zip(nodes["feature"].to_pylist(), nodes["categories"].to_pylist())
+    ]
+    sets = pa.array(sets, pa.list_(pa.int32()))
+    return nodes.drop_columns("categories").append_column("categories", sets)
 
 
 def _fit_rates(rows: DataFrame, encoder: Encoder) -> RateEncoder:
@@ -254,10 +309,3 @@ def _inputs_of(learner: str, encoder: Encoder) -> Column:
         for place, name in enumerate(encoder.names)
     )
     return F.expr(f"array({', '.join(elements)})")
-
-
-def _auroc_by_tree_count(forest: Forest, rows: DataFrame) -> list[float | None]:
-    margins = batch_function(lambda x: np.cumsum([*forest.outputs(x)], axis=0), "array<double>")
-    staged = rows.select(LABEL, F.posexplode(margins("features")).alias("tree", "score"))
-    areas = dict(ranking_areas(staged, "tree").select("tree", "auroc").collect())
-    return [areas.get(tree) for tree in range(len(forest.roots))]

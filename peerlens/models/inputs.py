@@ -17,6 +17,8 @@ from peerlens.sources.tables import require_columns
 VALIDATION_SHARE = 0.2
 MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 400_000
+# Partitions grow from the least size only once there are this many of them.
+AMPLE_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -37,17 +39,16 @@ class Encoder:
 
     def encode(self, features: DataFrame) -> DataFrame:
         """Id, label, the categorical columns as they are, and the vector ``features``."""
-        require_columns(features, [KEY, LABEL, *self.names], "feature table")
+        require_columns(features.columns, [KEY, LABEL, *self.names], "feature table")
         coded = with_category_codes(features, self.vocabulary, self.categorical)
         numbers = [f"{name}_code" if name in self.categorical else name for name in self.names]
         layout = {"names": list(self.names), "categorical": list(self.categorical)}
         vector = as_array(numbers).alias("features", metadata=layout)
         return coded.select(KEY, LABEL, *self.categorical, vector)
 
-    def category_counts(self) -> dict[int, int]:
-        """The number of categories for each categorical place in the vector."""
-        sizes = self.vocabulary.table.groupBy("feature").count().collect()
-        return {self.names.index(feature): size for feature, size in sorted(sizes)}
+    @property
+    def categorical_places(self) -> list[int]:
+        return [self.names.index(name) for name in self.categorical]
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,8 @@ class TrainingData:
 
     rows: DataFrame
     encoder: Encoder
-    category_counts: dict[int, int]
     seed: int
-    fewest_tasks: int
+    n_partitions: int
 
     @classmethod
     def prepare(cls, features: DataFrame, seed: int = SEED) -> "TrainingData":
@@ -74,11 +74,10 @@ class TrainingData:
             features.count,
         )
         train = features.where(split == "train")
-        fold, is_held_back, category_counts = concurrently(
+        fold, is_held_back = concurrently(
             spark,
             lambda: fold_column(train, N_FOLDS, seed),
             lambda: held_back(train, VALIDATION_SHARE, seed, "validation"),
-            encoder.category_counts,
         )
         in_training = F.col("split") == "train"
         rows = (
@@ -87,11 +86,23 @@ class TrainingData:
             .withColumn("fold", F.when(in_training, fold))
             .withColumn("held_back", in_training & is_held_back)
         )
-        # MLlib samples by partition and position, so a fixed layout makes its fits repeatable.
-        busy_cores = min(n_rows // MIN_ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism)
-        fewest_tasks = n_rows // MAX_ROWS_PER_TASK + 1
-        rows = rows.repartition(max(busy_cores, fewest_tasks), KEY).sortWithinPartitions(KEY)
-        return cls(checkpoint(rows), encoder, category_counts, seed, fewest_tasks)
+        n_partitions = max(
+            min(n_rows // MIN_ROWS_PER_TASK + 1, AMPLE_PARTITIONS), n_rows // MAX_ROWS_PER_TASK + 1
+        )
+        rows = rows.repartition(n_partitions, KEY).sortWithinPartitions(KEY)
+        return cls(checkpoint(rows), encoder, seed, n_partitions)
+
+    @property
+    def recipe(self) -> dict[str, int]:
+        """MLlib samples by partition and position, so a fit is repeatable from seed and layout.
+
+        The layout follows from the rows alone, never from the cluster.
+        """
+        return {"seed": self.seed, "n_partitions": self.n_partitions}
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Put rows that a join may have moved back into the fixed layout."""
+        return rows.repartition(self.n_partitions, KEY).sortWithinPartitions(KEY)
 
     @property
     def train(self) -> DataFrame:
@@ -105,5 +116,4 @@ class TrainingData:
         return self.rows.where(f"fold = {number}")
 
     def other_folds(self, number: int) -> DataFrame:
-        """Many fits on these run side by side, so each takes no more tasks than it needs."""
-        return self.rows.where(f"fold != {number}").coalesce(self.fewest_tasks)
+        return self.rows.where(f"fold != {number}")

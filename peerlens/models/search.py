@@ -6,6 +6,7 @@ import random
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
 from statistics import fmean
 from typing import NamedTuple
 
@@ -14,11 +15,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.operators.metrics import ranking_areas, stack
-from peerlens.runtime import checkpoint, concurrently, small_table
+from peerlens.runtime import concurrently, small_table
 from peerlens.schema import LABEL
 
 log = logging.getLogger(__name__)
 
+PATIENCE = 50
+
 Params = Mapping[str, float]
 
 
@@ -50,7 +53,7 @@ class Budget:
 
     spaces: Mapping[str, Space]
     trials: int
-    patience: int = 50
+    patience: int = PATIENCE
 
     def with_ranges(self, *learners: str, **ranges: Range) -> "Budget":
         """A copy with other ranges for the named learners, or for all if none is named."""
@@ -67,13 +70,6 @@ class Budget:
             ]
         return candidates
 
-    def untuned(self) -> dict[str, Params]:
-        """The middle of every range."""
-        return {
-            learner: {name: values.at(0.5) for name, values in space.items()}
-            for learner, space in self.spaces.items()
-        }
-
 
 class Trial(NamedTuple):
     """A failed trial has no ``fold_scores``."""
@@ -88,42 +84,44 @@ class Trial(NamedTuple):
         return fmean(self.fold_scores) if self.fold_scores else None
 
 
+def planned_trials(candidates: Mapping[str, Sequence[Params]]) -> list[Trial]:
+    return [
+        Trial(learner, number, params, None)
+        for learner, settings in candidates.items()
+        for number, params in enumerate(settings, 1)
+    ]
+
+
 def run_trials(
     spark: SparkSession,
     candidates: Mapping[str, Sequence[Params]],
-    predict: Callable[[str, Params, int], DataFrame],
+    predict: Callable[[Trial, int], DataFrame],
     n_folds: int,
 ) -> list[Trial]:
     """Score every candidate on every fold by average precision, which is 0 without positives.
 
-    ``predict(learner, params, fold)`` fits a model and gives ``score`` and ``label`` of the rows
-    left out. Several fits run at a time. Only their predictions are kept, and all of those are
-    evaluated in one job.
+    ``predict(trial, fold)`` gives ``score`` and ``label`` of the rows that the trial's model has
+    not seen. Several fits run at a time, and each is reduced to its score as soon as it ends.
     """
-    trials = [
-        Trial(learner, number, params, None)
-        for learner, settings in candidates.items()
-        for number, params in enumerate(settings, 1)
-    ]
 
-    def attempt(fit: int) -> DataFrame | None:
-        trial, fold = trials[fit // n_folds], fit % n_folds
+    def attempt(trial: Trial, fold: int) -> float | None:
         try:
-            return checkpoint(predict(trial.learner, trial.params, fold).select("score", LABEL))
+            predicted = predict(trial, fold).select("score", LABEL).persist()
+            try:
+                areas = ranking_areas(stack({fold: predicted})).collect()
+            finally:
+                predicted.unpersist()
         except (PySparkException, Py4JJavaError):
             log.exception("Skipping trial %d of %s: %s", trial.number, trial.learner, trial.params)
             return None
+        return sum(row.auprc or 0.0 for row in areas)
 
-    results = concurrently(spark, *(partial(attempt, i) for i in range(len(trials) * n_folds)))
-    predictions = {fit: rows for fit, rows in enumerate(results) if rows is not None}
-    if not predictions:
-        return trials
-    areas = dict(ranking_areas(stack(predictions)).select("model", "auprc").collect())
-    for i, trial in enumerate(trials):
-        fits = range(i * n_folds, (i + 1) * n_folds)
-        if all(fit in predictions for fit in fits):
-            trials[i] = trial._replace(fold_scores=[areas.get(fit) or 0.0 for fit in fits])
-    return trials
+    trials = planned_trials(candidates)
+    steps = (partial(attempt, trial, fold) for trial in trials for fold in range(n_folds))
+    return [
+        trial._replace(fold_scores=None if None in scores else list(scores))
+        for trial, scores in zip(trials, batched(concurrently(spark, *steps), n_folds))
+    ]
 
 
 def best_trials(trials: Sequence[Trial]) -> dict[str, Trial]:

@@ -17,6 +17,8 @@ from pyspark.sql import Column
 
 from peerlens.models.batches import batch_function
 
+MAX_NODES_TO_SWEEP = 127
+
 NODE_SCHEMA = (
     "tree int, node int, value double, cover double, "
     "feature int, threshold double, categories array<int>, left int, right int"
@@ -77,8 +79,10 @@ class Forest:
     def first(self, n_trees: int) -> "Forest":
         return Forest(self.nodes.filter(pc.field("tree") < n_trees))
 
-    def goes_left(self, node: int, inputs: np.ndarray) -> np.ndarray:
-        values, codes = inputs[self.feature[node]], self.categories[node]
+    def goes_left(
+        self, node: int, inputs: np.ndarray, rows: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        values, codes = inputs[self.feature[node]][rows], self.categories[node]
         if codes is None:
             return values <= self.threshold[node]
         # Slot 0 stands for unseen categories and the last slot for all codes beyond the set.
@@ -89,7 +93,9 @@ class Forest:
     def outputs(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """Each tree's output for every row."""
         for root, end in zip(self.roots, [*self.roots[1:], len(self.value)]):
-            yield self.value[root:end].take(self._leaves(root, end, inputs))
+            is_small = 1 < end - root <= MAX_NODES_TO_SWEEP
+            leaves = self._sweep(root, end, inputs) if is_small else self._walk(root, inputs)
+            yield self.value[root:end].take(leaves)
 
     def total(self, inputs: np.ndarray) -> np.ndarray:
         total = np.zeros(inputs.shape[1])
@@ -97,22 +103,32 @@ class Forest:
             total += output
         return total
 
-    def _leaves(self, root: int, end: int, inputs: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in one tree, worked out from the leaves upwards.
-
-        Testing whole columns and selecting between narrow integers is vectorised throughout,
-        which following each row's own path through the arrays is not.
+    def _walk(self, root: int, inputs: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches in one tree. A node tests only the rows that reach it."""
+        leaves, pending = np.empty(inputs.shape[1], np.intp), [(0, np.arange(inputs.shape[1]))]
+        while pending:
+            node, rows = pending.pop()
+            if self.left[root + node] < 0:
+                leaves[rows] = node
+            elif len(rows):
+                left = self.goes_left(root + node, inputs, rows)
+                pending.append((self.left[root + node], rows.compress(left)))
+                pending.append((self.right[root + node], rows.compress(~left)))
+        return leaves
+
+    def _sweep(self, root: int, end: int, inputs: np.ndarray) -> np.ndarray:
+        """The same for a small tree, from the leaves upwards.
+
+        Testing whole columns and selecting between bytes is many times cheaper per test than
+        gathering rows, which makes up for the tests that a row does not need.
         """
-        if end - root == 1:
-            return np.zeros(inputs.shape[1], np.uint8)
-        kind = np.min_scalar_type(end - root)
         lefts, rights = self.left[root:end].tolist(), self.right[root:end].tolist()
         reached: dict[int, np.ndarray] = {}
         for node in reversed(range(end - root)):
             if lefts[node] >= 0:
                 left = reached.pop(lefts[node], lefts[node])
                 right = reached.pop(rights[node], rights[node])
-                mask = self.goes_left(root + node, inputs).view(np.uint8).astype(kind, copy=False)
+                mask = self.goes_left(root + node, inputs).view(np.uint8)
                 reached[node] = right ^ (mask * (left ^ right))
         return reached[0]
 

@@ -23,7 +23,7 @@ def share_names(scores: Sequence[str]) -> dict[str, str]:
 
 def with_rank_shares(rows: DataFrame, scores: Sequence[str] = tuple(BLEND_WEIGHTS)) -> DataFrame:
     """Add each score's average rank over the number of scores in its column."""
-    return rows.join(rank_shares(rows, KEY, share_names(scores)), KEY, "left")
+    return rank_shares(rows, KEY, share_names(scores), carry=rows.drop(KEY).columns)
 
 
 def rank_blend(rows: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS) -> DataFrame:

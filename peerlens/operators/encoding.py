@@ -81,8 +81,8 @@ class RateEncoder:
         self._prior = _prior(self.table)
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
-        """For training rows: no label in a row's own ``fold`` enters its rates."""
-        return self._attach(rows.withColumn("left_out", F.col("fold")))
+        """No label in a row's own ``fold`` enters its rates. Without a fold, all labels do."""
+        return self._attach(rows.withColumn("left_out", F.coalesce("fold", F.lit(NO_FOLD))))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """For any other rows: rates from all training rows."""

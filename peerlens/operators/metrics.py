@@ -6,7 +6,7 @@ Rows with a null score or label take no part, and a model without rows gives non
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -16,7 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import double_array
-from peerlens.operators.ordering import top_rows, with_ranges, with_running_totals
+from peerlens.operators.ordering import (
+    top_rows,
+    top_rows_per_group,
+    with_ranges,
+    with_running_totals,
+)
 from peerlens.runtime import checkpoint
 from peerlens.schema import ENSEMBLE_NAMES, KEY, LABEL, MEMBER_SCORES, SCORE, WEIGHTED
 
@@ -82,11 +87,10 @@ def ranking_areas(scored: DataFrame, group: str = "model") -> DataFrame:
     Beyond ``MAX_POSITIVE_SCORES`` all distinct scores are ordered range by range.
     """
     scored = labeled(scored)
-    positives = scored.where(f"{LABEL} = 1").select(group, "score").distinct()
-    cuts = positives.limit(MAX_POSITIVE_SCORES + 1).toArrow()
-    if len(cuts) > MAX_POSITIVE_SCORES:
+    cuts = checkpoint(scored.where(f"{LABEL} = 1").select(group, "score").distinct())
+    if cuts.count() > MAX_POSITIVE_SCORES:
         return _areas(_distinct_levels(scored, group), group)
-    return _areas(_range_levels(_tally_between(scored, group, cuts), group), group)
+    return _areas(_range_levels(_tally_between(scored, group, cuts.toArrow()), group), group)
 
 
 def approx_auroc(models: ScoredModels, error: float = 0.005) -> DataFrame:
@@ -157,16 +161,19 @@ def precision_recall_at_k(models: ScoredModels, ks: Sequence[int] = CURVE_KS) ->
     )
 
 
-def metrics_table(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFrame:
-    """One row per model with the metrics of a run report, at a report's precision."""
+def exact_metrics(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFrame:
+    """One row per model with the metrics of a run report, unrounded."""
     at_k = []
     for k in ks:
-        at_k.append(f"bround(hits_{k} / {k}, 4) AS p_at_{k}")
-        at_k.append(f"bround(hits_{k} / greatest(n_pos, 1), 4) AS r_at_{k}")
+        at_k += f"hits_{k} / {k} AS p_at_{k}", f"hits_{k} / greatest(n_pos, 1) AS r_at_{k}"
     figures = ranking_areas(models.stacked()).join(_top_hits(models, ks), "model")
-    return figures.selectExpr(
-        "model", "bround(auroc, 6) AS auroc", "bround(auprc, 6) AS auprc", "n_pos", "n", *at_k
-    )
+    return figures.selectExpr("model", "auroc", "auprc", "n_pos", "n", *at_k)
+
+
+def metrics_table(models: ScoredModels, ks: Sequence[int] = REPORT_KS) -> DataFrame:
+    """The same at a report's precision."""
+    places = {"auroc": 6, "auprc": 6} | {f"{kind}_at_{k}": 4 for k in ks for kind in "pr"}
+    return exact_metrics(models, ks).withColumns({c: F.bround(c, n) for c, n in places.items()})
 
 
 def workload_for_recall(models: ScoredModels, targets: Sequence[int] = RECALL_TARGETS) -> DataFrame:
@@ -199,10 +206,32 @@ def top_scores(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _top_hits(models: ScoredModels, ks: Sequence[int]) -> DataFrame:
-    """Per model, the positives among its first k rows as ``hits_<k>``."""
-    tops = {model: top_scores(labeled(rows), max(ks)) for model, rows in models.each().items()}
+    """Per model, the positives among its first k rows as ``hits_<k>``. A table is scanned once."""
+    schema = f"{KEY} long, score double, {LABEL} int, model string"
+    best = (
+        table.selectExpr(
+            f"bigint({KEY}) AS {KEY}",
+            f"int({LABEL}) AS {LABEL}",
+            *(f"double(`{column}`) + 0D AS `{model}`" for model, column in columns.items()),
+        ).mapInArrow(partial(_best_in_task, max(ks)), schema)
+        for table, columns in models.tables
+    )
+    tops = top_rows_per_group(reduce(DataFrame.union, best), "model", "score", KEY, max(ks), "place")
     hits = (F.expr(f"count_if({LABEL} = 1 AND place <= {k}) AS hits_{k}") for k in ks)
-    return stack(tops).groupBy("model").agg(*hits)
+    return tops.groupBy("model").agg(*hits)
+
+
+def _best_in_task(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's ``k`` best labeled rows by each of the columns that follow id and label."""
+    best: dict[str, pa.Table] = {}
+    order = [("score", "descending"), (KEY, "ascending")]
+    for batch in batches:
+        for model in batch.column_names[2:]:
+            rows = pa.table({KEY: batch[KEY], "score": batch[model], LABEL: batch[LABEL]}).drop_null()
+            rows = pa.concat_tables([rows, best.get(model, rows[:0])]).combine_chunks()
+            best[model] = rows if len(rows) <= k else rows.take(pc.select_k_unstable(rows, k, order))
+    for model, rows in best.items():
+        yield from rows.append_column("model", pa.repeat(model, len(rows))).to_batches()
 
 
 def _tally(scored: DataFrame, group: str, level: str) -> DataFrame:

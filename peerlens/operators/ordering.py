@@ -95,15 +95,19 @@ def with_running_totals(
 
 
 def rank_shares(
-    rows: DataFrame, key: str, columns: Mapping[str, str], groups: Sequence[str] = ()
+    rows: DataFrame,
+    key: str,
+    columns: Mapping[str, str],
+    groups: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Per unique ``key``, each value's ascending rank in its group over the group's count.
 
     ``columns`` maps output names to the columns ranked. Equal values share their average rank.
-    Nulls are not counted and get null; a row with nothing but nulls is left out. Groups must not
-    be null. All columns are ranked in the same two shuffles.
+    Nulls are not counted and get null; a row with nothing but nulls is left out, unless it has
+    columns to ``carry`` along. Groups must not be null. All of it takes the same two shuffles.
     """
-    sources = list(columns.values())
+    sources, carried = list(columns.values()), rows.select(key, *carry)
     rows = rows.select(key, *groups, *sources)
     rows = with_ranges(rows, balanced_cuts(rows, sources))
     slots = ", ".join(
@@ -134,8 +138,11 @@ def rank_shares(
         f"`{key}`", "_slot", "(_below + coalesce(_ties + 1, _twice_rank) / 2) / _n AS _share"
     )
     wide = (F.expr(f"max(if(_slot = {i}, _share, NULL)) AS `{c}`") for i, c in enumerate(columns))
+    if carry:
+        shares = shares.unionByName(carried, allowMissingColumns=True)
+    kept = (F.any_value(name, True).alias(name) for name in carry)
     # A key's values sit in different tasks, so aggregating before this shuffle would only widen it.
-    return shares.repartition(key).groupBy(key).agg(*wide)
+    return shares.repartition(key).groupBy(key).agg(*kept, *wide)
 
 
 def with_position(rows: DataFrame, order: Sequence[str], output: str) -> tuple[DataFrame, int]:

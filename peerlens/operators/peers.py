@@ -121,16 +121,17 @@ def with_outlier_summary(rows: DataFrame, z_scores: Sequence[str] = Z_SCORES) ->
 def outlier_reasons(
     rows: DataFrame,
     baseline: DataFrame,
-    limit: float = 3.0,
+    limit: float | None = 3.0,
     measures: Sequence[str] = MEASURES,
     group: str = PEER_GROUP,
     key: str = KEY,
 ) -> DataFrame:
-    """Each measure whose absolute z-score exceeds ``limit``, ranked within its provider."""
+    """Each measure whose absolute z-score exceeds ``limit``, if any, ranked within its provider."""
+    is_reason = "true" if limit is None else f"reason.strength < -{float(limit)}D"
     strongest_first = F.expr(
         f"""sort_array(filter(
             transform(z, (x, i) -> struct(-abs(x) AS strength, names[i] AS measure, i)),
-            reason -> reason.strength < -{float(limit)}D))"""
+            reason -> {is_reason}))"""
     )
     return (
         _baseline_lookup(baseline, measures, group)

@@ -1,17 +1,28 @@
 """Evaluation tables and run reports from scores. Nothing is fitted here."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.models.search import Params
-from peerlens.operators import metrics
+from peerlens.operators import bootstrap, metrics
 from peerlens.operators.blending import rank_blend
 from peerlens.operators.distributions import alert_thresholds, score_histogram
 from peerlens.plans.workspace import Workspace, report_of, scores_of
 from peerlens.runtime import checkpoint, concurrently
-from peerlens.schema import ENSEMBLE_NAMES, SCORE, UNDERSAMPLED, WEIGHTED
+from peerlens.schema import (
+    BLEND_WEIGHTS,
+    ENSEMBLE_NAMES,
+    KEY,
+    LABEL,
+    MEMBER_SCORES,
+    SCORE,
+    SEED,
+    UNDERSAMPLED,
+    WEIGHTED,
+)
 from peerlens.sources import files
 from peerlens.sources.reports import read_report_files, write_report
 from peerlens.sources.tables import write_table
@@ -39,6 +50,36 @@ def stored_scores(workspace: Workspace) -> dict[str, DataFrame]:
     return read_scores(workspace.spark, *paths)
 
 
+def held_out_scores(scored: Mapping[str, DataFrame], splits: DataFrame) -> dict[str, DataFrame]:
+    """The scored tables' rows whose ``split`` is ``test``, with the blend ranking those alone."""
+
+    def cut(approach: str) -> DataFrame:
+        rows = _held_out(scored[approach], splits)
+        return checkpoint(rank_blend(checkpoint(rows)) if approach == WEIGHTED else rows)
+
+    return dict(zip(scored, concurrently(splits.sparkSession, *(partial(cut, a) for a in scored))))
+
+
+def held_out_intervals(
+    members: DataFrame,
+    bagged: DataFrame,
+    splits: DataFrame,
+    n_resamples: int = bootstrap.N_RESAMPLES,
+    seed: int = SEED,
+) -> DataFrame:
+    """Bootstrap intervals of all six models, and of the gap between the two ensembles.
+
+    They rest on the held-out providers that have all five scores and one label in both tables.
+    """
+    both = _held_out(members, splits).join(
+        bagged.selectExpr(KEY, LABEL, f"{SCORE} AS bagged_score"), [KEY, LABEL]
+    )
+    rows = rank_blend(checkpoint(both.select(KEY, LABEL, *BLEND_WEIGHTS, "bagged_score").dropna()))
+    ensembles = dict(zip(ENSEMBLE_NAMES.values(), (SCORE, "bagged_score")))
+    models = {**MEMBER_SCORES, **ensembles}
+    return bootstrap.metric_intervals(rows, models, tuple(ensembles), n_resamples, seed)
+
+
 def stored_reports(workspace: Workspace) -> DataFrame:
     """The workspace's run reports as a report table."""
     paths = {approach: workspace.path(report_of(approach)) for approach in ENSEMBLE_NAMES}
@@ -89,3 +130,7 @@ def write_run_report(
     entries = [row for model in models.each() for row in rows if row.model == model]
     path = workspace.path(report_of(approach))
     write_report(workspace.spark, path, entries, cut.threshold, config, best_params)
+
+
+def _held_out(rows: DataFrame, splits: DataFrame) -> DataFrame:
+    return rows.join(splits.where("split = 'test'").select(KEY), KEY, "left_semi")

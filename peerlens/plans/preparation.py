@@ -39,7 +39,6 @@ class RawInputs:
     billing: str
     exclusions: str
     limit: int | None = None
-    multiline: bool = True
 
 
 class StageResult(NamedTuple):
@@ -91,14 +90,14 @@ def prepare(
     files.require_paths(spark, paths)
     billing, exclusions, *fingerprints = concurrently(
         spark,
-        lambda: read_billing(spark, inputs.billing, inputs.multiline),
-        lambda: read_exclusions(spark, inputs.exclusions, inputs.multiline),
+        lambda: read_billing(spark, inputs.billing),
+        lambda: read_exclusions(spark, inputs.exclusions),
         lambda: files.fingerprint(spark, inputs.billing),
         lambda: files.fingerprint(spark, inputs.exclusions),
     )
     if inputs.limit is not None:
         billing = cleaning.first_records(billing, inputs.limit)
-    source = [*fingerprints, inputs.limit, inputs.multiline]
+    source = [*fingerprints, inputs.limit]
 
     def run(stage: str, job: Callable[[], Summary]) -> StageResult:
         table = workspace.path(STAGE_TABLES[stage])

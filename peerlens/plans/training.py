@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.models import attribution, bagging, boosting, logistic
-from peerlens.models.bagging import N_BAGS, N_NEGATIVES, BaggedEnsemble, Bags
+from peerlens.models.bagging import MAX_POSITIVES, N_BAGS, N_NEGATIVES, BaggedEnsemble, Bags
 from peerlens.models.inputs import TrainingData
 from peerlens.models.search import Budget, Params, Range, Trial, best_params, trials_table
 from peerlens.models.store import ModelStore
@@ -26,18 +26,11 @@ FULL_BUDGETS = {
     UNDERSAMPLED: Budget(bagging.SPACES, trials=25),
 }
 
-# The same steps on all rows, with few trials and few, shallow trees that take larger steps.
-_QUICK_TREES = {"max_depth": Range(3, 3), "learning_rate": Range(0.1, 0.3, log_scale=True)}
+# The same steps on all rows, with few trials. Only the weighted tree counts leave the full ranges,
+# because MLlib submits one job for every level of every tree.
 QUICK_BUDGETS = {
-    WEIGHTED: (
-        Budget(boosting.SPACES, trials=2, patience=5)
-        .with_ranges(n_trees=Range(6, 10), **_QUICK_TREES)
-        .with_ranges(boosting.NOMINAL, n_trees=Range(10, 14), max_depth=Range(2, 2))
-        .with_ranges(boosting.TARGET, max_depth=Range(4, 4), max_bins=Range(32, 64))
-    ),
-    UNDERSAMPLED: (
-        Budget(bagging.SPACES, trials=3).with_ranges(n_trees=Range(15, 25), **_QUICK_TREES)
-    ),
+    WEIGHTED: Budget(boosting.SPACES, trials=2).with_ranges(n_trees=Range(10, 16)),
+    UNDERSAMPLED: Budget(bagging.SPACES, trials=2),
 }
 
 # What a run report states about each approach's fixed settings.
@@ -71,31 +64,37 @@ def train_weighted(
     scores = member_scores(spread(data.rows, KEY), members, "split")
 
     def evaluate() -> None:
-        config = {"n_cv_folds": N_FOLDS, **BLEND_CONFIG, **_run_config(budget, seed)}
+        config = {"n_cv_folds": N_FOLDS, **BLEND_CONFIG, **_run_config(budget, data)}
         test_scores = checkpoint(rank_blend(scores.where("split = 'test'")))
         _publish_evaluation(WEIGHTED, test_scores, trials, config, workspace)
 
     concurrently(
         spark,
         evaluate,
-        lambda: save_members(model_store(workspace, WEIGHTED), data.encoder, members),
+        lambda: save_members(model_store(workspace, WEIGHTED), data, members),
         lambda: write_table(rank_blend(scores), workspace.path(scores_of(WEIGHTED))),
         lambda: _publish_explanation(members[boosting.NOMINAL], data, workspace),
     )
 
 
 def train_undersampled(
-    workspace: Workspace, budget: Budget = FULL_BUDGETS[UNDERSAMPLED], seed: int = SEED
+    workspace: Workspace,
+    budget: Budget = FULL_BUDGETS[UNDERSAMPLED],
+    seed: int = SEED,
+    max_positives: int = MAX_POSITIVES,
 ) -> None:
-    """Tune two learners, fit both on every bag, evaluate their mean and score everyone."""
+    """Tune two learners, fit both on every bag, evaluate their mean and score everyone.
+
+    A bag holds all training positives, or its own sample of ``max_positives`` if there are more.
+    """
     data = TrainingData.prepare(workspace.read(FEATURES), seed)
-    trials = bagging.search_bagged(data, budget)
+    trials = bagging.search_bagged(data, budget, max_positives=max_positives)
     store = model_store(workspace, UNDERSAMPLED)
-    ensemble = _fit_bags(data, best_params(trials), store, [range(N_BAGS)])
+    ensemble = _fit_bags(data, best_params(trials), store, [range(N_BAGS)], None, max_positives)
     scores = ensemble.score(spread(data.rows, KEY)).select(KEY, SCORE, LABEL, "split")
     write_table(scores, workspace.path(scores_of(UNDERSAMPLED)))
     test_scores = workspace.read(scores_of(UNDERSAMPLED)).where("split = 'test'")
-    config = {**BAG_CONFIG, **_run_config(budget, seed)}
+    config = {**BAG_CONFIG, "max_positives_per_iter": max_positives, **_run_config(budget, data)}
     _publish_evaluation(UNDERSAMPLED, test_scores, trials, config, workspace)
 
 
@@ -118,10 +117,9 @@ def grow_bagged_ensemble(
     steps = [range(i * bags_per_step, (i + 1) * bags_per_step) for i in range(n_steps)]
     data = TrainingData.prepare(workspace.read(FEATURES), seed)
     ensemble = _fit_bags(data, params, model_store(workspace, UNDERSAMPLED), steps, recipe)
-    means = F.posexplode(ensemble.running_means(bags_per_step)).alias("step", SCORE)
     return (
-        spread(data.test, KEY)
-        .select(KEY, LABEL, means)
+        ensemble.with_running_means(spread(data.test, KEY), bags_per_step)
+        .select(KEY, LABEL, F.posexplode("means").alias("step", SCORE))
         .selectExpr(f"(step + 1) * {bags_per_step} AS n_bags", KEY, SCORE, LABEL)
     )
 
@@ -155,14 +153,15 @@ def _fit_bags(
     params: Mapping[str, Params],
     store: ModelStore,
     steps: Sequence[range],
-    recipe: list | None = None,
+    recipe: list | None,
+    max_positives: int = MAX_POSITIVES,
 ) -> BaggedEnsemble:
     """Fit and save the bags step by step. With a recipe, steps finished under it are kept."""
     parts = {f"bags_{bags[0]}_to_{bags[-1]}": bags for bags in steps}
     finished = store.finished_parts(recipe) if recipe else []
     if not finished:
         store.start(data.encoder, list(parts), recipe)
-    drawn = Bags(data.train, data, steps[-1].stop)
+    drawn = Bags(data.train, data, steps[-1].stop, max_positives=max_positives)
     for part, bags in parts.items():
         if part not in finished:
             write_table(drawn.fit(bags, params), store.path(part))
@@ -170,8 +169,13 @@ def _fit_bags(
     return BaggedEnsemble.load(store)
 
 
-def _run_config(budget: Budget, seed: int) -> dict[str, float]:
-    return {"random_state": seed, "test_size": TEST_SHARE, "n_trials_per_model": budget.trials}
+def _run_config(budget: Budget, data: TrainingData) -> dict[str, float]:
+    return {
+        "random_state": data.seed,
+        "n_partitions": data.n_partitions,
+        "test_size": TEST_SHARE,
+        "n_trials_per_model": budget.trials,
+    }
 
 
 def _publish_evaluation(

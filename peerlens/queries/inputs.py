@@ -17,6 +17,7 @@ PRIOR_PROVIDERS = "prior_providers"
 MODEL_SCORES = "model_scores"
 BAGGED_SCORES = "bagged_scores"
 RUN_REPORTS = "run_reports"
+SCORE_SPLITS = "score_splits"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,9 +33,9 @@ def raw_inputs(data_dir: str, limit: int | None = None) -> preparation.RawInputs
     return preparation.RawInputs(*paths, limit)
 
 
-def new_workspace(spark: SparkSession) -> Workspace:
-    """An empty workspace under the session's shared folder."""
-    return Workspace(tuned(spark), scratch_folder(spark))
+def new_workspace(spark: SparkSession, root: str | None = None) -> Workspace:
+    """A workspace at ``root``, or an empty one under the session's shared folder."""
+    return Workspace(tuned(spark), root or scratch_folder(spark))
 
 
 def billing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +66,8 @@ def current_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeling.label_providers(identified_providers(spark, data_dir), watchlist)
 
 
-def prior_year_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+def prior_year_workspace(spark: SparkSession, data_dir: str, root: str | None = None) -> Workspace:
     """A new workspace that holds the prior year's feature table."""
-    workspace = new_workspace(spark)
+    workspace = new_workspace(spark, root)
     preparation.build_features(prior_providers(spark, data_dir), workspace)
     return workspace

@@ -96,6 +96,14 @@ FROM ({_z_values(_PRIOR, _PRIOR)}) WHERE abs(z) > 3
 WINDOW strongest_first AS (PARTITION BY provider_id ORDER BY abs(z) DESC, measure)
 """
 
+CURRENT_MAIN_REASONS = f"""
+WITH current AS MATERIALIZED ({IDENTIFIED_PROVIDERS})
+SELECT provider_id,
+    list(measure || [' low', ' usual', ' high'][sign(z) + 2] ORDER BY abs(z) DESC, measure)[:3]
+        AS reasons
+FROM ({_z_values("FROM current", "FROM current")}) GROUP BY provider_id
+"""
+
 PEER_PERCENTILES = f"""
 SELECT provider_id, provider_type,
     {_percentile("total_payment")} AS pct_total_payment,

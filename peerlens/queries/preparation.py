@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerlens.operators import audits, cleaning, labeling
+from peerlens.operators import audits, cleaning, labeling, linking
 from peerlens.plans import preparation, registry
 from peerlens.plans.intake import take_in_uploads
 from peerlens.plans.workspace import LABELED, PROVIDERS, WATCHLIST
@@ -95,6 +95,12 @@ def exclusion_match_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.exclusion_matches(billing, inputs.exclusions(spark, data_dir))
 
 
+def link_exclusions_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The providers that each exclusion entry without an id may name, for analysts to review."""
+    billing = inputs.table(spark, data_dir, inputs.BILLING)
+    return linking.link_by_name(billing, inputs.exclusions(spark, data_dir))
+
+
 def validate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uploaded file's verdict against the required columns of its slot."""
     return uploads.validate_uploads(spread(inputs.table(spark, data_dir, inputs.UPLOADS)))

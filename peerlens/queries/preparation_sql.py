@@ -12,6 +12,10 @@ def _text(column: str) -> str:
     return f"CASE WHEN {column} NOT IN ({_MISSING}) THEN {stripped} END"
 
 
+def _name(column: str) -> str:
+    return f"nullif(upper({_text(column)}), '')"
+
+
 def _number(column: str) -> str:
     pattern = rf"^{_SPACE}*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?){_SPACE}*$"
     value = f"try_cast(regexp_extract({column}, '{pattern}', 1) AS DOUBLE)"
@@ -175,3 +179,21 @@ FROM (
 )
 GROUP BY 1
 """
+
+CANDIDATES_BY_NAME = f"""
+WITH providers AS (
+    SELECT provider_id, label, {_name("rndrng_prvdr_last_org_name")} AS listed_name,
+        {_name("rndrng_prvdr_city")} AS town, {_name("rndrng_prvdr_state_abrvtn")} AS region
+    FROM ({_BILLING_RECORDS}) JOIN ({LABELED_PROVIDERS}) USING (provider_id)
+    QUALIFY row_ord = min(row_ord) OVER (PARTITION BY provider_id)
+)
+SELECT row_ord, listed_name, count(p.provider_id) AS n_candidates,
+    if(n_candidates = 1, min(p.provider_id), NULL) AS provider_id,
+    if(n_candidates = 1, min(p.label), NULL) AS label
+FROM (
+    SELECT row_ord, coalesce({_name("lastname")}, {_name("busname")}) AS listed_name,
+        {_name("city")} AS town, {_name("state")} AS region
+    FROM exclusion_list WHERE coalesce({_id("npi")}, 0) = 0
+) LEFT JOIN providers p USING (listed_name, town, region)
+GROUP BY row_ord, listed_name
+"""

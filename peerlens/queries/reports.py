@@ -6,7 +6,7 @@ from peerlens.operators import run_history
 from peerlens.plans import dashboard, evaluation
 from peerlens.plans.training import BAG_CONFIG, BLEND_CONFIG
 from peerlens.queries import inputs
-from peerlens.queries.scores import approach_scores
+from peerlens.queries.scores import approach_scores, scores_and_splits
 from peerlens.runtime import concurrently
 from peerlens.schema import UNDERSAMPLED, WEIGHTED
 
@@ -58,3 +58,11 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     scored, workspace = approach_scores(spark, data_dir), inputs.new_workspace(spark)
     dashboard.refresh_dashboard(scored, inputs.run_reports(spark, data_dir), workspace)
     return workspace.read(dashboard.HEADLINES)
+
+
+def refresh_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the comparison view, and return which approach wins each metric."""
+    members, bagged, splits = scores_and_splits(spark, data_dir)
+    scored, workspace = {WEIGHTED: members, UNDERSAMPLED: bagged}, inputs.new_workspace(spark)
+    dashboard.refresh_comparison(scored, splits, inputs.run_reports(spark, data_dir), workspace)
+    return workspace.read(dashboard.COMPARISON)

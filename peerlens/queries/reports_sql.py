@@ -2,7 +2,12 @@
 
 from collections.abc import Iterable
 
-from peerlens.queries.scores_sql import ALERT_THRESHOLDS, APPROACH_SCORES, METRICS_TABLE
+from peerlens.queries.scores_sql import (
+    ALERT_THRESHOLDS,
+    APPROACH_SCORES,
+    HELD_OUT_METRICS,
+    METRICS_TABLE,
+)
 
 _KS = (50, 100, 200, 500)
 _HEADLINE_METRICS = ["auroc", "auprc", *(f"p@{k}" for k in _KS)]
@@ -77,6 +82,21 @@ FROM (
 )
 """
 
+LATEST_COMPARISON = f"""
+WITH ensembles AS ({_ensemble_entries(_latest("approach"))}), held_out AS ({HELD_OUT_METRICS})
+SELECT upper(name) AS metric, (w.entry ->> name)::DOUBLE AS weighted_value,
+    (u.entry ->> name)::DOUBLE AS undersampled_value,
+    CASE sign(weighted_value - undersampled_value)
+        WHEN 1 THEN 'Original Ensemble' WHEN 0 THEN 'Tie' WHEN -1 THEN 'Iterative Ensemble'
+    END AS winner,
+    a.value AS weighted_held_out, b.value AS undersampled_held_out
+FROM (SELECT unnest({_HEADLINE_METRICS}) AS name)
+LEFT JOIN ensembles w ON w.approach = 'weighted'
+LEFT JOIN ensembles u ON u.approach = 'undersampled'
+LEFT JOIN held_out a ON a.approach = 'weighted' AND a.metric = upper(name)
+LEFT JOIN held_out b ON b.approach = 'undersampled' AND b.metric = upper(name)
+"""
+
 ENSEMBLE_HISTORY = f"""
 SELECT report_id, run_id, written_at, {_ENSEMBLE_NAME} AS model, {_numbers(["auroc", "auprc"])}
 FROM run_reports

@@ -70,6 +70,11 @@ def metrics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_table(ScoredModels.of_approaches(approach_scores(spark, data_dir)))
 
 
+def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far chance alone moves each model's held-out areas and the gap between the approaches."""
+    return evaluation.held_out_intervals(*scores_and_splits(spark, data_dir))
+
+
 def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the undersampled ensemble ranks well within each specialty."""
     providers = inputs.prior_providers(spark, data_dir)
@@ -150,11 +155,14 @@ def top_risk_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def investigation_leads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 200 riskiest providers who still bill and are not listed, with what stands out."""
-    providers = with_measures(inputs.prior_providers(spark, data_dir))
+    """The 200 riskiest providers who bill this year and are not on this year's list.
+
+    Each comes with its three measures that now deviate most from its specialty, however little.
+    """
+    providers = checkpoint(with_measures(inputs.current_providers(spark, data_dir)))
     scores = _bagged(spark, data_dir).select(KEY, SCORE).dropna()
     leads = checkpoint(shortlists.top_by(scores.join(providers.where(f"{LABEL} = 0"), KEY), SCORE))
-    reasons = peers.outlier_reasons(leads, peers.peer_baseline(providers))
+    reasons = peers.outlier_reasons(leads, peers.peer_baseline(providers), limit=None)
     shown = leads.select("risk_rank", KEY, PEER_GROUP, "state", "total_payment", SCORE)
     return shortlists.with_main_reasons(shown, reasons)
 
@@ -170,6 +178,12 @@ def approach_scores(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return evaluation.read_scores(spark, *(inputs.table_path(data_dir, name) for name in names))
 
 
+def scores_and_splits(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The members' scores, the undersampled scores, and the split that both were trained on."""
+    names = inputs.MODEL_SCORES, inputs.BAGGED_SCORES, inputs.SCORE_SPLITS
+    return [inputs.table(spark, data_dir, name) for name in names]
+
+
 def _member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.table(spark, data_dir, inputs.MODEL_SCORES)
 

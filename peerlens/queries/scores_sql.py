@@ -1,6 +1,7 @@
 """Blends, ranking metrics, score distributions and short lists in DuckDB SQL."""
 
-from peerlens.queries.peers_sql import OUTLIER_REASONS
+from peerlens.queries.peers_sql import CURRENT_MAIN_REASONS
+from peerlens.queries.preparation_sql import LABELED_PROVIDERS
 
 _KS = [50, 100, 200, 500, 1000]
 _MEMBER_COLUMNS = ["gbt_nominal_score", "gbt_ordinal_score", "gbt_target_score", "lr_score"]
@@ -217,21 +218,28 @@ FROM ({_WITH_SPECIALTY}) WHERE score IS NOT NULL
 QUALIFY risk_rank <= 50
 """
 
-_UNLISTED = """
+_UNLISTED = f"""
 SELECT provider_id, provider_type, state, total_payment, fraud_score
-FROM bagged_scores JOIN prior_providers later USING (provider_id)
-WHERE later.label = 0 AND fraud_score IS NOT NULL
+FROM bagged_scores JOIN ({LABELED_PROVIDERS}) current USING (provider_id)
+WHERE current.label = 0 AND fraud_score IS NOT NULL
 """
 LEADS_WITH_REASONS = f"""
-SELECT leads.*, coalesce(reasons, []) AS reasons
-FROM ({_top(_UNLISTED)}) leads
-LEFT JOIN (
-    SELECT provider_id, list(measure || if(z > 0, ' high', ' low') ORDER BY reason_rank) AS reasons
-    FROM ({OUTLIER_REASONS}) WHERE reason_rank <= 3 GROUP BY provider_id
-) USING (provider_id)
+FROM ({_top(_UNLISTED)}) leads JOIN ({CURRENT_MAIN_REASONS}) USING (provider_id)
 WHERE risk_rank <= 200
 """
 
+_HELD_OUT = "SEMI JOIN (FROM score_splits WHERE split = 'test') USING (provider_id)"
+_HELD_OUT_SCORES = f"""
+SELECT approach AS model, provider_id, fraud_score AS score, label FROM ({APPROACH_SCORES})
+""".replace("model_scores", f"(FROM model_scores {_HELD_OUT})").replace(
+    "bagged_scores", f"(FROM bagged_scores {_HELD_OUT})"
+)
+HELD_OUT_METRICS = f"""
+SELECT model AS approach, unnest(['AUROC', 'AUPRC']) AS metric, unnest([auroc, auprc]) AS value
+FROM ({_areas(_HELD_OUT_SCORES)})
+UNION ALL SELECT model, 'P@' || k, precision_at_k FROM ({_at_k(_HELD_OUT_SCORES)})
+"""
+
 LIST_AGREEMENT = " UNION ALL ".join(
     f"""
     SELECT {k} AS k, count(*) - count(DISTINCT provider_id) AS n_both,

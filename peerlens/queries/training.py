@@ -1,153 +1,172 @@
 """Fitting, tuning, explaining and applying models.
 
-All of these train on the whole prior year with the quick budgets. Fits are seeded, so queries
-that speak of the same model do get the same one.
+Whatever searches takes a ``budget``, by default the quick one, and a single fit takes its
+``params``. Fits are seeded, so queries that speak of the same model do get the same one.
+``models`` names the workspace into which a training query was told to save.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.models import attribution, bagging, boosting, logistic
+from peerlens.models.boosting import NOMINAL, ORDINAL, TARGET, UNTUNED
 from peerlens.models.inputs import TrainingData
-from peerlens.models.search import trials_table
+from peerlens.models.search import PATIENCE, Budget, Params, trials_table
 from peerlens.models.store import ModelStore
-from peerlens.models.weighted import Member, save_members
-from peerlens.plans import preparation, scoring, training
+from peerlens.models.weighted import save_members
+from peerlens.plans import preparation, retraining, scoring, training
 from peerlens.plans.training import QUICK_BUDGETS, model_store
 from peerlens.plans.workspace import FEATURES, Workspace, scores_of
 from peerlens.queries import inputs
-from peerlens.runtime import shared_folder
 from peerlens.schema import KEY, LABEL, UNDERSAMPLED, WEIGHTED
-from peerlens.sources import files
 
 
-def train_weighted_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_weighted_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    budget: Budget = QUICK_BUDGETS[WEIGHTED],
+    models: str | None = None,
+) -> DataFrame:
     """Every provider's scores from a training run of the weighted approach."""
-    return _train(spark, data_dir, WEIGHTED).read(scores_of(WEIGHTED))
+    workspace = inputs.prior_year_workspace(spark, data_dir, models)
+    training.train_weighted(workspace, budget)
+    return workspace.read(scores_of(WEIGHTED))
 
 
-def train_undersampled_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_undersampled_ensemble(
+    spark: SparkSession,
+    data_dir: str,
+    budget: Budget = QUICK_BUDGETS[UNDERSAMPLED],
+    models: str | None = None,
+) -> DataFrame:
     """Every provider's score from a training run of the undersampled approach."""
-    return _train(spark, data_dir, UNDERSAMPLED).read(scores_of(UNDERSAMPLED))
+    workspace = inputs.prior_year_workspace(spark, data_dir, models)
+    training.train_undersampled(workspace, budget)
+    return workspace.read(scores_of(UNDERSAMPLED))
+
 
+def retrain_from_raw(
+    spark: SparkSession, data_dir: str, budgets: Mapping[str, Budget] = QUICK_BUDGETS
+) -> DataFrame:
+    """This year's providers, scored by both approaches trained afresh from the raw files."""
+    workspace = inputs.new_workspace(spark)
+    retraining.retrain_from_raw(inputs.raw_inputs(data_dir), workspace, budgets)
+    return retraining.scores_side_by_side(workspace)
 
-def score_saved_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def score_saved_ensemble(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     """Last year's providers, scored by the four saved models and their rank blend."""
-    store = saved_models(spark, data_dir, WEIGHTED)
     workspace = inputs.prior_year_workspace(spark, data_dir)
-    scoring.score_weighted(workspace, store)
+    scoring.score_weighted(workspace, saved_models(spark, models, WEIGHTED))
     return workspace.read(scores_of(WEIGHTED))
 
 
-def run_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_from_raw(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     """This year's providers, from the raw files to scores by last year's saved models."""
-    store, workspace = saved_models(spark, data_dir, WEIGHTED), inputs.new_workspace(spark)
+    store, workspace = saved_models(spark, models, WEIGHTED), inputs.new_workspace(spark)
     scoring.run_from_raw(inputs.raw_inputs(data_dir), workspace, store)
     return workspace.read(scores_of(WEIGHTED))
 
 
-def score_saved_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_saved_bags(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     """This year's providers, scored by last year's saved undersampled ensemble."""
-    store, workspace = saved_models(spark, data_dir, UNDERSAMPLED), inputs.new_workspace(spark)
+    workspace = inputs.new_workspace(spark)
     preparation.prepare(inputs.raw_inputs(data_dir), workspace)
-    scoring.score_undersampled(workspace, store)
+    scoring.score_undersampled(workspace, saved_models(spark, models, UNDERSAMPLED))
     return workspace.read(scores_of(UNDERSAMPLED))
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's probability by the class-weighted linear baseline."""
-    workspace, data = _training_data(spark, data_dir)
+    store, data = _training_data(spark, data_dir)
     model = logistic.LogisticProblem(data.train, data.encoder).fit()
-    return _save_and_score(logistic.LOGISTIC, model, data, workspace)
+    save_members(store, data, {logistic.LOGISTIC: model})
+    return model.score(data.rows).select(KEY, LABEL, "split", model.column)
 
 
-def fit_gbt_nominal(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gbt_nominal(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[NOMINAL], patience: int = PATIENCE
+) -> DataFrame:
     """Probabilities by boosted trees on unordered categories, stopped early."""
-    return _fit_boosted(spark, data_dir, boosting.NOMINAL)
+    return _fit_boosted(spark, data_dir, NOMINAL, params, patience)
 
 
-def fit_gbt_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gbt_ordinal(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[ORDINAL]
+) -> DataFrame:
     """Probabilities by boosted trees on category codes, with row and feature sampling."""
-    return _fit_boosted(spark, data_dir, boosting.ORDINAL)
+    return _fit_boosted(spark, data_dir, ORDINAL, params)
 
 
-def fit_gbt_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities by boosted trees on label rates, cut at their best tree count."""
-    return _fit_boosted(spark, data_dir, boosting.TARGET)
+def fit_gbt_target(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[TARGET]
+) -> DataFrame:
+    """Probabilities by boosted trees on label rates, which never include a row's own label."""
+    return _fit_boosted(spark, data_dir, TARGET, params)
 
 
 def search_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's penalties by cross-validated average precision. Saves the best fit."""
-    workspace, data = _training_data(spark, data_dir)
+    store, data = _training_data(spark, data_dir)
     trials, members = training.tuned_linear(data)
-    save_members(model_store(workspace, WEIGHTED), data.encoder, members)
+    save_members(store, data, members)
     return trials_table(spark, trials).selectExpr(
         "trial", "params['penalty'] AS penalty", "fold_scores", "mean_score", "is_best"
     )
 
 
-def search_boosting_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_boosting_params(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGETS[WEIGHTED]
+) -> DataFrame:
     """Trials of the three class-weighted boosted learners, by cross-validated average precision."""
     _, data = _training_data(spark, data_dir)
-    return trials_table(spark, boosting.search_boosted(data, QUICK_BUDGETS[WEIGHTED]))
+    return trials_table(spark, boosting.search_boosted(data, budget))
 
 
-def search_bagged_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_bagged_params(
+    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGETS[UNDERSAMPLED]
+) -> DataFrame:
     """Trials of the two bagged learners, by a 20-bag mean's average precision."""
     _, data = _training_data(spark, data_dir)
-    return trials_table(spark, bagging.search_bagged(data, QUICK_BUDGETS[UNDERSAMPLED]))
+    return trials_table(spark, bagging.search_bagged(data, budget))
 
 
-def grow_bagged_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def grow_bagged_ensemble(
+    spark: SparkSession, data_dir: str, params: Mapping[str, Params] = bagging.UNTUNED
+) -> DataFrame:
     """How the test rows' scores settle as the ensemble grows by ten bags at a time."""
-    params = QUICK_BUDGETS[UNDERSAMPLED].untuned()
     return training.grow_bagged_ensemble(inputs.prior_year_workspace(spark, data_dir), params)
 
 
-def feature_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_attribution(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[NOMINAL], patience: int = PATIENCE
+) -> DataFrame:
     """Each feature's part in the category-aware model's prediction, for sampled test providers."""
     _, data = _training_data(spark, data_dir)
-    return training.explain(_untuned(boosting.NOMINAL, data), data)
+    return training.explain(boosting.fit_boosted(NOMINAL, data, params, patience), data)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[NOMINAL], patience: int = PATIENCE
+) -> DataFrame:
     """The 20 features that move the explained predictions most."""
-    return attribution.feature_importance(feature_attribution(spark, data_dir))
-
-
-def saved_models(spark: SparkSession, data_dir: str, approach: str) -> ModelStore:
-    """The models that this application last trained on these files; trains them if it has none."""
-    run = files.read_json(spark, _last_run_path(spark, data_dir, approach))
-    workspace = Workspace(spark, run["root"]) if run else _train(spark, data_dir, approach)
-    return model_store(workspace, approach)
+    return attribution.feature_importance(feature_attribution(spark, data_dir, params, patience))
 
 
-def _last_run_path(spark: SparkSession, data_dir: str, approach: str) -> str:
-    source = files.fingerprint(spark, inputs.table_path(data_dir, inputs.PRIOR_PROVIDERS))
-    return f"{shared_folder(spark)}/last_run/{approach}-{source}.json"
+def saved_models(spark: SparkSession, models: str, approach: str) -> ModelStore:
+    return model_store(Workspace(spark, models), approach)
 
 
-def _train(spark: SparkSession, data_dir: str, approach: str) -> Workspace:
+def _training_data(spark: SparkSession, data_dir: str) -> tuple[ModelStore, TrainingData]:
     workspace = inputs.prior_year_workspace(spark, data_dir)
-    training.TRAINING_RUNS[approach](workspace, QUICK_BUDGETS[approach])
-    files.write_json(spark, _last_run_path(spark, data_dir, approach), {"root": workspace.root})
-    return workspace
+    return model_store(workspace, WEIGHTED), TrainingData.prepare(workspace.read(FEATURES))
 
 
-def _training_data(spark: SparkSession, data_dir: str) -> tuple[Workspace, TrainingData]:
-    workspace = inputs.prior_year_workspace(spark, data_dir)
-    return workspace, TrainingData.prepare(workspace.read(FEATURES))
-
-
-def _untuned(learner: str, data: TrainingData) -> boosting.BoostedModel:
-    budget = QUICK_BUDGETS[WEIGHTED]
-    return boosting.fit_boosted(learner, data, budget.untuned()[learner], budget.patience)
-
-
-def _fit_boosted(spark: SparkSession, data_dir: str, learner: str) -> DataFrame:
-    workspace, data = _training_data(spark, data_dir)
-    return _save_and_score(learner, _untuned(learner, data), data, workspace)
-
-
-def _save_and_score(name: str, model: Member, data: TrainingData, space: Workspace) -> DataFrame:
-    save_members(model_store(space, WEIGHTED), data.encoder, {name: model})
-    return model.score(data.rows).select(KEY, LABEL, "split", model.column)
+def _fit_boosted(
+    spark: SparkSession, data_dir: str, learner: str, params: Params, patience: int = PATIENCE
+) -> DataFrame:
+    store, data = _training_data(spark, data_dir)
+    model = boosting.fit_boosted(learner, data, params, patience)
+    save_members(store, data, {learner: model})
+    return model.score(data.rows, out_of_fold=True).select(KEY, LABEL, "split", model.column)

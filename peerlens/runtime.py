@@ -5,7 +5,6 @@ costs a task retry and nothing more.
 """
 
 import operator
-import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from peerlens.session import single_machine_folder
+
 MAX_CONCURRENT_JOBS = 8
 
 
@@ -25,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="peerlens-"))
+        context.setCheckpointDir(single_machine_folder(spark))
         root = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)

@@ -1,5 +1,8 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on them."""
 
+import atexit
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -36,3 +39,12 @@ def tuned(spark: SparkSession) -> SparkSession:
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def single_machine_folder(spark: SparkSession) -> str:
+    """A stand-in for an unset ``spark.checkpoint.dir``, removed at exit. A cluster gets an error."""
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    folder = tempfile.TemporaryDirectory(prefix="peerlens-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name

@@ -1,6 +1,7 @@
 """The two raw inputs, as tables of text with each record's place in its file."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from peerlens.schema import BILLING_FIELDS, EXCLUSION_FIELDS, ROW_ORDER, Field
 from peerlens.sources import files
+from peerlens.sources.csv_files import tables_by_header
 from peerlens.sources.tables import require_columns
 
 
@@ -17,40 +19,36 @@ def raw_schema(fields: Sequence[Field]) -> StructType:
     return StructType([StructField(ROW_ORDER, LongType()), *texts])
 
 
-def read_billing(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_billing(spark: SparkSession, path: str) -> DataFrame:
     """The required columns of the billing file; see :func:`read_raw`."""
-    return read_raw(spark, path, BILLING_FIELDS, "billing file", multiline)
+    return read_raw(spark, path, BILLING_FIELDS, "billing file")
 
 
-def read_exclusions(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def read_exclusions(spark: SparkSession, path: str) -> DataFrame:
     """The required columns of the exclusion list; see :func:`read_raw`."""
-    return read_raw(spark, path, EXCLUSION_FIELDS, "exclusion list", multiline)
+    return read_raw(spark, path, EXCLUSION_FIELDS, "exclusion list")
 
 
-def read_raw(
-    spark: SparkSession, path: str, fields: Sequence[Field], what: str, multiline: bool = True
-) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, fields: Sequence[Field], what: str) -> DataFrame:
     """Read a raw input by column name, ignoring extra columns.
 
     A ``path`` ending in ``.parquet`` is a table that carries ``row_ord``. Any other is a CSV file
-    with a header, or a folder of such files, which are then taken in name order.
-
-    Spark cannot split a CSV file whose quoted fields may hold line breaks. Pass
-    ``multiline=False`` for files without them, and a single huge file is read by many tasks.
+    with a header, or a folder of such files, which are taken in name order and may each order
+    their columns differently. A large file is read by many tasks.
     """
     files.require_paths(spark, {what: path})
     headers = [field.header for field in fields]
-    texts = [F.col(field.header).cast("string").alias(field.raw) for field in fields]
     if path.rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(path)
-        require_columns(table, [ROW_ORDER, *headers], what)
+        require_columns(table.columns, [ROW_ORDER, *headers], what)
+        texts = (F.col(field.header).cast("string").alias(field.raw) for field in fields)
         return table.select(ROW_ORDER, *texts)
-    csv = spark.read.csv(path, header=True, escape='"', multiLine=multiline, enforceSchema=False)
-    require_columns(csv, headers, what)
-    # Row ids follow file order only within one split, so the file and the split's offset lead.
-    place = F.struct(
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().alias("record"),
-    )
-    return csv.select(place.alias(ROW_ORDER), *texts)
+    parts = []
+    for names, records in tables_by_header(spark, path):
+        require_columns(names, headers, what)
+        names = [name.lower() for name in names]
+        texts = (F.col(f"_c{names.index(field.raw)}").alias(field.raw) for field in fields)
+        parts.append(records.select(F.col("place").alias(ROW_ORDER), *texts))
+    if not parts:
+        require_columns([], headers, what)
+    return reduce(DataFrame.union, parts)

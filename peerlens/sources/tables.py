@@ -15,9 +15,9 @@ class MissingColumnsError(ValueError):
     """A table lacks columns that a job needs."""
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
+def require_columns(columns: Iterable[str], names: Iterable[str], what: str) -> None:
     """Raise one error that names every absent column. Case is ignored, as Spark ignores it."""
-    present = {name.lower() for name in rows.columns}
+    present = {name.lower() for name in columns}
     absent = [name for name in names if name.lower() not in present]
     if absent:
         raise MissingColumnsError(f"The {what} lacks required columns: {', '.join(absent)}")

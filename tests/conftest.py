@@ -5,8 +5,15 @@ from peerlens.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session({"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8"})
+def spark(tmp_path_factory):
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "3g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
+    )
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

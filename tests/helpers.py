@@ -1,7 +1,8 @@
 """Building and comparing tables, and plain single-machine versions of the ranking metrics."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -29,6 +30,8 @@ def apply_to(spark: SparkSession, function: Callable[[Column], Column], texts: S
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -70,6 +73,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards holds the physical plans of everything run within, stored steps included."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().lastOption()
+        return latest.get().executionId() if latest.isDefined() else -1
+
+    before = last_id()
+    yield plans
+    runs = map(history.execution, range(before + 1, last_id() + 1))
+    plans += [run.get().physicalPlanDescription() for run in runs if run.isDefined()]
+
+
 def pairwise_auroc(scores, labels) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     gaps = scores[labels == 1][:, None] - scores[labels == 0]

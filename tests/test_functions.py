@@ -54,6 +54,7 @@ def test_ids(spark):
     spellings = ["3000000012", "03000000012", "3000000012.9", "3.000000012e9", " +3000000012 "]
     cases = dict.fromkeys(spellings, 3000000012) | {"-7.9": -7, "0.0": 0, "1e-999999999": 0}
     cases |= {"9223372036854775807": 2**63 - 1, "9007199254740993.0": 2**53 + 1}
+    cases |= {"12.9999999999999999999": 12, "129999999999999999999999e-22": 12, "-.0012e+4": -12}
     others = ["9223372036854775808", "9.3e18", "1e999999999", "12d", "PENDING", "", None]
     assert_maps(spark, parse_id, cases | dict.fromkeys(others))
 

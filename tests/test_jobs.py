@@ -154,6 +154,7 @@ def test_from_csv_files_to_the_analysts_view(spark, trained, workspace, raw, tmp
     (headline,) = workspace.read("dashboard/headlines").collect()
     assert (headline.total_providers, headline.auroc) == (labeled.count(), None)
     assert workspace.read("dashboard/weighted/top").count() == 50
+    assert frame(workspace.read("dashboard/comparison")).count().tolist() == [6, 0, 0, 0, 0, 0]
 
 
 def test_growing_resumes_without_refitting_and_scores_the_same(featured, monkeypatch):

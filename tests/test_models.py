@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
@@ -17,14 +18,15 @@ from peerlens.models.inputs import TrainingData
 from peerlens.models.isolation import usual_path, with_isolation_scores
 from peerlens.models.pca import Components
 from peerlens.models.trees import Forest, Node, node_table
-from peerlens.runtime import small_table
-from tests.helpers import frame, pairwise_auroc
+from peerlens.operators.sampling import LabelCounts
+from peerlens.runtime import checkpoint, small_table
+from tests.helpers import assert_same_rows, frame, pairwise_auroc, stepwise_precision
 
 TREES = {"n_trees": 4, "max_depth": 3, "learning_rate": 0.3, "min_leaf_rows": 20, "l2": 1.0}
 
 
 @pytest.fixture(scope="module")
-def data(spark):
+def features(spark):
     """Positives have a high ``x`` or come from every third state; ``noise`` says nothing."""
     rng = np.random.default_rng(0)
     n = 3000
@@ -39,7 +41,17 @@ def data(spark):
             "label": (1.5 * x + 3 * (state % 3 == 0) + rng.logistic(size=n) > 5).astype(np.int32),
         }
     )
-    return TrainingData.prepare(spark.createDataFrame(pa.table(table)))
+    return spark.createDataFrame(pa.table(table))
+
+
+@pytest.fixture(scope="module")
+def data(features):
+    return TrainingData.prepare(features)
+
+
+def only(learner, params):
+    """A budget of one trial with exactly these settings."""
+    return search.Budget({learner: {k: search.Range(v, v) for k, v in params.items()}}, trials=1)
 
 
 def held_out_auroc(model, data, column):
@@ -111,7 +123,7 @@ def test_the_vector_holds_codes_and_zero_for_null(data):
     rows = frame(data.rows)
     vectors = np.stack(rows.features)
     assert data.encoder.names == ["state", "x", "noise", "constant"]
-    assert data.category_counts == {0: 40}
+    assert data.encoder.categorical_places == [0]
     assert (vectors[rows.state.isna(), 0] == 0).all() and np.isfinite(vectors).all()
     assert rows[rows.split == "test"].fold.isna().all()
     assert rows.groupby("split").held_back.sum().to_dict() == {"test": 0, "train": 480}
@@ -130,7 +142,7 @@ def test_the_linear_model_is_at_the_minimum_of_its_stated_loss(data):
 
 def test_exported_trees_predict_what_mllib_predicts(spark, data):
     rows = data.rows.withColumn("vector", array_to_vector(F.col("features")))
-    model = boosting.fit_trees(rows, F.lit(1.0), TREES, 4, data.category_counts, seed=1)
+    model = boosting.fit_trees(rows, LabelCounts.of(rows), TREES, 4, {0: 40}, seed=1)
     forest = Forest(boosting.export_trees(spark, model).toArrow())
     rows = model.transform(rows)
     rows = rows.select("features", vector_to_array(F.col("probability"))[1].alias("expected"))
@@ -163,8 +175,8 @@ def test_stopping_waits_for_a_gain():
 def test_a_failed_trial_is_skipped_and_the_earliest_best_wins(spark):
     rows = small_table(spark, [(1.0, 0), (2.0, 1)], "x double, label int")
 
-    def predict(_, params, fold):
-        return rows.selectExpr(f"x / ({params['a']} + {fold}) AS score", "label")
+    def predict(trial, fold):
+        return rows.selectExpr(f"x / ({trial.params['a']} + {fold}) AS score", "label")
 
     candidates = {"m": [{"a": -1.0}, {"a": -5.0}, {"a": 1.0}, {"a": 2.0}]}
     trials = frame(search.trials_table(spark, search.run_trials(spark, candidates, predict, 2)))
@@ -182,14 +194,106 @@ def test_candidates_are_seeded_and_stay_in_their_ranges():
     assert set(drawn.max_depth) == set(range(3, 11))
 
 
-@pytest.mark.parametrize(("rows_per_task", "n_bags"), [(10, 1), (10_000, 6)])
-def test_bags_are_fitted_on_the_cluster_or_in_tasks(data, monkeypatch, rows_per_task, n_bags):
-    monkeypatch.setattr(bagging, "MAX_ROWS_PER_TASK", rows_per_task)
+def test_a_fit_depends_on_neither_the_cores_nor_the_input_layout(features, monkeypatch):
+    monkeypatch.setattr("peerlens.models.inputs.MIN_ROWS_PER_TASK", 1000)
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        data = TrainingData.prepare(features.repartition(cores + 3))
+        model = boosting.fit_boosted("gbt_ordinal", data, TREES | {"row_share": 0.5})
+        scores.append(model.score(data.rows).select("provider_id", model.column))
+    assert data.recipe == {"seed": 42, "n_partitions": 4}
+    assert_same_rows(*scores)
+
+
+def test_categories_stay_unordered_when_they_outnumber_the_fitted_rows(spark):
+    table = spark.range(900).selectExpr(
+        "id AS provider_id", "string(if(id < 300, id % 6 * 150, id)) AS state", "int(id % 2) AS label"
+    )
+    data = TrainingData.prepare(table)
+    problem = boosting.BoostingProblem("gbt_nominal", data.train.where("provider_id < 300"), data)
+    model = problem.fit(TREES | {"n_trees": 1, "max_depth": 1})
+    scored = frame(model.score(data.test.where("provider_id < 300")))
+    assert pairwise_auroc(scored.gbt_nominal_score, scored.label) == 1
+
+
+def test_training_rows_are_scored_with_the_rates_of_the_other_folds(data):
+    model = boosting.fit_boosted("gbt_target", data, TREES)
+    rows = frame(model.score(data.rows, out_of_fold=True)).fillna({"state": "", "fold": -1})
+    train, vectors = rows[rows.split == "train"], np.stack(rows.features)
+    for fold, own in rows.groupby("fold"):
+        others = train[train.fold != fold]
+        labels = others.groupby("state").label
+        rates = (labels.sum() + others.label.mean()) / (labels.size() + 1)
+        vectors[own.index, 0] = own.state.map(rates)
+    expected = 1 / (1 + np.exp(-model.forest.total(vectors.T)))
+    np.testing.assert_allclose(rows.gbt_target_score, expected)
+
+
+def test_the_area_after_each_tree_is_exact_in_any_number_of_blocks(data, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_MARGINS", 100)
+    forest, rows = boosting.fit_boosted("gbt_ordinal", data, TREES).forest, frame(data.test)
+    margins = np.cumsum([*forest.outputs(np.stack(rows.features).T)], axis=0)
+    expected = [pairwise_auroc(margin, rows.label) for margin in margins]
+    assert boosting.auroc_by_tree_count(forest, data.test) == pytest.approx(expected)
+    assert boosting.auroc_by_tree_count(forest, data.test.where("label = 0")) == [None] * 4
+
+
+def test_leaf_weight_and_split_gain_each_prune_the_trees(data):
+    problem, deep = boosting.BoostingProblem("gbt_ordinal", data.train, data), {"max_depth": 6}
+    changes = {}, {"min_leaf_weight": 20}, {"min_split_gain": 50}
+    free, *pruned = (problem.fit(TREES | deep | {"n_trees": 1} | c).forest for c in changes)
+    assert all(1 < len(forest.nodes) < len(free.nodes) for forest in pruned)
+
+
+def test_a_folds_score_is_that_of_the_model_cut_at_its_best_tree(data, monkeypatch):
+    monkeypatch.setattr(boosting, "best_tree_count", lambda *_: 2)
+    (trial,) = boosting.search_boosted(data, only("gbt_target", TREES))
+    problem = boosting.BoostingProblem("gbt_target", data.other_folds(1), data)
+    left_out = frame(problem.fit(TREES | {"n_trees": 2}).score(data.fold(1)))
+    expected = stepwise_precision(left_out.gbt_target_score, left_out.label)
+    assert trial.fold_scores[1] == pytest.approx(expected)
+
+
+def test_a_penaltys_fold_score_is_that_of_the_plain_fit(data):
+    (trial,) = logistic.search_penalty(data, [0.1])
+    model = logistic.LogisticProblem(data.other_folds(2), data.encoder).fit(0.1)
+    left_out = frame(model.score(data.fold(2)))
+    assert trial.fold_scores[2] == pytest.approx(stepwise_precision(left_out.lr_score, left_out.label))
+
+
+def test_a_bagged_trials_score_is_that_of_its_bags_mean(data):
+    (trial,) = bagging.search_bagged(data, only("gbt_ordinal", TREES), n_bags=3)
+    bags = bagging.Bags(data.train.where("NOT held_back"), data, 3)
+    nodes, rows = checkpoint(bags.fit(range(3), {"gbt_ordinal": TREES})), frame(data.train.where("held_back"))
+    forests = (Forest(nodes.where(f"bag = {bag}").toArrow()) for bag in range(3))
+    total = sum(1 / (1 + np.exp(-forest.total(np.stack(rows.features).T))) for forest in forests)
+    assert trial.fold_scores == pytest.approx([stepwise_precision(total, rows.label)])
+
+
+@pytest.mark.parametrize("max_positives", [60, 10_000])
+def test_bags_of_any_size_ignore_the_layout_and_heed_every_setting(data, max_positives):
+    changes = {}, {"l1": 3.0}, {"l2": 9.0}, {"min_leaf_weight": 9}
+    variants = [("gbt_ordinal", TREES | change) for change in changes]
+    first, second = (
+        checkpoint(bagging.Bags(rows, data, 2, 200, max_positives).fit_variants(range(2), variants))
+        for rows in (data.train, data.train.repartition(5))
+    )
+    assert_same_rows(first, second, tolerance=0)
+    nodes, n_positives = frame(first), LabelCounts.of(data.train).positives
+    assert set(nodes[nodes.node == 0].cover) == {200 + min(max_positives, n_positives)}
+    assert nodes.groupby("variant").value.std().nunique() == len(changes)
+
+
+def test_an_ensemble_scores_the_same_in_several_passes(data, monkeypatch):
     params = dict.fromkeys(bagging.SPACES, TREES)
-    nodes = bagging.Bags(data.train, data, n_bags).fit(range(n_bags), params)
-    ensemble = bagging.BaggedEnsemble.from_table(nodes)
-    assert [len(models) for models in ensemble.bags] == [2] * n_bags
-    assert held_out_auroc(ensemble, data, "fraud_score") > 0.8
+    nodes = checkpoint(bagging.Bags(data.train, data, 6).fit(range(6), params))
+    whole = bagging.BaggedEnsemble.from_table(nodes)
+    monkeypatch.setattr(bagging, "MAX_NODES_PER_PASS", 250)
+    in_parts = bagging.BaggedEnsemble.from_table(nodes)
+    assert (whole.models_per_bag, len(whole.passes)) == (2, 1) and len(in_parts.passes) > 2
+    assert_same_rows(whole.score(data.test), in_parts.score(data.test), tolerance=0)
+    assert held_out_auroc(whole, data, "fraud_score") > 0.8
 
 
 def test_one_split_on_a_set_separates_alternating_categories():

@@ -3,17 +3,18 @@
 import csv
 import io
 import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
 
 from peerlens.functions.text import MISSING_TOKENS
 from peerlens.operators import cleaning, run_history
-from peerlens.plans.intake import take_in_uploads
+from peerlens.plans.intake import take_in_folder
 from peerlens.queries import inputs, preparation
 from peerlens.runtime import small_table
 from peerlens.schema import BILLING_FIELDS
-from peerlens.sources import exports, reports, tables, uploads
+from peerlens.sources import csv_files, exports, reports, tables, uploads
 from peerlens.sources.raw import read_billing
 from tests.helpers import assert_same_rows, data_dir
 
@@ -41,12 +42,28 @@ def test_file_order_survives_splitting(spark, tmp_path):
         (tmp_path / name).write_text("\n".join([",".join(HEADERS), *records]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 3000)
-    billing = read_billing(session, str(tmp_path), multiline=False)
+    billing = read_billing(session, str(tmp_path))
     assert billing.rdd.getNumPartitions() > 4
     kept = cleaning.clean_providers(billing).groupBy("entity_type").count()
     assert dict(kept.collect()) == {"a.csv0": 300, "b.csv0": 700}
 
 
+def test_quoted_line_breaks_survive_splitting_beside_files_of_another_layout(spark, tmp_path):
+    rng, parts = random.Random(0), ['"', "\n", "\r\n", "\n\n", ",", "word", '",\n"']
+    cities = ["<" + "".join(rng.choices(parts, k=i % 5)) + ">" for i in range(600)]
+    cities[300] = "a field that fills whole splits\n" * 300
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([HEADERS, *([i, "I", c] for i, c in enumerate(cities)), []])
+        file.write('600,I,5" disk\n601,I,last')
+    (tmp_path / "b.csv").write_text(",".join(HEADERS[::-1]) + "\n" + "," * 13 + '"x,y",O,602\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    assert csv_files.read_lines(session, str(tmp_path)).rdd.getNumPartitions() > 20
+    found = read_billing(session, str(tmp_path)).orderBy("row_ord").collect()
+    expected = enumerate([*cities, '5" disk', "last", "x,y"])
+    assert [(int(row.rndrng_npi), row.rndrng_prvdr_city) for row in found] == list(expected)
+
+
 def test_one_error_names_every_absent_column(spark, tmp_path):
     (tmp_path / "billing.csv").write_text(",".join(HEADERS[1:-1]))
     with pytest.raises(tables.MissingColumnsError, match="Rndrng_NPI, Bene_Avg_Risk_Scre"):
@@ -100,8 +117,7 @@ def test_refused_files_and_records_are_set_aside_with_the_reason(spark, tmp_path
     (folder / "good.csv").write_text(f"{header}\n1{',' * 16}9\n\n2{',' * 17}\n3,NA\n")
     (folder / "short.csv").write_text(",".join(HEADERS[1:]) + "\n4\n")
     (folder / "blank.csv").write_text("\n")
-    delivered = uploads.read_upload_folder(spark, str(folder), "provider")
-    usable = take_in_uploads(delivered, "provider", workspace)
+    usable = take_in_folder(str(folder), "provider", workspace)
     assert sorted(row[1:4] for row in usable.collect()) == [(1, "1", None), (3, "3", None)]
     refused = workspace.read("uploads/provider").where("status = 'refused'")
     assert dict(refused.select("refusal", "record_no").collect()) == {
