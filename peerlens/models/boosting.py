@@ -62,8 +62,9 @@ SPACES = {
     },
 }
 
-# The settings of a fit that no search precedes.
-_USUAL = {"n_trees": 200, "learning_rate": 0.03, "feature_share": 0.6}
+# The settings of a fit that no search precedes. MLlib does not shrink its first tree, so with a
+# smaller rate the patience would run out before the next ones can outweigh it.
+_USUAL = {"n_trees": 200, "learning_rate": 0.1, "feature_share": 0.5}
 UNTUNED = {
     NOMINAL: {**_USUAL, "max_depth": 4, "min_leaf_rows": 100},
     ORDINAL: {**_USUAL, "max_depth": 3, "row_share": 0.75, "min_leaf_weight": 10},
@@ -140,7 +141,8 @@ class BoostingProblem:
         """MLlib cannot wait for a gain, so all trees are grown and the model is cut afterwards."""
         encoder, counts = self._data.encoder, self._counts
         nominal = {place: len(codes) for place, codes in self._present.items()}
-        model = fit_trees(self._fitted, counts, params, len(encoder.names), nominal, self._data.seed)
+        width, seed = len(encoder.names), self._data.seed
+        model = fit_trees(self._fitted, counts, params, width, nominal, seed)
         nodes = export_trees(self._fitted.sparkSession, model).toArrow()
         forest = Forest(_with_vocabulary_codes(nodes, self._present))
         if self._learner != ORDINAL:

@@ -50,7 +50,8 @@ def metric_intervals(
     for model, (exact, *resampled) in areas.items():
         usable = [pair for pair in resampled if np.isfinite(pair).all()] or [exact]
         limits = np.percentile(usable, [2.5, 97.5], axis=0, method="inverted_cdf")
-        intervals += [(model, name, n, n_pos, *f) for name, *f in zip(("auroc", "auprc"), exact, *limits)]
+        for metric, *figures in zip(("auroc", "auprc"), exact, *limits):
+            intervals.append((model, metric, n, n_pos, *figures))
     return small_table(spark, intervals, _INTERVALS)
 
 
@@ -93,7 +94,8 @@ def _resampled_areas(
             counts = np.frombuffer(row["counts"], np.int32).reshape(-1, len(cells))
             totals[: len(counts), cells] += counts
         areas = _areas(totals[: len(counts), 0::2], totals[: len(counts), 1::2])
-        yield pa.record_batch({"model": [row["model"]], "first": [row["first"]], "areas": [areas.tobytes()]})
+        key = {"model": [row["model"]], "first": [row["first"]]}
+        yield pa.record_batch(key | {"areas": [areas.tobytes()]})
 
     measured = (
         blocks.applyInArrow(tally, "model long, first long, cells binary, counts binary")
@@ -126,7 +128,7 @@ def _levels(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 
 def _areas(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """ROC area and average precision from counts by sample and ascending level; NaN if undefined."""
+    """Both areas from counts by sample and ascending level; NaN where one is undefined."""
     won = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
     hits, misses = (counts[:, ::-1].cumsum(axis=1) for counts in (positives, negatives))
     precision = (positives[:, ::-1] * hits / np.maximum(hits + misses, 1)).sum(axis=1)

@@ -216,7 +216,8 @@ def _top_hits(models: ScoredModels, ks: Sequence[int]) -> DataFrame:
         ).mapInArrow(partial(_best_in_task, max(ks)), schema)
         for table, columns in models.tables
     )
-    tops = top_rows_per_group(reduce(DataFrame.union, best), "model", "score", KEY, max(ks), "place")
+    candidates = reduce(DataFrame.union, best)
+    tops = top_rows_per_group(candidates, "model", "score", KEY, max(ks), "place")
     hits = (F.expr(f"count_if({LABEL} = 1 AND place <= {k}) AS hits_{k}") for k in ks)
     return tops.groupBy("model").agg(*hits)
 
@@ -227,9 +228,9 @@ def _best_in_task(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     order = [("score", "descending"), (KEY, "ascending")]
     for batch in batches:
         for model in batch.column_names[2:]:
-            rows = pa.table({KEY: batch[KEY], "score": batch[model], LABEL: batch[LABEL]}).drop_null()
-            rows = pa.concat_tables([rows, best.get(model, rows[:0])]).combine_chunks()
-            best[model] = rows if len(rows) <= k else rows.take(pc.select_k_unstable(rows, k, order))
+            rows = pa.table({KEY: batch[KEY], "score": batch[model], LABEL: batch[LABEL]})
+            rows = pa.concat_tables([rows.drop_null(), best.get(model, rows[:0])]).combine_chunks()
+            best[model] = rows.take(pc.select_k_unstable(rows, k, order)) if len(rows) > k else rows
     for model, rows in best.items():
         yield from rows.append_column("model", pa.repeat(model, len(rows))).to_batches()
 

@@ -42,7 +42,7 @@ def tuned(spark: SparkSession) -> SparkSession:
 
 
 def single_machine_folder(spark: SparkSession) -> str:
-    """A stand-in for an unset ``spark.checkpoint.dir``, removed at exit. A cluster gets an error."""
+    """A stand-in for an unset ``spark.checkpoint.dir``, removed at exit; not for clusters."""
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     folder = tempfile.TemporaryDirectory(prefix="peerlens-", ignore_cleanup_errors=True)

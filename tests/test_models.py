@@ -208,7 +208,9 @@ def test_a_fit_depends_on_neither_the_cores_nor_the_input_layout(features, monke
 
 def test_categories_stay_unordered_when_they_outnumber_the_fitted_rows(spark):
     table = spark.range(900).selectExpr(
-        "id AS provider_id", "string(if(id < 300, id % 6 * 150, id)) AS state", "int(id % 2) AS label"
+        "id AS provider_id",
+        "string(if(id < 300, id % 6 * 150, id)) AS state",
+        "int(id % 2) AS label",
     )
     data = TrainingData.prepare(table)
     problem = boosting.BoostingProblem("gbt_nominal", data.train.where("provider_id < 300"), data)
@@ -259,13 +261,15 @@ def test_a_penaltys_fold_score_is_that_of_the_plain_fit(data):
     (trial,) = logistic.search_penalty(data, [0.1])
     model = logistic.LogisticProblem(data.other_folds(2), data.encoder).fit(0.1)
     left_out = frame(model.score(data.fold(2)))
-    assert trial.fold_scores[2] == pytest.approx(stepwise_precision(left_out.lr_score, left_out.label))
+    expected = stepwise_precision(left_out.lr_score, left_out.label)
+    assert trial.fold_scores[2] == pytest.approx(expected)
 
 
 def test_a_bagged_trials_score_is_that_of_its_bags_mean(data):
     (trial,) = bagging.search_bagged(data, only("gbt_ordinal", TREES), n_bags=3)
     bags = bagging.Bags(data.train.where("NOT held_back"), data, 3)
-    nodes, rows = checkpoint(bags.fit(range(3), {"gbt_ordinal": TREES})), frame(data.train.where("held_back"))
+    nodes = checkpoint(bags.fit(range(3), {"gbt_ordinal": TREES}))
+    rows = frame(data.train.where("held_back"))
     forests = (Forest(nodes.where(f"bag = {bag}").toArrow()) for bag in range(3))
     total = sum(1 / (1 + np.exp(-forest.total(np.stack(rows.features).T))) for forest in forests)
     assert trial.fold_scores == pytest.approx([stepwise_precision(total, rows.label)])
