@@ -86,7 +86,7 @@ def _matches(
         .selectExpr("*", f"{_shingles_sql('passage', width)} AS shingles")
         .selectExpr("*", f"{in_both} / ({in_either}) AS similarity")
         .groupBy("doc_id", "checksum", "item_id")
-        .agg(F.expr("min(struct(-similarity AS gap, start_word, size(passage) AS n_words)) AS best"))
+        .agg(F.expr("min(struct(-similarity AS gap, start_word, size(passage) AS n_words)) best"))
         .where(F.col("best.gap") <= -threshold)
         .selectExpr("* EXCEPT (best)", "best.start_word", "best.n_words", "-best.gap AS similarity")
     )
@@ -111,17 +111,17 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     probes = simhash.with_fingerprints(positions, sizes).selectExpr(
         "*", f"explode(array({', '.join(keys)})) AS key"
     )
+    own_keys = simhash.block_keys_sql("fingerprint", "size")
     index = (
-        windows.selectExpr(
-            "*", f"explode(array({', '.join(simhash.block_keys_sql('fingerprint', 'size'))})) AS key"
-        )
+        windows.selectExpr("*", f"explode(array({', '.join(own_keys)})) AS key")
         .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
         .selectExpr("* EXCEPT (key, flip)", "key ^ flip AS key")
     )
 
     def scan(part: int) -> DataFrame:
+        listed = index.where(f"pmod(hash(item, at), {n_parts}) = {part}")
         return checkpoint(
-            probes.join(F.broadcast(index.where(f"pmod(hash(item, at), {n_parts}) = {part}")), "key")
+            probes.join(F.broadcast(listed), "key")
             .where(f"bit_count({_of_own_size(sizes)} ^ fingerprint) <= {radius}")
             .where("start + size < size(words)")
             .selectExpr("*", "greatest(start - at, 0) AS start_word")

@@ -162,7 +162,8 @@ class _PrefixJoin:
 
     def _postings(self, sets: DataFrame, *carried: str) -> DataFrame:
         """A row per set and shared prefix shingle. ``x`` holds what the filters need."""
-        exploded = self._with_prefix_only(sets).selectExpr("*", "posexplode(shared) AS (i, shingle)")
+        prefixes = self._with_prefix_only(sets)
+        exploded = prefixes.selectExpr("*", "posexplode(shared) AS (i, shingle)")
         entry = "struct(n_unique + i AS position, doc_id, size, n_unique, signature) AS x"
         return exploded.selectExpr("shingle", entry, *carried)
 

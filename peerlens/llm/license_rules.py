@@ -90,21 +90,22 @@ SENTENCES = {
     "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_endorse": "used to endorse or promote products derived from this software",
     "bsd_as_is": "this software is provided by .{0,120}as is and any express(?:ed)? or implied",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "isc_as_is": "software is provided as is and .{0,80}disclaims? all warranties",
     "zlib_as_is": "this software is provided as is without any express or implied warranty",
     "zlib_liability": "held liable for any damages arising from the use of this software",
     "zlib_grant": "permission is granted to anyone to use this software for any purpose",
     "unencumbered": "free and unencumbered software released into the public domain",
-    "dedicated": "(?<!not )(?:placed in|dedicated to|this (?:work|file|code) is in) the public domain",
+    "dedicated": "(?<!not )(?:placed in|dedicated to|(?:work|file|code) is in) the public domain",
 } | {f"grants_{name}": f"{_GRANTED} {spellings}" for name, _, spellings in _NAMED}
 
 _BSD_OPENING = ("bsd_grant", "bsd_source", "bsd_binary")
+_BSD_CLOSING = ("bsd_endorse", "bsd_as_is")
 
 # Tried in this order. A match uses up its sentences, so longer rules come first.
 RULES = (
-    Rule("BSD-4-Clause", "permissive", (*_BSD_OPENING, "bsd_advertising", "bsd_endorse", "bsd_as_is")),
-    Rule("BSD-3-Clause", "permissive", (*_BSD_OPENING, "bsd_endorse", "bsd_as_is")),
+    Rule("BSD-4-Clause", "permissive", (*_BSD_OPENING, "bsd_advertising", *_BSD_CLOSING)),
+    Rule("BSD-3-Clause", "permissive", (*_BSD_OPENING, *_BSD_CLOSING)),
     Rule("BSD-2-Clause", "permissive", (*_BSD_OPENING, "bsd_as_is")),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice", "mit_as_is")),
     Rule("Zlib", "permissive", ("zlib_as_is", "zlib_liability", "zlib_grant")),

@@ -74,7 +74,7 @@ def _matched_rules_sql(rules: Sequence[Rule]) -> str:
         if(size(sentence_ids) > 0, array({table}), array()),
         struct(
             concat('<', array_join(sentence_ids, '><'), '>') AS rest,
-            CAST(array() AS array<struct<pattern: string, license: string, strictness: int>>) AS hits
+            CAST(array() AS array<struct<pattern string, license string, strictness int>>) AS hits
         ),
         (state, rule) -> if(
             contains(state.rest, rule.pattern),

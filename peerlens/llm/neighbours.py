@@ -27,6 +27,7 @@ SEED = 42
 _ESTIMATES_PER_STEP = 2**20
 _INDEX = """dimension int, block long, seed long, centre binary, ids binary,
     codes binary, norms binary, alignments binary, vectors binary"""
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def build_index(
@@ -65,7 +66,7 @@ def search(
     return (
         index.groupBy(*tile)
         .cogroup(queries.groupBy(*tile))
-        .applyInArrow(partial(_search_tile, k, confidence), "query_id long, vec_id long, score double")
+        .applyInArrow(partial(_search_tile, k, confidence), _FOUND)
         .select("query_id", rank.alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
@@ -75,7 +76,12 @@ class CodedBlock:
     """The one-bit codes of some vectors, relative to their centre."""
 
     def __init__(
-        self, seed: int, centre: np.ndarray, codes: np.ndarray, norms: np.ndarray, alignments: np.ndarray
+        self,
+        seed: int,
+        centre: np.ndarray,
+        codes: np.ndarray,
+        norms: np.ndarray,
+        alignments: np.ndarray,
     ):
         self.rotation = _rotation(len(centre), seed)
         self.centre = centre

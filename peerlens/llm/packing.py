@@ -19,6 +19,7 @@ from peerlens.runtime import checkpoint, small_table
 
 CAPACITY = 2048
 PAD_ID = 0
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _SLOTS = "size int, first_rank long, end_rank long, first_sequence long, per_sequence long"
 
 
@@ -52,7 +53,7 @@ def cut_pieces(
             )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -60,7 +60,7 @@ def write_archives(
     folder = new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = (
-        pages.selectExpr("bigint(page_id) AS page_id", "url", "coalesce(binary(html), X'') AS payload")
+        pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(ifnull(html, '')) AS payload")
         .where("page_id IS NOT NULL")
         .withColumn("digest", F.sha1("payload"))
     )
@@ -74,17 +74,18 @@ def write_archives(
     revisits = (
         headers.join(originals, "digest")
         .where("page_id > original.page_id")
-        .selectExpr("page_id", "digest", "original.page_id AS first_id", "original.url AS first_url")
+        .select("page_id", "digest", "original.*")
+        .toDF("page_id", "digest", "first_id", "first_url")
         .distinct()
     )
-    key = ["page_id", "digest"]
+    key, write = ["page_id", "digest"], partial(_write_task, folder, date, archive_bytes)
     return settle(
         pages.join(revisits, key, "left")
         .selectExpr("*", "row_number() OVER (PARTITION BY page_id, digest ORDER BY url) AS copy")
         .where("copy = 1")
         .sortWithinPartitions(*key)
         .select(*key, "url", "payload", "first_id", "first_url")
-        .mapInArrow(partial(_write_task, folder, date, archive_bytes), arrays.spark_schema(_ARCHIVES))
+        .mapInArrow(write, arrays.spark_schema(_ARCHIVES))
     )
 
 

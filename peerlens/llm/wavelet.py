@@ -28,7 +28,8 @@ class BitPlane:
 
     @classmethod
     def of(cls, bits: np.ndarray) -> "BitPlane":
-        words, packed = np.zeros(cls.n_words(len(bits)), "<u8"), np.packbits(bits, bitorder="little")
+        words = np.zeros(cls.n_words(len(bits)), "<u8")
+        packed = np.packbits(bits, bitorder="little")
         words.view(np.uint8)[: len(packed)] = packed
         return cls(words, len(bits))
 

@@ -44,7 +44,8 @@ def test_scores_are_the_posteriors_of_plain_naive_bayes(spark, model):
         counts = plain_buckets(" ".join(own))
         total = counts.total() + 0.1 * language.N_BUCKETS
         for row, text in enumerate(texts):
-            terms = (n * math.log((counts[b] + 0.1) / total) for b, n in plain_buckets(text).items())
+            seen = plain_buckets(text).items()
+            terms = (n * math.log((counts[bucket] + 0.1) / total) for bucket, n in seen)
             evidence[row, column] = math.log(len(own)) + sum(terms)
     shares = np.exp(evidence) / np.exp(evidence).sum(axis=1, keepdims=True)
     found = frame(identify_languages(documents(spark, texts), model), "doc_id")

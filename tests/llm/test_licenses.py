@@ -5,17 +5,17 @@ from tests.helpers import physical_plan
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software.",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of it.",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
 ]
 BSD = [
     "Copyright (c) 2001 Example Corp. All rights reserved.\n\n"
-    "Redistribution and use in source and binary forms, with or without modification, are permitted:",
+    "Redistribution and use in source and binary forms, with or without modification, are fine:",
     "1. Redistributions of source code must retain the above copyright notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
     "3. No name may be used to endorse or promote products derived from this software.",
-    'THIS SOFTWARE IS PROVIDED BY THE HOLDERS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE VOID.',
+    'THIS SOFTWARE IS PROVIDED BY US "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE VOID.',
 ]
 GPL = """This program is free software; you can redistribute it and/or modify it under the terms of
 the GNU {}General Public License as published by the Free Software Foundation; either version {} of
@@ -23,7 +23,7 @@ the License, or (at your option) any later version."""
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
-    ('Licenced under the Apache Licence, Version 2.0 (the "License").', ["Apache-2.0"], "permissive"),
+    ("Licenced under the Apache Licence, Version 2.0 (see it).", ["Apache-2.0"], "permissive"),
     ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC"], "noncommercial"),
     ("Available under CC BY-NC-SA 3.0", ["CC-BY-NC-SA"], "noncommercial"),
     ("Licensed under a Creative Commons Attribution 4.0 License.", ["CC-BY"], "permissive"),

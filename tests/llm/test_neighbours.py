@@ -29,13 +29,15 @@ def test_recall_against_brute_force_over_several_blocks(spark):
     vectors = vectors.astype(np.float32).astype(float)
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, block_values=60_000)
-    found = frame(search(index, table.where("vec_id % 50 = 0"), block_values=1000), "query_id", "rank")
+    queries = table.where("vec_id % 50 = 0")
+    found = frame(search(index, queries, block_values=1000), "query_id", "rank")
     assert index.count() == 3 and found["rank"].tolist() == list(range(1, 11)) * 60
 
     distances = np.linalg.norm(vectors[::50, None] - vectors, axis=2)
     np.testing.assert_allclose(found.score, distances[found.query_id // 50, found.vec_id], 1e-14)
     distances[np.arange(60), np.arange(0, 3000, 50)] = np.inf
-    nearest, lists = distances.argsort(kind="stable")[:, :10], found.vec_id.to_numpy().reshape(60, 10)
+    nearest = distances.argsort(kind="stable")[:, :10]
+    lists = found.vec_id.to_numpy().reshape(60, 10)
     assert np.mean([np.isin(*pair) for pair in zip(nearest, lists)]) >= 0.98
     assert lists[40:].tolist() == nearest[40:].tolist()
 

@@ -22,7 +22,8 @@ def write_tables(spark, folder, docs):
 def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
     clean, long = prose("clean", 200), prose("long", 20_000)
     texts = [clean, long, None, "", "12 34", clean, edited(clean, 100)]
-    texts += [f"Left:{PASSAGE}!", f"Right;{PASSAGE}?", f"{prose(1, 40)} {ITEM}"]
+    left, right = prose("left", 60) + ":", prose("right", 60) + ";"
+    texts += [left + PASSAGE, right + PASSAGE, f"{prose(1, 40)} {ITEM}"]
     docs = write_tables(spark, tmp_path, documents(spark, texts, (1, long), (None, "no id")))
     columns, kept = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
@@ -32,7 +33,7 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
     assert kept[:2] == [{0, 1, 5, 6, 7, 8, 9, None}, {0, 1, 7, 8, 9}]
     assert kept[2:] == [{0, 1, 7, 8, 9}, {0, 1, 7, 8}, {0, 1, 7, 8}]
     packed = b"".join(row.ids for row in docs.orderBy("doc_id", "start").collect())
-    expected = [plain_ids(PACKING_VOCABULARY, text) for text in (clean, long, "Left:!", "Right;?")]
+    expected = [plain_ids(PACKING_VOCABULARY, text) for text in (clean, long, left, right)]
     assert np.frombuffer(packed, "<u4").tolist() == np.concatenate(expected).tolist()
 
 

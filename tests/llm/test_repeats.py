@@ -25,7 +25,9 @@ def assert_plain_result(docs, size, **options):
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=40), st.integers(1, 50))
+@given(
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 9]), max_size=40), st.integers(1, 50)
+)
 def test_suffixes_and_common_prefixes_match_plain_sorting(parts, limit):
     text = b"".join(parts)
     data, suffixes = np.frombuffer(text, np.uint8), sorted(text[i:] for i in range(len(text)))

@@ -12,7 +12,9 @@ from tests.llm.helpers import ODD_TEXTS, documents, plain_ids, prose
 VOCABULARY = "word_bpe_49k.json"
 
 
-@pytest.mark.parametrize(("size", "n_ids"), [(1, 1), (512, 1), (513, 2), (1024, 256), (9000, 70_000)])
+@pytest.mark.parametrize(
+    ("size", "n_ids"), [(1, 1), (512, 1), (513, 2), (1024, 256), (9000, 70_000)]
+)
 def test_a_wavelet_matrix_answers_like_a_plain_array(size, n_ids):
     rng = np.random.default_rng(size)
     ids = rng.permutation(np.append(rng.zipf(1.2, size // 2), np.arange(size - size // 2)) % n_ids)

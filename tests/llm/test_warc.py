@@ -3,7 +3,6 @@
 import gzip
 import re
 import zlib
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -42,9 +41,10 @@ def test_every_payload_is_stored_once_and_comes_back(spark, tmp_path):
         kind = ("response", None) if first == page_id else ("revisit", first)
         assert (found[page_id].record_type, found[page_id].refers_to) == kind
         assert found[page_id].payload == (html or "").encode()
-    assert (found[100].url, found[101].url) == ("urn:page:100", "http://example.com/a%20b%0D%0AX:%20y")
+    assert found[100].url == "urn:page:100"
+    assert found[101].url == "http://example.com/a%20b%0D%0AX:%20y"
 
-    written = [record for file in files for record in members(Path(file.path.removeprefix("file:")))]
+    written = [record for path in tmp_path.glob("*.warc.gz") for record in members(path)]
     assert len(written) == len(found) + len(files)
     assert sum(b"<b>hot</b>" in record for record in written) == 1
     targets = {m.decode() for r in written for m in re.findall(rb"WARC-Refers-To: (\S+)", r)}
@@ -67,13 +67,15 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 def test_foreign_archives_are_read_and_damage_is_reported(spark, tmp_path):
     record = (
-        "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:x>\r\n{}Content-Length: 2\r\n\r\nhi\r\n\r\n"
+        "WARC/1.0\r\nWARC-Type: {}\r\nWARC-Record-ID: <urn:x>\r\n"
+        "{}Content-Length: 2\r\n\r\nhi\r\n\r\n"
     ).format
     unknown = "WARC-Payload-Digest: sha1:AAAA\r\n"
     kinds = record("request", ""), record("response", ""), record("revisit", unknown)
     (tmp_path / "plain.warc").write_bytes("".join(kinds).encode())
     records = warc.resolve_revisits(warc.read_records(spark, str(tmp_path)))
-    assert dict(records.select("record_type", "payload").collect()) == {"response": b"hi", "revisit": None}
+    payloads = dict(records.select("record_type", "payload").collect())
+    assert payloads == {"response": b"hi", "revisit": None}
     for damaged, message in ((kinds[1][:-3], "cut off"), (record("response", unknown), "digest")):
         (tmp_path / "bad.warc.gz").write_bytes(gzip.compress(damaged.encode()))
         with pytest.raises(PySparkException, match=f"bad.warc.gz.*{message}"):
