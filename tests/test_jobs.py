@@ -158,7 +158,7 @@ def test_from_csv_files_to_the_analysts_view(spark, trained, workspace, raw, tmp
 
 
 def test_growing_resumes_without_refitting_and_scores_the_same(featured, monkeypatch):
-    params = BAG_BUDGET.untuned()
+    params = {name: usual | {"n_trees": 3} for name, usual in bagging.UNTUNED.items()}
     fit, attempts = bagging.Bags.fit, []
 
     def fit_but_stop_once(self, bags, settings):
