@@ -2,6 +2,8 @@
 
 import json
 import os
+from itertools import pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +18,7 @@ ID_TYPE = np.dtype("<u4")
 MAX_CACHED_WORDS = 800_000
 MAX_CACHED_WORD_BYTES = 48
 WORDS_PER_STEP = 2**20
-WORDS_PER_CALL = 256
+WORDS_PER_CALL = 1024
 
 # The split pattern of word-end vocabularies, and the normalisers that never look across a blank.
 _WORD_END_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -37,23 +39,33 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of the ``tokenizers`` library without added special tokens, then an end id.
 
-    Byte-level and word-end vocabularies never merge across the start of a word, so their texts
-    are cut there and the words looked up in a bounded cache. Any other kind gets whole texts.
+    Byte-level and word-end vocabularies never merge across the end of a run of letters, nor a
+    blank that precedes a visible character with what came before. So their texts are cut there,
+    and the words are looked up in a bounded cache. Any other kind gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int = END_ID):
-        definition = Path(path).read_text(encoding="utf-8")
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
+        definition |= dict.fromkeys(("truncation", "padding", "post_processor"))
+        added = "".join(token["content"] for token in definition.get("added_tokens", []))
         self._end_id = end_id
-        self._by_word = _splits_at_words(json.loads(definition))
+        self._by_word = _splits_at_words(definition)
+        self._ends_word = np.arange(256) < 128
+        self._ends_word[list(added.encode())] = False
         # A worker keeps its copy of a broadcast from task to task, and with it the cache.
-        self._per_worker = spark.sparkContext.broadcast({"definition": definition, "cache": {}})
+        state = {"json": json.dumps(definition), "cache": {}}
+        self._per_worker = spark.sparkContext.broadcast(state)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, one after another, and the offsets of the texts in them."""
         data, text_offsets = arrays.unpack(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            cuts[_word_starts(data)] = True
+            is_letter = (data | 0x20) - ord("a") < 26
+            ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+            cuts[ends] = self._ends_word[data[ends]]
+            blanks = np.flatnonzero(data[:-1] == ord(" "))
+            cuts[blanks[~_MAY_START_SPACE[data[blanks + 1]]]] = True
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
         steps = (
@@ -81,30 +93,27 @@ class Encoder:
         return pa.array(encoded, pa.binary()).take(coded.indices)
 
     def _encode_unseen(self, words: np.ndarray) -> np.ndarray:
+        """Words are strung together wherever that is as safe as cutting was; it halves the time."""
         texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer().encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return arrays.pack(np.array(encoding.ids, ID_TYPE), offsets).to_numpy(zero_copy_only=False)
+        starts = arrays.offsets_of(list(map(len, texts)))
+        joins = [self._by_word and text[0] == " " and text[1:2].isalpha() for text in texts[1:]]
+        firsts = np.flatnonzero(np.logical_not([False, *joins, False]))
+        strings = ["".join(texts[first:end]) for first, end in pairwise(firsts)]
+        encoding = self._tokenizer().encode(strings, is_pretokenized=True, add_special_tokens=False)
+        within = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        places = starts[firsts][np.array(encoding.word_ids, np.int64)] + within
+        ids = arrays.pack(np.array(encoding.ids, ID_TYPE), np.searchsorted(places, starts))
+        return ids.to_numpy(zero_copy_only=False)
 
     def _tokenizer(self) -> Tokenizer:
         state = self._per_worker.value
         if "tokenizer" not in state:
-            state["tokenizer"] = Tokenizer.from_str(state["definition"])
-            state["tokenizer"].no_truncation()
-            state["tokenizer"].no_padding()
+            state["tokenizer"] = Tokenizer.from_str(state["json"])
         return state["tokenizer"]
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Blanks that precede a visible character, and the ends of words before a stop or comma."""
-    blanks = np.flatnonzero(data[:-1] == ord(" "))
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-    after_letter = (data[stops] >= ord("a")) & (data[stops] <= ord("z"))
-    return np.concatenate([blanks[~_MAY_START_SPACE[data[blanks + 1]]], stops[after_letter] + 1])
-
-
 def _splits_at_words(definition: dict) -> bool:
-    """Whether encoding the parts between ``_word_starts`` is known to equal encoding the whole."""
+    """Whether encoding a text word by word is known to equal encoding it whole."""
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
     first = (splitter.get("pretokenizers") or [splitter])[0]
@@ -120,7 +129,7 @@ def _splits_at_words(definition: dict) -> bool:
         and all(step in _LOCAL_NORMALIZERS for step in normalizers)
     )
     spanning_tokens = any(
-        token["lstrip"] or token["rstrip"] or set(token["content"]) & set(" .,")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
         for token in definition.get("added_tokens", [])
     )
     return bool(byte_level or word_ends) and not spanning_tokens
