@@ -61,11 +61,15 @@ def drop_contaminated(
     threshold: float = THRESHOLD,
     radius: int = RADIUS,
 ) -> DataFrame:
-    """The rows, with all their columns, whose text contains no item."""
-    matches = _matches(docs, items, width, threshold, radius)
-    flagged = checkpoint(matches.selectExpr("doc_id AS id", "checksum"))
-    is_flagged = docs.doc_id.eqNullSafe(flagged.id) & (F.hash(docs.text) == flagged.checksum)
-    return docs.join(flagged, is_flagged, "left_anti")
+    """The rows, with all their columns, whose text contains no item.
+
+    They stay where they are unless the flagged ones are too many to broadcast.
+    """
+    key = "coalesce(bigint(doc_id), 0) AS doc_id"
+    flagged = _matches(docs, items, width, threshold, radius).selectExpr(key, "checksum", "1 flag")
+    rows = docs.selectExpr(key, "hash(text) AS checksum", "struct(*) AS doc")
+    marked = Lookup(flagged.distinct(), ["doc_id", "checksum"]).attach_to(rows)
+    return marked.where("flag IS NULL").select("doc.*")
 
 
 def _matches(
