@@ -37,6 +37,20 @@ def test_some_block_of_every_fingerprint_within_the_radius_is_indexed(radius):
         assert flips & {difference >> shift & 0xFFFF for shift in (0, 16, 32, 48)}
 
 
+def test_the_index_finds_exactly_the_windows_within_the_radius(spark):
+    item = prose("item", 25)
+    texts = [item, *(edited(item, *random.Random(i).sample(range(25), i % 3)) for i in range(90))]
+    docs = documents(spark, texts)
+    hashed = docs.selectExpr("doc_id", "split(text, ' ') AS words")
+    hashed = sorted(hashed.selectExpr("doc_id", decontamination._HASHES).collect())
+    bits = np.unpackbits(np.array([row.hashes for row in hashed]).view(np.uint8))
+    fingerprints = bits.reshape(len(texts), 24, 64).sum(axis=1) > 12
+    distances = (fingerprints != fingerprints[0]).sum(axis=1)
+    found = decontamination.find_contamination(docs, benchmark(spark, (0, item)), threshold=0)
+    assert sorted(row.doc_id for row in found.collect()) == np.flatnonzero(distances <= 7).tolist()
+    assert {7, 8} <= set(distances)
+
+
 def test_copies_of_every_length_are_found_wherever_they_stand(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 3000)
     items = [(n, prose(f"item{n}", n)) for n in (2, 3, 5, 6, 13, 14, 30, 49, 64, 65, 66, 300)]

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from peerlens.llm import cutting_stock, packing, tokenizing
 from peerlens.llm.tokenizing import Encoder, tokenizer_file
@@ -31,6 +32,14 @@ def test_encoding_by_word_equals_encoding_whole_texts(spark, vocabulary, monkeyp
     check()
 
 
+def test_a_vocabulary_that_looks_across_words_gets_whole_texts(spark, tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    tokenizer.add_tokens(["New York"])
+    tokenizer.save(str(tmp_path / "vocabulary.json"))
+    ids, _ = Encoder(spark, str(tmp_path / "vocabulary.json")).encode(pa.array(["In New York."]))
+    assert ids.tolist() == [*tokenizer.encode("In New York.").ids, 1]
+
+
 def all_patterns(sizes, capacity):
     patterns = np.array(list(product(*(range(capacity // size + 1) for size in sizes))))
     return patterns[patterns @ sizes <= capacity]
