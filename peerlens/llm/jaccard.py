@@ -45,8 +45,7 @@ def similarity_groups(
     rest = join.verify(join.pairs_across(early).join(central, ["a", "b"], "left_anti"))
     late = connected_components(relabel(relabel(rest.where("linked"), early, "a"), early, "b"))
     components = early if late.isEmpty() else flatten(early.union(late))
-    members = join.membership().withColumnRenamed("representative", "component_id")
-    return relabel(members, components, "component_id")
+    return join.membership(components).withColumnRenamed("representative", "component_id")
 
 
 def drop_near_duplicates(
@@ -87,9 +86,12 @@ class _PrefixJoin:
         self._all = settle(ordered_shingles(docs, width, self._threshold))
         self._sets = settle(first_per_key(self._all.dropna(subset="digest"), "digest", "doc_id"))
 
-    def membership(self) -> DataFrame:
+    def membership(self, components: DataFrame | None = None) -> DataFrame:
+        """Every row with the smallest id that has its set, or with that one's component."""
         rows = self._all.selectExpr("doc_id", "size AS n_shingles", "digest")
         firsts = self._sets.selectExpr("digest", "doc_id AS representative")
+        if components is not None:
+            firsts = relabel(firsts, components, "representative")
         alone = rows.where("digest IS NULL").withColumn("representative", F.col("doc_id"))
         return rows.join(firsts, "digest").unionByName(alone).drop("digest")
 
