@@ -6,7 +6,7 @@ content, so that a shard need not be compared with every other:
 1. Each window picks an *anchor*: the half-window within it whose first bytes hash lowest. Equal
    windows pick equal anchors, so a window whose anchor occurs once cannot repeat.
 2. Consecutive windows with one anchor form a *segment*. Segments are shuffled by anchor into
-   shards; those of a frequent anchor are salted over as many shards as they fill.
+   shards; those of a frequent anchor are salted into parts well below a shard's size.
 3. A shard's suffix array and common prefixes show which of its windows are equal.
 4. Where an anchor spans shards, their sorted windows are merged by binary search.
 
@@ -29,6 +29,7 @@ from peerlens.operators.lookup import Lookup
 
 MIN_BYTES = 400
 SHARD_BYTES = 2**20
+SALTS_PER_SHARD = 4
 MAX_SEGMENT_WINDOWS = 4096
 MERGE_BYTES = 8 * 2**20
 _SCAN_BYTES = 2**16
@@ -89,7 +90,7 @@ def strip_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
 def repeated_windows(texts: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     """Ranges of window starts, ``start`` and ``n_windows``, at which a repeated window begins."""
-    largest = max(shard_bytes, min_bytes + MAX_SEGMENT_WINDOWS)
+    largest = max(shard_bytes, 2 * min_bytes + MAX_SEGMENT_WINDOWS)
     if min_bytes < 1 or largest > suffix_arrays.MAX_BYTES:
         raise ValueError(f"Windows and shards must hold 1 to {suffix_arrays.MAX_BYTES} bytes")
     segments = texts.mapInArrow(
@@ -107,13 +108,14 @@ def repeated_windows(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Data
         .groupBy(*_TEXT)
         .agg(F.expr("collect_set(struct(anchor, load, start, n_windows)) AS segments"))
     )
+    n_salts = F.expr(f"load * {SALTS_PER_SHARD} DIV {shard_bytes} + 1")
     findings = settle(
         texts.join(wanted, _TEXT)
         .mapInArrow(
             partial(_read_segments, min_bytes),
             "anchor long, load long, doc_id long, checksum int, start int, segment binary",
         )
-        .withColumn("salt", F.expr(f"pmod(hash(doc_id, start), load DIV {shard_bytes} + 1)"))
+        .withColumn("salt", F.pmod(F.hash("doc_id", "start"), n_salts))
         .repartition("anchor", "salt")
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_search_shards, min_bytes, shard_bytes), arrays.spark_schema(_FINDINGS))
