@@ -203,8 +203,9 @@ def _read_segments(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         owners = np.repeat(np.arange(len(batch)), batch["segments"].value_lengths())
         anchors, loads, starts, n_windows = batch["segments"].flatten().flatten()
         firsts, lengths = offsets[owners] + starts.to_numpy(), n_windows.to_numpy() + min_bytes - 1
-        view = data.data
-        segments = [view[at : at + n] for at, n in zip(firsts.tolist(), lengths.tolist())]
+        # PyArrow never releases a memoryview that it converts, so it is given bytes.
+        content = data.tobytes()
+        segments = [content[at : at + n] for at, n in zip(firsts.tolist(), lengths.tolist())]
         yield pa.record_batch(
             {"anchor": anchors, "load": loads}
             | {name: batch[name].take(owners) for name in _TEXT}
