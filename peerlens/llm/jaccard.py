@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from peerlens.llm.components import connected_components, flatten, relabel
 from peerlens.llm.shingles import SIGNATURE_WORDS, ordered_shingles
 from peerlens.llm.storage import settle
+from peerlens.operators.lookup import Lookup
 from peerlens.operators.ordering import first_per_key
 
 WIDTH = 5
@@ -51,17 +52,23 @@ def similarity_groups(
 def drop_near_duplicates(
     docs: DataFrame, width: int = WIDTH, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows, with all their columns, of the smallest id in each group; one row per id."""
-    groups = similarity_groups(docs, width, threshold)
-    others = settle(groups.where("doc_id != component_id").select("doc_id"))
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS doc").dropna(subset="doc_id")
-    return (
-        rows.repartition("doc_id")
-        .join(others, "doc_id", "left_anti")
-        .selectExpr("doc", "row_number() OVER (PARTITION BY doc_id ORDER BY hash(doc.text)) AS n")
-        .where("n = 1")
-        .select("doc.*")
+    """The rows, with all their columns, of the smallest id in each group; one row per id.
+
+    Texts stay where they are, unless the ids that go are too many to broadcast or an id that stays
+    is repeated. Even then no task receives all the rows of one id.
+    """
+    verdicts = (
+        similarity_groups(docs, width, threshold)
+        .groupBy("doc_id")
+        .agg(F.expr("any(doc_id != component_id) AS goes"), F.expr("count(*) AS n_rows"))
+        .where("goes OR n_rows > 1")
     )
+    lookup = Lookup(verdicts.drop("n_rows"), ["doc_id"], any_repeated="any(NOT goes)")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS doc").dropna(subset="doc_id")
+    kept = lookup.attach_to(rows).where("goes IS NOT TRUE")
+    if lookup.figures.any_repeated:
+        kept = first_per_key(kept.withColumn("checksum", F.hash("doc.text")), "doc_id", "checksum")
+    return kept.select("doc.*")
 
 
 def similar_pairs(

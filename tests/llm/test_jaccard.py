@@ -6,7 +6,9 @@ import pytest
 
 from peerlens.llm import jaccard
 from peerlens.llm.components import connected_components
+from peerlens.operators import lookup
 from peerlens.runtime import small_table
+from tests.helpers import physical_plan
 from tests.llm.helpers import ODD_TEXTS, documents, edited, prose
 
 
@@ -78,6 +80,17 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 700, 701]
 
 
+def test_dropping_shuffles_no_text_and_gives_the_same_without_a_broadcast(spark, monkeypatch):
+    docs = spark.range(0, 30, 1, 3).selectExpr("id AS doc_id", "concat('text ', id % 4) AS text")
+    kept = jaccard.drop_near_duplicates(docs)
+    assert "hashpartitioning" not in physical_plan(kept)
+    assert sorted(kept.collect()) == [(i, f"text {i}") for i in range(4)]
+
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    crowded = docs.union(spark.range(0, 60, 1, 3).selectExpr("id % 2 * 5", "'text ' || id % 2"))
+    assert sorted(jaccard.drop_near_duplicates(crowded).collect()) == sorted(kept.collect())
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(120), 120)
     links = [*zip(nodes[:80], nodes[1:81]), *((nodes[90], other) for other in nodes[90:])]
