@@ -12,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from peerlens.llm import arrays
+from peerlens.llm.storage import settle
 from peerlens.runtime import shuffle_width
 
 BLOCK_BYTES = 2 * 2**20
@@ -35,10 +36,7 @@ def ordered_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     frequency class and a 56-bit hash; a ``digest`` that equal sets share; and a ``signature``,
     the parities of the counts of ``shared`` in 512 hash classes.
     """
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
-    n_bytes = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    n_blocks = max(n_bytes // BLOCK_BYTES, 4 * shuffle_width(docs.sparkSession))
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks)).groupBy("block")
+    blocks, n_blocks = _in_blocks(docs)
     frequencies = (
         blocks.applyInArrow(
             lambda block: _count_block(width, n_blocks // BLOCKS_PER_BUCKET, block),
@@ -52,6 +50,26 @@ def ordered_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     )
 
 
+def _in_blocks(docs: DataFrame) -> tuple[GroupedData, int]:
+    """The texts, dealt by id into blocks of at most about ``BLOCK_BYTES``, and how many those are.
+
+    If the rows of one id would overfill a block, all rows are numbered and dealt by number. The
+    numbers are stored first, so that a retried task deals them in the same way.
+    """
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text").dropna()
+    n_bytes, any_crowded = (
+        texts.groupBy("doc_id")
+        .agg(F.expr("sum(octet_length(text) + 16) AS load"), F.expr("count(*) AS n_rows"))
+        .selectExpr("zeroifnull(sum(load))", f"any(n_rows > 1 AND load > {BLOCK_BYTES})")
+        .first()
+    )
+    n_blocks, key = max(n_bytes // BLOCK_BYTES, 4 * shuffle_width(docs.sparkSession)), "doc_id"
+    if any_crowded:
+        texts, key = settle(texts.withColumn("number", F.monotonically_increasing_id())), "number"
+    block = F.pmod(F.xxhash64(key), n_blocks).alias("block")
+    return texts.select("doc_id", "text", block).groupBy("block"), n_blocks
+
+
 def _count_block(width: int, n_buckets: int, block: pa.Table) -> pa.Table:
     """The upper half of a hash picks the bucket and the lower half is its key there.
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from peerlens.llm import jaccard
+from peerlens.llm import jaccard, shingles
 from peerlens.llm.components import connected_components
 from peerlens.operators import lookup
 from peerlens.runtime import small_table
@@ -91,6 +91,15 @@ def test_dropping_shuffles_no_text_and_gives_the_same_without_a_broadcast(spark,
     assert sorted(jaccard.drop_near_duplicates(crowded).collect()) == sorted(kept.collect())
 
 
+def test_the_rows_of_a_crowded_id_are_shared_among_blocks(spark, monkeypatch):
+    docs = spark.range(0, 600, 1, 3).selectExpr("if(id < 300, 0, id) doc_id", "'a b c' AS text")
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 1000)
+    blocks, _ = shingles._in_blocks(docs)
+    assert max(size for _, size in blocks.count().collect()) < 60
+    sets = shingles.ordered_shingles(docs, 2, Fraction(4, 5)).collect()
+    assert sorted(row[:3] for row in sets) == [(i * (i >= 300), 2, 0) for i in range(600)]
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(120), 120)
     links = [*zip(nodes[:80], nodes[1:81]), *((nodes[90], other) for other in nodes[90:])]
