@@ -1,6 +1,7 @@
 """Arrow and NumPy helpers for the work that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,28 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 4 * 2**20
 SLICE_ROWS = 10_000
 
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, from Arrow's allocator and, with glibc, from C's."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def releasing(task: Task) -> Task:
+    """The task, followed by ``release_memory``.
+
+    Spark keeps more Python workers than cores, and each would sit idle on its last task's peak.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
 
 def spark_schema(schema: pa.Schema) -> StructType:
     return from_arrow_schema(schema)

@@ -53,7 +53,7 @@ def cut_pieces(
             )
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(arrays.releasing(cut), _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -93,9 +93,9 @@ def repeated_windows(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Data
     largest = max(shard_bytes, 2 * min_bytes + MAX_SEGMENT_WINDOWS)
     if min_bytes < 1 or largest > suffix_arrays.MAX_BYTES:
         raise ValueError(f"Windows and shards must hold 1 to {suffix_arrays.MAX_BYTES} bytes")
-    segments = texts.mapInArrow(
-        partial(_find_segments, min_bytes), f"{_RANGES}, anchor long, n_anchors int"
-    )
+    find = arrays.releasing(partial(_find_segments, min_bytes))
+    search = arrays.releasing(partial(_search_shards, min_bytes, shard_bytes))
+    segments = texts.mapInArrow(find, f"{_RANGES}, anchor long, n_anchors int")
     recurring = settle(
         segments.groupBy("anchor")
         .agg(F.expr("sum(n_anchors) AS n"), F.expr(f"sum(n_windows + {min_bytes - 1}) AS load"))
@@ -112,13 +112,13 @@ def repeated_windows(texts: DataFrame, min_bytes: int, shard_bytes: int) -> Data
     findings = settle(
         texts.join(wanted, _TEXT)
         .mapInArrow(
-            partial(_read_segments, min_bytes),
+            arrays.releasing(partial(_read_segments, min_bytes)),
             "anchor long, load long, doc_id long, checksum int, start int, segment binary",
         )
         .withColumn("salt", F.pmod(F.hash("doc_id", "start"), n_salts))
         .repartition("anchor", "salt")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_search_shards, min_bytes, shard_bytes), arrays.spark_schema(_FINDINGS))
+        .mapInArrow(search, arrays.spark_schema(_FINDINGS))
     )
     within_shards = findings.where("anchor IS NULL").select(*_TEXT, "start", "n_windows")
     return within_shards.union(_merge_shards(findings.where("anchor IS NOT NULL"), min_bytes))
@@ -313,7 +313,7 @@ def _merge_shards(sorted_windows: DataFrame, min_bytes: int) -> DataFrame:
         Lookup(sorted_windows.groupBy("anchor").agg(n_lanes), ["anchor"])
         .attach_to(sorted_windows)
         .select("anchor", "n_lanes", "data", "suffixes", "places")
-        .mapInArrow(deal, "anchor long, lane long, run binary")
+        .mapInArrow(arrays.releasing(deal), "anchor long, lane long, run binary")
         .groupBy("anchor", "lane")
         .applyInArrow(merge, _RANGES)
     )
@@ -347,7 +347,9 @@ def _cut(content: Column, min_bytes: int, whole_characters: bool) -> Column:
         starts, n_windows = (field.to_numpy() for field in ranges.flatten().flatten())
         bounds = np.cumsum(ranges.value_lengths().fill_null(0).to_numpy())[:-1]
         edges = (np.split(edge, bounds) for edge in (starts, starts + n_windows + min_bytes - 1))
-        return pa.array(list(map(cut_one, texts.to_pylist(), *edges)), pa.struct(result))
+        cuts = pa.array(list(map(cut_one, texts.to_pylist(), *edges)), pa.struct(result))
+        arrays.release_memory()
+        return cuts
 
     # Marked so that a filter on the result is not given a second evaluation of its own.
     cut = F.arrow_udf(cut_all, arrays.spark_schema(result)).asNondeterministic()

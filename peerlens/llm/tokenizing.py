@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -53,7 +54,7 @@ class Encoder:
         self._ends_word = np.arange(256) < 128
         self._ends_word[list(added.encode())] = False
         # A worker keeps its copy of a broadcast from task to task, and with it the cache.
-        state = {"json": json.dumps(definition), "cache": {}}
+        state = {"json": json.dumps(definition), "cache": [pa.array([], pa.binary())] * 2}
         self._per_worker = spark.sparkContext.broadcast(state)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,24 +78,28 @@ class Encoder:
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        cache = self._per_worker.value["cache"]
-        while len(cache) > MAX_CACHED_WORDS:
-            # Frequent words were met early, so the older entries are those worth keeping.
-            cache.popitem()
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = np.array(list(map(cache.get, distinct)), object)
-        unseen = np.flatnonzero(np.equal(encoded, None))
-        for first in range(0, len(unseen), WORDS_PER_CALL):
-            some = unseen[first : first + WORDS_PER_CALL]
-            encoded[some] = self._encode_unseen(distinct[some])
-        short = unseen[np.diff(arrays.unpack(coded.dictionary)[1])[unseen] <= MAX_CACHED_WORD_BYTES]
-        cache.update(zip(distinct[short], encoded[short]))
-        return pa.array(encoded, pa.binary()).take(coded.indices)
-
-    def _encode_unseen(self, words: np.ndarray) -> np.ndarray:
+        """The cache is two Arrow arrays, which take a fraction of the memory of a dictionary."""
+        state, coded = self._per_worker.value, words.dictionary_encode()
+        known, known_ids = state["cache"]
+        met = pc.index_in(known, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[met.drop_null().to_numpy()] = np.flatnonzero(met.is_valid())
+        unseen = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(unseen))
+        calls = (unseen.slice(at, WORDS_PER_CALL) for at in range(0, len(unseen), WORDS_PER_CALL))
+        ids = pa.concat_arrays([known_ids, *map(self._encode_unseen, calls)])
+        # Frequent words are met early, so a full cache keeps the entries that it has.
+        short = np.flatnonzero(pc.binary_length(unseen).to_numpy() <= MAX_CACHED_WORD_BYTES)
+        if len(added := short[: MAX_CACHED_WORDS - len(known)]):
+            state["cache"] = (
+                pa.concat_arrays([known, unseen.take(added)]),
+                pa.concat_arrays([known_ids, ids.take(len(known) + added)]),
+            )
+        return ids.take(places).take(coded.indices)
+
+    def _encode_unseen(self, words: pa.Array) -> pa.Array:
         """Words are strung together wherever that is as safe as cutting was; it halves the time."""
-        texts = [word.decode(errors="replace") for word in words]
+        texts = [word.decode(errors="replace") for word in words.to_pylist()]
         starts = arrays.offsets_of(list(map(len, texts)))
         joins = [self._by_word and text[0] == " " and text[1:2].isalpha() for text in texts[1:]]
         firsts = np.flatnonzero(np.logical_not([False, *joins, False]))
@@ -102,8 +107,7 @@ class Encoder:
         encoding = self._tokenizer().encode(strings, is_pretokenized=True, add_special_tokens=False)
         within = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         places = starts[firsts][np.array(encoding.word_ids, np.int64)] + within
-        ids = arrays.pack(np.array(encoding.ids, ID_TYPE), np.searchsorted(places, starts))
-        return ids.to_numpy(zero_copy_only=False)
+        return arrays.pack(np.array(encoding.ids, ID_TYPE), np.searchsorted(places, starts))
 
     def _tokenizer(self) -> Tokenizer:
         state = self._per_worker.value
