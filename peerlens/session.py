@@ -7,9 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The JVM never compiles a method of over 8,000 bytes, which Spark generates for wide projections.
-# With this limit it splits them instead, and cleaning runs twice as fast.
-RUNTIME_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+RUNTIME_DEFAULTS = {
+    # The JVM never compiles a method of over 8,000 bytes, which Spark generates for wide
+    # projections. With this limit it splits them instead, and cleaning runs twice as fast.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A batch on its way to Python is held several times over, all outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+}
 
 DEFAULTS = {
     **RUNTIME_DEFAULTS,
