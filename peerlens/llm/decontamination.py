@@ -1,11 +1,11 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 Windows of about an item's size slide over every text, one word at a time. An index of Hamming
-blocks finds all whose SimHash lies within a radius of one of the item's. Each hit places the whole
-item on the text, and the exact weighted similarity of their shingles decides.
+blocks finds all whose SimHash lies within a radius of one of the item's. Around the hits, passages
+of every length are tried, and the exact weighted similarity of their shingles to the item decides.
 
 Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
-Texts are never shuffled: only the passages that the index hits leave their task.
+Texts are read again to verify the hits, and shuffled only if those are too many to broadcast.
 """
 
 from functools import reduce
@@ -49,7 +49,7 @@ def find_contamination(
 
     A copy word for word is always found. Texts and items that are null or under two words match
     nothing. Repeated rows count once, null ids are reported as they are, ties go to the earliest
-    passage, and other columns are ignored.
+    passage and then the shortest, and other columns are ignored.
     """
     return _matches(docs, items, width, threshold, radius).drop("checksum")
 
@@ -80,36 +80,124 @@ def _matches(
         .where("size(words) > 1")
         .distinct()
         .selectExpr("*", "xxhash64(item_id, words) AS item")
+        .selectExpr("*", f"least(size(words), {width}) AS width")
     )
+    weighted = (
+        _weighted_shingles(items)
+        .groupBy("item", "item_id", "width")
+        .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS weighted"))
+    )
+    texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS digest")
+    hashed = texts.selectExpr("digest", f"{_WORDS} AS words").selectExpr("digest", _HASHES)
+    hits = _hits(hashed, _item_windows(items), radius)
+    hits = hits.groupBy("digest").agg(F.expr("collect_list(struct(item, first, last)) AS hits"))
+    candidates = (
+        Lookup(hits, ["digest"])
+        .attach_to(texts)
+        .where("hits IS NOT NULL")
+        .selectExpr("doc_id", "hash(text) AS checksum", f"{_WORDS} AS words", "hits")
+        .selectExpr("* EXCEPT (hits)", "inline(hits)")
+    )
+    regions = _with_region(Lookup(weighted, ["item"]).attach_to(candidates), threshold)
+
     total = "aggregate({}.weight, 0D, (total, weight) -> total + weight)".format
     in_both = total("filter(weighted, entry -> array_contains(shingles, entry.shingle))")
-    in_either = f"{total('weighted')} + size(array_except(shingles, weighted.shingle))"
+    in_either = "item_weight + size(array_except(shingles, weighted.shingle))"
+    best = "min(struct(-similarity AS gap, start_word, size(passage) AS n_words))"
     return (
-        Lookup(_weighted_shingles(items, width), ["item"])
-        .attach_to(_candidates(docs, items, radius))
-        .selectExpr("*", f"{_shingles_sql('passage', width)} AS shingles")
+        _with_best_passage(regions.selectExpr("*", f"{total('weighted')} AS item_weight"))
+        .selectExpr("*", f"array_distinct({_shingles_sql('passage')}) AS shingles")
         .selectExpr("*", f"{in_both} / ({in_either}) AS similarity")
         .groupBy("doc_id", "checksum", "item_id")
-        .agg(F.expr("min(struct(-similarity AS gap, start_word, size(passage) AS n_words)) best"))
+        .agg(F.expr(f"{best} FILTER (WHERE similarity > 0) AS best"))
         .where(F.col("best.gap") <= -threshold)
         .selectExpr("* EXCEPT (best)", "best.start_word", "best.n_words", "-best.gap AS similarity")
     )
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
-    """The passages on which some window of an item, within the radius, places that item.
+def _with_region(candidates: DataFrame, threshold: float) -> DataFrame:
+    """Cut ``words`` to the ``region``, from word ``origin``, in which a match can hold a hit.
+
+    A match has at most the item's number of distinct shingles over the threshold, so it cannot
+    cross a margin of more. Where a margin repeats itself, the region runs on to the text's edge.
+    """
+    reach = f"try_divide(size(weighted), {max(threshold, 0)}D) + 1"
+    is_full = "size(array_distinct({})) = reach".format
+    return (
+        candidates.selectExpr("*", f"int(least({reach}, size(words))) AS reach")
+        .selectExpr(
+            "*",
+            "slice(words, greatest(first - reach, 0) + 1, reach + width - 1) AS before",
+            "slice(words, last + 2, reach + width - 1) AS after",
+        )
+        .selectExpr(
+            "*",
+            f"if({is_full(_shingles_sql('before'))}, greatest(first - reach, 0), 0) AS origin",
+            f"if({is_full(_shingles_sql('after'))}, last + reach + width, size(words)) AS stop",
+        )
+        .selectExpr("* EXCEPT (words)", "slice(words, origin + 1, stop - origin) AS region")
+    )
+
+
+def _with_best_passage(regions: DataFrame) -> DataFrame:
+    """Add the ``passage`` of each region that is most like the item, and its ``start_word``.
+
+    Taking in one of the item's shingles never lowers the similarity, so the best passage begins
+    where a run of them does. One sweep from each such place scores every end. A shingle counts
+    unless it was last ``seen`` inside the passage.
+    """
+    placed = f"transform({_shingles_sql('region')}, (s, i) -> struct(s AS shingle, i AS at))"
+    steps = """sort_array(transform(sorted, (own, i) -> struct(
+        own.at AS at,
+        if(get(sorted, i - 1).shingle = own.shingle, get(sorted, i - 1).at, -1) AS seen,
+        get(weighted, int(array_position(weighted.shingle, own.shingle)) - 1).weight AS weight
+    )))"""
+    openings = "filter(steps, s -> s.weight IS NOT NULL AND get(steps, s.at - 1).weight IS NULL).at"
+    gap = "-(so_far.shared + step.weight) / so_far.either"
+    sweep = f"""aggregate(
+        slice(steps, opening + 1, size(steps)),
+        struct(0D AS shared, item_weight AS either, 0D AS gap, opening AS closing),
+        (so_far, step) -> CASE
+            WHEN step.seen >= opening THEN so_far
+            WHEN step.weight IS NULL THEN struct(
+                so_far.shared AS shared,
+                so_far.either + 1 AS either,
+                so_far.gap AS gap,
+                so_far.closing AS closing
+            )
+            ELSE struct(
+                so_far.shared + step.weight AS shared,
+                so_far.either AS either,
+                least({gap}, so_far.gap) AS gap,
+                if({gap} < so_far.gap, step.at, so_far.closing) AS closing
+            )
+        END,
+        swept -> struct(swept.gap AS gap, opening AS at, swept.closing - opening + width AS n_words)
+    )"""
+    return (
+        regions.selectExpr("*", f"sort_array({placed}) AS sorted")
+        .selectExpr("*", f"{steps} AS steps")
+        .selectExpr("*", f"array_min(transform({openings}, opening -> {sweep})) AS chosen")
+        .selectExpr(
+            "*",
+            "origin + chosen.at AS start_word",
+            "slice(region, chosen.at + 1, chosen.n_words) AS passage",
+        )
+    )
+
+
+def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
+    """The ``first`` and ``last`` place in each text that is within the radius of an item's window.
 
     An index too large to broadcast is cut into parts that are not, with one scan for each.
     """
-    windows = checkpoint(_item_windows(items))
+    windows = checkpoint(windows)
     counts = dict(windows.groupBy("size").count().collect())
     sizes, flips = sorted(counts) or WINDOW_SIZES[:1], simhash.block_flips(radius)
     n_parts = sum(counts.values()) * simhash.N_BLOCKS * len(flips) // MAX_INDEX_ROWS + 1
 
-    positions = (
-        docs.selectExpr("doc_id", "hash(text) AS checksum", f"{_WORDS} AS words")
-        .selectExpr("*", _HASHES)
-        .selectExpr("*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0))) AS start")
+    positions = texts.selectExpr(
+        "*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0))) AS start"
     )
     keys = [key for size in sizes for key in simhash.block_keys_sql(f"fingerprint_{size}", size)]
     probes = simhash.with_fingerprints(positions, sizes).selectExpr(
@@ -123,23 +211,17 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     )
 
     def scan(part: int) -> DataFrame:
-        listed = index.where(f"pmod(hash(item, at), {n_parts}) = {part}")
+        listed = index.where(f"pmod(hash(item, fingerprint), {n_parts}) = {part}")
         return checkpoint(
             probes.join(F.broadcast(listed), "key")
             .where(f"bit_count({_of_own_size(sizes)} ^ fingerprint) <= {radius}")
-            .where("start + size < size(words)")
-            .selectExpr("*", "greatest(start - at, 0) AS start_word")
-            .selectExpr(
-                "doc_id",
-                "checksum",
-                "item",
-                "start_word",
-                "slice(words, start_word + 1, start - at + item_words - start_word) AS passage",
-            )
-            .distinct()
+            .where("start + size <= size(hashes)")
+            .groupBy("digest", "item")
+            .agg(F.min("start").alias("first"), F.max("start").alias("last"))
         )
 
-    return reduce(DataFrame.union, map(scan, range(n_parts)))
+    parts = reduce(DataFrame.union, map(scan, range(n_parts))).groupBy("digest", "item")
+    return parts.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
@@ -152,29 +234,26 @@ def _item_windows(items: DataFrame) -> DataFrame:
         .selectExpr("*", f"explode(array_union({regular}, array(size(hashes) - size))) AS start")
     )
     return simhash.with_fingerprints(windows, WINDOW_SIZES).selectExpr(
-        "item", "item_words", "size", "start AS at", f"{_of_own_size(WINDOW_SIZES)} AS fingerprint"
+        "item", "size", f"{_of_own_size(WINDOW_SIZES)} AS fingerprint"
     )
 
 
-def _weighted_shingles(items: DataFrame, width: int) -> DataFrame:
-    held = items.selectExpr(
-        "item",
-        "item_id",
-        "xxhash64(words) AS wording",
-        f"explode({_shingles_sql('words', width)}) AS shingle",
+def _weighted_shingles(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles, with their ``weight`` and the ``start`` of their first use."""
+    held = (
+        items.selectExpr("*", "xxhash64(words) AS wording")
+        .selectExpr("* EXCEPT (words)", f"posexplode({_shingles_sql('words')}) AS (start, shingle)")
+        .groupBy("item", "item_id", "width", "wording", "shingle")
+        .agg(F.min("start").alias("start"))
     )
     weights = held.groupBy("shingle").agg(F.expr("1 / count(DISTINCT wording) AS weight"))
-    return (
-        held.join(weights, "shingle")
-        .groupBy("item", "item_id")
-        .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS weighted"))
-    )
+    return held.join(weights, "shingle")
 
 
-def _shingles_sql(words: str, width: int) -> str:
-    """The distinct shingles of an array of words; fewer words than the width are one shingle."""
-    starts = f"sequence(1, greatest(size({words}) - {width} + 1, 1))"
-    return f"array_distinct(transform({starts}, i -> array_join(slice({words}, i, {width}), ' ')))"
+def _shingles_sql(words: str) -> str:
+    """The shingles, in order, of an array of words at the row's ``width``."""
+    starts = f"sequence(1, greatest(size({words}) - width + 1, 1))"
+    return f"transform({starts}, i -> array_join(slice({words}, i, width), ' '))"
 
 
 def _of_own_size(sizes: list[int] | tuple[int, ...]) -> str:

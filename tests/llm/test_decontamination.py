@@ -1,6 +1,7 @@
 """The benchmark items here are made up for the tests."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -18,6 +19,31 @@ def shingles(words, width):
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1))}
 
 
+def by_trying_every_passage(texts, items, width=5, threshold=0.8):
+    held = [shingles(item.split(), width) for item in items]
+    holders, rows = Counter(shingle for own in held for shingle in own), []
+    for doc_id, words in enumerate(map(str.split, texts)):
+        present = set().union(*(shingles(words, n + 1) for n in range(width)))
+        for item_id, own in enumerate(held):
+            if len(words) < 2 or not own & present:
+                continue
+            total, scored = sum(1 / holders[shingle] for shingle in own), []
+            for at in range(len(words)):
+                for n in range(1, len(words) - at + 1):
+                    other = shingles(words[at : at + n], width)
+                    shared = sum(1 / holders[shingle] for shingle in own & other)
+                    scored.append((-shared / (total + len(other - own)), at, n))
+            gap, at, n = min(scored)
+            if -gap >= threshold:
+                rows.append((doc_id, item_id, at, n, -gap))
+    return rows
+
+
+def matches(spark, texts, items, *options):
+    tables = documents(spark, texts), benchmark(spark, *enumerate(items))
+    return sorted(map(tuple, decontamination.find_contamination(*tables, *options).collect()))
+
+
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 140)
     hashes[70:] = -1
@@ -80,6 +106,15 @@ def test_edited_copies_are_scored_as_by_trying_every_passage(spark):
     assert found.items() <= expected.items() and len(found) >= 0.9 * len(expected) >= 18
 
 
+def test_copies_shorter_or_longer_than_the_item_are_scored_on_their_own_words(spark):
+    items, copies = [prose(f"item{n}", n) for n in (46, 47, 48)], []
+    for words in map(str.split, items):
+        copies += [words[:-7], words[7:], words[:4] + words[5:], [*words[:5], "zz", *words[5:]]]
+    texts = [f"{prose(1, 9)} {' '.join(copy)} {prose(2, 9)}" for copy in copies]
+    expected = by_trying_every_passage(texts, items)
+    assert matches(spark, texts, items) == expected and len(expected) == len(texts)
+
+
 def test_a_shared_template_alone_is_no_match_and_odd_rows_are_judged_by_their_text(spark):
     template = prose("template", 64)
     items = [f"{template} {prose(i, 6)}" for i in range(10)]
