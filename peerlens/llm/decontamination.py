@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Windows of about an item's size slide over every text, one word at a time. An index of Hamming
-blocks finds all whose SimHash lies within a radius of one of the item's. Around the hits, passages
-of every length are tried, and the exact weighted similarity of their shingles to the item decides.
+Windows of a shingle's size slide over every text, one word at a time. An index of Hamming blocks
+finds all whose SimHash lies within a radius of one of the item's. It lists enough of the item's
+windows that every match holds one word for word. Around the hits, passages of every length are
+tried, and the exact weighted similarity of their shingles to the item decides.
 
 Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
 Texts are read again to verify the hits, and shuffled only if those are too many to broadcast.
@@ -20,7 +21,7 @@ from peerlens.runtime import checkpoint
 WIDTH = 5
 THRESHOLD = 0.8
 RADIUS = 7
-# An item is covered by overlapping windows of the largest of these sizes that it can fill.
+# An item's windows have the largest of these sizes that one of its shingles can fill.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, simhash.MAX_WINDOW)
 # Index rows have a fixed width, so this bounds a broadcast at about 64 MB.
 MAX_INDEX_ROWS = 1_000_000
@@ -32,6 +33,8 @@ _HASHES = """transform(
     slice(words, 1, greatest(size(words) - 1, 0)),
     (word, i) -> if(octet_length(word) > 4, xxhash64(word), xxhash64(word, words[i + 1]))
 ) AS hashes"""
+# Shingles of one word say nothing about the next word, so their features must not either.
+_WORD_HASHES = "if(size(words) > 1, transform(words, word -> xxhash64(word)), array()) AS hashes"
 
 
 def find_contamination(
@@ -47,9 +50,11 @@ def find_contamination(
     weighted Jaccard index of their shingles. A shingle that ``n`` different items hold weighs
     ``1 / n`` in them, so that a shared template is no match; any other weighs 1.
 
-    A copy word for word is always found. Texts and items that are null or under two words match
-    nothing. Repeated rows count once, null ids are reported as they are, ties go to the earliest
-    passage and then the shortest, and other columns are ignored.
+    Every document with a passage, of any length, that shares a shingle with the item and reaches
+    the threshold is found, whatever the radius. An item of fewer words than the width is one
+    shingle. Texts and items that are null or under two words match nothing. Repeated rows count
+    once, null ids are reported as they are, ties go to the earliest passage and then the shortest,
+    and other columns are ignored.
     """
     return _matches(docs, items, width, threshold, radius).drop("checksum")
 
@@ -82,15 +87,16 @@ def _matches(
         .selectExpr("*", "xxhash64(item_id, words) AS item")
         .selectExpr("*", f"least(size(words), {width}) AS width")
     )
-    weighted = (
-        _weighted_shingles(items)
-        .groupBy("item", "item_id", "width")
-        .agg(F.expr("sort_array(collect_list(struct(shingle, weight))) AS weighted"))
+    held = checkpoint(_weighted_shingles(items))
+    weighted = held.groupBy("item", "item_id", "width").agg(
+        F.expr("sort_array(collect_list(struct(shingle, weight))) AS weighted")
     )
+    hashes = _HASHES if width > 1 else _WORD_HASHES
     texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS digest")
-    hashed = texts.selectExpr("digest", f"{_WORDS} AS words").selectExpr("digest", _HASHES)
-    hits = _hits(hashed, _item_windows(items), radius)
-    hits = hits.groupBy("digest").agg(F.expr("collect_list(struct(item, first, last)) AS hits"))
+    hashed = texts.selectExpr("digest", f"{_WORDS} AS words").selectExpr("digest", hashes)
+    windows = _item_windows(items.selectExpr("item", hashes), held, width, threshold)
+    by_text = _hits(hashed, windows, radius).groupBy("digest")
+    hits = by_text.agg(F.expr("collect_list(struct(item, first, last)) AS hits"))
     candidates = (
         Lookup(hits, ["digest"])
         .attach_to(texts)
@@ -224,17 +230,27 @@ def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
     return parts.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def _item_windows(items: DataFrame) -> DataFrame:
-    """The fingerprints of each item's windows, which start a quarter of their size apart."""
-    fitting = f"filter(array({', '.join(map(str, WINDOW_SIZES))}), n -> n < item_words)"
-    regular = "sequence(0, size(hashes) - size, greatest(int(size / 4), 1))"
+def _item_windows(items: DataFrame, held: DataFrame, width: int, threshold: float) -> DataFrame:
+    """The fingerprints of a window in each of so many shingles that no match lacks them all.
+
+    The shingles left out weigh less than the threshold's share of the item. They are the lightest
+    and shortest, which other texts are most likely to hold by chance.
+    """
+    sizes = [size for size in WINDOW_SIZES if size < max(width, 2)]
+    fitting = f"filter(array({', '.join(map(str, sizes))}), n -> n < greatest(width, 2))"
+    running = "sum(weight) OVER (PARTITION BY item ORDER BY weight, length(shingle), start)"
     windows = (
-        items.selectExpr("item", "size(words) AS item_words", _HASHES)
-        .selectExpr("*", f"array_max({fitting}) AS size")
-        .selectExpr("*", f"explode(array_union({regular}, array(size(hashes) - size))) AS start")
+        held.selectExpr("*", f"{running} / sum(weight) OVER (PARTITION BY item) AS share")
+        # Rounding may add a window but must not lose one.
+        .where(F.col("share") >= threshold - 1e-9)
+        .selectExpr("item", "start", f"array_max({fitting}) AS size")
     )
-    return simhash.with_fingerprints(windows, WINDOW_SIZES).selectExpr(
-        "item", "size", f"{_of_own_size(WINDOW_SIZES)} AS fingerprint"
+    return _fingerprinted(windows.join(items, "item"), sizes)
+
+
+def _fingerprinted(windows: DataFrame, sizes: list[int]) -> DataFrame:
+    return simhash.with_fingerprints(windows, sizes).selectExpr(
+        "item", "size", f"{_of_own_size(sizes)} AS fingerprint"
     )
 
 

@@ -68,13 +68,16 @@ def test_the_index_finds_exactly_the_windows_within_the_radius(spark):
     texts = [item, *(edited(item, *random.Random(i).sample(range(25), i % 3)) for i in range(90))]
     docs = documents(spark, texts)
     hashed = docs.selectExpr("doc_id", "split(text, ' ') AS words")
-    hashed = sorted(hashed.selectExpr("doc_id", decontamination._HASHES).collect())
-    bits = np.unpackbits(np.array([row.hashes for row in hashed]).view(np.uint8))
+    hashed = hashed.selectExpr("doc_id AS digest", decontamination._HASHES)
+    bits = np.unpackbits(np.array([row.hashes for row in sorted(hashed.collect())]).view(np.uint8))
     fingerprints = bits.reshape(len(texts), 24, 64).sum(axis=1) > 12
     distances = (fingerprints != fingerprints[0]).sum(axis=1)
-    found = decontamination.find_contamination(docs, benchmark(spark, (0, item)), threshold=0)
-    assert sorted(row.doc_id for row in found.collect()) == np.flatnonzero(distances <= 7).tolist()
+    window = hashed.where("digest = 0").selectExpr("0 AS item", "hashes", "0 AS start", "24 size")
+    window = decontamination._fingerprinted(window, [24])
+    found = decontamination._hits(hashed, window, decontamination.RADIUS)
+    assert sorted(row.digest for row in found.collect()) == np.flatnonzero(distances <= 7).tolist()
     assert {7, 8} <= set(distances)
+    assert matches(spark, texts, [item], 5, 0) == by_trying_every_passage(texts, [item], 5, 0)
 
 
 def test_copies_of_every_length_are_found_wherever_they_stand(spark, monkeypatch):
@@ -115,6 +118,18 @@ def test_copies_shorter_or_longer_than_the_item_are_scored_on_their_own_words(sp
     assert matches(spark, texts, items) == expected and len(expected) == len(texts)
 
 
+def test_a_document_that_is_a_shortened_item_is_found_and_dropped(spark):
+    items, texts = [prose(f"item{n}", n) for n in (13, 17, 25, 26, 33, 49, 52)], []
+    for words in map(str.split, items):
+        spare = (len(words) - 4) // 5
+        texts += map(" ".join, (words[:-1], words[:-spare], words[spare:], words[: -spare - 1]))
+    expected = by_trying_every_passage(texts, items)
+    assert matches(spark, texts, items) == expected and len(expected) == 3 * len(items)
+    tables = documents(spark, texts), benchmark(spark, *enumerate(items))
+    kept = decontamination.drop_contaminated(*tables)
+    assert {row.text for row in kept.collect()} == set(texts[3::4])
+
+
 def test_a_shared_template_alone_is_no_match_and_odd_rows_are_judged_by_their_text(spark):
     template = prose("template", 64)
     items = [f"{template} {prose(i, 6)}" for i in range(10)]
