@@ -130,6 +130,41 @@ def test_a_document_that_is_a_shortened_item_is_found_and_dropped(spark):
     assert {row.text for row in kept.collect()} == set(texts[3::4])
 
 
+def test_no_one_word_edit_that_reaches_the_threshold_is_missed(spark):
+    items, texts = [prose(f"item{n}", n) for n in (13, 15, 17, 25, 33, 49, 59)], []
+    for item, words in zip(items, map(str.split, items)):
+        for at in range(len(words)):
+            longer, shorter = [*words[:at], "zz", *words[at:]], words[:at] + words[at + 1 :]
+            for copy in (edited(item, at), " ".join(longer), " ".join(shorter)):
+                texts.append(f"{prose(1, 2)} {copy} {prose(2, 2)}")
+    expected = by_trying_every_passage(texts, items)
+    assert matches(spark, texts, items) == expected and len(expected) > 400
+
+
+def test_a_match_may_be_far_longer_than_the_item_if_it_repeats_itself(spark):
+    item = prose("item", 80)
+    words = item.split()
+    texts = [" ".join([*words[:at], *["zz"] * 110, *words[at:]]) for at in (14, 40, 66)]
+    expected = by_trying_every_passage(texts, [item])
+    assert [row[3] for row in expected] == [190] * 3
+    assert matches(spark, [*texts, f"{item} " * 250], [item]) == [*expected, (3, 0, 0, 80, 1.0)]
+
+
+@pytest.mark.parametrize(("width", "threshold"), [(1, 0.8), (2, 0.5), (5, 0.6)])
+def test_repetitive_texts_and_shared_shingles_are_scored_exactly(spark, width, threshold):
+    rng, vocabulary = random.Random(width), ["a", "b", "cc", "longer"]
+    first = rng.choices(vocabulary, k=16)
+    items, texts = [first, first[:9] + rng.choices(vocabulary, k=6)], []
+    for _ in range(150):
+        words = [word for word in rng.choice(items) * rng.randint(1, 2) if rng.random() > 0.05]
+        at = rng.randrange(len(words))
+        words[at:at] = rng.choices([*vocabulary, "zz"], k=rng.randint(0, 25))
+        texts.append(" ".join(words))
+    items = list(map(" ".join, items))
+    expected = by_trying_every_passage(texts, items, width, threshold)
+    assert matches(spark, texts, items, width, threshold) == expected and len(expected) > 50
+
+
 def test_a_shared_template_alone_is_no_match_and_odd_rows_are_judged_by_their_text(spark):
     template = prose("template", 64)
     items = [f"{template} {prose(i, 6)}" for i in range(10)]
