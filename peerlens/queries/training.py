@@ -1,7 +1,8 @@
 """Fitting, tuning, explaining and applying models.
 
-Whatever searches takes a ``budget``, by default the quick one, and a single fit takes its
-``params``. Fits are seeded, so queries that speak of the same model do get the same one.
+Whatever searches takes a ``budget``, by default the full one for the undersampled approach and the
+quick one for the weighted approach. A single fit takes its ``params``.
+Fits are seeded, so queries that speak of the same model do get the same one.
 ``models`` names the workspace into which a training query was told to save.
 """
 
@@ -16,11 +17,13 @@ from peerlens.models.search import PATIENCE, Budget, Params, trials_table
 from peerlens.models.store import ModelStore
 from peerlens.models.weighted import save_members
 from peerlens.plans import preparation, retraining, scoring, training
-from peerlens.plans.training import QUICK_BUDGETS, model_store
+from peerlens.plans.training import FULL_BUDGETS, QUICK_BUDGETS, model_store
 from peerlens.plans.workspace import FEATURES, Workspace, scores_of
 from peerlens.queries import inputs
 from peerlens.schema import KEY, LABEL, UNDERSAMPLED, WEIGHTED
 
+RETRAINING_BUDGETS = {WEIGHTED: QUICK_BUDGETS[WEIGHTED], UNDERSAMPLED: FULL_BUDGETS[UNDERSAMPLED]}
+
 
 def train_weighted_ensemble(
     spark: SparkSession,
@@ -37,7 +40,7 @@ def train_weighted_ensemble(
 def train_undersampled_ensemble(
     spark: SparkSession,
     data_dir: str,
-    budget: Budget = QUICK_BUDGETS[UNDERSAMPLED],
+    budget: Budget = FULL_BUDGETS[UNDERSAMPLED],
     models: str | None = None,
 ) -> DataFrame:
     """Every provider's score from a training run of the undersampled approach."""
@@ -47,7 +50,7 @@ def train_undersampled_ensemble(
 
 
 def retrain_from_raw(
-    spark: SparkSession, data_dir: str, budgets: Mapping[str, Budget] = QUICK_BUDGETS
+    spark: SparkSession, data_dir: str, budgets: Mapping[str, Budget] = RETRAINING_BUDGETS
 ) -> DataFrame:
     """This year's providers, scored by both approaches trained afresh from the raw files."""
     workspace = inputs.new_workspace(spark)
@@ -125,7 +128,7 @@ def search_boosting_params(
 
 
 def search_bagged_params(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGETS[UNDERSAMPLED]
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGETS[UNDERSAMPLED]
 ) -> DataFrame:
     """Trials of the two bagged learners, by a 20-bag mean's average precision."""
     _, data = _training_data(spark, data_dir)
