@@ -1,35 +1,48 @@
-"""The three class-weighted boosted learners, fitted by MLlib's distributed tree boosting.
+"""The three class-weighted boosted learners, their fits and their cross-validated search.
 
 They differ in how they read the categorical features, and in where they stop:
 
-* ``gbt_nominal`` splits on unordered sets of categories and stops when it no longer gains.
+* ``gbt_nominal`` splits on unordered sets of categories, and stops growing once its average
+  precision on the rows held back has stalled.
 * ``gbt_ordinal`` reads category codes as magnitudes, samples rows, and keeps all its trees.
-* ``gbt_target`` reads smoothed label rates and is cut at its best tree count.
+* ``gbt_target`` reads smoothed label rates, and is cut at its best ROC area on the rows held back.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence, Set
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, product
+from itertools import batched, product
+from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.functions.arithmetic import sigmoid
-from peerlens.models.batches import as_matrix, batch_function
+from peerlens.models.binning import EDGE_ROWS, BinnedTable
 from peerlens.models.inputs import Encoder, TrainingData
-from peerlens.models.search import PATIENCE, Budget, Params, Range, Trial, run_trials
-from peerlens.models.trees import NODE_SCHEMA, Forest, forest_total
-from peerlens.operators.encoding import RateEncoder, label_rates
-from peerlens.operators.sampling import N_FOLDS, LabelCounts
-from peerlens.runtime import checkpoint, concurrently, scratch_folder
-from peerlens.schema import KEY, LABEL
+from peerlens.models.ledger import ENTRY_SCHEMA, Entry, Ledger
+from peerlens.models.search import (
+    PATIENCE,
+    Budget,
+    Params,
+    Range,
+    Trial,
+    best_trials,
+    planned_trials,
+)
+from peerlens.models.shared_passes import grow_all
+from peerlens.models.tree_growth import AUPRC, AUROC
+from peerlens.models.tree_statistics import Fit, Settings
+from peerlens.models.trees import NODE_SCHEMA, Forest, forest_total, unpacked
+from peerlens.operators.encoding import NO_FOLD, RateEncoder, label_rates
+from peerlens.operators.sampling import N_FOLDS
+from peerlens.runtime import concurrently, scratch_folder, small_table
+from peerlens.schema import MEMBER_SCORES
 from peerlens.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 NOMINAL = "gbt_nominal"
 ORDINAL = "gbt_ordinal"
 TARGET = "gbt_target"
@@ -38,9 +51,10 @@ TARGET = "gbt_target"
 SPACES = {
     NOMINAL: {
         "n_trees": Range(200, 1000),
-        "max_depth": Range(4, 6),
+        "max_leaves": Range(15, 63),
         "learning_rate": Range(0.01, 0.15, log_scale=True),
         "feature_share": Range(0.5, 1.0),
+        "l2": Range(0.5, 5.0),
         "min_leaf_rows": Range(100, 100),
     },
     ORDINAL: {
@@ -49,6 +63,8 @@ SPACES = {
         "learning_rate": Range(0.01, 0.2, log_scale=True),
         "row_share": Range(0.5, 1.0),
         "feature_share": Range(0.5, 1.0),
+        "l1": Range(0.001, 10.0, log_scale=True),
+        "l2": Range(0.001, 10.0, log_scale=True),
         "min_leaf_weight": Range(1, 20),
         "min_split_gain": Range(0.0, 5.0),
     },
@@ -56,23 +72,20 @@ SPACES = {
         "n_trees": Range(200, 1000),
         "max_depth": Range(4, 10),
         "learning_rate": Range(0.01, 0.2, log_scale=True),
+        "l2": Range(1.0, 15.0),
         "max_bins": Range(32, 255),
-        "feature_share": Range(0.5, 1.0),
-        "min_leaf_rows": Range(20, 100),
+        "random_strength": Range(0.0, 3.0),
+        "bagging_temperature": Range(0.0, 2.0),
     },
 }
 
-# The settings of a fit that no search precedes. MLlib does not shrink its first tree, so with a
-# smaller rate the patience would run out before the next ones can outweigh it.
-_USUAL = {"n_trees": 200, "learning_rate": 0.1, "feature_share": 0.5}
+# The settings of a fit that no search precedes.
+_USUAL = {"n_trees": 200, "learning_rate": 0.03, "feature_share": 0.5, "l2": 5.0}
 UNTUNED = {
-    NOMINAL: {**_USUAL, "max_depth": 4, "min_leaf_rows": 100},
+    NOMINAL: {**_USUAL, "n_trees": 1000, "max_leaves": 15, "min_leaf_rows": 100},
     ORDINAL: {**_USUAL, "max_depth": 3, "row_share": 0.75, "min_leaf_weight": 10},
-    TARGET: {**_USUAL, "max_depth": 4, "max_bins": 64, "min_leaf_rows": 60},
+    TARGET: {**_USUAL, "max_depth": 4, "max_bins": 64, "bagging_temperature": 1.0},
 }
-DEFAULT_BINS = 32
-# Bounds the positives' margins that are sent to the tasks at once at 64 MB.
-MAX_MARGINS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -114,188 +127,160 @@ class BoostedModel:
         return cls(learner, forest, encoder, RateEncoder(rates, encoder.categorical))
 
 
-class BoostingProblem:
-    """Some training rows, prepared once for a learner, to be fitted with any settings."""
-
-    def __init__(self, learner: str, rows: DataFrame, data: TrainingData):
-        self._learner, self._data = learner, data
-        self._rates = _fit_rates(rows, data.encoder) if learner == TARGET else None
-        rows = self._rates.out_of_fold(rows) if self._rates else rows
-        rows = rows.withColumn("features", _inputs_of(learner, data.encoder))
-        self._held_back = rows.where("held_back")
-        fitted = rows if learner == ORDINAL else rows.where("NOT held_back")
-        # MLlib needs a row for every category, so those present are numbered anew for the fit.
-        places = data.encoder.categorical_places if learner == NOMINAL else []
-        self._present = {
-            place: np.sort(fitted.selectExpr(f"int(features[{place}])").distinct().toArrow()[0])
-            for place in places
-        }
-        inputs = F.col("features")
-        if places:
-            inputs = batch_function(partial(_renumbered, self._present), "array<double>")(inputs)
-        vector = array_to_vector(inputs).alias("vector")
-        self._fitted = checkpoint(data.laid_out(fitted).select(LABEL, vector))
-        self._counts = LabelCounts.of(self._fitted)
-
-    def fit(self, params: Params, patience: int = PATIENCE) -> BoostedModel:
-        """MLlib cannot wait for a gain, so all trees are grown and the model is cut afterwards."""
-        encoder, counts = self._data.encoder, self._counts
-        nominal = {place: len(codes) for place, codes in self._present.items()}
-        width, seed = len(encoder.names), self._data.seed
-        model = fit_trees(self._fitted, counts, params, width, nominal, seed)
-        nodes = export_trees(self._fitted.sparkSession, model).toArrow()
-        forest = Forest(_with_vocabulary_codes(nodes, self._present))
-        if self._learner != ORDINAL:
-            areas = auroc_by_tree_count(forest, self._held_back)
-            patience = patience if self._learner == NOMINAL else len(areas)
-            forest = forest.first(best_tree_count(areas, patience))
-        return BoostedModel(self._learner, forest, encoder, self._rates)
+class Fitted(NamedTuple):
+    """A model, and per round grown its training loss and its area on the rows held back."""
 
+    model: BoostedModel
+    losses: list[float]
+    areas: list[float | None]
 
-def fit_boosted(
-    learner: str, data: TrainingData, params: Params, patience: int = PATIENCE
-) -> BoostedModel:
-    """Fit a learner to the training rows. Test rows take no part, not even in stopping."""
-    return BoostingProblem(learner, data.train, data).fit(params, patience)
+    def learning_curve(self, spark: SparkSession) -> DataFrame:
+        rounds, best = enumerate(zip(self.losses, self.areas), 1), len(self.model.forest.roots)
+        return small_table(
+            spark,
+            [(number, *figures, number == best) for number, figures in rounds],
+            "round_no int, train_loss double, validation_area double, is_best boolean",
+        )
 
 
-def search_boosted(data: TrainingData, budget: Budget) -> list[Trial]:
-    """Cross-validate random settings of the budget's learners on the same folds.
+class BoostingProblem:
+    """The training rows, binned once for any number of fits. Test rows take no part.
 
-    A fold's model is made from the other folds just as the final one is from all: with label rates
-    of its own, and cut where their held-back rows say.
+    ``gbt_target`` needs label rates of its own for each fold that it leaves out, or for
+    ``NO_FOLD``. ``rates_for`` names those folds, and their rates become further columns.
     """
-    spark, cases = data.rows.sparkSession, list(product(budget.spaces, range(N_FOLDS)))
-    steps = (partial(BoostingProblem, name, data.other_folds(fold), data) for name, fold in cases)
-    problems = dict(zip(cases, concurrently(spark, *steps)))
-
-    def predict(trial: Trial, fold: int) -> DataFrame:
-        model = problems[trial.learner, fold].fit(trial.params, budget.patience)
-        return model.score(data.fold(fold)).withColumnRenamed(model.column, "score")
-
-    return run_trials(spark, budget.candidates(data.seed), predict, N_FOLDS)
-
-
-def fit_trees(
-    rows: DataFrame,
-    counts: LabelCounts,
-    params: Params,
-    width: int,
-    nominal: Mapping[int, int],
-    seed: int,
-) -> GBTClassificationModel:
-    """Boost on ``vector`` with class weights. ``nominal`` counts the unordered categories."""
-    # Leaf weight and split gain are given in summed curvature of the loss, at most 1/4 per unit of
-    # row weight. MLlib takes both relative to the whole.
-    curvature = (2 * counts.negatives or counts.total) / 4
-    layout = {"num_attrs": width}
-    if nominal:
-        layout["attrs"] = {"nominal": [{"idx": i, "num_vals": n} for i, n in nominal.items()]}
-    estimator = GBTClassifier(
-        featuresCol="vector",
-        labelCol=LABEL,
-        weightCol="weight",
-        maxIter=int(params["n_trees"]),
-        maxDepth=int(params["max_depth"]),
-        stepSize=params["learning_rate"],
-        subsamplingRate=params.get("row_share", 1.0),
-        featureSubsetStrategy=str(float(params.get("feature_share", 1.0))),
-        minInstancesPerNode=int(params.get("min_leaf_rows", 1)),
-        minWeightFractionPerNode=min(params.get("min_leaf_weight", 0) / curvature, 0.49),
-        minInfoGain=params.get("min_split_gain", 0) / (2 * curvature),
-        maxBins=max([int(params.get("max_bins", DEFAULT_BINS)), *nominal.values()]),
-        checkpointInterval=10,
-        seed=seed,
-    )
-    vector = F.col("vector").alias("vector", metadata={"ml_attr": layout})
-    return estimator.fit(rows.select(LABEL, vector, counts.training_weight().alias("weight")))
-
-
-def export_trees(spark: SparkSession, model: GBTClassificationModel) -> DataFrame:
-    """An MLlib model as a node table, read from its saved form. Leaves hold shares of log-odds."""
-    path = scratch_folder(spark)
-    model.save(path)
-    weights = ", ".join(f"{2 * weight!r}D" for weight in model.treeWeights)
-    test = "split.leftCategoriesOrThreshold"
-    return (
-        spark.read.parquet(f"{path}/data")
-        .select("treeID", "nodeData.*")
-        .selectExpr(
-            "treeID AS tree",
-            "id AS node",
-            f"prediction * array({weights})[treeID] AS value",
-            "double(rawCount) AS cover",
-            "split.featureIndex AS feature",
-            f"coalesce(get({test}, 0), 0D) AS threshold",
-            f"if(split.numCategories > 0, CAST({test} AS array<int>), NULL) AS categories",
-            "leftChild AS left",
-            "rightChild AS right",
-        )
-    )
 
+    def __init__(
+        self, data: TrainingData, rates_for: Sequence[int] = (), edge_rows: int = EDGE_ROWS
+    ):
+        encoder, rows = data.encoder, data.train.withColumn("inputs", F.col("features"))
+        steps = (partial(_fit_rates, data.other_folds(fold), encoder) for fold in rates_for)
+        self._data = data
+        self._rates = dict(zip(rates_for, concurrently(rows.sparkSession, *steps)))
+        rated = [f"{name}_rate" for name in encoder.categorical]
+        for rates in self._rates.values():
+            longer = F.concat("inputs", F.array(*rated))
+            rows = rates.out_of_fold(rows).withColumn("inputs", longer).drop(*rated)
+        width, places = len(encoder.names) + len(rates_for) * len(rated), encoder.categorical_places
+        self.table = BinnedTable.of(rows, width, places, data.seed, edge_rows)
+        sizes = dict(encoder.vocabulary.table.groupBy("feature").count().collect())
+        self._nominal = {place: sizes.get(encoder.names[place], 0) for place in places}
+
+    def plan(
+        self, learner: str, params: Params, left_out: int = NO_FOLD, patience: int | None = None
+    ) -> Fit:
+        """Without a ``patience``, ``gbt_nominal`` fits all rows and keeps all its trees."""
+        columns = list(range(len(self._data.encoder.names)))
+        fit = Fit(Settings(**params), columns, {}, self._data.seed, left_out)
+        if learner == NOMINAL:
+            watch = None if patience is None else AUPRC
+            return fit._replace(nominal=self._nominal, watch=watch, patience=patience)
+        if learner == TARGET:
+            first = len(columns) + list(self._rates).index(left_out) * len(self._nominal)
+            rated = {place: column for column, place in enumerate(self._nominal, first)}
+            return fit._replace(columns=[rated.get(c, c) for c in columns], watch=AUROC)
+        return fit
+
+    def fit(self, params: Mapping[str, Params], patience: int = PATIENCE) -> dict[str, Fitted]:
+        """Fit the learners in ``params`` side by side."""
+        learners, fitted = list(params), {}
+        fits = [self.plan(name, params[name], patience=patience) for name in learners]
+        for row in (row for ended in grow_all(self.table, fits) for row in ended.collect()):
+            name = learners[row.fit]
+            if row.error:
+                raise RuntimeError(f"The fit of {name} failed. {row.error}")
+            rates = self._rates[NO_FOLD] if name == TARGET else None
+            model = BoostedModel(name, Forest(unpacked(row.trees)), self._data.encoder, rates)
+            fitted[name] = Fitted(model, row.losses, row.areas)
+        return fitted
+
+
+def fit_learners(
+    data: TrainingData, params: Mapping[str, Params], patience: int = PATIENCE
+) -> dict[str, Fitted]:
+    """Fit learners to the training rows. Test rows take no part, not even in stopping."""
+    return BoostingProblem(data, [NO_FOLD] if TARGET in params else []).fit(params, patience)
 
-def best_tree_count(scores: Sequence[float | None], patience: int) -> int:
-    """The best count before ``patience`` trees in a row gain nothing; all trees without scores."""
-    if not scores or None in scores:
-        return len(scores)
-    best = 0
-    for tree, score in enumerate(scores):
-        if tree - best > patience:
-            break
-        if score > scores[best]:
-            best = tree
-    return best + 1
+
+def fit_boosted(
+    learner: str, data: TrainingData, params: Params, patience: int = PATIENCE
+) -> BoostedModel:
+    return fit_learners(data, {learner: params}, patience)[learner].model
 
 
-def auroc_by_tree_count(forest: Forest, rows: DataFrame) -> list[float | None]:
-    """The exact ROC area of the first tree, the first two, and so on; None without both labels.
+class BoostedSearch:
+    """Cross-validates random settings of the budget's learners, all on the same folds.
 
-    Tasks count the pairs that their negatives lose to the positives, and emit one count per tree.
-    The positives are taken in blocks of bounded size, usually one.
+    Every fit grows all its trees and is scored by average precision on the fold left out,
+    ``gbt_target`` at its best round. The ledger takes in each score as its fit ends. A search on
+    the same rows, folds and settings finds them there, and fits only what is missing.
     """
-    counts, n_trees = LabelCounts.of(rows), len(forest.roots)
-    if not (counts.positives and counts.negatives):
-        return [None] * n_trees
-    n_blocks, halves = counts.positives * n_trees // MAX_MARGINS + 1, np.zeros(n_trees)
-    for block in range(n_blocks):
-        in_block = f"{LABEL} = 1 AND pmod(xxhash64({KEY}), {n_blocks}) = {block}"
-        positives = rows.where(in_block).select("features").toArrow()[0]
-        if len(positives):
-            margins = np.sort(list(accumulate(forest.outputs(as_matrix(positives)))))
-            lost = (
-                rows.where(f"{LABEL} = 0")
-                .select("features")
-                .mapInArrow(partial(_lost_halves, forest, margins), "tree long, halves double")
-            )
-            halves += lost.groupBy("tree").sum("halves").toArrow().sort_by("tree")[1].to_numpy()
-    return (halves / (2 * counts.positives * counts.negatives)).tolist()
-
-
-def _lost_halves(
-    forest: Forest, margins: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Per tree count, two for each positive that a negative lies below and one for each tie."""
-    halves = np.zeros(len(margins))
-    for batch in batches:
-        for tree, own in enumerate(accumulate(forest.outputs(as_matrix(batch[0])))):
-            for side in ("left", "right"):
-                halves[tree] += (margins.shape[1] - margins[tree].searchsorted(own, side)).sum()
-    yield pa.record_batch({"tree": np.arange(len(halves)), "halves": halves})
-
-
-def _renumbered(present: Mapping[int, np.ndarray], inputs: np.ndarray) -> np.ndarray:
-    for place, codes in present.items():
-        inputs[place] = codes.searchsorted(inputs[place])
-    return inputs
-
-
-def _with_vocabulary_codes(nodes: pa.Table, present: Mapping[int, np.ndarray]) -> pa.Table:
-    sets = [
-        None if numbers is None else present[feature][numbers].tolist()
-        for feature, numbers in zip(nodes["feature"].to_pylist(), nodes["categories"].to_pylist())
-    ]
-    sets = pa.array(sets, pa.list_(pa.int32()))
-    return nodes.drop_columns("categories").append_column("categories", sets)
+
+    def __init__(self, data: TrainingData, budget: Budget, ledger: Ledger):
+        self._data, self._ledger, self._digest = data, ledger, data.digest()
+        self._trials = planned_trials(budget.candidates(data.seed))
+        self._cases = list(product(self._trials, range(N_FOLDS)))
+        self.n_fits = len(self._cases)
+
+    def finished(self) -> set[tuple[str, int, int]]:
+        """Learner, trial number and fold of the fits that the ledger holds."""
+        known = self._ledger.scores(self._digest)
+        held = (case for case in self._cases if self._entry(*case) in known)
+        return {(trial.learner, trial.number, fold) for trial, fold in held}
+
+    def advance(self, max_fits: int | None = None) -> None:
+        """Make the missing fits, or stop after the first ``max_fits`` of them."""
+        known = self._ledger.scores(self._digest)
+        cases = sorted(self._cases, key=lambda case: case[0].number)
+        wanted = {self._entry(trial, fold): trial.params for trial, fold in cases}
+        entries = [entry for entry in wanted if entry not in known][:max_fits]
+        log.info("Making %d of the search's %d fits", len(entries), self.n_fits)
+        if not entries:
+            return
+        rated_folds = sorted({entry.fold for entry in entries if entry.learner == TARGET})
+        problem = BoostingProblem(self._data, rated_folds)
+        fits = [problem.plan(entry.learner, wanted[entry], entry.fold) for entry in entries]
+        numbered = [(number, *entry) for number, entry in enumerate(entries)]
+        names = F.broadcast(small_table(self._ledger.spark, numbered, f"fit int, {ENTRY_SCHEMA}"))
+        for outcomes in grow_all(problem.table, fits):
+            self._ledger.record(self._digest, outcomes.join(names, "fit"))
+
+    def trials(self) -> list[Trial]:
+        """Finish the search. A failed fit has no score, and the ledger holds its error."""
+        self.advance()
+        known = self._ledger.scores(self._digest)
+        scores = batched((known[self._entry(*case)] for case in self._cases), N_FOLDS)
+        return [trial._replace(fold_scores=list(own)) for trial, own in zip(self._trials, scores)]
+
+    def _entry(self, trial: Trial, fold: int) -> Entry:
+        settings = asdict(Settings(**trial.params)) | {"seed": self._data.seed}
+        return Entry.of(trial.learner, settings, fold)
+
+
+def search_boosted(data: TrainingData, budget: Budget, ledger: Ledger | None = None) -> list[Trial]:
+    """The trials of a :class:`BoostedSearch`. Without a ledger, it starts a new one."""
+    spark = data.rows.sparkSession
+    return BoostedSearch(data, budget, ledger or Ledger(spark, scratch_folder(spark))).trials()
+
+
+def fits_table(
+    spark: SparkSession, trials: Sequence[Trial], reused: Set[tuple[str, int, int]]
+) -> DataFrame:
+    """One row per fit of a search. ``tree_size`` counts leaves where those limit a tree."""
+    best, rows = best_trials(trials), []
+    names = {column.removesuffix("_score"): name for name, column in MEMBER_SCORES.items()}
+    for trial, fold in product(trials, range(N_FOLDS)):
+        learner, number, params, scores = trial
+        size = params.get("max_leaves") or params["max_depth"]
+        fit = names[learner], number, fold, params["n_trees"], size, params["learning_rate"]
+        flags = trial is best[learner], (learner, number, fold) in reused
+        rows.append((*fit, scores[fold], trial.mean_score, *flags))
+    return small_table(
+        spark,
+        rows,
+        "learner string, trial int, fold int, n_trees int, tree_size int, learning_rate double, "
+        "fold_score double, mean_score double, is_best boolean, reused boolean",
+    )
 
 
 def _fit_rates(rows: DataFrame, encoder: Encoder) -> RateEncoder:

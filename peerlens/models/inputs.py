@@ -94,15 +94,14 @@ class TrainingData:
 
     @property
     def recipe(self) -> dict[str, int]:
-        """MLlib samples by partition and position, so a fit is repeatable from seed and layout.
-
-        The layout follows from the rows alone, never from the cluster.
-        """
+        """What repeats a fit on the same rows. The layout never depends on the cluster."""
         return {"seed": self.seed, "n_partitions": self.n_partitions}
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Put rows that a join may have moved back into the fixed layout."""
-        return rows.repartition(self.n_partitions, KEY).sortWithinPartitions(KEY)
+    def digest(self) -> str:
+        """Changes with any training row's features, label or role, but not with their order."""
+        hashes = F.xxhash64(KEY, LABEL, "fold", "held_back", "features", *self.encoder.categorical)
+        n_rows, combined = self.train.select(F.count("*"), F.bit_xor(hashes)).first()
+        return f"{n_rows}-{(combined or 0) % 2**64:016x}"
 
     @property
     def train(self) -> DataFrame:

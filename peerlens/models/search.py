@@ -1,4 +1,4 @@
-"""Seeded random search over learner settings. Every fit is distributed work of its own."""
+"""Seeded random search over learner settings: budgets, trials and their tables."""
 
 import logging
 import math
@@ -72,21 +72,21 @@ class Budget:
 
 
 class Trial(NamedTuple):
-    """A failed trial has no ``fold_scores``."""
+    """A trial with a failed fit lacks that fold's score, and has no mean."""
 
     learner: str
     number: int
     params: Params
-    fold_scores: list[float] | None
+    fold_scores: list[float | None]
 
     @property
     def mean_score(self) -> float | None:
-        return fmean(self.fold_scores) if self.fold_scores else None
+        return None if None in self.fold_scores else fmean(self.fold_scores)
 
 
 def planned_trials(candidates: Mapping[str, Sequence[Params]]) -> list[Trial]:
     return [
-        Trial(learner, number, params, None)
+        Trial(learner, number, params, [])
         for learner, settings in candidates.items()
         for number, params in enumerate(settings, 1)
     ]
@@ -119,7 +119,7 @@ def run_trials(
     trials = planned_trials(candidates)
     steps = (partial(attempt, trial, fold) for trial in trials for fold in range(n_folds))
     return [
-        trial._replace(fold_scores=None if None in scores else list(scores))
+        trial._replace(fold_scores=list(scores))
         for trial, scores in zip(trials, batched(concurrently(spark, *steps), n_folds))
     ]
 
@@ -128,9 +128,9 @@ def best_trials(trials: Sequence[Trial]) -> dict[str, Trial]:
     """Each learner's trial with the highest mean score, the earliest among equals."""
     best = {}
     for learner in dict.fromkeys(trial.learner for trial in trials):
-        finished = [t for t in trials if t.learner == learner and t.fold_scores]
+        finished = [t for t in trials if t.learner == learner and t.mean_score is not None]
         if not finished:
-            raise RuntimeError(f"Every trial of {learner} failed; the log has the errors.")
+            raise RuntimeError(f"Every trial of {learner} failed; see the log or the ledger.")
         best[learner] = max(finished, key=lambda trial: trial.mean_score)
     return best
 

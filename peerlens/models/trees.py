@@ -56,6 +56,18 @@ def node_table(trees: Sequence[Sequence[Node]], first_tree: int = 0) -> pa.Table
     return pa.table([tree_no, node_no, *columns], names=["tree", "node", *Node._fields])
 
 
+def packed(nodes: pa.Table) -> bytes:
+    """A node table as one compressed value, so that a model travels in a single row."""
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, nodes.schema, options=options) as writer:
+        writer.write_table(nodes)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(blob: bytes) -> pa.Table:
+    return pa.ipc.open_stream(blob).read_all()
+
+
 def with_constant(table: pa.Table, name: str, value: pa.Scalar | str) -> pa.Table:
     return table.append_column(name, pa.repeat(value, len(table)))
 

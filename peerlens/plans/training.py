@@ -1,15 +1,17 @@
 """The two training runs. Each reads the feature table and writes only under its own name."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerlens.models import attribution, bagging, boosting, logistic
 from peerlens.models.bagging import MAX_POSITIVES, N_BAGS, N_NEGATIVES, BaggedEnsemble, Bags
+from peerlens.models.boosting import BoostedSearch
 from peerlens.models.inputs import TrainingData
-from peerlens.models.search import Budget, Params, Range, Trial, best_params, trials_table
+from peerlens.models.ledger import Ledger
+from peerlens.models.search import Budget, Params, Trial, best_params, trials_table
 from peerlens.models.store import ModelStore
 from peerlens.models.weighted import Members, member_scores, save_members
 from peerlens.operators.blending import rank_blend
@@ -26,12 +28,11 @@ FULL_BUDGETS = {
     UNDERSAMPLED: Budget(bagging.SPACES, trials=25),
 }
 
-# The same steps on all rows, with few trials. Only the weighted tree counts leave the full ranges,
-# because MLlib submits one job for every level of every tree.
-QUICK_BUDGETS = {
-    WEIGHTED: Budget(boosting.SPACES, trials=2).with_ranges(n_trees=Range(10, 16)),
-    UNDERSAMPLED: Budget(bagging.SPACES, trials=2),
-}
+# The same steps on all rows and the full ranges, with few trials.
+QUICK_BUDGETS = {name: replace(budget, trials=2) for name, budget in FULL_BUDGETS.items()}
+
+LEDGER = f"{WEIGHTED}/ledger"
+BEST_SETTINGS = f"{WEIGHTED}/best_settings.json"
 
 # What a run report states about each approach's fixed settings.
 BLEND_CONFIG = {
@@ -53,12 +54,13 @@ def train_weighted(
 ) -> None:
     """Tune and fit four class-weighted models, blend their ranks, evaluate and score everyone.
 
-    Ranks depend on who is ranked, so the report blends the test rows on their own.
+    Ranks depend on who is ranked, so the report blends the test rows on their own. Started again
+    after a stop, it repeats none of the search's finished fits.
     """
     spark = workspace.spark
     data = TrainingData.prepare(workspace.read(FEATURES), seed)
     (linear_trials, linear), (boosted_trials, boosted) = concurrently(
-        spark, lambda: tuned_linear(data), lambda: tuned_boosted(data, budget)
+        spark, lambda: tuned_linear(data), lambda: tuned_boosted(data, budget, workspace)
     )
     members, trials = {**linear, **boosted}, [*boosted_trials, *linear_trials]
     scores = member_scores(spread(data.rows, KEY), members, "split")
@@ -140,12 +142,25 @@ def tuned_linear(data: TrainingData) -> tuple[list[Trial], Members]:
     return trials, {name: problem.fit(**best) for name, best in best_params(trials).items()}
 
 
-def tuned_boosted(data: TrainingData, budget: Budget) -> tuple[list[Trial], Members]:
+def boosted_search(data: TrainingData, budget: Budget, workspace: Workspace) -> BoostedSearch:
+    """The search of the three boosted learners, as far as the workspace's ledger has it."""
+    return BoostedSearch(data, budget, Ledger(workspace.spark, workspace.path(LEDGER)))
+
+
+def tune_boosted(data: TrainingData, budget: Budget, workspace: Workspace) -> list[Trial]:
+    """Finish that search, and save each learner's best settings."""
+    trials = boosted_search(data, budget, workspace).trials()
+    files.write_json(workspace.spark, workspace.path(BEST_SETTINGS), best_params(trials))
+    return trials
+
+
+def tuned_boosted(
+    data: TrainingData, budget: Budget, workspace: Workspace
+) -> tuple[list[Trial], Members]:
     """Search for each boosted learner's settings, then refit each with its best ones."""
-    trials = boosting.search_boosted(data, budget)
-    best = best_params(trials)
-    fits = (partial(boosting.fit_boosted, name, data, best[name], budget.patience) for name in best)
-    return trials, dict(zip(best, concurrently(data.rows.sparkSession, *fits)))
+    trials = tune_boosted(data, budget, workspace)
+    fitted = boosting.fit_learners(data, best_params(trials), budget.patience)
+    return trials, {name: fitted[name].model for name in budget.spaces}
 
 
 def _fit_bags(

@@ -1,7 +1,6 @@
 """Fitting, tuning, explaining and applying models.
 
-Whatever searches takes a ``budget``, by default the full one for the undersampled approach and the
-quick one for the weighted approach. A single fit takes its ``params``.
+Whatever searches takes a ``budget``, by default the full one. A single fit takes its ``params``.
 Fits are seeded, so queries that speak of the same model do get the same one.
 ``models`` names the workspace into which a training query was told to save.
 """
@@ -17,18 +16,16 @@ from peerlens.models.search import PATIENCE, Budget, Params, trials_table
 from peerlens.models.store import ModelStore
 from peerlens.models.weighted import save_members
 from peerlens.plans import preparation, retraining, scoring, training
-from peerlens.plans.training import FULL_BUDGETS, QUICK_BUDGETS, model_store
+from peerlens.plans.training import FULL_BUDGETS, model_store
 from peerlens.plans.workspace import FEATURES, Workspace, scores_of
 from peerlens.queries import inputs
 from peerlens.schema import KEY, LABEL, UNDERSAMPLED, WEIGHTED
 
-RETRAINING_BUDGETS = {WEIGHTED: QUICK_BUDGETS[WEIGHTED], UNDERSAMPLED: FULL_BUDGETS[UNDERSAMPLED]}
-
 
 def train_weighted_ensemble(
     spark: SparkSession,
     data_dir: str,
-    budget: Budget = QUICK_BUDGETS[WEIGHTED],
+    budget: Budget = FULL_BUDGETS[WEIGHTED],
     models: str | None = None,
 ) -> DataFrame:
     """Every provider's scores from a training run of the weighted approach."""
@@ -50,7 +47,7 @@ def train_undersampled_ensemble(
 
 
 def retrain_from_raw(
-    spark: SparkSession, data_dir: str, budgets: Mapping[str, Budget] = RETRAINING_BUDGETS
+    spark: SparkSession, data_dir: str, budgets: Mapping[str, Budget] = FULL_BUDGETS
 ) -> DataFrame:
     """This year's providers, scored by both approaches trained afresh from the raw files."""
     workspace = inputs.new_workspace(spark)
@@ -120,13 +117,40 @@ def search_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_boosting_params(
-    spark: SparkSession, data_dir: str, budget: Budget = QUICK_BUDGETS[WEIGHTED]
+    spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGETS[WEIGHTED]
 ) -> DataFrame:
     """Trials of the three class-weighted boosted learners, by cross-validated average precision."""
     _, data = _training_data(spark, data_dir)
     return trials_table(spark, boosting.search_boosted(data, budget))
 
 
+def resume_stopped_search(
+    spark: SparkSession,
+    data_dir: str,
+    budget: Budget = FULL_BUDGETS[WEIGHTED],
+    stop_after: int = 128,
+) -> DataFrame:
+    """Every fit of that search, made in two sittings that share nothing but the workspace.
+
+    The first ends after ``stop_after`` fits. ``reused`` marks those that the second found stored.
+    """
+    workspace = inputs.prior_year_workspace(spark, data_dir)
+    first, second = (TrainingData.prepare(workspace.read(FEATURES)) for _ in range(2))
+    training.boosted_search(first, budget, workspace).advance(stop_after)
+    reused = training.boosted_search(second, budget, workspace).finished()
+    return boosting.fits_table(spark, training.tune_boosted(second, budget, workspace), reused)
+
+
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, params: Params = UNTUNED[NOMINAL], patience: int = PATIENCE
+) -> DataFrame:
+    """Each round that the category-aware model grew until it stalled. Saves it at its best one."""
+    store, data = _training_data(spark, data_dir)
+    fitted = boosting.fit_learners(data, {NOMINAL: params}, patience)[NOMINAL]
+    save_members(store, data, {NOMINAL: fitted.model})
+    return fitted.learning_curve(spark).withColumnRenamed("validation_area", "validation_auprc")
+
+
 def search_bagged_params(
     spark: SparkSession, data_dir: str, budget: Budget = FULL_BUDGETS[UNDERSAMPLED]
 ) -> DataFrame:

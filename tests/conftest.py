@@ -1,5 +1,9 @@
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
+from peerlens.models.inputs import TrainingData
 from peerlens.plans.workspace import Workspace
 from peerlens.session import build_session
 
@@ -22,3 +26,27 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))
+
+
+@pytest.fixture(scope="session")
+def features(spark):
+    """Positives have a high ``x`` or come from every third state; ``noise`` says nothing."""
+    rng = np.random.default_rng(0)
+    n = 3000
+    state, x = rng.integers(0, 40, n), rng.normal(size=n)
+    table = pd.DataFrame(
+        {
+            "provider_id": np.arange(n),
+            "state": [f"s{code:02}" if code else None for code in state],
+            "x": x,
+            "noise": np.where(rng.random(n) < 0.1, np.nan, 1e6 + rng.exponential(1e4, n)),
+            "constant": 3.0,
+            "label": (1.5 * x + 3 * (state % 3 == 0) + rng.logistic(size=n) > 5).astype(np.int32),
+        }
+    )
+    return spark.createDataFrame(pa.table(table))
+
+
+@pytest.fixture(scope="session")
+def data(features):
+    return TrainingData.prepare(features)

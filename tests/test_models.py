@@ -9,10 +9,9 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark import SparkContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from peerlens.models import attribution, bagging, boosting, logistic, search
+from peerlens.models import attribution, bagging, boosting, logistic, model_blocks, search
 from peerlens.models.bag_learner import boost
 from peerlens.models.inputs import TrainingData
 from peerlens.models.isolation import usual_path, with_isolation_scores
@@ -20,35 +19,18 @@ from peerlens.models.pca import Components
 from peerlens.models.trees import Forest, Node, node_table
 from peerlens.operators.sampling import LabelCounts
 from peerlens.runtime import checkpoint, small_table
-from tests.helpers import assert_same_rows, frame, pairwise_auroc, stepwise_precision
+from tests.helpers import (
+    assert_same_rows,
+    frame,
+    pairwise_auroc,
+    physical_plan,
+    plans_run,
+    stepwise_precision,
+)
 
 TREES = {"n_trees": 4, "max_depth": 3, "learning_rate": 0.3, "min_leaf_rows": 20, "l2": 1.0}
 
 
-@pytest.fixture(scope="module")
-def features(spark):
-    """Positives have a high ``x`` or come from every third state; ``noise`` says nothing."""
-    rng = np.random.default_rng(0)
-    n = 3000
-    state, x = rng.integers(0, 40, n), rng.normal(size=n)
-    table = pd.DataFrame(
-        {
-            "provider_id": np.arange(n),
-            "state": [f"s{code:02}" if code else None for code in state],
-            "x": x,
-            "noise": np.where(rng.random(n) < 0.1, np.nan, 1e6 + rng.exponential(1e4, n)),
-            "constant": 3.0,
-            "label": (1.5 * x + 3 * (state % 3 == 0) + rng.logistic(size=n) > 5).astype(np.int32),
-        }
-    )
-    return spark.createDataFrame(pa.table(table))
-
-
-@pytest.fixture(scope="module")
-def data(features):
-    return TrainingData.prepare(features)
-
-
 def only(learner, params):
     """A budget of one trial with exactly these settings."""
     return search.Budget({learner: {k: search.Range(v, v) for k, v in params.items()}}, trials=1)
@@ -140,18 +122,6 @@ def test_the_linear_model_is_at_the_minimum_of_its_stated_loss(data):
     np.testing.assert_allclose(gradient, 0, atol=1e-4)
 
 
-def test_exported_trees_predict_what_mllib_predicts(spark, data):
-    rows = data.rows.withColumn("vector", array_to_vector(F.col("features")))
-    model = boosting.fit_trees(rows, LabelCounts.of(rows), TREES, 4, {0: 40}, seed=1)
-    forest = Forest(boosting.export_trees(spark, model).toArrow())
-    rows = model.transform(rows)
-    rows = rows.select("features", vector_to_array(F.col("probability"))[1].alias("expected"))
-    found = frame(boosting.BoostedModel("gbt_nominal", forest, data.encoder).score(rows))
-    np.testing.assert_allclose(found.gbt_nominal_score, found.expected, rtol=1e-12)
-    assert any(codes is not None for codes in forest.categories)
-    assert forest.cover.min() >= TREES["min_leaf_rows"]
-
-
 @pytest.mark.parametrize("learner", boosting.SPACES)
 def test_boosted_learners_find_the_signal(data, learner):
     model = boosting.fit_boosted(learner, data, TREES, patience=2)
@@ -166,12 +136,6 @@ def test_test_labels_reach_neither_rates_nor_trees_nor_the_cut(data):
     assert first.rates.table.exceptAll(second.rates.table).isEmpty()
 
 
-def test_stopping_waits_for_a_gain():
-    scores = [0.5, 0.7, 0.6, 0.7, 0.9]
-    assert [boosting.best_tree_count(scores, patience) for patience in (1, 2, 3)] == [2, 2, 5]
-    assert boosting.best_tree_count([None, None], 1) == 2
-
-
 def test_a_failed_trial_is_skipped_and_the_earliest_best_wins(spark):
     rows = small_table(spark, [(1.0, 0), (2.0, 1)], "x double, label int")
 
@@ -213,8 +177,8 @@ def test_categories_stay_unordered_when_they_outnumber_the_fitted_rows(spark):
         "int(id % 2) AS label",
     )
     data = TrainingData.prepare(table)
-    problem = boosting.BoostingProblem("gbt_nominal", data.train.where("provider_id < 300"), data)
-    model = problem.fit(TREES | {"n_trees": 1, "max_depth": 1})
+    few = replace(data, rows=data.rows.where("provider_id < 300"))
+    model = boosting.fit_boosted("gbt_nominal", few, TREES | {"n_trees": 1, "max_depth": 1})
     scored = frame(model.score(data.test.where("provider_id < 300")))
     assert pairwise_auroc(scored.gbt_nominal_score, scored.label) == 1
 
@@ -232,31 +196,14 @@ def test_training_rows_are_scored_with_the_rates_of_the_other_folds(data):
     np.testing.assert_allclose(rows.gbt_target_score, expected)
 
 
-def test_the_area_after_each_tree_is_exact_in_any_number_of_blocks(data, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_MARGINS", 100)
-    forest, rows = boosting.fit_boosted("gbt_ordinal", data, TREES).forest, frame(data.test)
-    margins = np.cumsum([*forest.outputs(np.stack(rows.features).T)], axis=0)
-    expected = [pairwise_auroc(margin, rows.label) for margin in margins]
-    assert boosting.auroc_by_tree_count(forest, data.test) == pytest.approx(expected)
-    assert boosting.auroc_by_tree_count(forest, data.test.where("label = 0")) == [None] * 4
-
-
 def test_leaf_weight_and_split_gain_each_prune_the_trees(data):
-    problem, deep = boosting.BoostingProblem("gbt_ordinal", data.train, data), {"max_depth": 6}
+    problem, deep = boosting.BoostingProblem(data), TREES | {"max_depth": 6, "n_trees": 1}
     changes = {}, {"min_leaf_weight": 20}, {"min_split_gain": 50}
-    free, *pruned = (problem.fit(TREES | deep | {"n_trees": 1} | c).forest for c in changes)
+    fits = (problem.fit({"gbt_ordinal": deep | change})["gbt_ordinal"] for change in changes)
+    free, *pruned = (fitted.model.forest for fitted in fits)
     assert all(1 < len(forest.nodes) < len(free.nodes) for forest in pruned)
 
 
-def test_a_folds_score_is_that_of_the_model_cut_at_its_best_tree(data, monkeypatch):
-    monkeypatch.setattr(boosting, "best_tree_count", lambda *_: 2)
-    (trial,) = boosting.search_boosted(data, only("gbt_target", TREES))
-    problem = boosting.BoostingProblem("gbt_target", data.other_folds(1), data)
-    left_out = frame(problem.fit(TREES | {"n_trees": 2}).score(data.fold(1)))
-    expected = stepwise_precision(left_out.gbt_target_score, left_out.label)
-    assert trial.fold_scores[1] == pytest.approx(expected)
-
-
 def test_a_penaltys_fold_score_is_that_of_the_plain_fit(data):
     (trial,) = logistic.search_penalty(data, [0.1])
     model = logistic.LogisticProblem(data.other_folds(2), data.encoder).fit(0.1)
@@ -265,6 +212,33 @@ def test_a_penaltys_fold_score_is_that_of_the_plain_fit(data):
     assert trial.fold_scores[2] == pytest.approx(expected)
 
 
+def test_blocks_of_models_and_rows_score_exactly_as_each_whole_ensemble(data, monkeypatch):
+    monkeypatch.setattr(model_blocks, "ROWS_PER_BLOCK", 200)
+    variants = [(name, TREES | {"max_depth": depth}) for name in bagging.SPACES for depth in (1, 4)]
+    bags = bagging.Bags(data.train, data, 3)
+    models = checkpoint(bags.fit_packed(range(3), variants))
+    scored = model_blocks.mean_probabilities(models, data.test)
+    assert physical_plan(scored).count("Exchange") == 2 and "Broadcast" not in physical_plan(scored)
+    scored, nodes = checkpoint(scored), checkpoint(bags.fit_variants(range(3), variants))
+    assert scored.count() == len(variants) * data.test.count()
+    for own in ("variant = 1", "variant = 2"):
+        whole = bagging.BaggedEnsemble.from_table(nodes.where(own)).score(data.test)
+        expected = whole.selectExpr("provider_id", "fraud_score AS score", "label")
+        assert_same_rows(scored.where(own).drop("variant"), expected, tolerance=0)
+
+
+def test_more_bagged_trials_take_no_more_queries_and_bring_no_tree_to_the_driver(
+    spark, data, monkeypatch
+):
+    monkeypatch.delattr(bagging, "BaggedEnsemble")
+    counts = []
+    for trials in (1, 6):
+        with plans_run(spark) as plans:
+            bagging.search_bagged(data, replace(only("gbt_ordinal", TREES), trials=trials), 2)
+        counts.append(len(plans))
+    assert counts[0] == counts[1]
+
+
 def test_a_bagged_trials_score_is_that_of_its_bags_mean(data):
     (trial,) = bagging.search_bagged(data, only("gbt_ordinal", TREES), n_bags=3)
     bags = bagging.Bags(data.train.where("NOT held_back"), data, 3)
