@@ -23,9 +23,9 @@ from peerlens.schema import (
     UNDERSAMPLED,
     WEIGHTED,
 )
-from peerlens.sources import files
 from peerlens.sources.reports import read_report_files, write_report
 from peerlens.sources.tables import write_table
+from peerlens.sources.versions import readable_folder
 
 EVALUATION = "evaluation"
 
@@ -36,11 +36,12 @@ def read_scores(spark: SparkSession, weighted: str, undersampled: str) -> dict[s
     The weighted one must exist, and is blended here if it holds only its members' scores. The
     undersampled one is skipped if it is absent.
     """
-    files.require_paths(spark, {"weighted scores": weighted})
-    members = spark.read.parquet(weighted)
+    if not (folder := readable_folder(spark, weighted)):
+        raise FileNotFoundError(f"Not found: weighted scores ({weighted})")
+    members = spark.read.parquet(folder)
     scored = {WEIGHTED: members if SCORE in members.columns else checkpoint(rank_blend(members))}
-    if files.exists(spark, undersampled):
-        scored[UNDERSAMPLED] = spark.read.parquet(undersampled)
+    if folder := readable_folder(spark, undersampled):
+        scored[UNDERSAMPLED] = spark.read.parquet(folder)
     return scored
 
 

@@ -15,7 +15,8 @@ from peerlens.runtime import concurrently
 from peerlens.schema import LABEL, WATCHLIST_KEY
 from peerlens.sources import files
 from peerlens.sources.raw import read_billing, read_exclusions
-from peerlens.sources.tables import is_complete, write_table
+from peerlens.sources.tables import write_table
+from peerlens.sources.versions import current_version
 
 log = logging.getLogger(__name__)
 
@@ -101,12 +102,13 @@ def prepare(
 
     def run(stage: str, job: Callable[[], Summary]) -> StageResult:
         table = workspace.path(STAGE_TABLES[stage])
-        receipt = files.read_json(spark, f"{table}/{_RECEIPT}") if resume else None
-        if receipt and receipt["source"] == source and is_complete(spark, table):
+        folder = resume and current_version(spark, table)
+        receipt = folder and files.read_json(spark, f"{folder}/{_RECEIPT}")
+        if receipt and receipt["source"] == source:
             log.info("Keeping %s: %s", table, receipt["summary"])
             return StageResult(stage, "reused", receipt["summary"])
-        summary = job()
-        files.write_json(spark, f"{table}/{_RECEIPT}", {"source": source, "summary": summary})
+        summary, folder = job(), current_version(spark, table)
+        files.write_json(spark, f"{folder}/{_RECEIPT}", {"source": source, "summary": summary})
         return StageResult(stage, "computed", summary)
 
     jobs = (
@@ -139,8 +141,8 @@ def stage_report(results: Sequence[StageResult], workspace: Workspace) -> DataFr
 
 def _write_stage(rows: DataFrame, workspace: Workspace, name: str, *figures: str) -> Summary:
     """Replace a stage's table, and report its shape and any further SQL aggregates."""
-    write_table(rows, workspace.path(name))
-    stored = workspace.spark.read.schema(rows.schema).parquet(workspace.path(name))
+    folder = write_table(rows, workspace.path(name))
+    stored = workspace.spark.read.schema(rows.schema).parquet(folder)
     shape = "count(*) AS n_rows", f"{len(rows.columns)} AS n_columns"
     summary = stored.selectExpr(*shape, *figures).first().asDict()
     log.info("%s: %s", name, summary)

@@ -8,29 +8,23 @@ from pyspark.sql import DataFrame
 
 from peerlens.operators.labeling import STORED_PROVIDER_COLUMNS, merge_year
 from peerlens.plans.workspace import Workspace
-from peerlens.sources.tables import finished_versions, write_table
+from peerlens.sources.tables import write_table
+from peerlens.sources.versions import current_version
 
 REGISTRY = "registry"
 
 
 def read_registry(workspace: Workspace) -> DataFrame:
-    return workspace.read(f"{REGISTRY}/{_latest_version(workspace)}")
+    return workspace.read(REGISTRY)
 
 
 def start_registry(providers: DataFrame, workspace: Workspace) -> None:
     """Make a labeled provider table, less its watchlist columns, the current version."""
-    _add_version(providers.select(*STORED_PROVIDER_COLUMNS), workspace)
+    write_table(providers.select(*STORED_PROVIDER_COLUMNS), workspace.path(REGISTRY))
 
 
 def merge_into_registry(labeled: DataFrame, workspace: Workspace) -> None:
     """Upsert a year's labeled providers, keeping those who no longer bill."""
-    stored = read_registry(workspace) if _latest_version(workspace) else labeled.limit(0)
-    _add_version(merge_year(stored, labeled), workspace)
-
-
-def _latest_version(workspace: Workspace) -> int:
-    return max(finished_versions(workspace.spark, workspace.path(REGISTRY)), default=0)
-
-
-def _add_version(rows: DataFrame, workspace: Workspace) -> None:
-    write_table(rows, workspace.path(f"{REGISTRY}/{_latest_version(workspace) + 1}"))
+    is_started = current_version(workspace.spark, workspace.path(REGISTRY))
+    stored = read_registry(workspace) if is_started else labeled.limit(0)
+    write_table(merge_year(stored, labeled), workspace.path(REGISTRY))

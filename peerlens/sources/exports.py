@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from peerlens.sources.tables import replacing
+from peerlens.sources.tables import table_folder
+from peerlens.sources.versions import new_version
 
 _FORMAT = {
     "header": True,
@@ -20,13 +21,14 @@ _FORMAT = {
 RECORDS_PER_FILE = 500_000
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the export in a folder. Every file has a header."""
-    writer = replacing(rows, path).option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.options(**_FORMAT).format("csv").save()
+def write_csv(rows: DataFrame, path: str) -> str:
+    """Replace an export in one step, and return its folder. Every file has a header."""
+    with new_version(rows.sparkSession, path) as folder:
+        rows.write.options(**_FORMAT, maxRecordsPerFile=RECORDS_PER_FILE).csv(folder)
+    return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export with its declared types. A wrong header or value is an error."""
     reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+    return reader.schema(schema).csv(table_folder(spark, path, "export"))

@@ -64,7 +64,10 @@ def require_paths(spark: SparkSession, paths: dict[str, str]) -> None:
 
 def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Write one small JSON document, replacing an earlier one."""
-    content = json.dumps(document, indent=2, allow_nan=False).encode()
+    write_bytes(spark, path, json.dumps(document, indent=2, allow_nan=False).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     store, location = _locate(spark, path)
     stream = store.create(location, True)
     try:

@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peerlens.sources import files
+from peerlens.sources.versions import new_version, readable_folder, refuse_foreign
 
 log = logging.getLogger(__name__)
 
@@ -48,23 +49,31 @@ def stream_table(
     return reader.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
-    """A table that a job wrote. An absent or half-written one is an error that names it."""
-    if not is_complete(spark, path):
+def table_folder(spark: SparkSession, path: str, what: str = "table") -> str:
+    """Where a table's files lie at present. An absent or half-written one is an error."""
+    folder = readable_folder(spark, path)
+    if folder is None or (folder == path and not is_complete(spark, path)):
         raise FileNotFoundError(f"Not found, or not finished: {what} ({path})")
-    return spark.read.parquet(path)
+    return folder
+
+
+def read_table(spark: SparkSession, path: str, what: str = "table") -> DataFrame:
+    """The current version of a table that a job wrote, or a plain Parquet table."""
+    return spark.read.parquet(table_folder(spark, path, what))
+
 
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Replace a table in one step, and return the new version's folder.
 
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces the earlier output at ``path``, and refuses anything else there."""
-    spark = rows.sparkSession
-    occupied = files.is_file(spark, path) or files.any_match(spark, f"{path}/*")
-    if occupied and not files.any_match(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}"):
-        raise FileExistsError(f"{path} holds something other than a job's output")
-    return rows.write.mode("overwrite").option("path", path)
+    If the write fails, readers go on seeing the earlier table.
+    """
+    with new_version(rows.sparkSession, path) as folder:
+        rows.write.parquet(folder, partitionBy=partition_by)
+    log.info("Wrote %s", folder)
+    return folder
 
 
-def write_table(rows: DataFrame, path: str) -> None:
-    """Write a table, replacing an earlier one."""
-    replacing(rows, path).format("parquet").save()
-    log.info("Wrote %s", path)
+def write_batch(rows: DataFrame, path: str) -> None:
+    """Write a stream's batch as plain Parquet, over whatever a failed attempt at it left."""
+    refuse_foreign(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")

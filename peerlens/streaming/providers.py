@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peerlens.operators.cleaning import typed_providers, with_provider_id
 from peerlens.operators.ordering import first_per_key
 from peerlens.schema import KEY, ROW_ORDER
-from peerlens.sources.tables import write_table
+from peerlens.sources.tables import write_batch
 from peerlens.streaming.sinks import UpsertTable, no_rows, start
 
 
@@ -21,7 +21,7 @@ def start_cleaning(billing: DataFrame, folder: str, interval: str | None = None)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         without_id = with_provider_id(batch).where(F.isnull(KEY)).drop(KEY)
-        write_table(without_id, f"{folder}/without_id/batch={batch_id}")
+        write_batch(without_id, f"{folder}/without_id/batch={batch_id}")
         table.upsert(_changes(batch), batch_id)
 
     return start(billing.writeStream.foreachBatch(take_in), folder, interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerlens.functions.parsing import utc_date
-from peerlens.sources.tables import write_table
+from peerlens.sources.tables import write_batch
 from peerlens.sources.uploads import inspect_uploads
 from peerlens.streaming.sinks import UpsertTable, no_rows, start
 
@@ -31,7 +31,7 @@ def start_intake(uploads: DataFrame, folder: str, interval: str | None = None) -
         verdicts.persist()
         try:
             refused = verdicts.where("status != 'accepted'")
-            write_table(refused, f"{folder}/quarantine/batch={batch_id}")
+            write_batch(refused, f"{folder}/quarantine/batch={batch_id}")
             table.upsert(_daily_counts(verdicts), batch_id)
         finally:
             verdicts.unpersist()
