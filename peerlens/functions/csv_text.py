@@ -7,7 +7,10 @@ breaks and doubled quotes. All quantifiers are possessive, so no input makes a p
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'(?:[^"]++|"")*+'
+_STRICT = rf'(?>"{_QUOTED}"|[^",]*+)'
+_TO_THE_END = rf"{_STRICT}(?:,{_STRICT})*+\r?\z"
+_FIELD = rf'(?:"{_QUOTED}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\ufeff|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
@@ -16,16 +19,44 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def ends_quoted(line: Column, starts_quoted: bool = False) -> Column:
-    """Whether a line ends inside a quoted field, given whether it starts inside one."""
-    line = F.concat(F.lit('"'), line) if starts_quoted else line
-    closed_field = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-    return line.contains('"') & ~line.rlike(rf"\A{closed_field}(?:,{closed_field})*+\z")
+def is_well_formed(line: Column) -> Column:
+    """Whether every quote encloses a whole field, or is doubled inside one."""
+    return line.rlike(rf"\A\ufeff?+{_TO_THE_END}")
+
+
+def is_whole_record(line: Column) -> Column:
+    """Whether a line is a record by itself.
+
+    A quote amid an unquoted field, as in ``5" disk``, is taken as text, unless the line would be
+    well-formed but for one quote at the start of a field.
+    """
+    loose = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
+    ends_outside = line.rlike(rf"\A\ufeff?+{loose}(?:,{loose})*+\z")
+    is_loose = ends_outside & without_stray_quote(line).isNull()
+    return ~line.contains('"') | is_well_formed(line) | is_loose
+
+
+def ends_open(line: Column) -> Column:
+    """Whether a line is well-formed as far as it goes, and ends inside a quoted field."""
+    return line.rlike(rf'\A\ufeff?+(?:{_STRICT},)*+"{_QUOTED}\z')
+
+
+def without_stray_quote(line: Column) -> Column:
+    """The line less one quote at the start of a field, if that makes it well-formed; else null."""
+    stray = rf'"(?={_TO_THE_END})'
+    mended = F.regexp_replace(line, rf"\A\ufeff?+((?:(?!{stray}){_STRICT},)*+){stray}", "$1")
+    return F.nullif(mended, line)
+
+
+def separators(line: Column) -> Column:
+    """How many commas stand outside quotes."""
+    return F.length(F.regexp_replace(line, r'"[^"]*+"?|[^",]++', ""))
 
 
 def fields(record: Column) -> Column:
     """A record's fields, still quoted."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    matched = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

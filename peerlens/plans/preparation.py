@@ -30,16 +30,21 @@ STAGE_TABLES = {
     "build_features": FEATURES,
 }
 DROPPED_RECORDS = "quarantine/billing_records"
+BROKEN_RECORDS = "quarantine/broken_records"
 _RECEIPT = "_finished.json"
 
 
 @dataclass(frozen=True)
 class RawInputs:
-    """Paths of the raw files. ``limit`` takes only the first billing records, for a trial."""
+    """Paths of the raw files. ``limit`` takes only the first billing records, for a trial.
+
+    A CSV record with a broken quote stops the run, unless ``recover`` has it set aside.
+    """
 
     billing: str
     exclusions: str
     limit: int | None = None
+    recover: bool = False
 
 
 class StageResult(NamedTuple):
@@ -89,15 +94,17 @@ def prepare(
     spark = workspace.spark
     paths = {"billing file": inputs.billing, "exclusion list": inputs.exclusions}
     files.require_paths(spark, paths)
+
+    def quarantine(name: str) -> str | None:
+        return workspace.path(f"{BROKEN_RECORDS}/{name}") if inputs.recover else None
+
     billing, exclusions, *fingerprints = concurrently(
         spark,
-        lambda: read_billing(spark, inputs.billing),
-        lambda: read_exclusions(spark, inputs.exclusions),
+        lambda: read_billing(spark, inputs.billing, inputs.limit, quarantine("billing")),
+        lambda: read_exclusions(spark, inputs.exclusions, quarantine("exclusions")),
         lambda: files.fingerprint(spark, inputs.billing),
         lambda: files.fingerprint(spark, inputs.exclusions),
     )
-    if inputs.limit is not None:
-        billing = cleaning.first_records(billing, inputs.limit)
     source = [*fingerprints, inputs.limit]
 
     def run(stage: str, job: Callable[[], Summary]) -> StageResult:

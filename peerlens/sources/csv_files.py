@@ -1,13 +1,15 @@
-"""Reading CSV files of any size with many tasks, each file by its own header.
+"""Cutting CSV files of any size into records, with many tasks and whatever their quotes do.
 
-Spark's reader can either split a file or honour line breaks in quoted fields, not both. A parallel
-scan finds the files that have such breaks. The others go to Spark's reader; these are read as
-lines, which are joined into records again.
+Spark's reader can either split a file or honour line breaks in quoted fields, and with those it
+lets one stray quote swallow all that follows. So files are read as lines, and a quote may span
+lines only if the result is a well-formed record. Otherwise the line on which it opens is *broken*,
+and the next record begins on the next line.
+
+Records have ``file``, ``split`` and ``line``, which order them, ``record`` and ``is_broken``.
 """
 
-import csv
-import io
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,45 +18,21 @@ from peerlens.functions import csv_text
 from peerlens.operators.lookup import Lookup
 from peerlens.runtime import checkpoint
 
-_OPTIONS = {"escape": '"'}
+# A quote that is still open after this many lines counts as unclosed, which bounds a record.
+MAX_RECORD_LINES = 10_000
+# When only the first records are wanted: the most that small files are read together, and the
+# most that one task takes from the start of a large file before all tasks read it whole instead.
+MAX_RUN_BYTES = 64 * 2**20
+MAX_LEADING_LINES = 5_000_000
 
+_SPLIT = ["file", "split"]
 
-def tables_by_header(spark: SparkSession, path: str) -> Iterator[tuple[list[str], DataFrame]]:
-    """For each header under a path: its names, and its records as ``place``, ``_c0``, ``_c1``, ...
 
-    ``place`` orders the records by file name and then as they stand in their file.
-    """
-    lines = read_lines(spark, path)
-    first_line = _bare(F.expr("min_by(text, struct(split, line))"))
-    layouts = (
-        lines.where(~_is_empty(F.col("text")))
-        .groupBy("file")
-        .agg(first_line.alias("header"), F.max(csv_text.ends_quoted(F.col("text"))).alias("breaks"))
-        .groupBy("header", "breaks")
-        .agg(F.collect_list("file").alias("files"))
-        .collect()
-    )
-    for header, _, files in (layout for layout in layouts if not layout.breaks):
-        names = _names(header)
-        table = spark.read.options(**_OPTIONS).csv(path, _schema(names), header=True)
-        place = _place(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"))
-        yield names, table.where(F.col("_metadata.file_path").isin(files)).select(place, "*")
-    if broken := [file for layout in layouts if layout.breaks for file in layout.files]:
-        records = checkpoint(join_records(read_lines(spark, path, broken)))
-        headers = records.where("record_no = 0").groupBy("record").agg(F.collect_list("file"))
-        for header, files in headers.collect():
-            names = _names(header)
-            own = records.where(F.col("file").isin(files) & (F.col("record_no") > 0))
-            place = _place(F.col("file"), F.lit(0).cast("long"), F.col("record_no"))
-            fields = F.from_csv("record", _schema(names), _OPTIONS).alias("fields")
-            yield names, own.select(place, fields).select("place", "fields.*")
-
-
-def read_lines(spark: SparkSession, path: str, files: list[str] | None = None) -> DataFrame:
-    """The ``text`` of each line under a path, or of some of its files, by file, split and line."""
+def read_lines(spark: SparkSession, path: str, files: tuple[str, str] | None = None) -> DataFrame:
+    """The ``text`` of each line under a path, or in its files from one name to another."""
     lines = spark.read.text(path, lineSep="\n")
     if files is not None:
-        lines = lines.where(F.col("_metadata.file_path").isin(files))
+        lines = lines.where(F.col("_metadata.file_path").between(*files))
     return lines.selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
@@ -63,80 +41,174 @@ def read_lines(spark: SparkSession, path: str, files: list[str] | None = None) -
     )
 
 
-def join_records(lines: DataFrame) -> DataFrame:
-    """Lines as ``file``, ``record_no`` (0 for the header) and ``record``, without empty lines.
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """All records under a path, headers included. A broken one's ``line`` is its line number.
 
-    A line either fixes whether its end lies within quotes, flips that or leaves it. Such effects
-    compose, so each split works out its own, and only one row per split is folded along the file.
+    One scan finds the files in which some line is no whole record. Only those are stored and
+    joined; the others are never shuffled.
     """
-    from_outside, from_inside = (csv_text.ends_quoted(F.col("text"), s) for s in (False, True))
-    lines = checkpoint(
-        lines.withColumns(
-            {
-                "fixes": F.when(from_outside == from_inside, from_outside.cast("long")),
-                "flips": (from_outside & ~from_inside).cast("long"),
-            }
-        )
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("line")
-    in_file = Window.partitionBy("file").orderBy("split")
+    lines = read_lines(spark, path)
+    troubled = lines.where(~csv_text.is_whole_record(F.col("text"))).select("file").distinct()
+    troubled = Lookup(troubled.withColumn("is_troubled", F.lit(True)), ["file"], n_files="count(*)")
+    if not troubled.figures.n_files:
+        return _line_records(lines, F.lit(False))
+    marked = troubled.attach_to(lines)
+    plain = _line_records(marked.where("is_troubled IS NULL"), F.lit(False))
+    return plain.union(join_records(marked.where("is_troubled").select(*lines.columns)))
 
-    def before(window: Window, aggregate: str) -> Column:
-        return F.expr(aggregate).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
-    # A state is kept as a base that the flips so far are added to, so only the last fix matters.
-    lines = lines.withColumn("flipped", F.zeroifnull(before(in_split, "sum(flips)")))
-    splits = (
-        lines.groupBy("file", "split")
-        .agg(
-            F.expr("sum(flips) AS flips"),
-            F.expr("max_by(fixes + flipped, if(fixes IS NULL, NULL, line)) AS fixes"),
-        )
-        .withColumn("flipped", F.zeroifnull(before(in_file, "sum(flips)")))
-        .withColumn("base", F.zeroifnull(before(in_file, "last(fixes + flipped, true)")))
-        .selectExpr("file", "split", "base + flipped AS at_split")
-    )
+
+def read_leading_records(spark: SparkSession, path: str, limit: int) -> DataFrame:
+    """The records at the start of a path: the first ``limit`` beside headers, and some more.
+
+    Files are taken in name order and a large one split by split, until there are enough. What
+    follows is never opened.
+    """
+    parts = []
+    for first, last in _runs_of_files(spark, path):
+        lines = read_lines(spark, path, (first, last))
+        n_lines = limit + 2 * MAX_RECORD_LINES
+        while True:
+            can_cut = first == last and n_lines <= MAX_LEADING_LINES
+            head = checkpoint(lines.coalesce(1).limit(n_lines)) if can_cut else lines
+            records, is_cut = join_records(head), can_cut and head.count() == n_lines
+            if is_cut:
+                # Whether a quote near the cut is closed depends on lines beyond it.
+                records = records.where(F.col("line") <= n_lines - MAX_RECORD_LINES)
+            records = checkpoint(records)
+            n_found = below_headers(records, Lookup(headers(records), ["file"])).count()
+            if n_found >= limit or not is_cut:
+                break
+            n_lines *= 4
+        parts, limit = [*parts, records], limit - n_found
+        if limit <= 0:
+            break
+    return reduce(DataFrame.union, parts) if parts else read_records(spark, path)
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """The records in the lines of whole files. ``line`` is the one they begin on, from 1."""
+    lines = checkpoint(lines)
+    splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("n"), F.min("line").alias("first_id"))
+    shift = F.zeroifnull(_in_earlier_splits(F.sum("n"))) - F.col("first_id") + 1
     lines = (
-        Lookup(splits, ["file", "split"])
+        Lookup(splits.select(*_SPLIT, shift.alias("shift")), _SPLIT)
         .attach_to(lines)
-        .withColumn("base", before(in_split, "last(fixes + flipped, true)"))
-        .withColumn("opens", F.expr("(coalesce(base, at_split) + flipped) % 2 = 0"))
-        .where(~F.col("opens") | ~_is_empty(F.col("text")))
+        .selectExpr(*_SPLIT, "line + shift AS line", "text")
     )
-    earlier = (
-        lines.groupBy("file", "split")
-        .agg(F.expr("count_if(opens) AS n"))
-        .select("file", "split", F.zeroifnull(before(in_file, "sum(n)")).alias("earlier"))
-    )
-    record_no = F.col("earlier") + F.count_if("opens").over(in_split) - 1
-    text = F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')")
-    return (
-        Lookup(earlier, ["file", "split"])
-        .attach_to(lines)
-        .withColumn("record_no", record_no)
-        .groupBy("file", "record_no")
-        .agg(_bare(text).alias("record"))
+    spanned = _spans(lines).selectExpr("file", "opening", "explode(sequence(opening, line)) line")
+    lines = Lookup(spanned, ["file", "line"]).attach_to(lines)
+    text = F.expr(r"array_join(sort_array(collect_list(struct(line, text))).text, '\n')")
+    long_records = (
+        lines.where("opening IS NOT NULL")
+        .groupBy("file", F.col("opening").alias("line"))
+        .agg(F.min("split").alias("split"), _bare(text).alias("record"))
+        .withColumn("is_broken", F.lit(False))
     )
+    is_broken = ~csv_text.is_whole_record(F.col("text"))
+    return _line_records(lines.where("opening IS NULL"), is_broken).unionByName(long_records)
 
 
-def _bare(text: Column) -> Column:
-    """Without a leading byte order mark, and without the CR of a closing CRLF."""
-    return F.regexp_replace(text, r"\A\ufeff|\r\z", "")
+def headers(records: DataFrame) -> DataFrame:
+    """Each file's first record, as ``header``."""
+    return records.groupBy("file").agg(F.expr("min_by(record, struct(split, line)) AS header"))
+
+
+def below_headers(records: DataFrame, layouts: Lookup) -> DataFrame:
+    """Attach what is known per file, and drop its header wherever that stands or is repeated."""
+    return layouts.attach_to(records).where("record IS DISTINCT FROM header")
+
+
+def with_record_numbers(records: DataFrame) -> DataFrame:
+    """Add ``record_no``, which is 0 for a file's header."""
+    return _along_files(records, n=F.lit(1)).selectExpr("* EXCEPT (n)", "n - 1 AS record_no")
+
+
+def _spans(lines: DataFrame) -> DataFrame:
+    """The ``opening`` and the last ``line`` of each record of several lines.
+
+    A *stop* is a line that an open quote cannot pass through, as is every line that opens one. So
+    such a record runs from one stop to the next. It is in doubt if its first line is as wide as the
+    header but for one quote. Then it must have that width too, and its last line must not open
+    another record that has. Where the rest still overlap at their ends, every other one is real.
+    """
+    text, continued = F.col("text"), F.concat(F.lit('"'), "text")
+    quoted = lines.where(text.contains('"')).select(
+        *_SPLIT,
+        "line",
+        F.when(csv_text.ends_open(text), csv_text.separators(text)).alias("before_opening"),
+        csv_text.separators(csv_text.without_stray_quote(text)).alias("if_stray"),
+        (~csv_text.ends_open(continued)).alias("is_stop"),
+        csv_text.is_well_formed(continued).alias("closes"),
+        csv_text.separators(continued).alias("added"),
+    )
+    counted = _along_files(quoted, stop_no=F.expr("int(is_stop)"), so_far=F.col("added"))
+    widths = headers(_line_records(lines, F.lit(False)))
+    widths = widths.select("file", csv_text.separators(F.col("header")).alias("wanted"))
+    stops = checkpoint(Lookup(widths, ["file"]).attach_to(counted.where("is_stop")))
+    openings = stops.where("before_opening IS NOT NULL").selectExpr(
+        "file",
+        "stop_no + 1 AS stop_no",
+        "line AS opening",
+        "before_opening - so_far AS lead",
+        "if_stray <=> wanted AS in_doubt",
+    )
+    closed = (
+        stops.where("closes")
+        .join(openings, ["file", "stop_no"])
+        .where(f"line - opening < {MAX_RECORD_LINES}")
+        .selectExpr("*", "lead + so_far >= wanted AS is_full")
+    )
+    rivals = closed.where("is_full").selectExpr("file", "stop_no - 1 AS stop_no", "true AS rival")
+    possible = (
+        closed.join(rivals, ["file", "stop_no"], "left")
+        .where("NOT in_doubt OR (is_full AND rival IS NULL)")
+        .select(*_SPLIT, "line", "opening", "stop_no")
+    )
+    chained = _along_files(possible, span_no=F.lit(1)).selectExpr("*", "stop_no - span_no AS chain")
+    starts = chained.groupBy("file", "chain").agg(F.min("stop_no").alias("first_stop"))
+    chained = Lookup(starts, ["file", "chain"]).attach_to(chained)
+    return chained.where("(stop_no - first_stop) % 2 = 0")
+
+
+def _along_files(rows: DataFrame, **terms: Column) -> DataFrame:
+    """Add running sums by line. Each split makes its own, and one row per split carries them on."""
+    rows = checkpoint(rows.withColumns(terms))
+    totals = rows.groupBy(*_SPLIT).agg(*(F.sum(name).alias(name) for name in terms))
+    carried = (F.zeroifnull(_in_earlier_splits(F.sum(name))).alias(f"_{name}") for name in terms)
+    in_split = Window.partitionBy(*_SPLIT).orderBy("line")
+    return (
+        Lookup(totals.select(*_SPLIT, *carried), _SPLIT)
+        .attach_to(rows)
+        .withColumns({name: F.col(f"_{name}") + F.sum(name).over(in_split) for name in terms})
+        .select(*rows.columns)
+    )
 
 
-def _is_empty(line: Column) -> Column:
-    return line.isin("", "\r", "\ufeff", "\ufeff\r")
+def _in_earlier_splits(aggregate: Column) -> Column:
+    in_file = Window.partitionBy("file").orderBy("split")
+    return aggregate.over(in_file.rowsBetween(Window.unboundedPreceding, -1))
 
 
-def _place(file: Column, split: Column, record: Column | None = None) -> Column:
-    """Row ids follow file order only within one split, so the file and the split's offset lead."""
-    record = F.monotonically_increasing_id() if record is None else record
-    return F.struct(file.alias("file"), split.alias("split"), record.alias("record")).alias("place")
+def _runs_of_files(spark: SparkSession, path: str) -> Iterator[tuple[str, str]]:
+    """The first and last names of consecutive files that are small together, or of a large one."""
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
+    run, n_bytes = None, 0
+    for name, size in listing.orderBy("file_path").toLocalIterator():
+        if run and n_bytes + size > MAX_RUN_BYTES:
+            yield run
+            run, n_bytes = None, 0
+        run, n_bytes = (run[0] if run else name, name), n_bytes + size
+    if run:
+        yield run
 
 
-def _names(header: str) -> list[str]:
-    return next(csv.reader(io.StringIO(header, newline="")))
+def _line_records(lines: DataFrame, is_broken: Column) -> DataFrame:
+    filled = lines.where(~F.col("text").isin("", "\r", "﻿", "﻿\r"))
+    record = _bare(F.col("text")).alias("record")
+    return filled.select(*_SPLIT, "line", record, is_broken.alias("is_broken"))
 
 
-def _schema(names: list[str]) -> str:
-    return ", ".join(f"_c{place} string" for place in range(len(names)))
+def _bare(text: Column) -> Column:
+    """Without a leading byte order mark, and without the CR of a closing CRLF."""
+    is_padded = text.startswith("﻿") | text.endswith("\r")
+    return F.when(is_padded, F.regexp_replace(text, r"\A﻿|\r\z", "")).otherwise(text)

@@ -1,16 +1,26 @@
 """The two raw inputs, as tables of text with each record's place in its file."""
 
+import logging
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from peerlens.functions import csv_text
+from peerlens.functions.text import is_missing
+from peerlens.operators.cleaning import first_records
+from peerlens.operators.lookup import Lookup
+from peerlens.runtime import checkpoint
 from peerlens.schema import BILLING_FIELDS, EXCLUSION_FIELDS, ROW_ORDER, Field
-from peerlens.sources import files
-from peerlens.sources.csv_files import tables_by_header
-from peerlens.sources.tables import require_columns
+from peerlens.sources import csv_files, files
+from peerlens.sources.tables import require_columns, write_table
+
+log = logging.getLogger(__name__)
+
+
+class BrokenRecordError(ValueError):
+    """A CSV file has a quote that is never closed as it should be."""
 
 
 def raw_schema(fields: Sequence[Field]) -> StructType:
@@ -19,36 +29,101 @@ def raw_schema(fields: Sequence[Field]) -> StructType:
     return StructType([StructField(ROW_ORDER, LongType()), *texts])
 
 
-def read_billing(spark: SparkSession, path: str) -> DataFrame:
+def read_billing(
+    spark: SparkSession, path: str, limit: int | None = None, quarantine: str | None = None
+) -> DataFrame:
     """The required columns of the billing file; see :func:`read_raw`."""
-    return read_raw(spark, path, BILLING_FIELDS, "billing file")
+    return read_raw(spark, path, BILLING_FIELDS, "billing file", limit, quarantine)
 
 
-def read_exclusions(spark: SparkSession, path: str) -> DataFrame:
+def read_exclusions(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """The required columns of the exclusion list; see :func:`read_raw`."""
-    return read_raw(spark, path, EXCLUSION_FIELDS, "exclusion list")
+    return read_raw(spark, path, EXCLUSION_FIELDS, "exclusion list", None, quarantine)
 
 
-def read_raw(spark: SparkSession, path: str, fields: Sequence[Field], what: str) -> DataFrame:
-    """Read a raw input by column name, ignoring extra columns.
+def read_raw(
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[Field],
+    what: str,
+    limit: int | None = None,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Read a raw input, or its first ``limit`` records, by column name, ignoring extra columns.
 
     A ``path`` ending in ``.parquet`` is a table that carries ``row_ord``. Any other is a CSV file
     with a header, or a folder of such files, which are taken in name order and may each order
-    their columns differently. A large file is read by many tasks.
+    their columns differently. A large file is read by many tasks, and with a limit only as far as
+    is needed. A record with a broken quote is an error that names its file and line, unless there
+    is a ``quarantine`` table to set it aside in.
     """
     files.require_paths(spark, {what: path})
-    headers = [field.header for field in fields]
+    headers, names = [field.header for field in fields], [field.raw for field in fields]
     if path.rstrip("/").endswith(".parquet"):
         table = spark.read.parquet(path)
         require_columns(table.columns, [ROW_ORDER, *headers], what)
-        texts = (F.col(field.header).cast("string").alias(field.raw) for field in fields)
-        return table.select(ROW_ORDER, *texts)
-    parts = []
-    for names, records in tables_by_header(spark, path):
-        require_columns(names, headers, what)
-        names = [name.lower() for name in names]
-        texts = (F.col(f"_c{names.index(field.raw)}").alias(field.raw) for field in fields)
-        parts.append(records.select(F.col("place").alias(ROW_ORDER), *texts))
-    if not parts:
-        require_columns([], headers, what)
-    return reduce(DataFrame.union, parts)
+        rows = table.select(ROW_ORDER, *(F.col(name).cast("string").alias(name) for name in names))
+        return rows if limit is None else first_records(rows, limit)
+    if limit is None:
+        records = csv_files.read_records(spark, path)
+    else:
+        records = csv_files.read_leading_records(spark, path, limit)
+    rows = _by_name(records, headers, what).withColumn(ROW_ORDER, F.struct("file", "split", "line"))
+    rows = rows if limit is None else checkpoint(first_records(rows, limit))
+    _set_aside(rows, what, quarantine)
+    return rows.where("NOT is_broken").select(ROW_ORDER, *names)
+
+
+def recover_csv(
+    spark: SparkSession, path: str, headers: Sequence[str], quarantine: str | None
+) -> DataFrame:
+    """Account for every record of damaged CSV files: ``file``, ``line_no``, ``status``, columns.
+
+    A sound record is ``read``, with null for its missing values. A broken one is ``set_aside``,
+    has only nulls, and its text goes to the table ``quarantine``. Without one it is an error.
+    """
+    records = checkpoint(csv_files.join_records(csv_files.read_lines(spark, path)))
+    rows = _by_name(records, headers, "CSV file")
+    _set_aside(rows, "CSV file", quarantine)
+    values = (
+        F.when(~F.col("is_broken") & ~is_missing(F.col(name)), F.col(name)).alias(name)
+        for name in map(str.lower, headers)
+    )
+    status = F.expr("if(is_broken, 'set_aside', 'read') AS status")
+    return rows.select("file", F.col("line").alias("line_no"), status, *values)
+
+
+def _by_name(records: DataFrame, headers: Sequence[str], what: str) -> DataFrame:
+    """Add the named columns, in lower case, from where each file's header has them."""
+    names = F.lit([header.lower() for header in headers])
+    own_names = csv_text.header_names(F.lower("header")).alias("own_names")
+    places = F.transform(names, lambda name: F.array_position("own_names", name).cast("int"))
+    layouts = Lookup(
+        csv_files.headers(records).select("*", own_names).withColumn("at", places),
+        ["file"],
+        n_files="count(*)",
+        unfit="min_by(own_names, file) FILTER (WHERE array_contains(at, 0))",
+    )
+    if layouts.figures.unfit or not layouts.figures.n_files:
+        require_columns(layouts.figures.unfit or [], headers, what)
+    values = (
+        F.nullif(csv_text.unquote(F.expr(f"get(fields, at[{i}] - 1)")), F.lit("")).alias(name)
+        for i, name in enumerate(map(str.lower, headers))
+    )
+    return (
+        csv_files.below_headers(records, layouts)
+        .withColumn("fields", csv_text.fields(F.col("record")))
+        .select(*records.columns, *values)
+    )
+
+
+def _set_aside(rows: DataFrame, what: str, quarantine: str | None) -> None:
+    broken = rows.where("is_broken").selectExpr("file", "line AS line_no", "record AS text")
+    if quarantine is not None:
+        broken = rows.sparkSession.read.parquet(write_table(broken, quarantine))
+    n_broken, first = broken.selectExpr("count(*)", "min(struct(file, line_no))").first()
+    if n_broken:
+        found = f"The {what} has a broken quote in {first.file}, line {first.line_no}"
+        if quarantine is None:
+            raise BrokenRecordError(f"{found} ({n_broken} in all)")
+        log.warning("%s; %d records are set aside in %s", found, n_broken, quarantine)
