@@ -37,14 +37,15 @@ class Encoder:
         vocabulary = vocabulary_lookup(category_vocabulary(features, categorical))
         return cls(list(kinds), categorical, vocabulary)
 
-    def encode(self, features: DataFrame) -> DataFrame:
-        """Id, label, the categorical columns as they are, and the vector ``features``."""
-        require_columns(features.columns, [KEY, LABEL, *self.names], "feature table")
+    def encode(self, features: DataFrame, keep: Sequence[str] = (KEY, LABEL)) -> DataFrame:
+        """The columns to keep, the categorical ones as they are, and the vector ``features``."""
+        require_columns(features.columns, [*keep, *self.names], "feature table")
+        features = features.select(*keep, *self.names)
         coded = with_category_codes(features, self.vocabulary, self.categorical)
         numbers = [f"{name}_code" if name in self.categorical else name for name in self.names]
         layout = {"names": list(self.names), "categorical": list(self.categorical)}
         vector = as_array(numbers).alias("features", metadata=layout)
-        return coded.select(KEY, LABEL, *self.categorical, vector)
+        return coded.select(*keep, *self.categorical, vector)
 
     @property
     def categorical_places(self) -> list[int]:

@@ -5,22 +5,81 @@ Spark draws each tree's sample and grows the trees in parallel, one bounded grou
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerlens.models.trees import NODE_SCHEMA, Forest, Node, forest_total, node_table, with_constant
 from peerlens.operators.sampling import repeated_samples
 from peerlens.operators.scaling import as_array
 from peerlens.schema import KEY, SEED
+from peerlens.sources import files
+from peerlens.sources.tables import read_table, write_table
 
 N_TREES = 200
 SAMPLE_SIZE = 512
 
 
+@dataclass(frozen=True)
+class IsolationForests:
+    """One forest per entry of ``views``, which maps a score's name to the columns used."""
+
+    views: Mapping[str, Sequence[str]]
+    nodes: pa.Table
+    usual_total: float
+
+    @classmethod
+    def fit(
+        cls,
+        rows: DataFrame,
+        views: Mapping[str, Sequence[str]],
+        n_trees: int = N_TREES,
+        sample_size: int = SAMPLE_SIZE,
+        seed: int = SEED,
+    ) -> "IsolationForests":
+        """The forests share their samples, so more views cost no further scan."""
+        n_rows = rows.count()
+
+        def grow(sample: pa.Table) -> pa.Table:
+            tree_no = sample["tree"][0].as_py()
+            sample = sample.sort_by(KEY)
+            tables = []
+            for view in views:
+                points = pc.list_flatten(sample[view]).to_numpy().reshape(len(sample), -1)
+                tree = _isolation_tree(points, np.random.default_rng([seed, tree_no]))
+                tables.append(with_constant(node_table([tree], tree_no), "view", view))
+            return pa.concat_tables(tables)
+
+        points = rows.select(KEY, *(as_array(names).alias(view) for view, names in views.items()))
+        samples = repeated_samples(points, n_rows, n_trees, sample_size, seed, "tree")
+        nodes = samples.groupBy("tree").applyInArrow(grow, f"{NODE_SCHEMA}, view string").toArrow()
+        return cls(views, nodes, n_trees * max(usual_path(min(sample_size, n_rows)), 1.0))
+
+    def scores(self) -> dict[str, Column]:
+        """Each view's score in (0, 1]. Higher is more unusual."""
+        scores = {}
+        for view, columns in self.views.items():
+            forest = Forest(self.nodes.filter(pc.field("view") == view))
+            scores[view] = F.pow(2.0, forest_total(forest, as_array(columns)) / -self.usual_total)
+        return scores
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        nodes = spark.createDataFrame(self.nodes, f"{NODE_SCHEMA}, view string")
+        write_table(nodes, f"{path}/trees")
+        settings = {"views": dict(self.views), "usual_total": self.usual_total}
+        files.write_json(spark, f"{path}/model.json", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "IsolationForests":
+        nodes = read_table(spark, f"{path}/trees", "isolation forests").toArrow()
+        settings = files.require_json(spark, f"{path}/model.json", "isolation forests")
+        return cls(nodes=nodes, **settings)
+
+
 def with_isolation_scores(
     rows: DataFrame,
     views: Mapping[str, Sequence[str]],
@@ -28,32 +87,8 @@ def with_isolation_scores(
     sample_size: int = SAMPLE_SIZE,
     seed: int = SEED,
 ) -> DataFrame:
-    """Add one score in (0, 1] per entry of ``views``, which maps its name to the columns used.
-
-    Higher is more unusual. The forests share their samples, so more views cost no further scan.
-    """
-    n_rows = rows.count()
-
-    def grow(sample: pa.Table) -> pa.Table:
-        tree_no = sample["tree"][0].as_py()
-        sample = sample.sort_by(KEY)
-        tables = []
-        for view in views:
-            points = pc.list_flatten(sample[view]).to_numpy().reshape(len(sample), -1)
-            tree = _isolation_tree(points, np.random.default_rng([seed, tree_no]))
-            tables.append(with_constant(node_table([tree], tree_no), "view", view))
-        return pa.concat_tables(tables)
-
-    points = rows.select(KEY, *(as_array(columns).alias(view) for view, columns in views.items()))
-    samples = repeated_samples(points, n_rows, n_trees, sample_size, seed, "tree")
-    nodes = samples.groupBy("tree").applyInArrow(grow, f"{NODE_SCHEMA}, view string").toArrow()
-
-    usual_total = n_trees * max(usual_path(min(sample_size, n_rows)), 1.0)
-    scores = {}
-    for view, columns in views.items():
-        paths = forest_total(Forest(nodes.filter(pc.field("view") == view)), as_array(columns))
-        scores[view] = F.pow(2.0, paths / -usual_total)
-    return rows.withColumns(scores)
+    """Add the scores of forests that are fitted to these very rows."""
+    return rows.withColumns(IsolationForests.fit(rows, views, n_trees, sample_size, seed).scores())
 
 
 def usual_path(size: int) -> float:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from peerlens.models.batches import batch_function
 from peerlens.operators.scaling import Scaling, as_array
 from peerlens.runtime import small_table
+from peerlens.sources import files
 
 VARIANCE_KEPT = 0.95
 
@@ -48,6 +49,18 @@ class Components:
             "component int, variance_share double, cumulative_share double",
         )
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        arrays = vars(self.scaling) | {"kept_shares": self.kept_shares, "dropped": self.dropped}
+        document = {name: values.tolist() for name, values in arrays.items()}
+        files.write_json(spark, f"{path}/model.json", {"columns": list(self.columns), **document})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Components":
+        saved = files.require_json(spark, f"{path}/model.json", "principal components")
+        scaling = Scaling(np.array(saved["means"]), np.array(saved["factors"]))
+        dropped = np.reshape(saved["dropped"], (-1, len(saved["columns"])))
+        return cls(saved["columns"], scaling, np.array(saved["kept_shares"]), dropped)
+
     def _mean_square(self, inputs: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, this sums in one order whatever a row's place in the batch.
         lost = sum(map(np.outer, self.dropped.T, self.scaling.apply(inputs)))

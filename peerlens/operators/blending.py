@@ -32,7 +32,7 @@ def rank_blend(rows: DataFrame, weights: Mapping[str, float] = BLEND_WEIGHTS) ->
     It is null if any score is. It is no probability, and it depends on which rows are ranked.
     """
     others = [name for name in rows.columns if name not in (KEY, SCORE)]
-    return with_rank_shares(rows, list(weights)).select(KEY, _weighted_sum(weights), *others)
+    return with_rank_shares(rows, list(weights)).select(KEY, weighted_sum(weights), *others)
 
 
 def approx_rank_blend(
@@ -41,7 +41,7 @@ def approx_rank_blend(
     """The blend from rank shares that are each within ``error``, with no shuffle of the rows."""
     others = [name for name in rows.columns if name not in (KEY, SCORE)]
     shares = with_approx_rank_shares(rows, share_names(list(weights)), error)
-    return shares.select(KEY, _weighted_sum(weights), *others)
+    return shares.select(KEY, weighted_sum(weights), *others)
 
 
 def tune_blend_weights(
@@ -76,7 +76,8 @@ def tune_blend_weights(
     )
 
 
-def _weighted_sum(weights: Mapping[str, float]) -> Column:
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """``fraud_score`` from the columns that :func:`share_names` names."""
     shares = share_names(list(weights))
     terms = (f"{float(weights[score])!r}D * `{share}`" for share, score in shares.items())
     return F.expr(f"{' + '.join(terms)} AS {SCORE}")

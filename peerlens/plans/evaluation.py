@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from peerlens.models.search import Params
+from peerlens.models.calibration import PROBABILITY, with_probability
 from peerlens.operators import bootstrap, metrics
 from peerlens.operators.blending import rank_blend
 from peerlens.operators.distributions import alert_thresholds, score_histogram
@@ -61,6 +62,17 @@ def held_out_scores(scored: Mapping[str, DataFrame], splits: DataFrame) -> dict[
     return dict(zip(scored, concurrently(splits.sparkSession, *(partial(cut, a) for a in scored))))
 
 
+def calibrated_scores(scored: Mapping[str, DataFrame], splits: DataFrame) -> DataFrame:
+    """Per ``approach``, each score with the chance of being listed, as held-out rows show it."""
+
+    def calibrate(rows: DataFrame) -> DataFrame:
+        calibrated = with_probability(rows, _held_out(rows, splits))
+        return calibrated.select(KEY, SCORE, PROBABILITY, LABEL)
+
+    tables = concurrently(splits.sparkSession, *(partial(calibrate, t) for t in scored.values()))
+    return metrics.stack(dict(zip(scored, tables)), "approach")
+
+
 def held_out_intervals(
     members: DataFrame,
     bagged: DataFrame,

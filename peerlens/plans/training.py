@@ -57,12 +57,9 @@ def train_weighted(
     Ranks depend on who is ranked, so the report blends the test rows on their own. Started again
     after a stop, it repeats none of the search's finished fits.
     """
-    spark = workspace.spark
+    spark, store = workspace.spark, model_store(workspace, WEIGHTED)
     data = TrainingData.prepare(workspace.read(FEATURES), seed)
-    (linear_trials, linear), (boosted_trials, boosted) = concurrently(
-        spark, lambda: tuned_linear(data), lambda: tuned_boosted(data, budget, workspace)
-    )
-    members, trials = {**linear, **boosted}, [*boosted_trials, *linear_trials]
+    trials, members = tuned_members(data, budget, workspace)
     scores = member_scores(spread(data.rows, KEY), members, "split")
 
     def evaluate() -> None:
@@ -73,7 +70,7 @@ def train_weighted(
     concurrently(
         spark,
         evaluate,
-        lambda: save_members(model_store(workspace, WEIGHTED), data, members),
+        lambda: save_members(store, data.encoder, members, data.recipe),
         lambda: write_table(rank_blend(scores), workspace.path(scores_of(WEIGHTED))),
         lambda: _publish_explanation(members[boosting.NOMINAL], data, workspace),
     )
@@ -154,13 +151,17 @@ def tune_boosted(data: TrainingData, budget: Budget, workspace: Workspace) -> li
     return trials
 
 
-def tuned_boosted(
+def tuned_members(
     data: TrainingData, budget: Budget, workspace: Workspace
 ) -> tuple[list[Trial], Members]:
-    """Search for each boosted learner's settings, then refit each with its best ones."""
+    """Search for the settings of all four learners, then refit each with its best ones."""
     trials = tune_boosted(data, budget, workspace)
-    fitted = boosting.fit_learners(data, best_params(trials), budget.patience)
-    return trials, {name: fitted[name].model for name in budget.spaces}
+    fitted, (linear_trials, linear) = concurrently(
+        workspace.spark,
+        lambda: boosting.fit_learners(data, best_params(trials), budget.patience),
+        lambda: tuned_linear(data),
+    )
+    return [*trials, *linear_trials], linear | {name: fitted[name].model for name in budget.spaces}
 
 
 def _fit_bags(

@@ -75,6 +75,12 @@ def metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.held_out_intervals(*scores_and_splits(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's chance of being listed by either approach, learned from held-out ones."""
+    splits = inputs.table(spark, data_dir, inputs.SCORE_SPLITS)
+    return evaluation.calibrated_scores(approach_scores(spark, data_dir), splits)
+
+
 def metrics_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the undersampled ensemble ranks well within each specialty."""
     providers = inputs.prior_providers(spark, data_dir)

@@ -15,11 +15,12 @@ from peerlens.models.inputs import TrainingData
 from peerlens.models.search import PATIENCE, Budget, Params, trials_table
 from peerlens.models.store import ModelStore
 from peerlens.models.weighted import save_members
-from peerlens.plans import preparation, retraining, scoring, training
+from peerlens.operators.cleaning import clean_exclusions
+from peerlens.plans import preparation, retraining, scoring, training, upload_scoring
 from peerlens.plans.training import FULL_BUDGETS, model_store
 from peerlens.plans.workspace import FEATURES, Workspace, scores_of
 from peerlens.queries import inputs
-from peerlens.schema import KEY, LABEL, UNDERSAMPLED, WEIGHTED
+from peerlens.schema import BLEND_WEIGHTS, KEY, LABEL, PEER_GROUP, SCORE, UNDERSAMPLED, WEIGHTED
 
 
 def train_weighted_ensemble(
@@ -69,6 +70,23 @@ def run_from_raw(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     return workspace.read(scores_of(WEIGHTED))
 
 
+def save_scoring_model(spark: SparkSession, data_dir: str, models: str) -> str:
+    """Save last year's learners, statistics, detectors and ranks as one model; returns its path."""
+    path, store = f"{models}/{upload_scoring.SCORING_MODEL}", saved_models(spark, models, WEIGHTED)
+    upload_scoring.save_scoring_model(inputs.prior_providers(spark, data_dir), store, path)
+    return path
+
+
+def score_uploads(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Every uploaded billing record with an id, scored on its own by that saved model."""
+    uploads, workspace = inputs.table(spark, data_dir, inputs.UPLOADS), inputs.new_workspace(spark)
+    watchlist = clean_exclusions(inputs.exclusions(spark, data_dir))
+    upload_scoring.score_uploads(uploads, watchlist, model_path, workspace)
+    shown = PEER_GROUP, "sum_abs_z", "pct_total_payment", "pca_recon_error"
+    scored = workspace.read(upload_scoring.SCORED_UPLOADS)
+    return scored.select("upload_id", "record_no", KEY, *shown, SCORE, *BLEND_WEIGHTS, LABEL)
+
+
 def score_saved_bags(spark: SparkSession, data_dir: str, models: str) -> DataFrame:
     """This year's providers, scored by last year's saved undersampled ensemble."""
     workspace = inputs.new_workspace(spark)
@@ -81,7 +99,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's probability by the class-weighted linear baseline."""
     store, data = _training_data(spark, data_dir)
     model = logistic.LogisticProblem(data.train, data.encoder).fit()
-    save_members(store, data, {logistic.LOGISTIC: model})
+    save_members(store, data.encoder, {logistic.LOGISTIC: model}, data.recipe)
     return model.score(data.rows).select(KEY, LABEL, "split", model.column)
 
 
@@ -110,7 +128,7 @@ def search_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear baseline's penalties by cross-validated average precision. Saves the best fit."""
     store, data = _training_data(spark, data_dir)
     trials, members = training.tuned_linear(data)
-    save_members(store, data, members)
+    save_members(store, data.encoder, members, data.recipe)
     return trials_table(spark, trials).selectExpr(
         "trial", "params['penalty'] AS penalty", "fold_scores", "mean_score", "is_best"
     )
@@ -147,7 +165,7 @@ def early_stopping_curve(
     """Each round that the category-aware model grew until it stalled. Saves it at its best one."""
     store, data = _training_data(spark, data_dir)
     fitted = boosting.fit_learners(data, {NOMINAL: params}, patience)[NOMINAL]
-    save_members(store, data, {NOMINAL: fitted.model})
+    save_members(store, data.encoder, {NOMINAL: fitted.model}, data.recipe)
     return fitted.learning_curve(spark).withColumnRenamed("validation_area", "validation_auprc")
 
 
@@ -195,5 +213,5 @@ def _fit_boosted(
 ) -> DataFrame:
     store, data = _training_data(spark, data_dir)
     model = boosting.fit_boosted(learner, data, params, patience)
-    save_members(store, data, {learner: model})
+    save_members(store, data.encoder, {learner: model}, data.recipe)
     return model.score(data.rows, out_of_fold=True).select(KEY, LABEL, "split", model.column)

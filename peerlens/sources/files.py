@@ -90,6 +90,13 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
+def require_json(spark: SparkSession, path: str, what: str) -> dict[str, Any]:
+    """The same, with an error that names ``what`` in place of None."""
+    if (document := read_json(spark, path)) is None:
+        raise FileNotFoundError(f"Not found, or not finished: {what} ({path})")
+    return document
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files under a path. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)

@@ -7,15 +7,23 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Binarizer
 from pyspark.sql import functions as F
 
 from peerlens import cli
 from peerlens.models import bagging, boosting
+from peerlens.models.inputs import TrainingData
 from peerlens.models.search import Budget, Range
-from peerlens.plans import preparation, registry, scoring, training
+from peerlens.operators import cleaning
+from peerlens.plans import preparation, registry, scoring, training, upload_scoring
 from peerlens.plans.workspace import Workspace
 from peerlens.queries import inputs, peers_sql
+from peerlens.queries.preparation import read_billing_csv
+from peerlens.queries.training import score_uploads
+from peerlens.schema import BILLING_FIELDS, BLEND_WEIGHTS
 from peerlens.sources.tables import stream_table, write_table
+from peerlens.stages.persistence import load_model
 from peerlens.streaming import scores as score_stream
 from tests.helpers import assert_same_rows, data_dir, frame, pairwise_auroc, run_sql
 
@@ -187,3 +195,67 @@ def test_streamed_scores_equal_the_batch_run_across_a_restart(spark, trained, tm
         score_stream.start_scoring(arriving, store, folder).awaitTermination()
     expected = trained.read("undersampled/scores").drop("split")
     assert_same_rows(score_stream.read_scores(spark, folder), expected, tolerance=0)
+
+
+@pytest.fixture(scope="module")
+def model_path(trained):
+    labeled = inputs.table_path(data_dir("sf0.001"), inputs.PRIOR_PROVIDERS)
+    assert cli.main(["bundle", "--workspace", trained.root, "--labeled", labeled]) == 0
+    return trained.path(upload_scoring.SCORING_MODEL)
+
+
+def test_the_reloaded_model_chains_and_scores_its_own_rows_as_training_did(
+    spark, trained, model_path
+):
+    own_stage = Binarizer(threshold=0.9, inputCol="fraud_score", outputCol="alert")
+    chained = PipelineModel([load_model(spark, model_path), own_stage])
+    providers = inputs.prior_providers(spark, data_dir("sf0.001")).drop("label")
+    expected = trained.read("weighted/scores").drop("label", "split")
+    expected = expected.withColumn("alert", F.expr("double(fraud_score > 0.9)"))
+    assert_same_rows(chained.transform(providers).select(*expected.columns), expected)
+
+
+def test_uploaded_records_are_placed_among_the_saved_providers(
+    spark, trained, model_path, workspace, tmp_path
+):
+    rows = frame(score_uploads(spark, data_dir("sf0.001"), model_path), "upload_id", "record_no")
+    records = cleaning.with_provider_id(read_billing_csv(spark, data_dir("sf0.001")))
+    records = frame(records.dropna(subset="provider_id"), "upload_id", "record_no")
+    assert rows.provider_id.equals(records.provider_id)
+
+    def shares(values, saved):
+        lower, equal = (test(saved.to_numpy(), values[:, None]) for test in (np.less, np.equal))
+        return np.minimum((lower.sum(axis=1) + (equal.sum(axis=1) + 1) / 2) / len(saved), 1)
+
+    saved, peers = frame(trained.read("weighted/scores")), frame(trained.read("features"))
+    blend = sum(w * shares(rows[name].to_numpy(), saved[name]) for name, w in BLEND_WEIGHTS.items())
+    np.testing.assert_allclose(rows.fraud_score, blend)
+    has_peers = rows.provider_type.isin(set(peers.provider_type) - {""})
+    assert rows.pct_total_payment.notna().equals(has_peers)
+
+    (tmp_path / "inbox").mkdir()
+    alone = records[[field.raw for field in BILLING_FIELDS]][7:8]
+    alone.to_csv(tmp_path / "inbox/one.csv", header=[f.header for f in BILLING_FIELDS], index=False)
+    options = ["--workspace", workspace.root, "--models", trained.root, "--exclusions"]
+    listed = inputs.raw_inputs(data_dir("sf0.001")).exclusions
+    assert cli.main(["score-uploads", str(tmp_path / "inbox"), *options, listed]) == 0
+    again = frame(workspace.read(upload_scoring.SCORED_UPLOADS))
+    assert again[rows.columns[2:]].iloc[0].equals(rows.iloc[7, 2:])
+
+
+@pytest.mark.parametrize("part", ["peer_values", "components", "gbt_target", "RankBlendModel"])
+def test_an_absent_part_of_the_model_is_named_before_anything_is_scored(
+    model_path, workspace, tmp_path, part
+):
+    shutil.copytree(model_path, tmp_path / "model", ignore=shutil.ignore_patterns(f"*{part}*"))
+    with pytest.raises(FileNotFoundError, match=part):
+        upload_scoring.score_uploads("inbox", None, str(tmp_path / "model"), workspace)
+    assert not Path(workspace.root).exists()
+
+
+def test_tuning_again_finds_all_fits_of_the_training_run(spark, trained):
+    data = TrainingData.prepare(trained.read("features"))
+    assert len(training.boosted_search(data, WEIGHTED_BUDGET, trained).finished()) == 9
+    best = json.loads(Path(trained.path(training.BEST_SETTINGS)).read_text())
+    report = json.loads(Path(trained.path("reports/weighted.json")).read_text())
+    assert best == {name: report["best_params"][name] for name in boosting.SPACES}
