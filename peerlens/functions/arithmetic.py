@@ -19,4 +19,4 @@ def sigmoid(log_odds: Column) -> Column:
 def double_array(values: Iterable[float]) -> Column:
     """A constant array of doubles. As one text it is planned at once, however long it is."""
     text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<double>")

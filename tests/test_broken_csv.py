@@ -1,4 +1,4 @@
-"""Stray quotes, and reading only the first records. The files are made up and damaged on purpose."""
+"""Stray quotes, and reading only the first records. The files are made up, and so is the damage."""
 
 import csv
 import io
