@@ -3,15 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerlens.functions.arithmetic import double_array
 from peerlens.llm import decontamination, jaccard, licenses, neighbours, packing, repeats, warc
+from peerlens.llm.candidate_blocks import CandidateBlocks
+from peerlens.llm.hard_negatives import mine_hard_negatives
 from peerlens.llm.language import LanguageModel, identify_languages
+from peerlens.llm.storage import stored
+from peerlens.llm.token_counts import count_tokens
 from peerlens.llm.token_store import TokenStore
 from peerlens.llm.tokenizing import tokenizer_file
+from peerlens.llm.vectors import quantised
+from peerlens.llm.whitening import Whitening
 from peerlens.queries.inputs import table
 from peerlens.runtime import scratch_folder, spread
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 STORE_VOCABULARY = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +90,46 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, vocabulary = table(spark, data_dir, "documents"), tokenizer_file(STORE_VOCABULARY)
     store = TokenStore.write(docs, scratch_folder(spark), vocabulary)
     return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a model's context."""
+    counts = count_tokens(documents(spark, data_dir), tokenizer_file(COUNTING_VOCABULARY))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training triples for every fiftieth vector, with every seventh label moved on as noise."""
+    noisy = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
+    embeddings = table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    candidates = CandidateBlocks.write(embeddings, scratch_folder(spark))
+    return mine_hard_negatives(candidates, embeddings.where("vec_id % 50 = 0"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised vector on the first four whitened components of the distinct ones.
+
+    ``deviation`` is ``n`` squared times its squared distance from the mean; null beyond a long.
+    """
+    vector = quantised(F.col("embedding")).alias("embedding")
+    rows = stored(table(spark, data_dir, "embeddings").select("vec_id", vector))
+    rows = rows.where("embedding IS NOT NULL")
+    distinct = stored(rows.select("embedding").distinct())
+    model = Whitening.fit(distinct, n_components=4)
+    gaps = "zip_with(embedding, sums, (x, s) -> try_subtract(try_multiply(zeroifnull(x), n), s))"
+    squares = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    sums = double_array(model.sums).try_cast("array<long>")
+    return (
+        rows.withColumns({"n": F.lit(model.n).cast("long"), "sums": sums})
+        .withColumns({"deviation": F.expr(squares), "place": model.whitened(F.col("embedding"))})
+        .select("*", F.posexplode("place").alias("i", "whitened"))
+        .select(
+            "vec_id",
+            F.expr("i + 1 AS component"),
+            "n",
+            "deviation",
+            "whitened",
+            F.get(double_array(model.explained), "i").alias("explained"),
+            F.lit(model.identity_error(distinct)).alias("identity_error"),
+        )
+    )

@@ -44,3 +44,28 @@ reached AS (
 SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(other) AS component_id
 FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
 """
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT DISTINCT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scored AS MATERIALIZED (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id != b.vec_id WHERE a.vec_id % 50 = 0
+),
+positives AS (
+    FROM scored WHERE alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id)::INTEGER
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scored n USING (anchor_id)
+WHERE NOT n.alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

@@ -43,6 +43,12 @@ def open_file(path: str) -> pa.NativeFile:
     return store.open_input_stream(location, compression=None, buffer_size=2**20)
 
 
+def open_seekable(path: str) -> pa.NativeFile:
+    """The same, for reading only parts of it."""
+    store, location = _locate(path)
+    return store.open_input_file(location)
+
+
 @contextmanager
 def create_file(path: str) -> Iterator[pa.NativeFile]:
     """Write a file inside a task. It takes its name only once it is complete.

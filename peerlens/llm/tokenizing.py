@@ -50,7 +50,7 @@ class Encoder:
         definition |= dict.fromkeys(("truncation", "padding", "post_processor"))
         added = "".join(token["content"] for token in definition.get("added_tokens", []))
         self._end_id = end_id
-        self._by_word = _splits_at_words(definition)
+        self._by_word = splits_at_words(definition)
         self._ends_word = np.arange(256) < 128
         self._ends_word[list(added.encode())] = False
         # A worker keeps its copy of a broadcast from task to task, and with it the cache.
@@ -116,7 +116,7 @@ class Encoder:
         return state["tokenizer"]
 
 
-def _splits_at_words(definition: dict) -> bool:
+def splits_at_words(definition: dict) -> bool:
     """Whether encoding a text word by word is known to equal encoding it whole."""
     normalizer, splitter = definition.get("normalizer"), definition.get("pre_tokenizer") or {}
     normalizers = normalizer.get("normalizers", [normalizer]) if normalizer else []
