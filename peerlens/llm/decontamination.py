@@ -1,14 +1,15 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
-Windows of a shingle's size slide over every text, one word at a time. An index of Hamming blocks
-finds all whose SimHash lies within a radius of one of the item's. It lists enough of the item's
-windows that every match holds one word for word. Around the hits, passages of every length are
-tried, and the exact weighted similarity of their shingles to the item decides.
+Each item is covered by overlapping windows of nearly its own size, and windows of those sizes slide
+over every text, one word at a time. An index of Hamming blocks finds all whose SimHash lies within
+a radius of one of the item's. Around each cluster of hits, passages of every length are tried, and
+the exact weighted similarity of their shingles to the item decides.
 
 Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide nothing.
 Texts are read again to verify the hits, and shuffled only if those are too many to broadcast.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -21,8 +22,12 @@ from peerlens.runtime import checkpoint
 WIDTH = 5
 THRESHOLD = 0.8
 RADIUS = 7
-# An item's windows have the largest of these sizes that one of its shingles can fill.
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, simhash.MAX_WINDOW)
+# An item's windows have the two largest of these sizes that its shortest match can fill.
+WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
+STARTS_PER_WINDOW = 8
+# A passage may reach this many times its item's length beyond the hits. That bounds its cost.
+MAX_STRETCH = 3
+END_WORDS = 16
 # Index rows have a fixed width, so this bounds a broadcast at about 64 MB.
 MAX_INDEX_ROWS = 1_000_000
 
@@ -50,11 +55,13 @@ def find_contamination(
     weighted Jaccard index of their shingles. A shingle that ``n`` different items hold weighs
     ``1 / n`` in them, so that a shared template is no match; any other weighs 1.
 
-    Every document with a passage, of any length, that shares a shingle with the item and reaches
-    the threshold is found, whatever the radius. An item of fewer words than the width is one
-    shingle. Texts and items that are null or under two words match nothing. Repeated rows count
-    once, null ids are reported as they are, ties go to the earliest passage and then the shortest,
-    and other columns are ignored.
+    Every unedited excerpt that reaches the threshold is found, whatever the radius. So is every
+    edited copy that has a window within the radius of one of the item's, which nearly all do.
+
+    An item of fewer words than the width is one shingle. Texts and items that are null or under two
+    words match nothing, and so does an empty table. Work is linear in a text's length, however
+    often it repeats an item. Repeated rows count once, null ids are reported as they are, ties go
+    to the earliest passage and then the shortest, and other columns are ignored.
     """
     return _matches(docs, items, width, threshold, radius).drop("checksum")
 
@@ -68,7 +75,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, whose text contains no item.
 
-    They stay where they are unless the flagged ones are too many to broadcast.
+    A null text stays. Rows are not moved unless the flagged ones are too many to broadcast.
     """
     key = "coalesce(bigint(doc_id), 0) AS doc_id"
     flagged = _matches(docs, items, width, threshold, radius).selectExpr(key, "checksum", "1 flag")
@@ -77,6 +84,24 @@ def drop_contaminated(
     return marked.where("flag IS NULL").select("doc.*")
 
 
+def with_item_ends(items: DataFrame, n_words: int = END_WORDS) -> DataFrame:
+    """The items, and the first and last words of each longer one as further items of its id.
+
+    They catch what is left of an item that a cut has gone through. An end that different items
+    share is a template, and is not added.
+    """
+    ends = f"explode(array(slice(words, 1, {n_words}), slice(words, -{n_words}, {n_words})))"
+    own_ends = (
+        items.selectExpr("item_id", f"{_WORDS} AS words")
+        .where(f"size(words) > {n_words}")
+        .selectExpr("*", f"{ends} AS part")
+        .groupBy(F.array_join("part", " ").alias("text"))
+        .agg(F.min("item_id").alias("item_id"), F.count_distinct("words").alias("n_items"))
+        .where("n_items = 1")
+    )
+    return items.select("item_id", "text").union(own_ends.select("item_id", "text"))
+
+
 def _matches(
     docs: DataFrame, items: DataFrame, width: int, threshold: float, radius: int
 ) -> DataFrame:
@@ -94,15 +119,21 @@ def _matches(
     hashes = _HASHES if width > 1 else _WORD_HASHES
     texts = docs.selectExpr("doc_id", "text", "xxhash64(text) AS digest")
     hashed = texts.selectExpr("digest", f"{_WORDS} AS words").selectExpr("digest", hashes)
-    windows = _item_windows(items.selectExpr("item", hashes), held, width, threshold)
+    windows = _item_windows(items.selectExpr("item", "width", hashes), held, threshold)
     by_text = _hits(hashed, windows, radius).groupBy("digest")
-    hits = by_text.agg(F.expr("collect_list(struct(item, first, last)) AS hits"))
+    hits = by_text.agg(F.expr("collect_list(struct(item, first, last, offset, length)) AS hits"))
+    around_each = """inline(transform(hits, hit -> struct(
+        hit.item AS item, hit.offset AS offset, hit.first AS first, hit.last AS last,
+        slice(words, hit.offset + 1, hit.length) AS words
+    )))"""
     candidates = (
         Lookup(hits, ["digest"])
         .attach_to(texts)
         .where("hits IS NOT NULL")
         .selectExpr("doc_id", "hash(text) AS checksum", f"{_WORDS} AS words", "hits")
-        .selectExpr("* EXCEPT (hits)", "inline(hits)")
+        .selectExpr("doc_id", "checksum", around_each)
+        .groupBy("doc_id", "checksum", "item", "first", "last", "words")
+        .agg(F.min("offset").alias("offset"))
     )
     regions = _with_region(Lookup(weighted, ["item"]).attach_to(candidates), threshold)
 
@@ -125,7 +156,7 @@ def _with_region(candidates: DataFrame, threshold: float) -> DataFrame:
     """Cut ``words`` to the ``region``, from word ``origin``, in which a match can hold a hit.
 
     A match has at most the item's number of distinct shingles over the threshold, so it cannot
-    cross a margin of more. Where a margin repeats itself, the region runs on to the text's edge.
+    cross a margin of more. Where a margin repeats itself, the region takes in all of ``words``.
     """
     reach = f"try_divide(size(weighted), {max(threshold, 0)}D) + 1"
     is_full = "size(array_distinct({})) = reach".format
@@ -186,21 +217,21 @@ def _with_best_passage(regions: DataFrame) -> DataFrame:
         .selectExpr("*", f"array_min(transform({openings}, opening -> {sweep})) AS chosen")
         .selectExpr(
             "*",
-            "origin + chosen.at AS start_word",
+            "offset + origin + chosen.at AS start_word",
             "slice(region, chosen.at + 1, chosen.n_words) AS passage",
         )
     )
 
 
 def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
-    """The ``first`` and ``last`` place in each text that is within the radius of an item's window.
+    """Per text and item, the clusters of windows that lie within the radius of one of the item's.
 
-    An index too large to broadcast is cut into parts that are not, with one scan for each.
+    Each has the ``offset`` and ``length`` of the words around it, and among those the ``first`` and
+    ``last`` that its windows cover.
     """
     windows = checkpoint(windows)
     counts = dict(windows.groupBy("size").count().collect())
     sizes, flips = sorted(counts) or WINDOW_SIZES[:1], simhash.block_flips(radius)
-    n_parts = sum(counts.values()) * simhash.N_BLOCKS * len(flips) // MAX_INDEX_ROWS + 1
 
     positions = texts.selectExpr(
         "*", f"explode(sequence(0, greatest(size(hashes) - {sizes[0]}, 0))) AS start"
@@ -210,11 +241,21 @@ def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
         "*", f"explode(array({', '.join(keys)})) AS key"
     )
     own_keys = simhash.block_keys_sql("fingerprint", "size")
-    index = (
-        windows.selectExpr("*", f"explode(array({', '.join(own_keys)})) AS key")
-        .selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
-        .selectExpr("* EXCEPT (key, flip)", "key ^ flip AS key")
-    )
+    index = windows.selectExpr("*", f"explode(array({', '.join(own_keys)})) AS key")
+
+    def with_near_keys(side: DataFrame) -> DataFrame:
+        flipped = side.selectExpr("*", f"explode(array({', '.join(map(str, flips))})) AS flip")
+        return flipped.selectExpr("* EXCEPT (key, flip)", "key ^ flip AS key")
+
+    # Either side can list a block's near keys. Doing so in the index is faster, while it can be
+    # broadcast. An index too large even without them is cut into parts, with one scan for each.
+    n_rows = sum(counts.values()) * simhash.N_BLOCKS
+    if n_rows * len(flips) <= MAX_INDEX_ROWS:
+        index = with_near_keys(index)
+    else:
+        probes = with_near_keys(probes)
+    n_parts = n_rows // MAX_INDEX_ROWS + 1
+    cluster = "digest", "item", "margin", "cluster"
 
     def scan(part: int) -> DataFrame:
         listed = index.where(f"pmod(hash(item, fingerprint), {n_parts}) = {part}")
@@ -222,35 +263,47 @@ def _hits(texts: DataFrame, windows: DataFrame, radius: int) -> DataFrame:
             probes.join(F.broadcast(listed), "key")
             .where(f"bit_count({_of_own_size(sizes)} ^ fingerprint) <= {radius}")
             .where("start + size <= size(hashes)")
-            .groupBy("digest", "item")
-            .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+            .selectExpr("*", "start DIV margin AS cluster")
+            .groupBy(*cluster)
+            .agg(F.expr("min(start) AS first"), F.expr("max(start + size - 1) AS last"))
         )
 
-    parts = reduce(DataFrame.union, map(scan, range(n_parts))).groupBy("digest", "item")
-    return parts.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    return (
+        reduce(DataFrame.union, map(scan, range(n_parts)))
+        .groupBy(*cluster)
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .selectExpr("*", "greatest(first - margin, 0) AS offset")
+        .withColumns({end: F.expr(f"{end} - offset") for end in ("first", "last")})
+        .selectExpr("*", "last + margin AS length")
+    )
 
 
-def _item_windows(items: DataFrame, held: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The fingerprints of a window in each of so many shingles that no match lacks them all.
+def _item_windows(items: DataFrame, held: DataFrame, threshold: float) -> DataFrame:
+    """The fingerprints of windows that cover each item, and the ``margin`` that its matches get.
 
-    The shingles left out weigh less than the threshold's share of the item. They are the lightest
-    and shortest, which other texts are most likely to hold by chance.
+    The shortest match is made of the item's heaviest shingles. The larger windows still fit into
+    it, and the smaller ones overlap so closely that it holds one of them wherever it begins.
     """
-    sizes = [size for size in WINDOW_SIZES if size < max(width, 2)]
-    fitting = f"filter(array({', '.join(map(str, sizes))}), n -> n < greatest(width, 2))"
-    running = "sum(weight) OVER (PARTITION BY item ORDER BY weight, length(shingle), start)"
+    heavier = "sum(weight) OVER (PARTITION BY item ORDER BY weight DESC, start) - weight"
+    needed = (
+        held.selectExpr("item", f"({heavier}) / sum(weight) OVER (PARTITION BY item) AS share")
+        .groupBy("item")
+        .agg(F.expr(f"greatest(count_if(share < {threshold - 1e-9}D), 1) AS n_needed"))
+    )
+    fitting = f"filter(array{WINDOW_SIZES[::-1]}, n -> n <= greatest(n_needed + width - 2, 1))"
+    last, step = "size(hashes) - size", f"greatest(int(size DIV {STARTS_PER_WINDOW}), 1)"
     windows = (
-        held.selectExpr("*", f"{running} / sum(weight) OVER (PARTITION BY item) AS share")
-        # Rounding may add a window but must not lose one.
-        .where(F.col("share") >= threshold - 1e-9)
-        .selectExpr("item", "start", f"array_max({fitting}) AS size")
+        items.join(needed, "item")
+        .selectExpr("item", "hashes", f"explode(slice({fitting}, 1, 2)) AS size")
+        .selectExpr("*", f"{MAX_STRETCH} * (size(hashes) + 1) AS margin")
+        .selectExpr("*", f"explode(array_union(sequence(0, {last}, {step}), array({last}))) start")
     )
-    return _fingerprinted(windows.join(items, "item"), sizes)
+    return _fingerprinted(windows, WINDOW_SIZES)
 
 
-def _fingerprinted(windows: DataFrame, sizes: list[int]) -> DataFrame:
+def _fingerprinted(windows: DataFrame, sizes: Sequence[int]) -> DataFrame:
     return simhash.with_fingerprints(windows, sizes).selectExpr(
-        "item", "size", f"{_of_own_size(sizes)} AS fingerprint"
+        "item", "margin", "size", f"{_of_own_size(sizes)} AS fingerprint"
     )
 
 
@@ -272,5 +325,5 @@ def _shingles_sql(words: str) -> str:
     return f"transform({starts}, i -> array_join(slice({words}, i, width), ' '))"
 
 
-def _of_own_size(sizes: list[int] | tuple[int, ...]) -> str:
+def _of_own_size(sizes: Sequence[int]) -> str:
     return f"CASE size {' '.join(f'WHEN {size} THEN fingerprint_{size}' for size in sizes)} END"

@@ -73,7 +73,7 @@ def test_the_index_finds_exactly_the_windows_within_the_radius(spark):
     fingerprints = bits.reshape(len(texts), 24, 64).sum(axis=1) > 12
     distances = (fingerprints != fingerprints[0]).sum(axis=1)
     window = hashed.where("digest = 0").selectExpr("0 AS item", "hashes", "0 AS start", "24 size")
-    window = decontamination._fingerprinted(window, [24])
+    window = decontamination._fingerprinted(window.selectExpr("*", "75 AS margin"), [24])
     found = decontamination._hits(hashed, window, decontamination.RADIUS)
     assert sorted(row.digest for row in found.collect()) == np.flatnonzero(distances <= 7).tolist()
     assert {7, 8} <= set(distances)
@@ -81,7 +81,7 @@ def test_the_index_finds_exactly_the_windows_within_the_radius(spark):
 
 
 def test_copies_of_every_length_are_found_wherever_they_stand(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 3000)
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 600)
     items = [(n, prose(f"item{n}", n)) for n in (2, 3, 5, 6, 13, 14, 30, 49, 64, 65, 66, 300)]
     texts, expected = [*ODD_TEXTS, prose("clean", 3000)], []
     for n, item in items:
@@ -141,6 +141,25 @@ def test_no_one_word_edit_that_reaches_the_threshold_is_missed(spark):
     assert matches(spark, texts, items) == expected and len(expected) > 400
 
 
+def test_windows_are_item_sized_and_the_radius_finds_what_equality_misses(spark, monkeypatch):
+    hits, sizes = decontamination._hits, set()
+
+    def noting_sizes(texts, windows, radius):
+        sizes.update(row.size for row in windows.collect())
+        return hits(texts, windows, radius)
+
+    monkeypatch.setattr(decontamination, "_hits", noting_sizes)
+    items = [prose(f"item{n}", 44) for n in range(40)]
+    texts = [" ".join(words[:21] + words[22:]) for words in map(str.split, items)]
+    assert matches(spark, texts, items) == by_trying_every_passage(texts, items)
+    assert len(matches(spark, texts, items, 5, 0.8, 0)) < 10 and sizes == {24, 32}
+
+
+def test_a_text_of_megabytes_that_repeats_an_item_is_verified_in_bounded_pieces(spark):
+    item = prose("item", 20)
+    assert matches(spark, [f"x {f'{item} ' * 17_000}"], [item]) == [(0, 0, 1, 20, 1.0)]
+
+
 def test_a_match_may_be_far_longer_than_the_item_if_it_repeats_itself(spark):
     item = prose("item", 80)
     words = item.split()
