@@ -22,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop null and letterless texts, and those whose language the model is unsure of.
 
     The model learns from the rows that have a ``lang``; the others are judged all the same.
+    Repeated rows stay or go together.
     """
     docs = spread(docs, "doc_id")
     return language.keep_identified(docs, language.LanguageModel.fit(docs))
@@ -38,21 +39,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def strip_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every occurrence of a repeated passage, and drop the texts of which nothing is left.
 
-    Null, empty and short texts stay as they are.
+    Null, empty and short texts stay as they are. Longer rows that are repeated cut each other out.
     """
     return repeats.strip_repeats(spread(docs, "doc_id"), REPEATED_PASSAGE_BYTES)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text contains an item of the folder's ``benchmark`` table."""
-    items = table(spark, sf_dir, "benchmark")
+    """Drop every row whose text contains an item of the folder's ``benchmark`` table.
+
+    The stage before may have cut through an item, so its first or last 16 words suffice. Null and
+    empty texts stay, and repeated rows stay or go together.
+    """
+    items = decontamination.with_item_ends(table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(spread(docs, "doc_id"), items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row: its token ids, their checksum, its sequence and offset.
 
-    A null or empty text is the end id alone.
+    A null or empty text is the end id alone, and a repeated row is packed again.
     """
     pieces = packing.cut_pieces(spread(docs, "doc_id"), tokenizer_file(PACKING_VOCABULARY))
     return packing.place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))

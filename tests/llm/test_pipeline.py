@@ -40,3 +40,15 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
 def test_an_empty_table_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, documents(spark, []))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_what_a_cut_leaves_of_an_item_does_not_survive(spark, tmp_path):
+    words = prose("long item", 59).split()
+    texts = [f"{prose(n, 50)} {' '.join(words[:n])} {prose(-n - 1, 50)}" for n in (59, 38)]
+    items = small_table(spark, [(0, " ".join(words))], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    cut = stored(corpus_pipeline.strip_repeated_passages(spark, documents(spark, texts), ""))
+    remnant = cut.where("doc_id = 0").first().text
+    assert " ".join(words[-20:]) in remnant and " ".join(words[5:30]) not in remnant
+    kept = corpus_pipeline.drop_contaminated(spark, cut, str(tmp_path))
+    assert [row.doc_id for row in kept.collect()] == [1]
