@@ -1,7 +1,8 @@
 """What the licence scanner knows: the sentences of common notices, and the rules made of them.
 
-Patterns are regular expressions over a normalised sentence: lower case, American spelling, and
-only letters, digits and single blanks, so that "Version 2.0" reads "version 2 0".
+Patterns are regular expressions for a whole normalised sentence: lower case, American spelling, and
+only letters, digits and single blanks, so that "Version 2.0" reads "version 2 0". Each spelling of
+a licence's name has been replaced by its identifier in angle brackets.
 """
 
 from typing import NamedTuple
@@ -29,6 +30,12 @@ CUES = (
     "advertising",
     "domain",
     "under",
+    "copyright",
+    "commercial",
+    "definitions",
+    "reproduction",
+    "subject",
+    "governed",
 )
 
 
@@ -40,67 +47,159 @@ class Rule(NamedTuple):
     sentences: tuple[str, ...]
 
 
-_GRANTED = (
-    "(?<!not )(?<!never )(?:(?:licensed|released|distributed|published|available|provided) under"
-    "|(?:modify it|this file to you) under|subject to|governed by|spdx license identifier)"
-    "(?: the terms(?: and conditions)? of)?(?: the| an?)?"
-)
 _BY_FSF = "(?: as published by the free software foundation)?(?: either)?"
 _GPL = f"(?:gnu )?(?:general public license(?: gpl)?|gpl){_BY_FSF}"
 _LGPL = f"(?:gnu )?(?:(?:lesser|library) general public license(?: lgpl)?|lgpl){_BY_FSF}"
+_AGPL = f"(?:gnu )?(?:affero general public license(?: agpl)?|agpl){_BY_FSF}"
+_MPL = "(?:mozilla public license|mpl)"
 _VERSION = " ?(?:version |v ?)?"
 _CC_BY = "(?:cc by|creative commons attribution)"
 _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv[a-z]*)"
+_CC_VERSION = "(?: [1-4] [05])?(?: international| unported| universal)?"
 
-# Licences that one sentence grants by name: SPDX identifier, category and the name's spellings.
-_NAMED = (
-    ("Apache-2.0", "permissive", f"apache(?: software)?(?: license)?{_VERSION}2"),
+# Licences that are known by name: identifier, category and the name's spellings. They are replaced
+# in this order, so a name comes before any that is part of it.
+NAMED = (
+    ("Apache-2.0", "permissive", f"apache(?: software)?(?: license)?{_VERSION}2(?: 0)?"),
     ("MIT", "permissive", "(?:mit|expat)"),
     ("ISC", "permissive", "isc"),
     ("BSD-2-Clause", "permissive", "(?:bsd 2 clause|2 clause bsd|simplified bsd)"),
     ("BSD-3-Clause", "permissive", "(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd)"),
-    ("BSL-1.0", "permissive", "(?:boost software license|bsl 1 0)"),
+    ("BSL-1.0", "permissive", f"(?:boost software license(?:{_VERSION}1 0)?|bsl 1 0)"),
     ("Zlib", "permissive", "zlib"),
-    ("MPL-2.0", "weak_copyleft", f"(?:mozilla public license|mpl){_VERSION}2"),
-    ("EPL-2.0", "weak_copyleft", f"(?:eclipse public license|epl){_VERSION}2"),
+    ("MPL-1.1", "weak_copyleft", f"{_MPL}{_VERSION}1 1"),
+    ("MPL-2.0", "weak_copyleft", f"{_MPL}{_VERSION}2(?: 0)?"),
+    ("EPL-2.0", "weak_copyleft", f"(?:eclipse public license|epl){_VERSION}2(?: 0)?"),
     ("LGPL-2.1", "weak_copyleft", f"{_LGPL}{_VERSION}2 1"),
-    ("LGPL-3.0", "weak_copyleft", f"{_LGPL}{_VERSION}3"),
-    ("GPL-2.0", "copyleft", f"{_GPL}{_VERSION}2"),
-    ("GPL-3.0", "copyleft", f"{_GPL}{_VERSION}3"),
-    ("AGPL-3.0", "copyleft", "(?:gnu )?(?:affero general public license|agpl(?:v3)?)"),
-    ("CC0-1.0", "public_domain", "(?:cc0|creative commons (?:zero|cc0))"),
+    ("LGPL-2.0", "weak_copyleft", f"{_LGPL}{_VERSION}2(?: 0)?"),
+    ("LGPL-3.0", "weak_copyleft", f"{_LGPL}{_VERSION}3(?: 0)?"),
+    ("AGPL-3.0", "copyleft", f"{_AGPL}(?:{_VERSION}3(?: 0)?)?"),
+    ("GPL-1.0", "copyleft", f"{_GPL}{_VERSION}1(?: 0)?"),
+    ("GPL-2.0", "copyleft", f"{_GPL}{_VERSION}2(?: 0)?"),
+    ("GPL-3.0", "copyleft", f"{_GPL}{_VERSION}3(?: 0)?"),
+    ("GFDL", "copyleft", f"(?:gnu free documentation license|gfdl){_VERSION}1 [1-3]"),
+    ("CC0-1.0", "public_domain", f"(?:creative commons (?:zero|cc0)|cc0){_CC_VERSION}"),
     ("Unlicense", "public_domain", "unlicense"),
-    ("CC-BY", "permissive", f"{_CC_BY}(?! (?:{_NC}|{_SA}|{_ND}) )"),
-    ("CC-BY-SA", "copyleft", f"{_CC_BY} {_SA}"),
-    ("CC-BY-ND", "no_derivatives", f"{_CC_BY} {_ND}"),
-    ("CC-BY-NC", "noncommercial", f"{_CC_BY} {_NC}(?! (?:{_SA}|{_ND}) )"),
-    ("CC-BY-NC-SA", "noncommercial", f"{_CC_BY} {_NC} {_SA}"),
-    ("CC-BY-NC-ND", "noncommercial", f"{_CC_BY} {_NC} {_ND}"),
+    ("CC-BY-NC-SA", "noncommercial", f"{_CC_BY} {_NC} {_SA}{_CC_VERSION}"),
+    ("CC-BY-NC-ND", "noncommercial", f"{_CC_BY} {_NC} {_ND}{_CC_VERSION}"),
+    ("CC-BY-NC", "noncommercial", f"{_CC_BY} {_NC}{_CC_VERSION}"),
+    ("CC-BY-SA", "copyleft", f"{_CC_BY} {_SA}{_CC_VERSION}"),
+    ("CC-BY-ND", "no_derivatives", f"{_CC_BY} {_ND}{_CC_VERSION}"),
+    ("CC-BY", "permissive", f"{_CC_BY}{_CC_VERSION}"),
+)
+
+# The parts of a sentence that grants licences by name.
+_WORK = (
+    "(?:the contents of )?(?:this|the|these|all) (?:source code(?: form)?|code|files?|works?"
+    "|program|software|library|project|package|module|document|documentation|content|text|data)"
+)
+_SUBJECT = f"(?:(?:{_WORK}|it) (?:is|are) )?"
+_FREE_SOFTWARE = "free software you can redistribute it and or modify it under"
+GRANTING = (
+    "(?:(?:dual )?(?:licensed|released|distributed|published|(?:made )?available|provided) under"
+    f"|{_FREE_SOFTWARE}|spdx license identifier)"
 )
+_NAME = (
+    "(?:(?:either|both) )?(?:the |an? )?<[^>]+>(?: licenses?)?(?: of the license)?"
+    "(?: only| or later| or (?:at your option )?any later version)?"
+    "(?: with [a-z0-9]+ exception(?: [0-9])*)?"
+)
+_TERMS = "(?: the terms(?: and conditions)? of)?"
+_ASIDE = (
+    "(?: at your option)?"
+    "(?: the license(?: you may not use this file except in compliance with the license)?)?"
+    "(?: see (?:it|the license file|license|copying)(?: txt| md)?(?: for details)?)?"
+)
+_HOLDER = "[^ ]+(?: [^ ]+){0,9}"
+
+# Sentences that name licences. Each name in them gives an identifier such as ``grants_MIT``.
+NAMING_SENTENCES = {
+    "grants": (
+        f"{_SUBJECT}(?:{GRANTING}|subject to|governed by|license){_TERMS}"
+        f" {_NAME}(?:(?: and| or| and or)? {_NAME}){{0,9}}{_ASIDE}"
+    ),
+    "title": "<[^>]+>(?: [0-9]+)?(?: [a-z]+ [0-9]{4})?(?: https? www apache org licenses)?",
+}
 
-# Sentence identifiers, with the wording by which each is known in the licences' public texts.
+# Sentence identifiers, with the wording that each has in the licences' public texts.
 SENTENCES = {
-    "rights_reserved": "all rights reserved",
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
-    "mit_notice": "copyright notice and this permission notice shall be included in all copies",
-    "mit_as_is": "software is provided as is without warranty of any kind",
-    "bsd_grant": "redistribution and use in source and binary forms with or without modification",
-    "bsd_source": "redistributions of source code must retain the above copyright notice",
-    "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd_advertising": "all advertising materials mentioning features or use of this software",
-    "bsd_endorse": "used to endorse or promote products derived from this software",
-    "bsd_as_is": "this software is provided by .{0,120}as is and any express(?:ed)? or implied",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
-    "isc_as_is": "software is provided as is and .{0,80}disclaims? all warranties",
+    "rights_reserved": f"(?:(?:copyright|c|[0-9]{{4}}) {_HOLDER} )?all rights reserved",
+    "mit_grant": (
+        "permission is hereby granted free of charge to any person obtaining a copy of this"
+        " software and associated documentation files the software to deal in the software"
+        " without restriction including without limitation the rights to use copy modify merge"
+        " publish distribute sublicense and or sell copies of the software and to permit persons"
+        " to whom the software is furnished to do so subject to the following conditions"
+    ),
+    "mit_notice": (
+        "the above copyright notice and this permission notice(?: including the next paragraph)?"
+        " shall be included in all copies or substantial portions of the software"
+    ),
+    "mit_as_is": (
+        "the software is provided as is without warranty of any kind express or implied including"
+        " but not limited to the warranties of merchantability fitness for a particular purpose"
+        " and non ?infringement"
+    ),
+    "bsd_grant": (
+        "redistribution and use in source and binary forms with or without modification are"
+        " permitted provided that the following conditions are met"
+    ),
+    "bsd_source": (
+        "redistributions of source code must retain the above copyright notice this list of"
+        " conditions and the following disclaimer"
+    ),
+    "bsd_binary": (
+        "redistributions in binary form must reproduce the above copyright notice this list of"
+        " conditions and the following disclaimer in the documentation and or other materials"
+        " provided with the distribution"
+    ),
+    "bsd_advertising": (
+        "all advertising materials mentioning features or use of this software must display the"
+        f" following acknowledge?ment this product includes software developed by {_HOLDER}"
+    ),
+    "bsd_endorse": (
+        f"(?:neither the name of {_HOLDER} nor the names of its contributors may"
+        f"|the name of {_HOLDER} may not) be used to endorse or promote products derived from"
+        " this software without specific prior written permission"
+    ),
+    "bsd_as_is": (
+        f"this software is provided by {_HOLDER} as is and any express(?:ed)? or implied"
+        " warranties including but not limited to the implied warranties of merchantability and"
+        " fitness for a particular purpose are disclaimed"
+    ),
+    "isc_grant": (
+        "permission to use copy modify and(?: or)? distribute this software for any purpose with"
+        " or without fee is hereby granted provided that the above copyright notice and this"
+        " permission notice appear in all copies"
+    ),
+    "isc_as_is": (
+        f"the software is provided as is and {_HOLDER} disclaims? all warranties with regard to"
+        " this software including all implied warranties of merchantability and fitness"
+    ),
     "zlib_as_is": "this software is provided as is without any express or implied warranty",
-    "zlib_liability": "held liable for any damages arising from the use of this software",
-    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
-    "unencumbered": "free and unencumbered software released into the public domain",
-    "dedicated": "(?<!not )(?:placed in|dedicated to|(?:work|file|code) is in) the public domain",
-} | {f"grants_{name}": f"{_GRANTED} {spellings}" for name, _, spellings in _NAMED}
+    "zlib_liability": (
+        f"in no event will {_HOLDER} be held liable for any damages arising from the use of this"
+        " software"
+    ),
+    "zlib_grant": (
+        "permission is granted to anyone to use this software for any purpose including"
+        " commercial applications and to alter it and redistribute it freely subject to the"
+        " following restrictions"
+    ),
+    "gnu_verbatim": (
+        "everyone is permitted to copy and distribute verbatim copies of this license document"
+        " but changing it is not allowed"
+    ),
+    "terms_heading": "definitions|terms and conditions for use reproduction and distribution",
+    "unencumbered": "this is free and unencumbered software released into the public domain",
+    "dedicated": f"(?:{_WORK} is in|{_SUBJECT}(?:placed in|dedicated to)) the public domain",
+    "copyright": "(?:portions .{0,80})?copyright (?:c|[0-9]{4})(?: [^ ]+){0,16}",
+}
 
 _BSD_OPENING = ("bsd_grant", "bsd_source", "bsd_binary")
 _BSD_CLOSING = ("bsd_endorse", "bsd_as_is")
+# What follows the title where a text is the licence itself.
+_AFTER_TITLE = (("copyright", "gnu_verbatim"), ("terms_heading",))
 
 # Tried in this order. A match uses up its sentences, so longer rules come first.
 RULES = (
@@ -111,7 +210,11 @@ RULES = (
     Rule("Zlib", "permissive", ("zlib_as_is", "zlib_liability", "zlib_grant")),
     Rule("ISC", "permissive", ("isc_grant", "isc_as_is")),
     Rule("Unlicense", "public_domain", ("unencumbered",)),
-    *(Rule(name, category, (f"grants_{name}",)) for name, category, _ in _NAMED),
+    *(
+        Rule(name, category, sentences)
+        for name, category, _ in NAMED
+        for sentences in (*((f"title_{name}", *rest) for rest in _AFTER_TITLE), (f"grants_{name}",))
+    ),
     Rule("Public-Domain", "public_domain", ("dedicated",)),
     Rule("All-Rights-Reserved", "proprietary", ("rights_reserved",)),
 )

@@ -1,8 +1,8 @@
 """Licence scanning by sentences and rules (German et al., 2010), with built-in functions only.
 
-Each sentence that touches on licensing is normalised and replaced by the identifier of the known
-sentence that it is. Ordered rules are then matched against that sequence, so a notice with a
-clause added, missing or out of place is reported as unrecognised rather than mistaken for the
+Each sentence that touches on licensing is normalised and, if all of it is a known sentence, gives
+that one's identifier. Ordered rules are then matched against the sequence. So a notice with a
+word or a clause added, missing or out of place is reported as unrecognised, not mistaken for the
 original. All of it happens within a row: there is no shuffle, and no row is heavier than its text.
 """
 
@@ -10,14 +10,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from peerlens.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, Rule
+from peerlens.llm.license_rules import (
+    CATEGORIES,
+    CUES,
+    GRANTING,
+    NAMED,
+    NAMING_SENTENCES,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 
 NO_LICENSE = "none"
 UNRECOGNISED = "unrecognised"
 
-# A stop before white space, except that of "v. 2.0", or a line that holds no letter or digit.
-_SENTENCE_END = r"[.!?\n](?:(?<=[.!?])(?<!\bv\.)[\x22\x27)]*\s|(?<=\n)[^\p{L}\p{N}\n]*+\n)"
-_UNKNOWN, _UNKNOWN_LICENSE = "other", "other_license"
+# The words, capitals and all, with which a notice opens a line even if no stop came before.
+_OPENINGS = (
+    "Copyright|All [Rr]ights|SPDX|Licen[sc]e[d:]|Dual|Released|Distributed|Permission|Everyone"
+    "|Redistribution|This (?:work|file|program|library|software) is"
+)
+_SENTENCE_ENDS = (
+    r"(?<=[.!?])(?<!\b[vV]\.|\b(?:Inc|Ltd)\.(?= [a-z]))[\x22\x27)]*\s",
+    r"(?<=conditions:|restrictions:|met:)",
+    rf"(?<=\n)[^\p{{L}}\p{{N}}\n]*+(?:\n|(?={_OPENINGS}))",
+)
+_SENTENCE_END = rf"[.!?:\n](?:{'|'.join(_SENTENCE_ENDS)})"
+_TAG_LINE = r":(?<=Identifier:|Licen[sc]e:)[^\n]++"
+# An unknown sentence with such words may grant a further licence, or restrict a known one.
+_OTHER_TERMS = f" (?:{GRANTING}(?! (?:the|this) license )|non ?commercial) "
+_UNKNOWN, _UNKNOWN_LICENSE, _UNKNOWN_TERMS = "other", "other_license", "other_terms"
 
 
 def scan_licenses(
@@ -25,41 +46,54 @@ def scan_licenses(
 ) -> DataFrame:
     """Per row: ``doc_id``, its ``licenses``, their most restrictive ``category``, ``sentence_ids``.
 
-    Licences are listed once each, in the order of the rules. "All rights reserved" directly ahead
-    of a licence is part of that notice. Without a licence, the category is ``unrecognised`` if the
-    text speaks of one and otherwise ``none``, as for a null or empty text. Every row is scanned
-    whole, repeated or without an id as well; other columns are ignored.
+    Licences are listed once each, in the order of the rules. "All rights reserved" is part of a
+    notice if it stands directly ahead of it or after its copyright line. Without a licence, the
+    category is ``unrecognised`` if the text speaks of one and otherwise ``none``, as for a null or
+    empty text. Nor is a text called permissive if it also has terms that are not understood.
+
+    Every row is scanned whole, however long, repeated or without an id as well. An empty table
+    gives an empty one, and other columns are ignored.
     """
+    text = f"regexp_replace(coalesce(text, ''), r'{_TAG_LINE}', '$0\\n')"
     has_cue = " OR ".join(f"contains(s, '{cue}')" for cue in CUES)
-    cued = f"filter(split(lower(coalesce(text, '')), r'{_SENTENCE_END}'), s -> {has_cue})"
-    plain = r"regexp_replace(concat(' ', s, ' '), r'[^\p{L}\p{N}]+', ' ')"
-    normalised = f"transform({cued}, s -> replace({plain}, 'licenc', 'licens'))"
+    cued = f"filter(transform(split({text}, r'{_SENTENCE_END}'), s -> lower(s)), s -> {has_cue})"
+    normalised = f"transform({cued}, s -> {_normalised_sql()})"
     identified = f"flatten(transform({normalised}, s -> {_identifiers_sql(sentences)}))"
-    strictest = f"get({_array_sql(CATEGORIES)}, array_max(matched.strictness))"
-    speaks_of_one = f"exists(sentence_ids, id -> id != '{_UNKNOWN}')"
+    category = f"""CASE
+        WHEN strictness > {CATEGORIES.index("permissive")}
+            OR strictness >= 0 AND NOT array_contains(sentence_ids, '{_UNKNOWN_TERMS}')
+            THEN {_array_sql(CATEGORIES)}[strictness]
+        WHEN exists(sentence_ids, id -> id NOT IN ('{_UNKNOWN}', 'copyright')) THEN '{UNRECOGNISED}'
+        ELSE '{NO_LICENSE}' END AS category"""
     return (
         docs.selectExpr("doc_id", f"{identified} AS sentence_ids")
         .selectExpr("*", f"{_matched_rules_sql(rules)} AS matched")
-        .selectExpr(
-            "doc_id",
-            "array_distinct(matched.license) AS licenses",
-            f"coalesce({strictest}, if({speaks_of_one}, '{UNRECOGNISED}', '{NO_LICENSE}'))"
-            " AS category",
-            "sentence_ids",
-        )
+        .selectExpr("*", "array_max(matched.strictness) AS strictness")
+        .selectExpr("doc_id", "array_distinct(matched.license) licenses", category, "sentence_ids")
     )
 
 
+def _normalised_sql() -> str:
+    """The lower-case sentence ``s`` in its normal form, with a blank at either end."""
+    plain = r"regexp_replace(concat(' ', s, ' '), r'[^\p{L}\p{N}]+', ' ')"
+    form = f"replace({plain}, 'licenc', 'licens')"
+    for name, _, spellings in NAMED:
+        form = f"regexp_replace({form}, ' {spellings}(?= )', ' <{name}>')"
+    return form
+
+
 def _identifiers_sql(sentences: Mapping[str, str]) -> str:
-    """The identifiers of the normalised sentence ``s``: several if stops were left out."""
-    searches = ", ".join(
-        f"struct(regexp_instr(s, r' (?:{pattern}) ') AS at, '{identifier}' AS id)"
-        for identifier, pattern in sentences.items()
-    )
-    known = f"sort_array(filter(array({searches}), found -> found.at > 0)).id"
-    unknown = f"""CASE WHEN contains(s, ' licens') THEN array('{_UNKNOWN_LICENSE}')
-        WHEN s RLIKE ' (?:{"|".join(CUES)})' THEN array('{_UNKNOWN}') ELSE array() END"""
-    return f"transform(array({known}), ids -> if(size(ids) > 0, ids, {unknown}))[0]"
+    """The identifier of the normalised sentence ``s``, or one for each licence that it names."""
+    named = "transform(regexp_extract_all(s, '<([^>]+)>'), name -> '{}_' || name)".format
+    cases = [
+        *((f"^ (?:{pattern}) $", f"array('{name}')") for name, pattern in sentences.items()),
+        *((f"^ (?:{pattern}) $", named(kind)) for kind, pattern in NAMING_SENTENCES.items()),
+        (_OTHER_TERMS, f"array('{_UNKNOWN_TERMS}')"),
+        (" licens", f"array('{_UNKNOWN_LICENSE}')"),
+        (f" (?:{'|'.join(CUES)})", f"array('{_UNKNOWN}')"),
+    ]
+    branches = " ".join(f"WHEN s RLIKE r'{pattern}' THEN {ids}" for pattern, ids in cases)
+    return f"CASE {branches} ELSE array() END"
 
 
 def _matched_rules_sql(rules: Sequence[Rule]) -> str:
@@ -69,7 +103,9 @@ def _matched_rules_sql(rules: Sequence[Rule]) -> str:
         f" '{rule.license}' AS license, {CATEGORIES.index(rule.category)} AS strictness)"
         for rule in rules
     )
-    blanked = "replace(replace(state.rest, rule.pattern, '|'), '<rights_reserved>|', '|')"
+    blanked = "replace(state.rest, rule.pattern, '|')"
+    for reservation in ("<rights_reserved>|", "<copyright><rights_reserved>"):
+        blanked = f"replace({blanked}, '{reservation}', '|')"
     return f"""aggregate(
         if(size(sentence_ids) > 0, array({table}), array()),
         struct(

@@ -1,22 +1,47 @@
-"""The notices here are shortened from public licence texts, with made-up holders."""
+"""The notices here are those of public licence texts, with made-up holders and made-up changes."""
+
+import random
+import re
 
 from peerlens.llm.licenses import scan_licenses
 from tests.helpers import physical_plan
 from tests.llm.helpers import ODD_TEXTS, documents, prose
 
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of it.",
-    "The above copyright notice and this permission notice shall be included in all copies.",
-    'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.',
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this software
+    and associated documentation files (the "Software"), to deal in the Software without
+    restriction, including without limitation the rights to use, copy, modify, merge, publish,
+    distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+    Software is furnished to do so, subject to the following conditions:""",
+    """The above copyright notice and this permission notice shall be included in all copies or
+    substantial portions of the Software.""",
+    """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING
+    BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+    NONINFRINGEMENT.""",
 ]
 BSD = [
-    "Copyright (c) 2001 Example Corp. All rights reserved.\n\n"
-    "Redistribution and use in source and binary forms, with or without modification, are fine:",
-    "1. Redistributions of source code must retain the above copyright notice.",
-    "2. Redistributions in binary form must reproduce the above copyright notice.",
-    "3. No name may be used to endorse or promote products derived from this software.",
-    'THIS SOFTWARE IS PROVIDED BY US "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE VOID.',
+    """Redistribution and use in source and binary forms, with or without modification, are
+    permitted provided that the following conditions are met:""",
+    """* Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer.""",
+    """* Redistributions in binary form must reproduce the above copyright notice, this list of
+    conditions and the following disclaimer in the documentation and/or other materials provided
+    with the distribution.""",
+    """* Neither the name of Example nor the names of its contributors may be used to endorse or
+    promote products derived from this software without specific prior written permission.""",
+    """THIS SOFTWARE IS PROVIDED BY Example "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+    PARTICULAR PURPOSE ARE DISCLAIMED.""",
 ]
+RESERVED = "Copyright (c) 2001 Example Corp. All rights reserved.\n\n"
+LGPL_TEXT = """GNU LESSER GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+Everyone is permitted to copy and distribute verbatim copies
+of this license document, but changing it is not allowed."""
+MPL_TEXT = """MOZILLA PUBLIC LICENSE\nVersion 1.1\n\n---\n\n1. Definitions.\n\n"License" means this
+document. Portions created by ____ are Copyright (C) ____. All Rights Reserved."""
 GPL = """This program is free software; you can redistribute it and/or modify it under the terms of
 the GNU {}General Public License as published by the Free Software Foundation; either version {} of
 the License, or (at your option) any later version."""
@@ -34,8 +59,8 @@ CASES = [
     ("All rights reserved.", ["All-Rights-Reserved"], "proprietary"),
     ("// SPDX-License-Identifier: MIT\nx\n// Released under GPLv3", ["MIT", "GPL-3.0"], "copyleft"),
     (" ".join(MIT), ["MIT"], "permissive"),
-    (" ".join(MIT * 2).replace(" ", "\n * "), ["MIT"], "permissive"),
-    ("\n".join(BSD), ["BSD-3-Clause"], "permissive"),
+    ("\n * ".join(" ".join(MIT * 2).split()), ["MIT"], "permissive"),
+    (RESERVED + "\n".join(BSD).replace("*", "1."), ["BSD-3-Clause"], "permissive"),
     ("\n".join(BSD[:3] + BSD[4:]), ["BSD-2-Clause"], "permissive"),
     (" ".join([*MIT[:2], "The Software shall be used for Good.", MIT[2]]), [], "unrecognised"),
     (" ".join(reversed(MIT)), [], "unrecognised"),
@@ -43,6 +68,16 @@ CASES = [
     ("Licensed under the Mitchell Agreement.", [], "unrecognised"),
     ("The cat sat under the table. gpl@example.com", [], "none"),
     (f"{prose(0, 200_000)}\nReleased under the ISC license", ["ISC"], "permissive"),
+    ("SPDX-License-Identifier: Apache-2.0 AND GPL-2.0-only", ["Apache-2.0", "GPL-2.0"], "copyleft"),
+    ("Dual licensed under the MIT and GPL v3 licenses.", ["MIT", "GPL-3.0"], "copyleft"),
+    ("This file isn't licensed under the MIT License.", [], "unrecognised"),
+    (" ".join(MIT).replace("charge,", "charge, for non-commercial use only,"), [], "unrecognised"),
+    ("SPDX-License-Identifier: MIT AND Mitchell-1.0", [], "unrecognised"),
+    ("Released under the MIT License. For noncommercial use only.", ["MIT"], "unrecognised"),
+    ("Name: x\nLicense: MIT\nVersion: 2", ["MIT"], "permissive"),
+    (MPL_TEXT, ["MPL-1.1"], "weak_copyleft"),
+    (LGPL_TEXT, ["LGPL-3.0"], "weak_copyleft"),
+    (RESERVED, ["All-Rights-Reserved"], "proprietary"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
@@ -53,6 +88,30 @@ def test_sentences_and_their_order_decide_the_licence(spark):
     assert found[15].sentence_ids == ["mit_grant", "mit_notice", "other", "mit_as_is"]
 
 
+def test_changed_notices_are_judged_as_by_comparing_all_their_words(spark):
+    notices = {"BSD-3-Clause": BSD, "BSD-2-Clause": BSD[:3] + BSD[4:], "MIT": MIT}
+    rng, texts, expected = random.Random(0), [], []
+
+    def wording(sentences):
+        return "".join(f"<{re.findall('[a-z]+', sentence.lower())}>" for sentence in sentences)
+
+    for _ in range(600):
+        sentences = list(rng.choice([BSD, MIT, MIT + BSD]))
+        number = rng.randrange(len(sentences))
+        words = sentences[number].split()
+        inner = range(2, len(words) - 2)
+        at = rng.choice([i for i in inner if "Example" not in words[i - 1 : i + 2]])
+        here = words[at : at + 2]
+        words[at : at + 2] = rng.choice([here, here, here[1:], here[::-1], ["not", *here]])
+        del sentences[number]
+        if rng.random() < 0.9:
+            sentences.insert(rng.choice([number, number, 0]), rng.choice([" ", "\n# "]).join(words))
+        texts.append(f"{prose(at, 30)}.\n" + "\n".join(sentences))
+        expected.append([n for n, own in notices.items() if wording(own) in wording(sentences)])
+    found = sorted(scan_licenses(documents(spark, texts)).collect())
+    assert [row.licenses for row in found] == expected and len(set(map(tuple, expected))) >= 5
+
+
 def test_every_row_is_scanned_where_it_lies(spark):
     docs = documents(spark, [], (None, CASES[0][0]), (1, CASES[0][0]), (1, CASES[0][0]))
     assert [row.licenses for row in scan_licenses(docs).collect()] == [["MIT"]] * 3
