@@ -21,8 +21,7 @@ UNDETERMINED = "und"
 MAX_ORDER = 4
 BUCKET_BITS = 17
 N_BUCKETS = 2**BUCKET_BITS
-# Bounds the broadcast matrix at 128 MB, whatever the size of the corpus.
-MAX_LANGUAGES = 256
+MAX_MATRIX_BYTES = 128 * 2**20
 SMOOTHING = 0.1
 MIN_SCORE = 0.65
 BLOCK_CHARS = 2**16
@@ -38,24 +37,27 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, smoothing: float = SMOOTHING) -> "LanguageModel":
+    def fit(
+        cls, docs: DataFrame, smoothing: float = SMOOTHING, max_bytes: int = MAX_MATRIX_BYTES
+    ) -> "LanguageModel":
         """Learn from ``text`` and ``lang`` of all rows that have both; repeated rows count again.
 
-        Without any such row the model knows no language and calls every text undetermined.
+        Without any such row the model knows no language and calls every text undetermined. There
+        may be any number of languages: n-grams are hashed into as many buckets, up to 2**17, as
+        keep the broadcast matrix within ``max_bytes``. Other columns are ignored.
         """
         labelled = docs.select("lang", "text").dropna()
-        sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
-        if len(sizes) > MAX_LANGUAGES:
-            raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} languages")
+        sizes = dict(labelled.groupBy("lang").count().collect())
         languages = sorted(sizes)
+        bits = min(max(max_bytes // (4 * len(sizes) or 1), 2).bit_length() - 1, BUCKET_BITS)
         cells = (
-            labelled.mapInArrow(partial(_count_task, languages), "row long, bucket long, n long")
-            .groupBy("row", "bucket")
-            .agg(F.sum("n").alias("n"))
+            labelled.mapInArrow(partial(_count_task, languages, bits), "cell long, n long")
+            .groupBy(F.col("cell").cast("int").alias("cell"))
+            .agg(F.sum("n").cast("float").alias("n"))
             .toArrow()
         )
-        counts = np.full((len(languages), N_BUCKETS), smoothing, np.float32)
-        counts[cells["row"].to_numpy(), cells["bucket"].to_numpy()] += cells["n"].to_numpy()
+        counts = np.full((len(languages), 2**bits), smoothing, np.float32)
+        counts.flat[cells["cell"].to_numpy()] += cells["n"].to_numpy()
         shares = np.array([sizes[language] / sum(sizes.values()) for language in languages])
         return cls(languages, np.log(shares), np.log(counts / counts.sum(axis=1, keepdims=True)))
 
@@ -76,7 +78,8 @@ class LanguageModel:
     def _classify(self, texts: pa.Array) -> pa.StructArray:
         evidence = np.tile(self.log_priors, (len(texts), 1))
         known = np.zeros(len(texts), bool)
-        for rows, buckets, counts in _sparse_counts(texts, np.arange(len(texts))):
+        bits = self.log_probabilities.shape[1].bit_length() - 1
+        for rows, buckets, counts in _sparse_counts(texts, np.arange(len(texts)), bits):
             firsts = arrays.run_offsets(rows)[:-1]
             known[rows[firsts]] = bool(self.languages)
             for language, weights in enumerate(self.log_probabilities):
@@ -108,24 +111,24 @@ def keep_identified(
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     score = model.predict(docs.sparkSession, F.col("text"))["score"]
-    return docs.where(score >= max(min_score, 1 / MAX_LANGUAGES))
+    return docs.where(score >= max(min_score, 0.5 / len(model.languages)))
 
 
 def _count_task(
-    languages: list[str], batches: Iterator[pa.RecordBatch]
+    languages: list[str], bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((len(languages), N_BUCKETS), np.int64)
+    totals = np.zeros((len(languages), 2**bits), np.int64)
     for batch in batches:
         owners = pc.index_in(batch["lang"], pa.array(languages, pa.string())).to_numpy()
-        for rows, buckets, counts in _sparse_counts(batch["text"], owners):
+        for rows, buckets, counts in _sparse_counts(batch["text"], owners, bits):
             totals[rows, buckets] += counts
-    rows, buckets = np.nonzero(totals)
-    yield pa.record_batch({"row": rows, "bucket": buckets, "n": totals[rows, buckets]})
+    cells = np.flatnonzero(totals)
+    yield pa.record_batch({"cell": cells, "n": totals.take(cells)})
 
 
-def _sparse_counts(texts: pa.Array, owners: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _sparse_counts(texts: pa.Array, owners: np.ndarray, bits: int) -> Iterator[tuple]:
     """Sorted (owner, bucket, count) entries of the texts' n-grams, a block of text at a time."""
-    texts, owners = texts.cast(pa.binary()), owners.astype(np.int64) << BUCKET_BITS
+    texts, owners = texts.cast(pa.binary()), owners.astype(np.int64) << bits
     for first, end in arrays.spans_within(arrays.unpack(texts)[1], arrays.SLICE_BYTES):
         padded = [f" {t.decode(errors='replace').lower()} " for t in texts[first:end].to_pylist()]
         joined, offsets = "".join(padded), arrays.offsets_of(list(map(len, padded)))
@@ -133,14 +136,14 @@ def _sparse_counts(texts: pa.Array, owners: np.ndarray) -> Iterator[tuple[np.nda
             shares = np.diff(offsets.clip(start, start + BLOCK_CHARS))
             width = shares.sum() + MAX_ORDER
             block = joined[start : start + width].ljust(width)
-            keys = np.sort(_ngram_keys(block, np.repeat(owners[first:end], shares)))
+            keys = np.sort(_ngram_keys(block, np.repeat(owners[first:end], shares), bits))
             if len(keys):
                 runs = arrays.run_offsets(keys)
                 keys = keys[runs[:-1]]
-                yield keys >> BUCKET_BITS, keys & (N_BUCKETS - 1), np.diff(runs)
+                yield keys >> bits, keys & (2**bits - 1), np.diff(runs)
 
 
-def _ngram_keys(block: str, owners: np.ndarray) -> np.ndarray:
+def _ngram_keys(block: str, owners: np.ndarray, bits: int) -> np.ndarray:
     """Owner and bucket of each n-gram that starts in the first ``len(owners)`` characters."""
     points, size = np.frombuffer(block.encode("utf-32-le"), np.uint32), len(owners)
     is_letter = np.strings.isalpha(points.view("U1"))
@@ -153,5 +156,5 @@ def _ngram_keys(block: str, owners: np.ndarray) -> np.ndarray:
             counted = counted | is_letter[1 : 1 + size]
         elif last > 1:
             counted = counted & is_letter[last - 1 : last - 1 + size]
-        keys.append((owners | hashes >> (32 - BUCKET_BITS)).compress(counted))
+        keys.append((owners | hashes >> (32 - bits)).compress(counted))
     return np.concatenate(keys)

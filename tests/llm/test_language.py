@@ -84,3 +84,12 @@ def test_a_model_without_languages_rejects_only_letterless_texts(spark):
     blank, docs = LanguageModel.fit(labelled(spark, [])), documents(spark, ["word", "12", None])
     assert {row.lang_pred for row in identify_languages(docs, blank).collect()} == {"und"}
     assert [row.text for row in keep_identified(docs, blank).collect()] == ["word"]
+
+
+def test_hundreds_of_languages_fit_into_a_matrix_of_bounded_size(spark):
+    alphabets = {f"l{n:03}": "".join(chr(0x4E00 + 5 * n + i) for i in range(5)) for n in range(300)}
+    rows = [(lang, prose(lang, 40, letters)) for lang, letters in alphabets.items()]
+    fitted = LanguageModel.fit(labelled(spark, rows), max_bytes=2**24)
+    assert fitted.log_probabilities.shape == (300, 2**13)
+    docs = documents(spark, [prose(0, 10, letters) for letters in alphabets.values()])
+    assert frame(identify_languages(docs, fitted), "doc_id").lang_pred.tolist() == list(alphabets)
