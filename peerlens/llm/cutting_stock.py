@@ -4,6 +4,8 @@ A pattern says how many pieces of each size share one sequence. The histogram ha
 per length up to the capacity, so this work does not grow with the corpus.
 """
 
+from itertools import count, islice
+
 import numpy as np
 
 MAX_SIZES = 256
@@ -12,13 +14,15 @@ RELATIVE_GAP = 1e-3
 _EPSILON = 1e-9
 
 
-def group_lengths(lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Merge ascending lengths into at most ``MAX_SIZES`` sizes; returns them with their demands.
+def group_lengths(
+    lengths: np.ndarray, counts: np.ndarray, max_sizes: int | None = MAX_SIZES
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge ascending lengths into at most ``max_sizes`` sizes; returns them with their demands.
 
     A piece takes the room of the next size up. The merges that waste least are made first.
     """
     sizes, demands = lengths.copy(), counts.copy()
-    while len(sizes) > MAX_SIZES:
+    while max_sizes and len(sizes) > max_sizes:
         cheapest = np.argmin(demands[:-1] * np.diff(sizes))
         demands[cheapest + 1] += demands[cheapest]
         sizes, demands = np.delete(sizes, cheapest), np.delete(demands, cheapest)
@@ -26,7 +30,7 @@ def group_lengths(lengths: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray,
 
 
 def plan_patterns(
-    sizes: np.ndarray, demands: np.ndarray, capacity: int
+    sizes: np.ndarray, demands: np.ndarray, capacity: int, max_steps: int | None = MAX_PRICING_STEPS
 ) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often to use each, which together meet the demands exactly.
 
@@ -35,7 +39,7 @@ def plan_patterns(
     """
     if len(sizes) == 0:
         return []
-    patterns, amounts = solve_relaxation(sizes, demands, capacity)
+    patterns, amounts = solve_relaxation(sizes, demands, capacity, max_steps)
     plan, left = [], demands.copy()
 
     def use(pattern: np.ndarray, wanted: int) -> None:
@@ -55,7 +59,7 @@ def plan_patterns(
 
 
 def solve_relaxation(
-    sizes: np.ndarray, demands: np.ndarray, capacity: int
+    sizes: np.ndarray, demands: np.ndarray, capacity: int, max_steps: int | None = MAX_PRICING_STEPS
 ) -> tuple[np.ndarray, np.ndarray]:
     """Minimise the fractional number of sequences; returns a pattern per row, and their amounts.
 
@@ -63,7 +67,7 @@ def solve_relaxation(
     costs a little padding and nothing else.
     """
     basis = _greedy_basis(sizes, demands, capacity)
-    for _ in range(MAX_PRICING_STEPS):
+    for _ in islice(count(), max_steps):
         prices = basis.inverse.sum(axis=1)
         offers, n_sequences = price_patterns(sizes, prices, capacity), prices @ demands
         # Prices scaled so that no pattern is worth over 1 are dual feasible, hence a lower bound.

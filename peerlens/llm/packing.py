@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerlens.llm import arrays
-from peerlens.llm.cutting_stock import group_lengths, plan_patterns
+from peerlens.llm.cutting_stock import MAX_PRICING_STEPS, MAX_SIZES, group_lengths, plan_patterns
 from peerlens.llm.tokenizing import END_ID, ID_TYPE, Encoder
 from peerlens.operators.ordering import with_position
 from peerlens.runtime import checkpoint, small_table
@@ -56,12 +56,20 @@ def cut_pieces(
     return texts.mapInArrow(arrays.releasing(cut), _PIECES)
 
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_sizes: int | None = MAX_SIZES,
+    max_pricing_steps: int | None = MAX_PRICING_STEPS,
+) -> DataFrame:
     """Set ``sequence_id`` and ``offset`` of pieces; both run from 0 without gaps.
 
     Other columns are carried along. Equal lengths are ranked by ``doc_id`` and ``start``, so the
     layout does not depend on partitioning, and a length that most pieces share is spread over
     many tasks. No pieces give no rows.
+
+    The last two parameters trade a little padding for planning time. With None for both, every
+    length is a size of its own, and columns are generated until the linear program is solved.
     """
     carried = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     piece = F.struct(*(pieces[f"`{name}`"] for name in carried)).alias("piece")
@@ -70,8 +78,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     histogram = lengths.groupBy("length").count().orderBy(F.desc("length")).take(capacity)
     if histogram and histogram[0].length > capacity:
         raise ValueError(f"A piece of {histogram[0].length} ids exceeds the capacity {capacity}")
-    sizes, demands = group_lengths(*np.array(histogram[::-1], np.int64).reshape(-1, 2).T)
-    slots = _slot_ranges(sizes, plan_patterns(sizes, demands, capacity))
+    sizes, demands = group_lengths(*np.array(histogram[::-1], np.int64).reshape(-1, 2).T, max_sizes)
+    slots = _slot_ranges(sizes, plan_patterns(sizes, demands, capacity, max_pricing_steps))
 
     size_by_length = np.append(sizes, capacity)[np.searchsorted(sizes, np.arange(capacity + 1))]
     size = F.expr(f"array({', '.join(map(str, size_by_length))})[length]")

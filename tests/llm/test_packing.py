@@ -104,3 +104,11 @@ def test_no_documents_give_no_pieces_and_an_oversized_piece_is_an_error(spark):
     assert packing.place_pieces(pieces.limit(0)).isEmpty()
     with pytest.raises(ValueError, match="exceeds the capacity 16"):
         packing.place_pieces(pieces, 16)
+
+
+def test_unmerged_lengths_pack_without_the_padding_that_merging_costs(spark):
+    pieces = spark.range(2990).selectExpr("id AS doc_id", "0L AS start", "id % 299 + 1 AS length")
+    placed = (packing.place_pieces(pieces, 300, *limits) for limits in ((None, None), (20, 3)))
+    exact, merged = (frame(rows).groupby("sequence_id").length.sum() for rows in placed)
+    assert exact.sum() == merged.sum() == 1495 * 300 and max(exact.max(), merged.max()) == 300
+    assert len(exact) <= 1497 < len(merged)
