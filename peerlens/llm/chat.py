@@ -62,6 +62,7 @@ def format_conversations(events: DataFrame, trained_role: str = "assistant") ->
     Messages are ordered by turn, then id, and nulls sort last. Of a message's events with equal
     ``seq`` one counts, so redelivery is harmless. A null text or role is empty, a null or unknown
     kind is skipped, null ids form a conversation of their own, and other columns are ignored.
+    An empty log gives an empty table.
     """
 
     def format_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

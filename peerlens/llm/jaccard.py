@@ -6,7 +6,8 @@ the threshold; and each remaining pair is verified once.
 
 Words lie between ASCII white space, with A-Z lower-cased. A text of fewer words than a shingle is
 one shingle. A null or blank text has an empty set and links to nothing. Rows without an id are
-left out, rows that share an id count as one document, and other columns are ignored.
+left out, rows that share an id count as one document, and other columns are ignored. A very long
+text is compared whole, and an empty table gives an empty one.
 """
 
 from collections.abc import Iterator

@@ -53,7 +53,8 @@ def remove_repeats(
 
     A byte of the UTF-8 text goes if a string of ``min_bytes`` bytes covers it that also starts
     elsewhere, in this text or another; no occurrence is spared. A null text is empty. Repeated
-    rows are copies of each other, and a null id is an id like any other.
+    rows are copies of each other, and a null id is an id like any other. A very long text is
+    searched whole, in many shards. An empty table gives an empty one; other columns are ignored.
     """
     located = _with_ranges(docs.select("doc_id", "text"), min_bytes, shard_bytes)
     content = F.coalesce("doc.text", F.lit("")).cast("binary")

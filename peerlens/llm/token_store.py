@@ -92,6 +92,7 @@ class TokenStore:
         A null or empty text is the end id alone. Rows that share an id are all written, ordered
         by text; a row without an id has no place and is left out. A document is never split, so
         one of over ``shard_tokens`` ids has a file to itself. No rows give a store of no files.
+        Other columns are ignored.
         """
         spark = docs.sparkSession
         folder = new_folder(spark, folder)

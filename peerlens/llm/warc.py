@@ -55,7 +55,8 @@ def write_archives(
     Of equal payloads of at least ``min_bytes``, that of the smallest id is the response and the
     others revisit it. Each record is its own gzip member. Null html is an empty payload, and a
     null or empty URL becomes ``urn:page:<id>``. Rows equal in id and payload are written once, a
-    row without an id is left out, other columns are ignored, and no rows give no files.
+    row without an id is left out, other columns are ignored, and no rows give no files. A very long
+    page is written whole, even beyond ``archive_bytes``.
     """
     folder = new_folder(pages.sparkSession, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
