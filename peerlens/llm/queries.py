@@ -62,13 +62,18 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated 400-byte strings, and a digest of the rest."""
+    """How much of each document lies in repeated 400-byte strings, and the ``text`` that is left.
+
+    The digest is that of the bytes left. In the text, a character cut in two is replaced.
+    """
     return repeats.remove_repeats(documents(spark, data_dir)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "make_valid_utf8(string(kept)) AS text",
+        "spans",
     )
 
 
