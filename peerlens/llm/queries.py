@@ -104,10 +104,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training triples for every fiftieth vector, with every seventh label moved on as noise."""
-    noisy = F.expr("if(vec_id % 7 = 0, (bigint(label) + 1) % 10, label)")
-    embeddings = table(spark, data_dir, "embeddings").withColumn("label", noisy)
-    candidates = CandidateBlocks.write(embeddings, scratch_folder(spark))
+    """The training triples of the folder's embeddings."""
+    return training_triples(table(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and their hard negatives, among all vectors, for each id that 50 divides."""
+    candidates = CandidateBlocks.write(embeddings, scratch_folder(embeddings.sparkSession))
     return mine_hard_negatives(candidates, embeddings.where("vec_id % 50 = 0"))
 
 

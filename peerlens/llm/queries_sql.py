@@ -47,8 +47,7 @@ FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
 
 HARD_NEGATIVES = """
 WITH usable AS (
-    SELECT DISTINCT vec_id, if(vec_id % 7 = 0, (label + 1) % 10, label) AS label,
-        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT DISTINCT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),

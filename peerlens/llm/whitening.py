@@ -20,6 +20,8 @@ from peerlens.llm.vectors import is_finite, lists_of, matrix_of
 # A dimension counts as explained by the others once no more than this share of it is left.
 RANK_TOLERANCE = 1e-12
 MAX_SWEEPS = 60
+# A rounded mean can leave a constant dimension this relative deviation instead of none.
+_MEAN_NOISE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,8 @@ class Whitening:
         totals = [total for _, total in sorted(cells.groupBy("pos").sum("col").collect())]
         n, sums = int(sum(totals[:1])), np.array(totals[1:])
         scatter = _products(vectors, len(sums), lambda batch: _centred(batch, n, sums))
-        columns = orthogonalised(pivoted_cholesky(scatter))
+        varies = n * scatter.diagonal() > (_MEAN_NOISE * sums) ** 2
+        columns = orthogonalised(pivoted_cholesky(scatter * np.outer(varies, varies)))
         norms = np.linalg.norm(columns, axis=0)
         kept = np.argsort(-norms, kind="stable")[:n_components]
         components = (columns / norms).T[kept]

@@ -77,9 +77,9 @@ def test_only_directions_with_variance_are_whitened(spark, tmp_path, vectors, n_
     np.testing.assert_allclose(places.T @ places, len(vectors) * np.eye(n_components), atol=1e-12)
 
 
-def test_a_fitted_model_whitens_all_dimensions_of_real_vectors(spark):
+def test_a_fitted_model_whitens_all_varying_dimensions_of_real_vectors(spark):
     vectors = np.random.default_rng(1).normal(size=(200, 3)) @ [[1, 5, 0], [0, 1, 0], [0, 3, 1e-6]]
-    rows = embeddings(spark, [*vectors.tolist(), *UNUSABLE])
+    rows = embeddings(spark, [*([*vector, 0.1] for vector in vectors.tolist()), *UNUSABLE])
     model = Whitening.fit(rows)
     places = frame(rows.withColumn("place", model.whitened(F.col("embedding"))), "vec_id").place
     assert places[200:].isna().all() and model.explained.sum() == pytest.approx(1)
