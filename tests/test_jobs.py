@@ -253,7 +253,9 @@ def test_an_absent_part_of_the_model_is_named_before_anything_is_scored(
     assert not Path(workspace.root).exists()
 
 
-def test_tuning_again_finds_all_fits_of_the_training_run(spark, trained):
+def test_tuning_again_finds_all_fits_of_the_training_run(trained, capsys):
+    assert cli.main(["tune", "--workspace", trained.root, "--max-fits", "2"]) == 0
+    assert "2 of 360 fits are finished" in capsys.readouterr().out
     data = TrainingData.prepare(trained.read("features"))
     assert len(training.boosted_search(data, WEIGHTED_BUDGET, trained).finished()) == 9
     best = json.loads(Path(trained.path(training.BEST_SETTINGS)).read_text())
