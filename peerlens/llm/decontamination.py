@@ -24,7 +24,8 @@ THRESHOLD = 0.8
 RADIUS = 7
 # An item's windows have the two largest of these sizes that its shortest match can fill.
 WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48)
-STARTS_PER_WINDOW = 8
+# How far apart an item's windows of each size begin: no more than the gap to the next size.
+WINDOW_STEPS = (1, 1, 1, 1, 1, 4, 4, 4, 3, 4, 6)
 # A passage may reach this many times its item's length beyond the hits. That bounds its cost.
 MAX_STRETCH = 3
 END_WORDS = 16
@@ -291,7 +292,8 @@ def _item_windows(items: DataFrame, held: DataFrame, threshold: float) -> DataFr
         .agg(F.expr(f"greatest(count_if(share < {threshold - 1e-9}D), 1) AS n_needed"))
     )
     fitting = f"filter(array{WINDOW_SIZES[::-1]}, n -> n <= greatest(n_needed + width - 2, 1))"
-    last, step = "size(hashes) - size", f"greatest(int(size DIV {STARTS_PER_WINDOW}), 1)"
+    last = "size(hashes) - size"
+    step = f"map_from_arrays(array{WINDOW_SIZES}, array{WINDOW_STEPS})[size]"
     windows = (
         items.join(needed, "item")
         .selectExpr("item", "hashes", f"explode(slice({fitting}, 1, 2)) AS size")
