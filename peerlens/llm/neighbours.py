@@ -1,182 +1,170 @@
-"""Nearest neighbours from randomly rotated one-bit codes (RaBitQ; Gao and Long, 2024).
+"""Nearest neighbours from an index of randomly rotated one-bit codes.
 
-A vector is centred, rotated and reduced to its signs. With two correction scalars, those bits
-give an unbiased estimate of any inner product and a bound on its error. Only the vectors whose
-bound leaves them a chance are compared exactly.
+Each query keeps one bound, its *reach*: the exact distance of the k-th nearest found so far. A
+block whose ball lies beyond the reach stays unread. In the others, distances are estimated from
+the codes, and originals are fetched only for the vectors whose error bound leaves them a chance.
 
-The index and the queries are both cut into blocks of bounded size, and each pair of blocks is
-searched in its own group. So neither side is broadcast, and equal vectors crowd no task.
+A batch of queries from neighbouring cells starts in the shard that holds those cells, and meets
+the others in ever larger waves, each with the reach that all earlier ones gave. So a query's
+reranking grows only with the logarithm of the index, which is neither shuffled nor broadcast.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import math
+from bisect import bisect_left
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerlens.llm.storage import settle
+from peerlens.llm import storage
+from peerlens.llm.code_index import CodeIndex, Shard, usable_vectors
+from peerlens.llm.vectors import matrix_of
+from peerlens.operators.ordering import with_position
+from peerlens.runtime import checkpoint, small_table
 
 N_NEIGHBOURS = 10
-BLOCK_VALUES = 2**20
 # The error bound in standard deviations. A true neighbour slips past it about once in 200 times.
 CONFIDENCE = 2.5
-SEED = 42
-_ESTIMATES_PER_STEP = 2**20
-_INDEX = """dimension int, block long, seed long, centre binary, ids binary,
-    codes binary, norms binary, alignments binary, vectors binary"""
-_FOUND = "query_id long, vec_id long, score double"
-
-
-def build_index(
-    embeddings: DataFrame, seed: int = SEED, block_values: int = BLOCK_VALUES
-) -> DataFrame:
-    """Encode ``vec_id`` and ``embedding`` as a table with one row per block, ready to be saved.
+QUERIES_PER_TASK = 2048
+MAX_SHARDS_PER_TASK = 8
+WAVE_GROWTH = 16
 
-    Rows without an id, and vectors that are null, zero or hold a null or non-finite component,
-    take no part. Repeated rows count once, and other columns are ignored.
-    """
-    blocks, _ = _in_blocks(embeddings, block_values)
-    grouped = blocks.repartition("dimension", "block").distinct().groupBy("dimension", "block")
-    return settle(grouped.applyInArrow(lambda rows: _encode_block(seed, rows), _INDEX))
+_ROUNDING = 1 + 1e-9
+_VALUES_PER_STEP = 2**20
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def search(
-    index: DataFrame,
+    index: CodeIndex,
     queries: DataFrame,
     k: int = N_NEIGHBOURS,
     confidence: float = CONFIDENCE,
-    block_values: int = BLOCK_VALUES,
+    queries_per_task: int = QUERIES_PER_TASK,
+    estimated: Accumulator | None = None,
+    reranked: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the exact Euclidean distance, and ties go to the smaller id. Queries are read like
     the indexed rows. They meet all vectors of their own length but those with their own id, and
-    get fewer rows, or none, if there are too few.
+    get fewer rows, or none, if there are too few, as in an empty index. ``estimated`` and
+    ``reranked``, if given, count the pairs that were compared by code and exactly.
     """
-    queries, n_query_blocks = _in_blocks(queries, block_values)
-    last_block = index.agg(F.max("block")).first()[0] or 0
-    tile = ["dimension", "block", "query_block"]
-    index = index.withColumn("query_block", F.expr(f"explode(sequence(0L, {n_query_blocks - 1}))"))
-    queries = queries.distinct().withColumnRenamed("block", "query_block")
-    queries = queries.withColumn("block", F.expr(f"explode(sequence(0L, {last_block}))"))
+    spark, n_shards = queries.sparkSession, len(index.shards)
+    best = _ranked(small_table(spark, [], _FOUND), k)
+    queries = checkpoint(usable_vectors(queries).distinct().withColumn("cell", index.cell()))
+    queries, n_queries = with_position(queries, ["dimension", "cell", "id"], "place")
+    queries = queries.selectExpr("* EXCEPT (place)", f"int(place DIV {queries_per_task}) AS batch")
+    n_batches = n_queries // queries_per_task + 1
+    scan, wave = _Scan(index, k, confidence, estimated, reranked), range(min(n_shards, 1))
+    while wave:
+        reaches = best.where(f"rank = {k}").selectExpr("query_id AS id", "score AS reach")
+        found = scan.run(queries.join(reaches, "id", "left"), n_batches, wave)
+        best = storage.settle(_ranked(best.drop("rank").union(found), k))
+        wave = range(wave.stop, min(wave.stop * WAVE_GROWTH, n_shards))
+    return best
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return (
-        index.groupBy(*tile)
-        .cogroup(queries.groupBy(*tile))
-        .applyInArrow(partial(_search_tile, k, confidence), _FOUND)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
-
-
-class CodedBlock:
-    """The one-bit codes of some vectors, relative to their centre."""
-
-    def __init__(
-        self,
-        seed: int,
-        centre: np.ndarray,
-        codes: np.ndarray,
-        norms: np.ndarray,
-        alignments: np.ndarray,
-    ):
-        self.rotation = _rotation(len(centre), seed)
-        self.centre = centre
-        self.codes = codes.reshape(len(norms), -1)
-        self.norms = norms
-        self.alignments = alignments
-
-    @classmethod
-    def of(cls, vectors: np.ndarray, seed: int) -> "CodedBlock":
-        """An alignment is the inner product of a rotated unit vector with its own unit code."""
-        centre = vectors.mean(axis=0)
-        norms, rotated = _directions(vectors - centre, _rotation(len(centre), seed))
-        alignments = np.where(norms > 0, np.abs(rotated).sum(axis=1) / rotated.shape[1] ** 0.5, 1)
-        return cls(seed, centre, np.packbits(rotated > 0, axis=1), norms, alignments)
-
-    def estimate(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, its estimated squared distance to every vector, and the standard errors."""
-        n_bits = self.rotation.shape[1]
-        signs = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1
-        squares, scales = self.norms**2, 2 * self.norms / self.alignments
-        errors = scales * np.sqrt((1 - self.alignments**2).clip(1e-9) / (n_bits - 1))
-        step = max(_ESTIMATES_PER_STEP // len(self.norms), 1)
-        for first in range(0, len(queries), step):
-            norms, rotated = _directions(queries[first : first + step] - self.centre, self.rotation)
-            # Each byte of a code looks up its share of the inner product with every query.
-            products = np.zeros((len(self.codes), len(norms)), np.float32)
-            for byte, values in enumerate(self.codes.T):
-                table = signs @ rotated[:, 8 * byte : 8 * byte + 8].T / n_bits**0.5
-                products += table.astype(np.float32)[values]
-            for norm, product in zip(norms, products.T.copy()):
-                yield squares + norm * (norm - scales * product), norm * errors
-
-
-def _in_blocks(rows: DataFrame, block_values: int) -> tuple[DataFrame, int]:
-    """The usable vectors, dealt by id into blocks of about ``block_values`` components."""
-    vectors = (
-        rows.selectExpr("bigint(vec_id) AS id", "CAST(embedding AS array<double>) AS vector")
-        .where("id IS NOT NULL AND exists(vector, x -> x != 0)")
-        .where("forall(vector, x -> abs(x) < double('inf'))")
-        .selectExpr("*", "size(vector) AS dimension")
-    )
-    n_blocks = (vectors.agg(F.sum("dimension")).first()[0] or 0) // block_values + 1
-    return vectors.withColumn("block", F.pmod(F.xxhash64("id"), n_blocks)), n_blocks
-
-
-def _encode_block(seed: int, rows: pa.Table) -> pa.Table:
-    rows = rows.sort_by("id")
-    vectors = _matrix(rows)
-    coded = CodedBlock.of(vectors, seed)
-    parts = {"centre": coded.centre, "ids": rows["id"].to_numpy(), "codes": coded.codes}
-    parts |= {"norms": coded.norms, "alignments": coded.alignments, "vectors": vectors}
-    head = {"dimension": rows["dimension"][:1], "block": rows["block"][:1], "seed": [seed]}
-    return pa.table(head | {name: [values.tobytes()] for name, values in parts.items()})
-
-
-def _search_tile(k: int, confidence: float, block: pa.Table, queries: pa.Table) -> pa.Table:
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(block) and len(queries):
-        found.extend(_search_block(k, confidence, block.to_pylist()[0], queries))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _search_block(k: int, confidence: float, block: dict, queries: pa.Table) -> Iterator[tuple]:
-    """Rerank the best estimates, then all whose lower bound beats the k-th of those."""
-    centre, norms, alignments, vectors = (
-        np.frombuffer(block[name]) for name in ("centre", "norms", "alignments", "vectors")
-    )
-    codes, ids = np.frombuffer(block["codes"], np.uint8), np.frombuffer(block["ids"], np.int64)
-    coded = CodedBlock(block["seed"], centre, codes, norms, alignments)
-    vectors, points = vectors.reshape(len(ids), -1), _matrix(queries)
-    query_ids = queries["id"].to_numpy()
-    for query_id, point, (estimates, errors) in zip(query_ids, points, coded.estimate(points)):
-        chosen = np.flatnonzero(ids != query_id)
-        if len(chosen) > 8 * k:
-            likely = chosen[np.argpartition(estimates[chosen], 8 * k)[: 8 * k]]
-            reach = np.partition(np.square(vectors[likely] - point).sum(axis=1), k - 1)[k - 1]
-            has_chance = estimates - confidence * errors <= reach * (1 + 1e-9)
-            has_chance[likely] = True
-            chosen = chosen.compress(has_chance[chosen])
-        distances = np.sqrt(np.square(vectors[chosen] - point).sum(axis=1))
-        nearest = np.argsort(distances, kind="stable")[:k]
-        yield np.full(len(nearest), query_id), ids[chosen[nearest]], distances[nearest]
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
-
-
-def _rotation(dimension: int, seed: int) -> np.ndarray:
-    """A uniformly random rotation into a space whose dimension is a multiple of 64."""
-    draws = np.random.default_rng(seed).standard_normal((-(-dimension // 64) * 64, dimension))
-    basis, triangle = np.linalg.qr(draws)
-    return (basis * np.sign(triangle.diagonal())).T
-
-
-def _directions(residuals: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    norms = np.linalg.norm(residuals, axis=1)
-    return norms, residuals / np.where(norms > 0, norms, 1)[:, None] @ rotation
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
+
+
+@dataclass(frozen=True)
+class _Scan:
+    index: CodeIndex
+    k: int
+    confidence: float
+    estimated: Accumulator | None
+    reranked: Accumulator | None
+
+    def run(self, queries: DataFrame, n_batches: int, wave: range) -> DataFrame:
+        """A wave counts shards from a batch's own. It is dealt into lanes, which get a task each."""
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        lanes = math.ceil(max(len(wave) / MAX_SHARDS_PER_TASK, min(len(wave), cores / n_batches)))
+        tiles = f"explode(sequence(batch * {lanes}, batch * {lanes} + {lanes - 1})) AS tile"
+
+        def in_lane(batch: pa.Table) -> pa.Table:
+            steps, lengths = wave[batch["tile"][0].as_py() % lanes :: lanes], batch["dimension"]
+            alike = (batch.filter(lengths.to_numpy() == length) for length in np.unique(lengths))
+            return pa.concat_tables(self._visit(part, steps) for part in alike)
+
+        queries = queries.selectExpr("*", tiles).repartitionById(n_batches * lanes, "tile")
+        return queries.groupBy("tile").applyInArrow(in_lane, _FOUND)
+
+    def _visit(self, queries: pa.Table, steps: range) -> pa.Table:
+        index, nearest = self.index, _Nearest(queries, self.k, self.confidence)
+        middle = [queries["dimension"][0].as_py(), int(np.median(queries["cell"]))]
+        home = min(bisect_left(index.last_cells, middle), len(index.shards) - 1)
+        for shard in (index.shards[(home + step) % len(index.shards)] for step in steps):
+            with (
+                storage.open_seekable(index.path("codes", shard)) as codes,
+                storage.open_seekable(index.path("vectors", shard)) as originals,
+            ):
+                nearest.visit(Shard(codes, originals, index.seed))
+        for counter, n in (self.estimated, nearest.n_estimated), (self.reranked, nearest.n_exact):
+            if counter is not None:
+                counter.add(n)
+        return nearest.found()
+
+
+class _Nearest:
+    """Queries of one length, each with its reach and the nearest vectors that it has met here."""
+
+    def __init__(self, queries: pa.Table, k: int, confidence: float):
+        self._k, self._confidence, self._query_ids = k, confidence, queries["id"].to_numpy()
+        self._points = matrix_of(queries["vector"], queries["dimension"][0].as_py())
+        self._reach = queries["reach"].fill_null(np.inf).to_numpy().copy()
+        self._held = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        self.n_estimated = self.n_exact = 0
+
+    def visit(self, shard: Shard) -> None:
+        """Blocks that are some query's closest come first, to shorten the reaches early."""
+        width = self._points.shape[1]
+        blocks = [block for block, (centre, _) in enumerate(shard.balls) if len(centre) == width]
+        if not blocks:
+            return
+        gaps = np.array([np.linalg.norm(self._points - shard.balls[b][0], axis=1) for b in blocks])
+        for place in np.argsort((gaps - gaps.min(axis=0)).min(axis=1), kind="stable"):
+            radius = shard.balls[blocks[place]][1]
+            if len(near := np.flatnonzero(gaps[place] <= (self._reach + radius) * _ROUNDING)):
+                self._offer(shard, blocks[place], near)
+
+    def found(self) -> pa.Table:
+        ids, scores, owners = self._held
+        return pa.table({"query_id": self._query_ids[owners], "vec_id": ids, "score": scores})
+
+    def _offer(self, shard: Shard, block: int, near: np.ndarray) -> None:
+        """Rerank where a lower bound is within both the reach and the block's k-th upper bound."""
+        coded, ids, copies = shard.coded(block)
+        estimates, margins = coded.estimate(self._points[near])
+        margins *= self._confidence
+        # Of equal vectors only the first k, and one in place of the query itself, can be wanted.
+        is_open = (self._query_ids[near, None] != ids) & (copies <= self._k)
+        limits = self._reach[near] ** 2
+        if len(ids) > self._k:
+            upper = np.where(is_open, estimates + margins, np.inf)
+            upper.partition(self._k - 1)
+            limits = np.minimum(limits, upper[:, self._k - 1].clip(0))
+        askers, rows = np.nonzero(is_open & (estimates - margins <= limits[:, None] * _ROUNDING))
+        self.n_estimated, self.n_exact = self.n_estimated + is_open.size, self.n_exact + len(rows)
+        if not len(rows):
+            return
+        wanted, places = np.unique_inverse(rows)
+        vectors, owners = shard.originals(block, wanted), near[askers]
+        n_steps = len(rows) * vectors.shape[1] // _VALUES_PER_STEP + 1
+        for pairs in np.array_split(np.arange(len(rows)), n_steps):
+            scores = np.linalg.norm(vectors[places[pairs]] - self._points[owners[pairs]], axis=1)
+            self._keep(ids[rows[pairs]], scores, owners[pairs])
+
+    def _keep(self, ids: np.ndarray, scores: np.ndarray, owners: np.ndarray) -> None:
+        new = (values[scores <= self._reach[owners]] for values in (ids, scores, owners))
+        both = [np.concatenate(pair) for pair in zip(self._held, new)]
+        order = np.lexsort(both)
+        ids, scores, owners = (values[order] for values in both)
+        ranks = np.arange(len(owners)) - owners.searchsorted(owners) + 1
+        self._reach[owners[ranks == self._k]] = scores[ranks == self._k]
+        self._held = tuple(values[ranks <= self._k] for values in (ids, scores, owners))

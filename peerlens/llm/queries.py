@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from peerlens.functions.arithmetic import double_array
 from peerlens.llm import decontamination, jaccard, licenses, neighbours, packing, repeats, warc
 from peerlens.llm.candidate_blocks import CandidateBlocks
+from peerlens.llm.code_index import CodeIndex
 from peerlens.llm.hard_negatives import mine_hard_negatives
 from peerlens.llm.language import LanguageModel, identify_languages
 from peerlens.llm.storage import stored
@@ -57,7 +58,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest of all vectors to each one whose id is a multiple of 100."""
     embeddings = table(spark, data_dir, "embeddings")
-    index = neighbours.build_index(embeddings)
+    index = CodeIndex.write(embeddings, scratch_folder(spark))
     return neighbours.search(index, embeddings.where("vec_id % 100 = 0"))
 
 

@@ -1,9 +1,13 @@
 import math
 
 import numpy as np
+import pytest
 
-from peerlens.llm.neighbours import CodedBlock, build_index, search
-from peerlens.runtime import small_table
+from peerlens.llm import neighbours
+from peerlens.llm.bit_codes import CodedBlock
+from peerlens.llm.code_index import CodeIndex
+from peerlens.llm.neighbours import search
+from peerlens.runtime import scratch_folder, small_table
 from tests.helpers import frame
 from tests.llm.helpers import with_clashes
 
@@ -12,11 +16,28 @@ def embeddings(spark, rows):
     return with_clashes(small_table(spark, list(rows), "vec_id long, embedding array<float>"))
 
 
+def build_index(table, **settings):
+    return CodeIndex.write(table, scratch_folder(table.sparkSession), **settings)
+
+
+def measured_search(spark, vectors, **settings):
+    """Recall of every 50th vector's search, and the shares of pairs estimated and reranked."""
+    vectors = vectors.astype(np.float32).astype(float)
+    table = embeddings(spark, enumerate(vectors.tolist()))
+    index = CodeIndex.open(spark, build_index(table, **settings).folder)
+    counters = {name: spark.sparkContext.accumulator(0) for name in ("estimated", "reranked")}
+    found = frame(search(index, table.where("vec_id % 50 = 0"), **counters), "query_id", "rank")
+    nearest = [np.linalg.norm(vectors - query, axis=1).argsort()[1:11] for query in vectors[::50]]
+    lists = found.vec_id.to_numpy().reshape(len(nearest), 10)
+    recall = np.mean([np.isin(*pair) for pair in zip(nearest, lists)])
+    return recall, *(counter.value / len(nearest) / len(vectors) for counter in counters.values())
+
+
 def test_estimates_are_unbiased_and_keep_their_error_bound():
     rng = np.random.default_rng(0)
     vectors, queries = (3 + rng.normal(size=(n, 100)) * np.arange(100) for n in (500, 40))
     coded = CodedBlock.of(vectors, seed=1)
-    estimates, errors = map(np.array, zip(*coded.estimate(queries)))
+    estimates, errors = coded.estimate(queries)
     deviations = (estimates - np.square(queries[:, None] - vectors).sum(axis=2)) / errors
     assert coded.codes.shape == (500, 16)
     assert abs(deviations.mean()) < 0.05 and 0.8 < deviations.std() < 1.1
@@ -28,10 +49,10 @@ def test_recall_against_brute_force_over_several_blocks(spark):
     vectors[2000:] = vectors[0]
     vectors = vectors.astype(np.float32).astype(float)
     table = embeddings(spark, enumerate(vectors.tolist()))
-    index = build_index(table, block_values=60_000)
+    index = build_index(table, block_rows=200)
     queries = table.where("vec_id % 50 = 0")
-    found = frame(search(index, queries, block_values=1000), "query_id", "rank")
-    assert index.count() == 3 and found["rank"].tolist() == list(range(1, 11)) * 60
+    found = frame(search(index, queries, queries_per_task=20), "query_id", "rank")
+    assert len(index.centroids) > 3 and found["rank"].tolist() == list(range(1, 11)) * 60
 
     distances = np.linalg.norm(vectors[::50, None] - vectors, axis=2)
     np.testing.assert_allclose(found.score, distances[found.query_id // 50, found.vec_id], 1e-14)
@@ -42,6 +63,21 @@ def test_recall_against_brute_force_over_several_blocks(spark):
     assert lists[40:].tolist() == nearest[40:].tolist()
 
 
+@pytest.mark.parametrize(("n_rows", "most_reranked"), [(2000, 0.2), (30_000, 0.05)])
+def test_few_originals_are_needed_even_without_clusters(spark, monkeypatch, n_rows, most_reranked):
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", 3)
+    vectors = np.random.default_rng(2).normal(size=(n_rows, 64))
+    recall, _, reranked = measured_search(spark, vectors)
+    assert recall >= 0.98 and reranked < most_reranked
+
+
+def test_blocks_of_distant_cells_stay_unread(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(6000, 32)) + 10 * rng.normal(size=(12, 32))[np.arange(6000) % 11]
+    recall, estimated, _ = measured_search(spark, vectors, block_rows=200)
+    assert recall >= 0.98 and estimated < 0.6
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [1, -math.inf]]
     usable = [(1, [1, 0]), (2, [0, 1]), (2, [0, 1]), (3, [0, -1]), (4, [5, 5, 5])]
