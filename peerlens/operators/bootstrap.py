@@ -2,8 +2,10 @@
 
 Both depend only on how many rows of each label stand at or between the positives' scores. Rows
 are dealt into blocks by id; a block draws its share of every resample and emits just those counts.
+Both are also sums over the positives, so very many of those are taken in several passes.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -16,8 +18,8 @@ from peerlens.schema import KEY, LABEL, SEED
 
 N_RESAMPLES = 1000
 BLOCK_ROWS = 2**15
-# The positives' scores are sent to the tasks. With more of them, an interval is all but a point.
-MAX_POSITIVES = 1_000_000
+# About this many of each model's positive scores are collected and sent to the tasks at a time.
+POSITIVES_PER_PASS = 1_000_000
 DIFFERENCE = "Difference"
 _COUNTS_PER_STEP = 2**22
 _INTERVALS = """model string, metric string, n long, n_pos long,
@@ -42,9 +44,9 @@ def metric_intervals(
     n, n_pos = rows.selectExpr("count(*)", f"count_if({LABEL} = 1)").first()
     if not 0 < n_pos < n:
         return small_table(spark, [], _INTERVALS)
-    if n_pos > MAX_POSITIVES:
-        raise ValueError(f"Intervals are offered for up to {MAX_POSITIVES} positives, not {n_pos}")
-    areas = dict(zip(models, _resampled_areas(rows, n, columns, n_resamples, seed)))
+    passes = _positive_scores(rows, columns, math.ceil(n_pos / POSITIVES_PER_PASS))
+    shares = (_resampled_areas(rows, n, columns, cuts, n_resamples, seed) for cuts in passes)
+    areas = dict(zip(models, sum(shares)))
     areas[DIFFERENCE] = areas[compared[0]] - areas[compared[1]]
     intervals = []
     for model, (exact, *resampled) in areas.items():
@@ -55,13 +57,31 @@ def metric_intervals(
     return small_table(spark, intervals, _INTERVALS)
 
 
+def _positive_scores(
+    rows: DataFrame, columns: Sequence[str], n_passes: int
+) -> Iterator[list[np.ndarray]]:
+    """Per pass and column, ascending scores of positives. Each distinct one is in one pass."""
+    scores = F.posexplode(F.array(*(F.col(name).cast("double") + 0.0 for name in columns)))
+    positives = rows.where(f"{LABEL} = 1").select(scores.alias("model", "score"))
+    for number in range(n_passes):
+        taken = positives.where(F.pmod(F.xxhash64("score"), n_passes) == number).distinct()
+        owners, values = (column.to_numpy() for column in taken.toArrow().columns)
+        yield [np.sort(values[owners == model]) for model in range(len(columns))]
+
+
 def _resampled_areas(
-    rows: DataFrame, n: int, columns: Sequence[str], n_resamples: int, seed: int
+    rows: DataFrame,
+    n: int,
+    columns: Sequence[str],
+    cuts: Sequence[np.ndarray],
+    n_resamples: int,
+    seed: int,
 ) -> np.ndarray:
-    """Both areas by model and sample. Sample 0 is the rows themselves."""
-    positives = rows.where(f"{LABEL} = 1").select(*columns).toArrow()
-    cuts = [np.append(np.unique(scores), np.inf) for scores in positives.columns]
-    n_cells, n_blocks = 4 * max(map(len, cuts)), n // BLOCK_ROWS + 1
+    """By model and sample, what the positives at ``cuts`` add to both areas.
+
+    Sample 0 is the rows themselves, and the others do not depend on the cuts.
+    """
+    n_cells, n_blocks = 4 * (max(map(len, cuts)) + 1), n // BLOCK_ROWS + 1
     step = min(max(_COUNTS_PER_STEP // n_cells, 1), 64)
     blocks = rows.withColumn("block", F.pmod(F.xxhash64(KEY), n_blocks)).groupBy("block")
     sizes = np.bincount(*blocks.count().toArrow().columns, minlength=n_blocks).astype(np.int64)
@@ -123,14 +143,14 @@ def _block_draws(sizes: np.ndarray, block: int, n_samples: int, seed: int) -> np
 
 def _levels(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Odd at a cut and even between two, in ascending order."""
-    below = cuts.searchsorted(scores)
-    return 2 * below + (cuts[below] == scores)
+    return cuts.searchsorted(scores) + cuts.searchsorted(scores, "right")
 
 
 def _areas(negatives: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """Both areas from counts by sample and ascending level; NaN where one is undefined."""
-    won = (positives * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
+    """The odd levels' shares of both areas, from counts by sample and level; NaN if undefined."""
+    at_cuts = positives * (np.arange(positives.shape[1]) % 2)
+    won = (at_cuts * (negatives.cumsum(axis=1) - negatives / 2)).sum(axis=1)
     hits, misses = (counts[:, ::-1].cumsum(axis=1) for counts in (positives, negatives))
-    precision = (positives[:, ::-1] * hits / np.maximum(hits + misses, 1)).sum(axis=1)
+    precision = (at_cuts[:, ::-1] * hits / np.maximum(hits + misses, 1)).sum(axis=1)
     with np.errstate(invalid="ignore"):
         return np.column_stack([won / (hits[:, -1] * misses[:, -1]), precision / hits[:, -1]])
