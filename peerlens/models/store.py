@@ -1,6 +1,7 @@
-"""Saved models: a folder with the vocabulary, one subfolder per part, and a manifest."""
+"""Saved models, replaced as a whole: each set is a version with its own vocabulary and parts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,60 +11,78 @@ from peerlens.models.inputs import Encoder
 from peerlens.operators.encoding import vocabulary_lookup
 from peerlens.sources import files
 from peerlens.sources.tables import read_table, write_table
+from peerlens.sources.versions import current_version, latest_version, new_version
+
+_MANIFEST = "manifest.json"
 
 
 @dataclass(frozen=True)
-class ModelStore:
-    """The manifest is reset before a run writes anything, and lists parts as they are finished.
+class ModelSet:
+    """The models of one run. They stay as they are, whatever is saved afterwards."""
+
+    spark: SparkSession
+    folder: str
+    features: list[str]
+    categorical: list[str]
+    parts: list[str]
+    recipe: Any
+
+    def path(self, part: str) -> str:
+        return f"{self.folder}/{part}"
+
+    def has_table(self, part: str) -> bool:
+        """Whether a part that is a single table has been written to its end."""
+        return current_version(self.spark, self.path(part)) is not None
+
+    def encoder(self) -> Encoder:
+        vocabulary = read_table(self.spark, self.path("vocabulary"), "category vocabulary")
+        return Encoder(self.features, self.categorical, vocabulary_lookup(vocabulary))
 
-    So a run that stops midway can never be read as a mix of old and new models.
-    """
+
+@dataclass(frozen=True)
+class ModelStore:
+    """A folder of model sets. While a run saves, and after it fails, readers get the one before."""
 
     spark: SparkSession
     root: str
 
-    def path(self, part: str) -> str:
-        return f"{self.root}/{part}"
+    @contextmanager
+    def saving(
+        self, encoder: Encoder, parts: Sequence[str], recipe: Any = None, resume: bool = False
+    ) -> Iterator[ModelSet]:
+        """A set to write the parts into, which becomes current if the block ends without an error.
 
-    def start(self, encoder: Encoder, parts: Sequence[str], recipe: Any = None) -> None:
-        """Begin a new set of models. ``recipe`` says what they are made from, for resuming."""
+        ``recipe`` says what the models are made from. With ``resume``, the set that was begun last
+        is taken up again if it has the same recipe.
+        """
+        begun = self._read(latest_version(self.spark, self.root)) if resume else None
+        resumed = begun.folder if begun and begun.recipe == recipe else None
         manifest = {
             "features": list(encoder.names),
             "categorical": list(encoder.categorical),
-            "recipe": recipe,
             "parts": list(parts),
-            "finished": [],
+            "recipe": recipe,
         }
-        files.write_json(self.spark, self.path("manifest.json"), manifest)
-        write_table(encoder.vocabulary.table, self.path("vocabulary"))
-
-    def finish(self, *parts: str) -> None:
-        manifest = self._manifest()
-        manifest["finished"] += parts
-        files.write_json(self.spark, self.path("manifest.json"), manifest)
-
-    def finished_parts(self, recipe: Any) -> list[str]:
-        """What an earlier run with the same recipe has finished."""
-        manifest = self._manifest()
-        return manifest["finished"] if manifest and manifest["recipe"] == recipe else []
-
-    def require(self, *wanted: str) -> list[str]:
-        """The parts of a complete store. Raises one error that names every absent part."""
-        manifest = self._manifest() or {"parts": wanted or ["all"], "finished": []}
-        parts = list(dict.fromkeys([*wanted, *manifest["parts"]]))
-        absent = [
-            part
-            for part in parts
-            if part not in manifest["finished"] or not files.exists(self.spark, self.path(part))
-        ]
-        if absent:
-            raise FileNotFoundError(f"Saved models not found in {self.root}: {', '.join(absent)}")
-        return parts
+        with new_version(self.spark, self.root, resumed) as folder:
+            models = ModelSet(self.spark, folder, **manifest)
+            if not resumed:
+                write_table(encoder.vocabulary.table, models.path("vocabulary"))
+                files.write_json(self.spark, models.path(_MANIFEST), manifest)
+            yield models
 
-    def encoder(self) -> Encoder:
-        manifest = self._manifest()
-        vocabulary = read_table(self.spark, self.path("vocabulary"), "category vocabulary")
-        return Encoder(manifest["features"], manifest["categorical"], vocabulary_lookup(vocabulary))
+    def current(self, *wanted: str) -> ModelSet:
+        """The latest complete set. Raises one error that names every absent part."""
+        committed = current_version(self.spark, self.root)
+        models = self._read(committed or latest_version(self.spark, self.root))
+        absent = list(wanted)
+        if models:
+            parts = dict.fromkeys([*wanted, *models.parts])
+            absent = [part for part in parts if not files.exists(self.spark, models.path(part))]
+        if absent or not (committed and models):
+            names = ", ".join(absent) or "no save has finished"
+            raise FileNotFoundError(f"Saved models not found in {self.root}: {names}")
+        return models
 
-    def _manifest(self) -> dict[str, Any] | None:
-        return files.read_json(self.spark, self.path("manifest.json"))
+    def _read(self, folder: str | None) -> ModelSet | None:
+        manifest = folder and files.read_json(self.spark, f"{folder}/{_MANIFEST}")
+        return ModelSet(self.spark, folder, **manifest) if manifest else None

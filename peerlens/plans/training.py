@@ -174,15 +174,12 @@ def _fit_bags(
 ) -> BaggedEnsemble:
     """Fit and save the bags step by step. With a recipe, steps finished under it are kept."""
     parts = {f"bags_{bags[0]}_to_{bags[-1]}": bags for bags in steps}
-    finished = store.finished_parts(recipe) if recipe else []
-    if not finished:
-        store.start(data.encoder, list(parts), recipe)
     drawn = Bags(data.train, data, steps[-1].stop, max_positives=max_positives)
-    for part, bags in parts.items():
-        if part not in finished:
-            write_table(drawn.fit(bags, params), store.path(part))
-            store.finish(part)
-    return BaggedEnsemble.load(store)
+    with store.saving(data.encoder, list(parts), recipe, resume=recipe is not None) as saved:
+        for part, bags in parts.items():
+            if not saved.has_table(part):
+                write_table(drawn.fit(bags, params), saved.path(part))
+    return BaggedEnsemble.load(saved)
 
 
 def _run_config(budget: Budget, data: TrainingData) -> dict[str, float]:

@@ -20,14 +20,24 @@ _VERSION = f"v{'[0-9]' * _DIGITS}-*"
 
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """A folder to write into, which becomes current if the block ends without an error."""
+def new_version(spark: SparkSession, path: str, resumed: str | None = None) -> Iterator[str]:
+    """A folder to write into, which becomes current if the block ends without an error.
+
+    A writer that was stopped can name its earlier folder as ``resumed``, and go on there.
+    """
     refuse_foreign(spark, path)
-    latest = max(files.matching(spark, f"{path}/{_VERSION}"), default="v0")
+    latest = latest_version(spark, path) or "v0"
     number = int(latest.rpartition("/")[2][1 : _DIGITS + 1]) + 1
-    folder = f"{path}/v{number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
+    folder = resumed or f"{path}/v{number:0{_DIGITS}}-{uuid.uuid4().hex[:8]}"
     yield folder
-    files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+    if not files.exists(spark, f"{folder}/{_MARKER}"):
+        files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The version that was begun last, committed or not."""
+    latest = max(files.matching(spark, f"{path}/{_VERSION}"), default=None)
+    return latest and f"{path}/{latest.rpartition('/')[2]}"
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:

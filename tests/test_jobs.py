@@ -12,7 +12,7 @@ from pyspark.ml.feature import Binarizer
 from pyspark.sql import functions as F
 
 from peerlens import cli
-from peerlens.models import bagging, boosting
+from peerlens.models import bagging, boosting, weighted
 from peerlens.models.inputs import TrainingData
 from peerlens.models.search import Budget, Range
 from peerlens.operators import cleaning
@@ -147,6 +147,25 @@ def test_an_absent_model_or_feature_table_is_named(trained, featured, workspace)
         scoring.score_undersampled(featured, training.model_store(workspace, "undersampled"))
 
 
+def test_a_failed_save_leaves_the_earlier_models_in_use(trained, workspace, monkeypatch):
+    def lose(*_):
+        raise OSError("lost")
+
+    store = training.model_store(workspace, "weighted")
+    shutil.copytree(trained.path("weighted/models"), store.root)
+    earlier, (encoder, members) = store.current(), weighted.load_members(store)
+    monkeypatch.setattr(boosting.BoostedModel, "save", lose)
+    with pytest.raises(OSError, match="lost"):
+        weighted.save_members(store, encoder, members)
+    assert store.current() == earlier and weighted.load_members(store)[1].keys() == members.keys()
+
+    weighted.save_members(store, encoder, {weighted.LOGISTIC: members[weighted.LOGISTIC]})
+    assert store.current().parts == [weighted.LOGISTIC]
+    assert all(Path(earlier.path(part)).exists() for part in members)
+    with pytest.raises(FileNotFoundError, match="gbt_target, gbt_nominal, gbt_ordinal$"):
+        weighted.load_members(store)
+
+
 def test_from_csv_files_to_the_analysts_view(spark, trained, workspace, raw, tmp_path):
     as_csv = preparation.RawInputs(str(tmp_path / "billing.csv"), str(tmp_path / "list.csv"))
     for table, path in ((raw.billing, as_csv.billing), (raw.exclusions, as_csv.exclusions)):
@@ -179,7 +198,7 @@ def test_growing_resumes_without_refitting_and_scores_the_same(featured, monkeyp
     with pytest.raises(InterruptedError):
         training.grow_bagged_ensemble(featured, params, n_steps=2, bags_per_step=2)
     with pytest.raises(FileNotFoundError, match="bags_2_to_3"):
-        bagging.BaggedEnsemble.load(training.model_store(featured, "undersampled"))
+        bagging.load_bags(training.model_store(featured, "undersampled"))
     resumed = training.grow_bagged_ensemble(featured, params, n_steps=2, bags_per_step=2)
     assert attempts == [0, 2, 2]
     at_once = training.grow_bagged_ensemble(featured, params, n_steps=1, bags_per_step=4)
@@ -197,6 +216,24 @@ def test_streamed_scores_equal_the_batch_run_across_a_restart(spark, trained, tm
     assert_same_rows(score_stream.read_scores(spark, folder), expected, tolerance=0)
 
 
+def test_a_stream_takes_a_large_ensemble_in_passes_and_replays_nothing(
+    spark, trained, tmp_path, monkeypatch
+):
+    features, inbox, folder = trained.read("features"), str(tmp_path / "in"), tmp_path / "out"
+    store = training.model_store(trained, "undersampled")
+    n_nodes = bagging.load_bags(store)[1].nodes.count()
+    monkeypatch.setattr(bagging, "MAX_NODES_PER_PASS", n_nodes // 2)
+    assert len(bagging.load_bags(store)[1].passes) > 1
+    features.write.parquet(inbox)
+    arriving = stream_table(spark, inbox, features.schema)
+    score_stream.start_scoring(arriving, store, str(folder)).awaitTermination()
+    # Without its commit log, a restart takes the batch for unfinished and delivers it again.
+    stopped = shutil.copytree(folder, f"{folder}-2", ignore=shutil.ignore_patterns("commits"))
+    score_stream.start_scoring(arriving, store, stopped).awaitTermination()
+    expected = trained.read("undersampled/scores").drop("split")
+    assert_same_rows(score_stream.read_scores(spark, stopped), expected, tolerance=0)
+
+
 @pytest.fixture(scope="module")
 def model_path(trained):
     labeled = inputs.table_path(data_dir("sf0.001"), inputs.PRIOR_PROVIDERS)
