@@ -29,6 +29,7 @@ WIDTH = 5
 THRESHOLD = 0.8
 TILE_ROWS = 1024
 SUFFIX_PIVOTS = 7
+SALTS = 16
 
 
 def similarity_groups(
@@ -91,8 +92,10 @@ class _PrefixJoin:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("The width must be positive and the threshold within (0, 1]")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._all = settle(ordered_shingles(docs, width, self._threshold))
-        self._sets = settle(first_per_key(self._all.dropna(subset="digest"), "digest", "doc_id"))
+        ordered = ordered_shingles(docs, width, self._threshold)
+        places = {"row": F.monotonically_increasing_id(), "salt": F.spark_partition_id() % SALTS}
+        self._all = settle(ordered.withColumns(places))
+        self._sets = settle(_representatives(self._all.dropna(subset="digest")).drop(*places))
 
     def membership(self, components: DataFrame | None = None) -> DataFrame:
         """Every row with the smallest id that has its set, or with that one's component."""
@@ -195,6 +198,17 @@ class _PrefixJoin:
         return matches.selectExpr(*ends).where("a < b").distinct()
 
 
+def _representatives(sets: DataFrame) -> DataFrame:
+    """Of the rows that share a digest, one with the smallest id.
+
+    It is chosen without the shingles: within each task, then per ``salt``, then overall. The sets
+    are fetched by their stored ``row`` number, so no number of copies crowds a task.
+    """
+    salted = sets.groupBy("digest", "salt").agg(F.expr("min(struct(doc_id, row)) AS first"))
+    firsts = salted.groupBy("digest").agg(F.expr("min(first).row AS row"))
+    return sets.join(firsts.select("row"), "row", "left_semi")
+
+
 def _verify(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     top, bottom = threshold.as_integer_ratio()
     for batch in batches:
