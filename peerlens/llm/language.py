@@ -5,7 +5,7 @@ within each word and the blanks around it. Fitting adds up counts inside each ta
 are shuffled; predicting shuffles nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -101,17 +101,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    wanted: Collection[str] | None = None,
 ) -> DataFrame:
     """The rows, with all their columns, whose language is known with at least ``min_score``.
 
-    Null texts and those without a letter go. A model that knows no language has no ground to
-    reject any other text, and keeps them all.
+    Null texts and those without a letter go, and so do languages that are not ``wanted``, if that
+    is given. Otherwise a model that knows no language has no ground to reject any other text.
     """
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = model.predict(docs.sparkSession, F.col("text"))["score"]
-    return docs.where(score >= max(min_score, 0.5 / len(model.languages)))
+        return docs.where(F.col("text").rlike(r"\p{L}") & F.lit(wanted is None))
+    found = model.predict(docs.sparkSession, F.col("text"))
+    is_wanted = F.lit(True) if wanted is None else found["lang_pred"].isin(list(wanted))
+    return docs.where(is_wanted & (found["score"] >= max(min_score, 0.5 / len(model.languages))))
 
 
 def _count_task(

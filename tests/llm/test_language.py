@@ -62,6 +62,12 @@ def test_a_long_text_is_counted_whole_across_blocks(spark):
     np.testing.assert_allclose(np.exp(fitted.log_probabilities[0]), counts / counts.sum(), 1e-4)
 
 
+@pytest.mark.parametrize(("wanted", "kept"), [({"aa", "cc", "und"}, [0, 2]), ((), [])])
+def test_only_wanted_languages_stay(spark, model, wanted, kept):
+    docs = documents(spark, [*(prose(7, 30, letters) for letters in LETTERS.values()), "12"])
+    assert frame(keep_identified(docs, model, wanted=wanted), "doc_id").doc_id.tolist() == kept
+
+
 def test_odd_rows_are_undetermined_and_dropped(spark, model):
     late = prose(1, 5_000, LETTERS["aa"]) + prose(2, 100_000, LETTERS["cc"])
     docs = documents(spark, [None, "", "12 ,; 😀", late], (None, "abc cab"), (4, "éñ"), (4, "éñ"))
