@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) in which a payload is stored once and later copies revisit it.
 
 Which record is the original is settled on the headers alone, grouped by payload digest. Payloads
-are shuffled by page, never by digest, so a page copied a million times crowds no task.
+stay where they are read, unless their row is repeated or the revisits are too many to broadcast.
+Even then they move by page, never by digest, so a page copied a million times crowds no task.
 """
 
 import base64
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 
 from peerlens.llm import arrays
 from peerlens.llm.storage import create_file, open_file, settle
+from peerlens.operators.lookup import Lookup
 from peerlens.operators.ordering import first_per_key
+from peerlens.runtime import spread
 from peerlens.sources.files import new_folder
 
 ARCHIVE_BYTES = 2**30
 _END = b"\r\n\r\n"
+_PAGE_KEY = ["page_id", "digest"]
 _ARCHIVES = pa.schema({"path": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64()})
 _RECORDS = pa.schema(
     {
@@ -65,27 +69,16 @@ def write_archives(
         .where("page_id IS NOT NULL")
         .withColumn("digest", F.sha1("payload"))
     )
-    headers = settle(pages.where(F.length("payload") >= min_bytes).drop("payload"))
-    originals = settle(
-        headers.groupBy("digest")
-        .agg(F.expr("min(struct(page_id, url)) AS original"), F.expr("max(page_id) AS last_id"))
-        .where("last_id > original.page_id")
-    )
-    # Both sides of this join are plain shuffles, so Spark splits the rows of a frequent digest.
-    revisits = (
-        headers.join(originals, "digest")
-        .where("page_id > original.page_id")
-        .select("page_id", "digest", "original.*")
-        .toDF("page_id", "digest", "first_id", "first_url")
-        .distinct()
-    )
-    key, write = ["page_id", "digest"], partial(_write_task, folder, date, archive_bytes)
+    copies = Lookup(_copies(pages, min_bytes), _PAGE_KEY, any_repeated="any(is_repeated)")
+    pages = copies.attach_to(spread(pages, "page_id"))
+    if copies.figures.any_repeated:
+        repeated = pages.where("is_repeated").withColumn("key", F.struct(*_PAGE_KEY))
+        once = first_per_key(repeated, "key", "url").drop("key")
+        pages = pages.where("is_repeated IS NOT TRUE").union(once)
+    write = partial(_write_task, folder, date, archive_bytes)
     return settle(
-        pages.join(revisits, key, "left")
-        .selectExpr("*", "row_number() OVER (PARTITION BY page_id, digest ORDER BY url) AS copy")
-        .where("copy = 1")
-        .sortWithinPartitions(*key)
-        .select(*key, "url", "payload", "first_id", "first_url")
+        pages.sortWithinPartitions(*_PAGE_KEY)
+        .select(*_PAGE_KEY, "url", "payload", "first_id", "first_url")
         .mapInArrow(write, arrays.spark_schema(_ARCHIVES))
     )
 
@@ -133,6 +126,32 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return others.unionByName(revisits, allowMissingColumns=True)
 
 
+def _copies(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """The pages whose row ``is_repeated``, and those that revisit the page ``first_id``."""
+    headers = settle(
+        pages.selectExpr(*_PAGE_KEY, "url", "length(payload) AS n_bytes")
+        .groupBy(*_PAGE_KEY, "n_bytes")
+        .agg(F.expr("min(struct(url)).url AS url"), F.expr("count(*) > 1 AS is_repeated"))
+    )
+    originals = settle(
+        headers.where(F.col("n_bytes") >= min_bytes)
+        .groupBy("digest")
+        .agg(F.expr("min(struct(page_id, url)) AS original"), F.expr("count(*) AS n_pages"))
+        .where("n_pages > 1")
+    )
+    # Both sides of this join are plain shuffles, so Spark splits the rows of a frequent digest.
+    return (
+        headers.join(originals, "digest", "left")
+        .selectExpr(
+            *_PAGE_KEY,
+            "is_repeated",
+            "nullif(original.page_id, page_id) AS first_id",
+            "if(original.page_id = page_id, NULL, original.url) AS first_url",
+        )
+        .where("is_repeated OR first_id IS NOT NULL")
+    )
+
+
 def _write_task(
     folder: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -8,7 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from peerlens.llm import warc
+from peerlens.operators import lookup
 from peerlens.runtime import small_table
+from tests.helpers import physical_plan
 from tests.llm.helpers import prose, with_clashes
 
 FORGED = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n é"
@@ -60,6 +62,25 @@ def test_payloads_below_the_minimum_are_all_responses(spark, tmp_path):
         warc.write_archives(table, str(tmp_path))
 
 
+def test_payloads_are_not_shuffled_and_the_same_is_written_if_they_are(
+    spark, tmp_path, monkeypatch
+):
+    def written(table, name):
+        warc.write_archives(table, str(tmp_path / name))
+        records = warc.read_records(spark, str(tmp_path / name))
+        return sorted(records.select("page_id", "record_type").collect())
+
+    ids = spark.range(0, 40, 1, spark.sparkContext.defaultParallelism)
+    table = ids.selectExpr("id AS page_id", "'u' AS url", "string(id % 3) AS html")
+    expected = [(i, "response" if i < 3 else "revisit") for i in range(40)]
+    settled, settle = [], warc.settle
+    monkeypatch.setattr(warc, "settle", lambda rows: settled.append(rows) or settle(rows))
+    assert written(table, "in place") == expected
+    assert "hashpartitioning" not in physical_plan(settled[-1])
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    assert written(table.union(table.where("page_id < 9")), "shuffled") == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.write_archives(pages(spark), str(tmp_path)).isEmpty()
     assert warc.resolve_revisits(warc.read_records(spark, str(tmp_path))).isEmpty()
