@@ -15,13 +15,15 @@ can pose as a marker and the rendering can be read back exactly.
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from peerlens.llm import arrays
+from peerlens.operators.lookup import Lookup
 
 SECTION_TURNS = 256
 CHUNK_CHARS = 2**20
@@ -50,6 +52,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_PARTLY_DIGESTED = _CHUNKS.append(pa.field("digest", pa.struct(_DIGESTS.remove(0))))
 
 
 def format_conversations(events: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -58,6 +61,7 @@ def format_conversations(events: DataFrame, trained_role: str = "assistant") ->
     The spans, in code points, cover the texts of ``trained_role``. An ordinary conversation is one
     row. A longer one is cut between turns into sections, which separate tasks fold, and those into
     chunks of bounded size; its rows in order of ``section`` and ``chunk`` are the whole.
+    ``is_whole`` promises that a conversation has no other row.
 
     Messages are ordered by turn, then id, and nulls sort last. Of a message's events with equal
     ``seq`` one counts, so redelivery is harmless. A null text or role is empty, a null or unknown
@@ -79,30 +83,50 @@ def format_conversations(events: DataFrame, trained_role: str = "assistant") ->
         *("turn", "message_id", "seq", "kind", "role"),
         "coalesce(text, '') AS text",
     ).where("kind IN ('start', 'delta', 'edit', 'regenerate', 'delete')")
-    return (
+    chunks = (
         events.repartition("conv_id", "section")
         .sortWithinPartitions(*(events[name].asc_nulls_last() for name in events.columns))
         .mapInArrow(format_task, arrays.spark_schema(_CHUNKS))
     )
+    later = events.where("section IS DISTINCT FROM 0").selectExpr("conv_id", "true AS goes_on")
+    is_whole = "goes_on IS NULL AND conv_id IS NOT NULL AND chunk = 0"
+    return (
+        Lookup(later.distinct(), ["conv_id"])
+        .attach_to(chunks)
+        .selectExpr(*_CHUNKS.names, f"{is_whole} AND length(text) < {CHUNK_CHARS} AS is_whole")
+    )
 
 
 def digest_conversations(chunks: DataFrame) -> DataFrame:
     """Read rendered conversations back and digest them, to check them against their source.
 
     ``turns_sha256`` covers role and text of each turn, each followed by a line break, and
-    ``loss_sha256`` the unescaped text under the mask. SHA-256 is sequential, so a conversation's
-    chunks pass through one task, but one at a time.
+    ``loss_sha256`` the unescaped text under the mask. A row that ``is_whole`` is digested where it
+    lies, so its text is not shuffled. SHA-256 is sequential, so the chunks of a longer conversation
+    pass through one task, but one at a time.
     """
 
-    def digest_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            (*place, None, None, _digest([(text, spans)])) if whole else (*place, text, spans, None)
+            for *place, text, spans, whole in arrays.rows_of(batches)
+        )
+        return arrays.batches_of(rows, _PARTLY_DIGESTED)
+
+    def finished(rows: Iterator[tuple]) -> Iterable:
+        *_, digest = first = next(rows)
+        return digest.values() if digest else _digest(row[3:5] for row in chain([first], rows))
+
+    def digest_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(arrays.rows_of(batches), itemgetter(0))
-        return arrays.batches_of(((key, *_digest(rows)) for key, rows in conversations), _DIGESTS)
+        return arrays.batches_of(((key, *finished(rows)) for key, rows in conversations), _DIGESTS)
 
     return (
-        chunks.repartition("conv_id")
-        .sortWithinPartitions("conv_id", chunks.section.asc_nulls_last(), "chunk")
-        .select("conv_id", "text", "loss_spans")
-        .mapInArrow(digest_task, arrays.spark_schema(_DIGESTS))
+        chunks.select(*_CHUNKS.names, "is_whole")
+        .mapInArrow(digest_whole, arrays.spark_schema(_PARTLY_DIGESTED))
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", F.asc_nulls_last("section"), "chunk")
+        .mapInArrow(digest_rest, arrays.spark_schema(_DIGESTS))
     )
 
 
@@ -153,7 +177,7 @@ def _render(messages: Iterable[tuple[str, str]], trained_role: str) -> Iterator[
 def _digest(chunks: Iterable[tuple]) -> tuple:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
-    for _, rendered, spans in chunks:
+    for rendered, spans in chunks:
         formatted_chars += len(rendered)
         for role, text in parse_turns(rendered):
             turns.update(f"{role}\n{text}\n".encode())
