@@ -44,6 +44,38 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Succession:
+    """Intermediate tables of which each replaces the one before, so that two at most take space.
+
+    The rows of a new table may be drawn from the last one. Once they are safely written, that
+    one's folder is removed, so nothing else may read it afterwards.
+    """
+
+    def __init__(self) -> None:
+        self._latest: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows as Parquet, which tells the planner their true size."""
+        spark = rows.sparkSession
+        path = scratch_folder(spark)
+        rows.write.parquet(path)
+        self._move_on(spark, path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows in the partitions that they have."""
+        kept = checkpoint(rows)
+        path = kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._move_on(rows.sparkSession, path)
+        return kept
+
+    def _move_on(self, spark: SparkSession, written: str) -> None:
+        if self._latest is not None:
+            replaced = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._latest)
+            replaced.getFileSystem(spark._jsc.hadoopConfiguration()).delete(replaced, True)
+        self._latest = written
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A few fitted figures as a DataFrame. Through Arrow, reading it starts no Python worker."""
     schema = StructType.fromDDL(ddl)
