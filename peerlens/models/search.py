@@ -14,6 +14,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from peerlens.models.inputs import TrainingData
+from peerlens.models.ledger import ENTRY_SCHEMA, Entry, Ledger
 from peerlens.operators.metrics import ranking_areas, stack
 from peerlens.runtime import concurrently, small_table
 from peerlens.schema import LABEL
@@ -92,19 +94,51 @@ def planned_trials(candidates: Mapping[str, Sequence[Params]]) -> list[Trial]:
     ]
 
 
+class Progress:
+    """What a ledger holds of one search, whose fits all have the ``shared`` settings.
+
+    Without a ledger, nothing is known and nothing is kept.
+    """
+
+    def __init__(self, data: TrainingData, ledger: Ledger | None, **shared: float):
+        self._ledger, self._shared, self._known = ledger, {**shared, "seed": data.seed}, {}
+        if ledger:
+            self._digest = data.digest()
+            self._known = ledger.scores(self._digest)
+
+    def score(self, trial: Trial, fold: int) -> float | None:
+        return self._known.get(self._entry(trial, fold))
+
+    def record(self, fits: Sequence[tuple[Trial, int, float]]) -> None:
+        """Take in finished fits, each as its trial, fold and score."""
+        scores = {self._entry(trial, fold): score for trial, fold, score in fits}
+        if self._ledger:
+            rows = [(*entry, score, None) for entry, score in scores.items()]
+            schema = f"{ENTRY_SCHEMA}, score double, error string"
+            self._ledger.record(self._digest, small_table(self._ledger.spark, rows, schema))
+        self._known.update(scores)
+
+    def _entry(self, trial: Trial, fold: int) -> Entry:
+        return Entry.of(trial.learner, {**trial.params, **self._shared}, fold)
+
+
 def run_trials(
     spark: SparkSession,
     candidates: Mapping[str, Sequence[Params]],
     predict: Callable[[Trial, int], DataFrame],
     n_folds: int,
+    progress: Progress | None = None,
 ) -> list[Trial]:
     """Score every candidate on every fold by average precision, which is 0 without positives.
 
     ``predict(trial, fold)`` gives ``score`` and ``label`` of the rows that the trial's model has
     not seen. Several fits run at a time, and each is reduced to its score as soon as it ends.
+    Fits that ``progress`` holds are not made again. A failed one is, as the cause may have passed.
     """
 
     def attempt(trial: Trial, fold: int) -> float | None:
+        if progress and (known := progress.score(trial, fold)) is not None:
+            return known
         try:
             predicted = predict(trial, fold).select("score", LABEL).persist()
             try:
@@ -114,7 +148,10 @@ def run_trials(
         except (PySparkException, Py4JJavaError):
             log.exception("Skipping trial %d of %s: %s", trial.number, trial.learner, trial.params)
             return None
-        return sum(row.auprc or 0.0 for row in areas)
+        score = math.fsum(row.auprc or 0.0 for row in areas)
+        if progress:
+            progress.record([(trial, fold, score)])
+        return score
 
     trials = planned_trials(candidates)
     steps = (partial(attempt, trial, fold) for trial in trials for fold in range(n_folds))

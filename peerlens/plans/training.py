@@ -31,7 +31,6 @@ FULL_BUDGETS = {
 # The same steps on all rows and the full ranges, with few trials.
 QUICK_BUDGETS = {name: replace(budget, trials=2) for name, budget in FULL_BUDGETS.items()}
 
-LEDGER = f"{WEIGHTED}/ledger"
 BEST_SETTINGS = f"{WEIGHTED}/best_settings.json"
 
 # What a run report states about each approach's fixed settings.
@@ -49,6 +48,10 @@ def model_store(workspace: Workspace, approach: str) -> ModelStore:
     return ModelStore(workspace.spark, workspace.path(models_of(approach)))
 
 
+def ledger_of(workspace: Workspace, approach: str) -> Ledger:
+    return Ledger(workspace.spark, workspace.path(f"{approach}/ledger"))
+
+
 def train_weighted(
     workspace: Workspace, budget: Budget = FULL_BUDGETS[WEIGHTED], seed: int = SEED
 ) -> None:
@@ -85,9 +88,11 @@ def train_undersampled(
     """Tune two learners, fit both on every bag, evaluate their mean and score everyone.
 
     A bag holds all training positives, or its own sample of ``max_positives`` if there are more.
+    Started again after a stop, or with more trials, it repeats none of the finished ones.
     """
     data = TrainingData.prepare(workspace.read(FEATURES), seed)
-    trials = bagging.search_bagged(data, budget, max_positives=max_positives)
+    ledger = ledger_of(workspace, UNDERSAMPLED)
+    trials = bagging.search_bagged(data, budget, max_positives=max_positives, ledger=ledger)
     store = model_store(workspace, UNDERSAMPLED)
     ensemble = _fit_bags(data, best_params(trials), store, [range(N_BAGS)], None, max_positives)
     scores = ensemble.score(spread(data.rows, KEY)).select(KEY, SCORE, LABEL, "split")
@@ -132,16 +137,16 @@ def explain(model: boosting.BoostedModel, data: TrainingData) -> DataFrame:
     )
 
 
-def tuned_linear(data: TrainingData) -> tuple[list[Trial], Members]:
+def tuned_linear(data: TrainingData, ledger: Ledger | None = None) -> tuple[list[Trial], Members]:
     """Search for the penalty, then refit on all training rows with the best one."""
-    trials = logistic.search_penalty(data)
+    trials = logistic.search_penalty(data, ledger=ledger)
     problem = logistic.LogisticProblem(data.train, data.encoder)
     return trials, {name: problem.fit(**best) for name, best in best_params(trials).items()}
 
 
 def boosted_search(data: TrainingData, budget: Budget, workspace: Workspace) -> BoostedSearch:
     """The search of the three boosted learners, as far as the workspace's ledger has it."""
-    return BoostedSearch(data, budget, Ledger(workspace.spark, workspace.path(LEDGER)))
+    return BoostedSearch(data, budget, ledger_of(workspace, WEIGHTED))
 
 
 def tune_boosted(data: TrainingData, budget: Budget, workspace: Workspace) -> list[Trial]:
@@ -159,7 +164,7 @@ def tuned_members(
     fitted, (linear_trials, linear) = concurrently(
         workspace.spark,
         lambda: boosting.fit_learners(data, best_params(trials), budget.patience),
-        lambda: tuned_linear(data),
+        lambda: tuned_linear(data, ledger_of(workspace, WEIGHTED)),
     )
     return [*trials, *linear_trials], linear | {name: fitted[name].model for name in budget.spaces}
 

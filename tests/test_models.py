@@ -15,6 +15,7 @@ from peerlens.models import attribution, bagging, boosting, logistic, model_bloc
 from peerlens.models.bag_learner import boost
 from peerlens.models.inputs import TrainingData
 from peerlens.models.isolation import usual_path, with_isolation_scores
+from peerlens.models.ledger import Ledger
 from peerlens.models.pca import Components
 from peerlens.models.trees import Forest, Node, node_table
 from peerlens.operators.sampling import LabelCounts
@@ -212,6 +213,36 @@ def test_a_penaltys_fold_score_is_that_of_the_plain_fit(data):
     assert trial.fold_scores[2] == pytest.approx(expected)
 
 
+def test_a_penalty_search_makes_only_the_fits_that_its_ledger_lacks(
+    spark, data, tmp_path, monkeypatch
+):
+    def counted(problem, penalty):
+        fitted.append(penalty)
+        return fit(problem, penalty)
+
+    ledger, fit, fitted = Ledger(spark, str(tmp_path)), logistic.LogisticProblem.fit, []
+    monkeypatch.setattr(logistic.LogisticProblem, "fit", counted)
+    first = logistic.search_penalty(data, [0.1], ledger)
+    assert logistic.search_penalty(data, [0.1, 1.0], ledger)[:1] == first
+    assert fitted == [0.1] * 3 + [1.0] * 3
+
+
+def test_a_bagged_search_fits_only_new_trials_and_ends_the_same(spark, data, tmp_path, monkeypatch):
+    def counted(bags, numbers, variants):
+        n_fitted.append(len(variants))
+        return fit(bags, numbers, variants)
+
+    ledger, fit, n_fitted = Ledger(spark, str(tmp_path)), bagging.Bags.fit_packed, []
+    monkeypatch.setattr(bagging.Bags, "fit_packed", counted)
+    budget = search.Budget(bagging.SPACES, trials=3).with_ranges(n_trees=search.Range(3, 9))
+    expected = bagging.search_bagged(data, budget, 2)
+    bagging.search_bagged(data, replace(budget, trials=1), 2, ledger=ledger)
+    for _ in range(2):
+        assert bagging.search_bagged(data, budget, 2, ledger=ledger) == expected
+    assert n_fitted == [6, 2, 4]
+    assert bagging.search_bagged(data, budget, 3, ledger=ledger) != expected
+
+
 def test_blocks_of_models_and_rows_score_exactly_as_each_whole_ensemble(data, monkeypatch):
     monkeypatch.setattr(model_blocks, "ROWS_PER_BLOCK", 200)
     variants = [(name, TREES | {"max_depth": depth}) for name in bagging.SPACES for depth in (1, 4)]
