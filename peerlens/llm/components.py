@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.llm.storage import stored
+from peerlens.runtime import Succession
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is itself the smallest has no row. Each step hangs every node under its smallest
     neighbour and contracts the resulting trees, so the steps are logarithmic in number.
     """
-    forests = []
+    forests, tables = [], Succession()
     while True:
         ordered = links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = stored(ordered.where("a < b").distinct())
+        links = tables.store(ordered.where("a < b").distinct())
         if links.isEmpty():
             break
         parents = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("component"))
@@ -41,10 +41,11 @@ def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
 
 def flatten(parents: DataFrame) -> DataFrame:
     """Point each ``node`` of a forest at its root, halving the depth with every join."""
-    parents = stored(parents)
+    tables = Succession()
+    parents = tables.store(parents)
     while True:
         before = parents.withColumn("parent", F.col("component"))
-        jumped = stored(relabel(before, parents, "component"))
+        jumped = tables.store(relabel(before, parents, "component"))
+        parents = jumped.drop("parent")
         if jumped.where("component != parent").isEmpty():
             return parents
-        parents = jumped.drop("parent")

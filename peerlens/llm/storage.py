@@ -1,5 +1,6 @@
 """Intermediate tables and shard files on shared storage."""
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,32 +10,33 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
-from peerlens.runtime import checkpoint, scratch_folder
+from peerlens.runtime import Succession, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and release the shuffle files that led to them.
 
     Spark otherwise keeps those until it happens to collect garbage, so a job of several steps
-    would need disk for all of its shuffles at once.
+    would need disk for all of its shuffles at once. A DataFrame takes up the setting as it is
+    made, so the session has its own value back before any job starts.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return checkpoint(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    with _SETTING_LOCK:
+        before = settings.get(_RELEASE_SHUFFLES)
+        settings.set(_RELEASE_SHUFFLES, "true")
+        try:
+            releasing = rows.select("*")
+        finally:
+            settings.set(_RELEASE_SHUFFLES, before)
+    return checkpoint(releasing)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as Parquet in the shared folder and read them back, with their true size."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Succession().store(rows)
 
 
 def open_file(path: str) -> pa.NativeFile:
