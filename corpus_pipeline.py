@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from peerlens.llm import decontamination, jaccard, language, packing, repeats
 from peerlens.llm.queries import PACKING_VOCABULARY
-from peerlens.llm.storage import stored
 from peerlens.llm.tokenizing import tokenizer_file
 from peerlens.queries.inputs import table
-from peerlens.runtime import spread
+from peerlens.runtime import Succession, spread
 
 # Fifty words of prose take about 300 bytes, while a stock line seldom reaches 100.
 REPEATED_PASSAGE_BYTES = 200
@@ -73,8 +72,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``, with Parquet on shared storage between them."""
-    docs = table(spark, sf_dir, "documents")
+    """Apply all stages to a folder's ``documents``, with Parquet on shared storage between them.
+
+    A stage's table is removed once the next one's is written.
+    """
+    docs, tables = table(spark, sf_dir, "documents"), Succession()
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = tables.store(stage(spark, docs, sf_dir))
     return docs
