@@ -3,10 +3,18 @@
 Documents are dealt into blocks of a few megabytes. A block sends its distinct shingles, packed
 and already counted, to the buckets that add them up, and gets one byte back for each. So all
 documents are counted, nothing is broadcast, and a common shingle costs one entry per block.
+
+Among very many buckets, a block would have a single shingle for each, and packing would gain
+nothing. So no sender has more than ``FAN_OUT`` receivers: beyond that the counts travel in several
+hops, merged at each, and the answers come back the same way.
 """
 
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +29,21 @@ from peerlens.runtime import shuffle_width
 
 BLOCK_BYTES = 2 * 2**20
 BLOCKS_PER_BUCKET = 4
+FAN_OUT = 8192
 SIGNATURE_WORDS = 8
 _HASH_BITS = 56
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SETS = """doc_id long, size long, n_unique long,
     digest binary, shared array<long>, signature array<long>"""
+_COUNTS = "bucket long, sender long, keys binary, counts binary"
+_ANSWERS = "sender long, bucket long, classes binary"
+
+
+class _Hop(NamedTuple):
+    """A bucket takes one range of hashes from one group of senders. The last hop has one group."""
+
+    n_ranges: int
+    n_groups: int
 
 
 def ordered_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -37,15 +55,9 @@ def ordered_shingles(docs: DataFrame, width: int, threshold: Fraction) -> DataFr
     the parities of the counts of ``shared`` in 512 hash classes.
     """
     blocks, n_blocks = _in_blocks(docs)
-    frequencies = (
-        blocks.applyInArrow(
-            lambda block: _count_block(width, n_blocks // BLOCKS_PER_BUCKET, block),
-            "bucket long, block long, keys binary, counts binary",
-        )
-        .groupBy("bucket")
-        .applyInArrow(_add_up_bucket, "block long, bucket long, classes binary")
-    )
-    return blocks.cogroup(frequencies.groupBy("block")).applyInArrow(
+    hops = _route(n_blocks // BLOCKS_PER_BUCKET)
+    counts = blocks.applyInArrow(lambda block: _count_block(width, hops[0], block), _COUNTS)
+    return blocks.cogroup(_answers(counts, hops[1:])).applyInArrow(
         partial(_order_block, width, threshold), _SETS
     )
 
@@ -70,37 +82,79 @@ def _in_blocks(docs: DataFrame) -> tuple[GroupedData, int]:
     return texts.select("doc_id", "text", block).groupBy("block"), n_blocks
 
 
-def _count_block(width: int, n_buckets: int, block: pa.Table) -> pa.Table:
-    """The upper half of a hash picks the bucket and the lower half is its key there.
+def _route(n_buckets: int) -> list[_Hop]:
+    """The fewest hops of equal fan-out that end in at least this many buckets."""
+    n_hops = next(n for n in count(1) if FAN_OUT**n >= n_buckets)
+    fan_out = math.ceil(n_buckets ** (1 / n_hops))
+    return [_Hop(fan_out**n, fan_out ** (n_hops - n)) for n in range(1, n_hops + 1)]
+
+
+def _answers(counts: DataFrame, hops: Sequence[_Hop]) -> GroupedData:
+    """Per sender, the frequency classes of the keys it sent, which have ``hops`` still to go."""
+    buckets = counts.groupBy("bucket")
+    if not hops:
+        return buckets.applyInArrow(_add_up_bucket, _ANSWERS).groupBy("sender")
+    onward = buckets.applyInArrow(lambda bucket: _pass_on(hops[0], bucket), _COUNTS)
+    answered = buckets.cogroup(_answers(onward, hops[1:]))
+    return answered.applyInArrow(_pass_back, _ANSWERS).groupBy("sender")
+
+
+def _count_block(width: int, hop: _Hop, block: pa.Table) -> pa.Table:
+    vocabulary, _, members = _shingle_sets(block["text"], width)
+    return _send(hop, block["block"][0], vocabulary, np.bincount(members))
+
+
+def _send(hop: _Hop, sender: pa.Scalar, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """The upper half of a sorted hash picks the bucket. In the last, the lower half is its key.
 
     The odd clash of keys makes a shingle seem commoner to all documents alike, which is harmless.
     """
-    vocabulary, _, members = _shingle_sets(block["text"], width)
-    counts = np.bincount(members, minlength=len(vocabulary)).clip(max=2**16 - 1)
-    buckets = ((vocabulary >> 32) * np.uint64(n_buckets) >> 32).astype(np.int64)
-    bounds = arrays.run_offsets(buckets)
+    ranges = ((hashes >> 32) * np.uint64(hop.n_ranges) >> 32).astype(np.int64)
+    bounds = arrays.run_offsets(ranges)
     return pa.table(
         {
-            "bucket": buckets[bounds[:-1]],
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "keys": arrays.pack(vocabulary.astype(np.uint32), bounds),
-            "counts": arrays.pack(counts.astype(np.uint16), bounds),
+            "bucket": ranges[bounds[:-1]] * hop.n_groups + sender.as_py() % hop.n_groups,
+            "sender": pa.repeat(sender, len(bounds) - 1),
+            "keys": arrays.pack(hashes if hop.n_groups > 1 else hashes.astype(np.uint32), bounds),
+            "counts": arrays.pack(counts.clip(max=2**16 - 1).astype(np.uint16), bounds),
         }
     )
 
 
+def _pass_on(hop: _Hop, bucket: pa.Table) -> pa.Table:
+    hashes, kinds = np.unique(arrays.unpack(bucket["keys"], np.uint64)[0], return_inverse=True)
+    totals = np.bincount(kinds, arrays.unpack(bucket["counts"], np.uint16)[0])
+    return _send(hop, bucket["bucket"][0], hashes, totals)
+
+
+def _pass_back(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+    hashes, bounds = arrays.unpack(bucket["keys"], np.uint64)
+    kinds = np.unique(hashes, return_inverse=True)[1]
+    return _reply(bucket, _classes_in(answers)[kinds], bounds)
+
+
+def _reply(bucket: pa.Table, classes: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    addresses = bucket.select(["sender", "bucket"])
+    return addresses.append_column("classes", arrays.pack(classes, bounds))
+
+
+def _classes_in(answers: pa.Table) -> np.ndarray:
+    """A sender's answers, in the order of its sorted hashes."""
+    return arrays.unpack(answers.sort_by("bucket")["classes"])[0]
+
+
 def _add_up_bucket(bucket: pa.Table) -> pa.Table:
     """Answer each key with its frequency class: 0 for one document, then three per doubling."""
     keys, bounds = arrays.unpack(bucket["keys"], np.uint32)
     kinds = np.unique(keys, return_inverse=True)[1]
     totals = np.bincount(kinds, arrays.unpack(bucket["counts"], np.uint16)[0])
     classes = (3 * np.log2(totals)).clip(max=127).astype(np.uint8)[kinds]
-    return bucket.select(["block", "bucket"]).append_column("classes", arrays.pack(classes, bounds))
+    return _reply(bucket, classes, bounds)
 
 
 def _order_block(width: int, threshold: Fraction, block: pa.Table, answers: pa.Table) -> pa.Table:
     vocabulary, owners, members = _shingle_sets(block["text"], width)
-    classes = arrays.unpack(answers.sort_by("bucket")["classes"])[0]
+    classes = _classes_in(answers)
     is_shared = classes[members] > 0
     sizes = np.bincount(owners, minlength=len(block))
     n_shared = np.bincount(owners.compress(is_shared), minlength=len(block))

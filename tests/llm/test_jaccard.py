@@ -100,6 +100,15 @@ def test_the_rows_of_a_crowded_id_are_shared_among_blocks(spark, monkeypatch):
     assert sorted(row[:3] for row in sets) == [(i * (i >= 300), 2, 0) for i in range(600)]
 
 
+def test_counts_relayed_in_several_hops_give_the_same_sets(spark, monkeypatch):
+    docs = documents(spark, drifting_texts())
+    direct = sorted(shingles.ordered_shingles(docs, 3, Fraction(4, 5)).collect())
+    assert [len(shingles._route(n)) for n in (1, 8192, 8193, 10**7, 10**8)] == [1, 1, 2, 2, 3]
+    monkeypatch.setattr(shingles, "FAN_OUT", 2)
+    assert shingles._route(8) == [(2, 4), (4, 2), (8, 1)]
+    assert sorted(shingles.ordered_shingles(docs, 3, Fraction(4, 5)).collect()) == direct
+
+
 def test_a_long_shuffled_chain_is_one_component(spark):
     nodes = random.Random(1).sample(range(120), 120)
     links = [*zip(nodes[:80], nodes[1:81]), *((nodes[90], other) for other in nodes[90:])]
