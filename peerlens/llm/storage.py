@@ -1,6 +1,5 @@
 """Intermediate tables and shard files on shared storage."""
 
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,7 +12,6 @@ from pyspark.sql import DataFrame
 from peerlens.runtime import Succession, checkpoint
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_SETTING_LOCK = threading.Lock()
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -24,13 +22,12 @@ def settle(rows: DataFrame) -> DataFrame:
     made, so the session has its own value back before any job starts.
     """
     settings = rows.sparkSession.conf
-    with _SETTING_LOCK:
-        before = settings.get(_RELEASE_SHUFFLES)
-        settings.set(_RELEASE_SHUFFLES, "true")
-        try:
-            releasing = rows.select("*")
-        finally:
-            settings.set(_RELEASE_SHUFFLES, before)
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        releasing = rows.select("*")
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
     return checkpoint(releasing)
 
 

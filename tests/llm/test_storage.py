@@ -1,10 +1,14 @@
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 
 from peerlens.llm import storage
 
 
+def test_the_module_can_be_shipped_to_tasks():
+    assert cloudpickle.loads(cloudpickle.dumps(storage)).open_file
+
+
 def test_settling_releases_its_shuffle_without_changing_the_session(spark, monkeypatch):
     def shuffle_files():
         return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*"))
