@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from peerlens.models.boosting import NOMINAL, ORDINAL, TARGET, BoostedSearch, Bo
 from peerlens.models.inputs import TrainingData
 from peerlens.models.ledger import Ledger
 from peerlens.models.search import Budget, Range, best_trials
+from peerlens.models.tree_statistics import BestSplit, FitRows
 from peerlens.models.trees import unpacked
 from peerlens.operators.encoding import NO_FOLD
 from peerlens.runtime import checkpoint
@@ -155,8 +157,41 @@ def test_shared_passes_grow_the_same_trees_and_more_fits_take_no_more_passes(
         assert found.losses == pytest.approx(expected.losses)
         assert found.asDict() | {"losses": 0} == expected.asDict() | {"losses": 0}
     assert [bool(outcome.error) for outcome in shared] == [False, False, False, True, False]
-    # The first fit is the longest: its label counts, then six statistics in a row for each tree.
-    assert sum("Sort" in plan for plan in queries) == 1 + 2 * 6
+    # The third fit is the longest: its label counts, three levels for each tree, and its score.
+    assert sum("Sort" in plan for plan in queries) == 1 + 3 * 3 + 2
+
+
+@pytest.mark.parametrize(("learner", "to_judge"), [(NOMINAL, 2), (ORDINAL, 0), (TARGET, 2)])
+def test_a_lone_fit_takes_one_pass_per_level_and_no_shuffle(
+    spark, data, monkeypatch, learner, to_judge
+):
+    problem = BoostingProblem(replace(data, rows=checkpoint(data.rows.repartition(3))), [NO_FOLD])
+    fits = [problem.plan(learner, TREES | {"max_depth": 3, "min_leaf_rows": 5}, patience=5)]
+    (alone,) = outcomes(problem, fits)
+    passes = Mock(wraps=shared_passes._collected_pass)
+    changes = {"MAX_BROADCAST_BYTES": 45_000, "TREES_PER_STORE": 2, "_collected_pass": passes}
+    for name, value in changes.items():
+        monkeypatch.setattr(shared_passes, name, value)
+    with plans_run(spark) as queries:
+        (shared,) = outcomes(problem, fits)
+    assert (shared.trees, shared.areas) == (alone.trees, alone.areas)
+    assert shared.losses == pytest.approx(alone.losses)
+    assert passes.call_count == 1 + 3 * 3 + to_judge
+    assert not any("Sort" in plan for plan in queries)
+
+
+def test_no_tree_is_begun_after_the_round_that_ends_growth(data):
+    problem, begun = BoostingProblem(data), set()
+    block = binning.Block.unpacked(row.block for row in problem.table.blocks.collect())
+    rows = FitRows(block, problem.plan(NOMINAL, TREES | {"n_trees": 99}, patience=3))
+    growth = shared_passes.Growth(rows, problem.table.edges)
+    while not growth.outcome:
+        if growth.request.new_trees:
+            rows.add(growth.request.new_trees.pop())
+        wanted = growth.shortened_request().statistics
+        begun |= {own.tree.number for own in wanted if isinstance(own, BestSplit)}
+        growth.advance_by_totals([own.measure(rows) for own in wanted])
+    assert len(begun) == len(growth.outcome.areas) == np.argmax(growth.outcome.areas) + 4
 
 
 @pytest.mark.parametrize("kept", ["false", "label = 0", "label = 1"])
