@@ -1,8 +1,11 @@
 """Ranking metrics, blends and score distributions, by hand and by brute force."""
 
-from itertools import permutations
+import tracemalloc
+from itertools import permutations, repeat
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from peerlens.operators import blending, distributions, metrics, shortlists
@@ -139,3 +142,20 @@ def test_top_lists_rank_before_shortening_and_put_nulls_last(spark):
     top = shortlists.top_risk(rows).drop("label").collect()
     assert top == [(1, 2, 0.5), (2, 1, 0.5), (3, 3, 0.000012), (4, 0, None)]
     assert shortlists.top_risk(rows, 1, confirmed_only=True).collect() == [(1, 2, 0.5, 1)]
+
+
+def test_a_task_tallies_any_number_of_rows_in_the_memory_of_one_batch():
+    table = Mock(dtypes=[("model", "string")])
+    metrics._tally_between(table, "model", pa.table({"model": ["a", "b"], "score": [1.0, 1.0]}))
+    count_in_task, _ = table.select().mapInArrow.call_args.args
+    models, scores = np.repeat(["a", "b", "c"], 3000), np.tile([0.0, 1.0, 2.0], 3000)
+    labels = ((scores == 1) & (models != "c")).astype(np.int32)
+    batch = pa.record_batch({"model": models, "score": scores, "label": labels})
+    tracemalloc.start()
+    counts = pa.Table.from_batches(count_in_task(repeat(batch, 100)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * 2**20
+    totals = counts.to_pandas().groupby(["model", "score_range"]).sum()
+    assert totals.n.tolist() == [100_000] * 6 + [300_000]
+    assert totals.n_pos.tolist() == [0, 100_000, 0] * 2 + [0]
