@@ -1,5 +1,7 @@
 """Tables and releases are replaced in one step, whatever fails and whoever else writes."""
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -84,3 +86,9 @@ def test_the_command_publishes_an_approachs_scores(spark, workspace, tmp_path):
     write_table(scores(spark, 20), workspace.path("weighted/scores"))
     assert cli.main(command) == 0
     assert sorted(current_release(spark, place).top.collect()) == [(1, 6, 6, 0), (2, 13, 6, 0)]
+
+
+def test_writers_that_have_made_no_folder_yet_are_ordered_by_their_start(spark, tmp_path):
+    with ExitStack() as stack:
+        begun = [stack.enter_context(versions.new_version(spark, str(tmp_path))) for _ in range(9)]
+    assert begun == sorted(begun) and versions.current_version(spark, str(tmp_path)) == begun[-1]
