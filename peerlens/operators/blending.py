@@ -1,12 +1,12 @@
 """Blending models by rank, so that differently calibrated scores can be added."""
 
 from collections.abc import Mapping, Sequence
-from itertools import permutations
+from itertools import batched, permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerlens.operators.metrics import ranking_areas
+from peerlens.operators.metrics import MAX_POSITIVE_SCORES, ranking_areas
 from peerlens.operators.ordering import rank_shares
 from peerlens.operators.sketches import with_approx_rank_shares
 from peerlens.runtime import checkpoint, small_table
@@ -50,17 +50,21 @@ def tune_blend_weights(
     """Climb from ``start`` by moving one weight unit at a time to raise average precision.
 
     Returns the start and each move made. Scores are ranked once, over the rows without any null;
-    all candidate moves from a position are then evaluated together.
+    the candidate moves from a position are then evaluated together, as many in a pass as keep their
+    positives' scores within ``MAX_POSITIVE_SCORES``, so that no blend needs sorting.
     """
     scores = list(start)
     ranks = _doubled_ranks(rows.select(KEY, LABEL, *scores).dropna(), scores)
+    n_positives = ranks.where(f"{LABEL} = 1").count()
+    per_pass = max(1, MAX_POSITIVE_SCORES // max(n_positives, 1))
     known: dict[tuple[int, ...], float | None] = {}
     path = [tuple(round(weight / WEIGHT_UNIT) for weight in start.values())]
     while True:
         here = path[-1]
         moves = _moves(here) if len(path) <= max_moves else []
         untried = [units for units in [here, *moves] if units not in known]
-        known |= _average_precisions(ranks, untried)
+        for candidates in batched(untried, per_pass):
+            known |= _average_precisions(ranks, candidates)
         if known[here] is None or not moves:
             break
         top = max(known[units] for units in moves)
@@ -108,8 +112,6 @@ def _moves(units: tuple[int, ...]) -> list[tuple[int, ...]]:
 def _average_precisions(
     ranks: DataFrame, candidates: Sequence[tuple[int, ...]]
 ) -> dict[tuple[int, ...], float | None]:
-    if not candidates:
-        return {}
     blends = (" + ".join(f"{held} * r{i}" for i, held in enumerate(units)) for units in candidates)
     scores = F.array(*(F.expr(f"double({blend})") for blend in blends))
     scored = ranks.select(LABEL, F.posexplode(scores).alias("candidate", "score"))
