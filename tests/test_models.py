@@ -1,6 +1,7 @@
 """Detectors, learners and explanations, on a small table with a planted signal."""
 
 import math
+import time
 from dataclasses import replace
 from itertools import combinations
 
@@ -344,3 +345,19 @@ def test_attributions_are_the_shapley_values_by_brute_force():
         ]
         np.testing.assert_allclose(contributions, expected, atol=1e-12)
         assert attribution.base_value(forest) == pytest.approx(margin(row, ()))
+
+
+def test_linear_fits_run_side_by_side_only_while_their_rows_fit_the_cache(data, monkeypatch):
+    model, running, crowds = logistic.LogisticProblem(data.train, data.encoder).fit(), [], []
+
+    def fit(problem, penalty):
+        running.append(problem)
+        time.sleep(0.1)
+        crowds.append(len(running))
+        running.pop()
+        return model
+
+    monkeypatch.setattr(logistic.LogisticProblem, "fit", fit)
+    monkeypatch.setattr(logistic, "CACHE_BYTES_PER_CORE", 1)
+    logistic.search_penalty(data)
+    assert crowds == [1] * 9
