@@ -14,3 +14,12 @@ def test_totals_are_the_same_in_steps_and_in_pairs_of_features(n_rows, n_bins):
     rows, weights = np.sort(rng.permutation(50_000)[:n_rows]), rng.integers(-99, 99, n_rows) / 64
     expected = [[np.bincount(own[rows], w, n_bins) for own in columns] for w in (weights, None)]
     assert np.array_equal(exact_bin_totals(columns, rows, (weights, None), n_bins), expected)
+
+
+def test_the_nodes_of_a_tree_share_its_joint_bins():
+    columns, pairs = np.random.default_rng(0).integers(0, 8, (5, 3000), np.uint8), {}
+    rows = np.arange(1, 3000, 3)
+    expected = exact_bin_totals(columns, rows, [None], 8)
+    exact_bin_totals(columns, np.arange(3000), [None], 8, pairs)
+    unread = np.zeros_like(columns)
+    assert np.array_equal(exact_bin_totals(unread, rows, [None], 8, pairs), expected)
