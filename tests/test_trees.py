@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from peerlens.models.trees import MAX_PACKED_DEPTH, Forest, Node, node_table
+from peerlens.models.trees import MAX_PACKED_DEPTH, MAX_PATH_DEPTH, Forest, Node, node_table
 
 N_CODES = {2: 6, 3: 400}
 
@@ -33,3 +33,18 @@ def test_shallow_trees_are_added_up_without_a_test_per_node(monkeypatch, depth,
     if depth <= MAX_PACKED_DEPTH:
         monkeypatch.delattr(Forest, "goes_left")
     assert np.array_equal(forest.total(inputs), expected)
+
+
+@pytest.mark.parametrize("depth", [9, MAX_PATH_DEPTH, MAX_PATH_DEPTH + 1])
+def test_paths_as_long_as_an_isolation_trees_need_no_test_per_node_either(monkeypatch, depth):
+    rng, ladder = np.random.default_rng(1), []
+    for step in range(depth):
+        ladder += [Node(0.0, 1, 0, step / 8, None, 2 * step + 1, 2 * step + 2), Node(step, 1)]
+    trees = [random_tree(rng, depth) for _ in range(40)]
+    forest = Forest(node_table([*trees, [*ladder, Node(depth, 1)]]))
+    codes = (rng.integers(-1, n + 2, 3000) for n in N_CODES.values())
+    inputs = np.vstack([rng.normal(size=(2, 3000)), *codes])
+    expected = sum(forest.outputs(inputs))
+    if depth <= MAX_PATH_DEPTH:
+        monkeypatch.delattr(Forest, "goes_left")
+    assert np.array_equal(forest.total(inputs), expected)
