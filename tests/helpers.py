@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import duckdb
 import numpy as np
@@ -98,3 +99,20 @@ def pairwise_auroc(scores, labels) -> float:
 def stepwise_precision(scores, labels) -> float:
     scores, labels = np.asarray(scores), np.asarray(labels)
     return float(np.mean([labels[scores >= cut].mean() for cut in scores[labels == 1]]))
+
+
+def cells_added(monkeypatch) -> list[int]:
+    """A growing list of how many values each NumPy call from now on adds into bins."""
+    sizes, add, bincount = [], np.add, np.bincount
+
+    def add_at(totals, cells, weights):
+        sizes.append(len(cells))
+        add.at(totals, cells, weights)
+
+    def count(cells, *args, **kwargs):
+        sizes.append(len(cells))
+        return bincount(cells, *args, **kwargs)
+
+    monkeypatch.setattr(np, "add", Mock(wraps=add, at=add_at))
+    monkeypatch.setattr(np, "bincount", count)
+    return sizes
