@@ -25,7 +25,7 @@ from peerlens.schema import BILLING_FIELDS, BLEND_WEIGHTS
 from peerlens.sources.tables import stream_table, write_table
 from peerlens.stages.persistence import load_model
 from peerlens.streaming import scores as score_stream
-from tests.helpers import assert_same_rows, data_dir, frame, pairwise_auroc, run_sql
+from tests.helpers import assert_same_rows, data_dir, frame, pairwise_auroc, plans_run, run_sql
 
 SMALL_TREES = {"n_trees": Range(3, 3), "max_depth": Range(2, 2), "learning_rate": Range(0.3, 0.3)}
 WEIGHTED_BUDGET = Budget(boosting.SPACES, trials=1, patience=2).with_ranges(**SMALL_TREES)
@@ -205,6 +205,16 @@ def test_growing_resumes_without_refitting_and_scores_the_same(featured, monkeyp
     assert_same_rows(resumed.where("n_bags = 4"), at_once, tolerance=0)
 
 
+def test_growing_scores_the_test_rows_once(spark, features, workspace):
+    write_table(features, workspace.path("features"))
+    params = {name: usual | {"n_trees": 2} for name, usual in bagging.UNTUNED.items()}
+    grown = training.grow_bagged_ensemble(workspace, params, n_steps=2, bags_per_step=1)
+    with plans_run(spark) as plans:
+        assert len(grown.collect()) == 2 * 600
+    steps = plans[-1].partition("\n\n")[0].partition("Initial Plan")[0]
+    assert steps.count("ArrowEvalPython") == 1
+
+
 def test_streamed_scores_equal_the_batch_run_across_a_restart(spark, trained, tmp_path):
     features, inbox, folder = trained.read("features"), str(tmp_path / "in"), str(tmp_path / "out")
     store = training.model_store(trained, "undersampled")
