@@ -4,7 +4,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from peerlens.runtime import Succession, checkpoint
+from peerlens.runtime import AMPLE_TASKS_PER_CORE, Succession, checkpoint, spread_evenly
 
 
 @pytest.mark.parametrize("keep", [Succession.store, Succession.checkpoint])
@@ -22,3 +22,13 @@ def test_a_table_is_removed_only_once_its_successor_is_written(spark, keep):
     second = keep(tables, first.selectExpr("id * 2 AS id"))
     assert sorted(row.id for row in second.collect()) == [0, 2, 4]
     assert first_parts.isdisjoint(parts()) and bystander.count() == 3
+
+
+def test_no_core_is_left_with_an_extra_share_of_costly_work(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spread_evenly(spark.range(1000 * cores, numPartitions=2 * cores - 1), "id")
+    sizes = rows.rdd.glom().map(len).collect()
+    assert sizes == pytest.approx([1000] * cores, rel=0.2) and sum(sizes) == 1000 * cores
+
+    ample = spark.range(1000, numPartitions=AMPLE_TASKS_PER_CORE * cores + 1)
+    assert spread_evenly(ample, "id") is ample
